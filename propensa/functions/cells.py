@@ -1,8 +1,9 @@
-"""What a raw cell means: missing, a number, a label or a score."""
+"""What a raw cell means: missing, a number, a label or a score. Each function takes a column name."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from propensa.functions.sql import quoted, text_list
 from propensa.schema import LENDER_FLAGS, OTHER_LENDER, OWN_LENDER, UNKNOWN
 
 # The spellings of "no value" that exporting tools put into a cell. They match whole and untrimmed.
@@ -12,56 +13,57 @@ MISSING_TOKENS = (
 )
 
 # An ASCII decimal or an infinity. A bare cast would also accept "1.0f", "1d" and hex floats.
-NUMBER_PATTERN = (
-    r"\A *+[+-]?+(?:(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+|(?i:inf(?:inity)?+)) *+\z"
-)
-
-INFINITY = float("inf")
+NUMBER_PATTERN = r"\A *+[+-]?+(?:(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+|(?i:inf(?:inity)?+)) *+\z"
 
 
-def is_missing(cell: Column) -> Column:
+def is_missing(cell: str) -> Column:
     """Whether the cell is null or one of the spellings of "no value"."""
-    return cell.isNull() | cell.isin(*MISSING_TOKENS)
+    return F.expr(f"coalesce({quoted(cell)} IN ({text_list(MISSING_TOKENS)}), true)")
 
 
-def as_text(cell: Column) -> Column:
+def as_text(cell: str) -> Column:
     """The cell's untouched text, null when it is missing."""
-    return F.when(~cell.isin(*MISSING_TOKENS), cell)
-
+    return F.expr(f"if({quoted(cell)} IN ({text_list(MISSING_TOKENS)}), NULL, {quoted(cell)})")
 
-def as_number(cell: Column) -> Column:
-    """The cell as a double, null when it holds no number."""
-    return F.when(cell.rlike(NUMBER_PATTERN), cell.try_cast("double"))
 
-
-def is_finite(number: Column) -> Column:
-    """Whether a double is neither infinite nor NaN."""
-    return F.abs(number) < INFINITY
+def as_number(cell: str, default: float | None = None) -> Column:
+    """The cell as a double, ``default`` when it holds no number."""
+    return F.expr(_number(cell, default))
 
 
-def as_feature(cell: Column) -> Column:
+def as_feature(cell: str) -> Column:
     """The cell as a 32-bit float, ``UNKNOWN`` when it holds no number."""
-    return F.coalesce(as_number(cell), F.lit(UNKNOWN)).cast("float")
+    return F.expr(f"float({_number(cell, UNKNOWN)})")
 
 
-def as_label(cell: Column) -> Column:
+def as_label(cell: str) -> Column:
     """1 for a buyer, 0 for a non-buyer and null for a cell that says neither."""
-    number = as_number(cell)
-    return F.when(number == 0, 0).when(number == 1, 1)
+    spelled_out = f"CASE {_number(cell)} WHEN 0 THEN 0 WHEN 1 THEN 1 END"
+    return F.expr(f"CASE {quoted(cell)} WHEN '0' THEN 0 WHEN '1' THEN 1 ELSE {spelled_out} END")
 
 
-def as_score(prediction: Column) -> Column:
-    """A prediction from 0 to 1, otherwise null. A negative zero becomes zero."""
-    return F.when(prediction.between(0.0, 1.0), F.abs(prediction))
+def as_score(prediction: str) -> Column:
+    """A numeric prediction from 0 to 1, otherwise null. A negative zero becomes zero."""
+    return F.expr(f"if({quoted(prediction)} >= 0 AND {quoted(prediction)} <= 1, abs({quoted(prediction)}), NULL)")
 
 
-def lender_category(cell: Column) -> Column:
+def is_finite(number: str) -> Column:
+    """Whether a double is neither infinite nor NaN."""
+    return F.expr(f"abs({quoted(number)}) < double('infinity')")
+
+
+def lender_category(cell: str) -> Column:
     """The lender's fixed category, which never depends on the values that occur in the data."""
-    return F.when(cell == OWN_LENDER, OWN_LENDER).otherwise(OTHER_LENDER)
+    return F.when(F.col(cell) == OWN_LENDER, OWN_LENDER).otherwise(OTHER_LENDER)
 
 
-def lender_flags(cell: Column) -> list[Column]:
+def lender_flags(cell: str) -> list[Column]:
     """The two named 0/1 columns that encode the lender's category."""
-    own = cell.eqNullSafe(OWN_LENDER).cast("int")
+    own = F.col(cell).eqNullSafe(OWN_LENDER).cast("int")
     own_flag, other_flag = LENDER_FLAGS
     return [own.alias(own_flag), (1 - own).alias(other_flag)]
+
+
+def _number(cell: str, default: float | None = None) -> str:
+    otherwise = "NULL" if default is None else f"{default!r}D"
+    return f"if({quoted(cell)} RLIKE r'{NUMBER_PATTERN}', double({quoted(cell)}), {otherwise})"

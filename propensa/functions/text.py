@@ -1,6 +1,4 @@
-"""Text helpers for codes, column names and the fields of one CSV line."""
-
-from collections.abc import Iterable
+"""Text helpers for client codes and the fields of one CSV line."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,16 +11,6 @@ _QUOTED_FIELD = r'"(?:[^"]++|"")*+"'
 _FIELD = rf'(?:{_QUOTED_FIELD}|[^",]*+)'
 
 
-def quoted(name: str) -> str:
-    """A column name as an SQL identifier."""
-    return "`" + name.replace("`", "``") + "`"
-
-
-def array_of(names: Iterable[str]) -> Column:
-    """The named columns as one array; cheaper to build than ``F.array`` for dozens of them."""
-    return F.expr(f"array({', '.join(map(quoted, names))})")
-
-
 def zero_fill(code: Column, width: int) -> Column:
     """Pad a code with zeros on the left, behind its sign. Longer codes are never cut."""
     sign = F.regexp_extract(code, r"\A[+-]?", 0)

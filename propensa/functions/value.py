@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from propensa.functions.cells import INFINITY, as_number
+from propensa.functions.sql import text_list
 
 # The weight of each campaign freshness group, and of a row in none of them.
 FRESHNESS_WEIGHTS = {"G1": 0.066, "G2": 0.028, "G3": 0.022, "G4": 0.008}
@@ -15,29 +15,19 @@ DEFAULT_CONTACT = 0.000001
 DEFAULT_AMOUNT = 0.0
 
 
-def contact_chance(cell: Column) -> Column:
-    """The chance of reaching the client."""
-    return F.coalesce(as_number(cell), F.lit(DEFAULT_CONTACT))
-
-
-def offered_amount(cell: Column) -> Column:
-    """The amount offered to the client."""
-    return F.coalesce(as_number(cell), F.lit(DEFAULT_AMOUNT))
-
-
-def freshness_segment(group: Column) -> Column:
+def freshness_segment(group: str) -> Column:
     """The freshness group if it has a weight of its own, otherwise ``other``."""
-    return F.when(group.isin(*FRESHNESS_WEIGHTS), group).otherwise(OTHER_SEGMENT)
+    return F.expr(f"if({group} IN ({text_list(FRESHNESS_WEIGHTS)}), {group}, '{OTHER_SEGMENT}')")
 
 
-def freshness_weight(group: Column) -> Column:
+def freshness_weight(group: str) -> Column:
     """The weight of a campaign freshness group."""
-    weights = [F.when(group == name, weight) for name, weight in FRESHNESS_WEIGHTS.items()]
-    return F.coalesce(*weights, F.lit(DEFAULT_FRESHNESS))
+    cases = " ".join(f"WHEN '{name}' THEN {weight!r}D" for name, weight in FRESHNESS_WEIGHTS.items())
+    return F.expr(f"CASE {group} {cases} ELSE {DEFAULT_FRESHNESS!r}D END")
 
 
-def value_score(score: Column, contact: Column, amount: Column, freshness: Column) -> Column:
-    """``score * contact * ln(amount + 1) * freshness``, null where that is undefined."""
+def value_score(score: str, contact: str, amount: str, freshness: str) -> Column:
+    """``score * contact * ln(amount + 1) * freshness`` of numeric columns, null where undefined."""
     # Spark's logarithm of zero is null; an amount of -1 has to rank lowest instead.
-    size = F.when(amount == -1, -INFINITY).otherwise(F.log(amount + 1))
-    return F.nanvl(score * contact * size * freshness, F.lit(None).cast("double"))
+    size = f"if({amount} = -1, double('-infinity'), ln({amount} + 1))"
+    return F.expr(f"nanvl({score} * {contact} * {size} * {freshness}, NULL)")

@@ -34,6 +34,10 @@ class _Point:
     loss: float
     step: np.ndarray
 
+    @property
+    def mean_loss(self) -> float:
+        return self.loss / self.n_rows
+
     @property
     def objective(self) -> float:
         return self.loss + np.sum((self.correction - NO_CORRECTION) ** 2) / 2
@@ -63,7 +67,7 @@ def fit_corrections(labelled: DataFrame) -> DataFrame:
         raise RuntimeError(f"The corrections of periods {sorted(steps)} did not converge")
 
     fitted = [
-        (period, end.n_rows, *end.correction, start[period].loss / end.n_rows, min(end.loss, start[period].loss) / end.n_rows)
+        (period, end.n_rows, *end.correction, start[period].mean_loss, min(end.mean_loss, start[period].mean_loss))
         for period, end in best.items()
     ]
     return local_table(labelled.sparkSession, fitted, _RESULT)

@@ -1,15 +1,15 @@
 """Examining stored models on cleaned rows: against each other, tree by tree and input by input."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from propensa.models.registry import Model
-from propensa.models.scoring import labelled_inputs, model_inputs, probability, tested_inputs
-from propensa.models.trees import as_inputs, probabilities
+from propensa.models.scoring import labelled_inputs, model_inputs, probability
+from propensa.models.trees import as_inputs, probabilities, tested_inputs
 from propensa.operators.auc import exact_auc
 from propensa.operators.lift import CLASS_THRESHOLD
 from propensa.runtime import collect_small, local_table, materialize, run_together
@@ -31,13 +31,11 @@ def compare_models(cleaned: DataFrame, latest: Model, previous: Model) -> DataFr
             probability(previous.trees).alias("previous"),
         )
     )
-    new, old = F.col("latest"), F.col("previous")
     changes = scores.groupBy("period_no").agg(
         F.lit(latest.folder_name).alias("latest_folder"),
         F.lit(previous.folder_name).alias("previous_folder"),
         F.count("*").alias("n_rows"),
-        F.avg(F.abs(new - old)).alias("mean_abs_change"),
-        F.count_if((new >= CLASS_THRESHOLD) != (old >= CLASS_THRESHOLD)).alias("n_class_changes"),
+        *_score_changes(F.col("latest"), F.col("previous")),
     )
     sides = ["latest", "previous"]
     labelled = scores.where("label IS NOT NULL").unpivot(["period_no", "label"], sides, "side", "score")
@@ -83,33 +81,37 @@ def loss_curve(training: DataFrame, evaluation: DataFrame, model: Model) -> Data
 def feature_outage_impact(cleaned: DataFrame, model: Model) -> DataFrame:
     """Per feature: what happens to the scores and their AUC if it is unknown in every row."""
     spark = cleaned.sparkSession
-    scores = materialize(_scores_without_each_feature(cleaned, model))
-    variants = scores.select("label", F.get("scores", 0).alias("full"), F.posexplode("scores").alias("variant", "score"))
-    full, reduced = F.col("full"), F.col("score")
-    changes = variants.groupBy("variant").agg(
-        F.avg(F.abs(reduced - full)), F.count_if((reduced >= CLASS_THRESHOLD) != (full >= CLASS_THRESHOLD))
-    )
-    labelled = variants.where("label IS NOT NULL")
+    # Variant 0 leaves nothing out, and so also stands for the features that no tree tests.
+    left_out = [None, *(name for name in tested_inputs(model.trees) if name in FEATURES)]
+    scores = materialize(_scores_without(cleaned, model, left_out))
+    variants = scores.selectExpr("label", "scores[0] AS full", "posexplode(scores) AS (variant, score)")
+    changes = variants.groupBy("variant").agg(*_score_changes(F.col("score"), F.col("full")))
+    aucs = exact_auc(variants.where("label IS NOT NULL"), ["variant"])
     change, auc = run_together(
         spark,
         lambda: {row.variant: row[1:] for row in collect_small(changes)},
-        lambda: {row.variant: row.auc for row in collect_small(exact_auc(labelled, ["variant"]))},
+        lambda: {row.variant: row.auc for row in collect_small(aucs)},
     )
-    impact = [
-        (name, *change.get(variant, (None, 0)), auc.get(0), auc.get(variant))
-        for variant, name in enumerate(FEATURES, start=1)
-    ]
+    variant_of = {name: left_out.index(name) if name in left_out else 0 for name in FEATURES}
+    impact = [(name, *change.get(own, (None, 0)), auc.get(0), auc.get(own)) for name, own in variant_of.items()]
     columns = "feature string, mean_abs_change double, n_class_changes bigint, auc_full double, auc_without double"
     return local_table(spark, impact, columns)
 
 
-def _scores_without_each_feature(cleaned: DataFrame, model: Model) -> DataFrame:
-    """Each row's ``scores``: with all inputs, and then without each of ``FEATURES`` in turn.
+def _score_changes(new: Column, old: Column) -> list[Column]:
+    """Aggregates: how far two scores lie apart, and how often they predict different classes."""
+    return [
+        F.avg(F.abs(new - old)).alias("mean_abs_change"),
+        F.count_if((new >= CLASS_THRESHOLD) != (old >= CLASS_THRESHOLD)).alias("n_class_changes"),
+    ]
+
+
+def _scores_without(cleaned: DataFrame, model: Model, left_out: Sequence[str | None]) -> DataFrame:
+    """Each row's ``scores``, one for each feature ``left_out``.
 
     A tree is evaluated again only for the features that it tests.
     """
     trees, names = model.trees, tested_inputs(model.trees)
-    left_out = (None, *FEATURES)
 
     def batch_scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

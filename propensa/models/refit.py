@@ -1,8 +1,9 @@
 """Cheap retraining: keep a model's splits and fit its leaf values again on new labels.
 
 A tree's new values depend on those of all trees before it, so there is one pass over the rows per
-tree. To keep those passes light, the rows are routed through all trees once and stored in blocks
-that hold only each row's label, margin and leaves. A pass returns a few sums per leaf.
+tree. To keep those passes light, the rows are routed through all trees once and packed into *blocks*
+of some thousand rows that hold only their labels, margins and leaves: about a byte per row and tree.
+A pass needs no shuffle and returns three sums per leaf and task.
 """
 
 from collections.abc import Iterator, Sequence
@@ -10,12 +11,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 
-from propensa.models.scoring import labelled_inputs, tested_inputs
-from propensa.models.trees import Node, Tree, as_inputs, probabilities
-from propensa.runtime import enable_checkpoints
+from propensa.models.scoring import labelled_inputs
+from propensa.models.trees import Tree, as_inputs, probabilities, tested_inputs
+from propensa.runtime import materialize, ship_with_tasks
 
 LEARNING_RATE = 0.05
 
@@ -23,7 +23,11 @@ LEARNING_RATE = 0.05
 LEAF_PENALTY = 1.0
 
 # Margins are brought up to date and checkpointed after this many trees.
-TREES_PER_CHECKPOINT = 16
+TREES_PER_CHECKPOINT = 24
+
+_BLOCK = "labels binary, margins binary, leaves array<binary>"
+
+ship_with_tasks(__name__)
 
 
 @dataclass(frozen=True)
@@ -36,70 +40,62 @@ class RefittedTree:
 
 def refit_leaves(cleaned: DataFrame, trees: Sequence[Tree], learning_rate: float = LEARNING_RATE) -> list[RefittedTree]:
     """Fit the leaves of ``trees`` in order, each by one Newton step on the labelled cleaned rows."""
-    enable_checkpoints(cleaned.sparkSession)
-    blocks = _routed_blocks(cleaned, trees)
+    blocks = materialize(_routed_blocks(cleaned, trees).hint("rebalance"))
     refitted, pending = [], []
     for tree in trees:
         if len(pending) == TREES_PER_CHECKPOINT:
-            blocks, pending = _checkpointed(_advanced(blocks, pending)), []
-        n_rows, residual, weight = _leaf_sums(_advanced(blocks, pending), len(tree.nodes))
+            blocks, pending = materialize(_advanced(blocks, pending)), []
+        n_rows, residual, weight = _leaf_sums(blocks, pending, len(tree.nodes))
         values = learning_rate * residual / (LEAF_PENALTY + weight)
         pending = [*pending, values]
-        nodes = (
-            Node(leaf_value=value) if node.feature is None else node
-            for node, value in zip(tree.nodes, values.tolist())
-        )
-        refitted.append(RefittedTree(Tree(tree.tree_no, tuple(nodes)), n_rows.astype(int).tolist()))
+        refitted.append(RefittedTree(tree.with_leaf_values(values.tolist()), n_rows.astype(int).tolist()))
     return refitted
 
 
-def _routed_blocks(cleaned: DataFrame, trees: Sequence[Tree]) -> RDD:
-    """Blocks of ``(labels, margins, leaves)``, where ``leaves`` has one line per tree."""
+def _routed_blocks(cleaned: DataFrame, trees: Sequence[Tree]) -> DataFrame:
+    """The labelled rows as blocks with zero margins and one entry of ``leaves`` per tree."""
     names = tested_inputs(trees)
-    position_type = np.min_scalar_type(max(len(tree.nodes) for tree in trees))
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            inputs = as_inputs(names, batch.columns[1:])
-            leaves = np.empty((len(trees), batch.num_rows), position_type)
-            for line, tree in zip(leaves, trees):
-                line[:] = tree.leaves(inputs)
-            labels = batch["label"].to_numpy().astype(np.int8)
-            yield pa.record_batch({"labels": [labels.tobytes()], "leaves": [leaves.tobytes()]})
-
-    def unpack(block: Sequence[bytes]) -> tuple:
-        labels = np.frombuffer(block[0], np.int8)
-        return labels, np.zeros(len(labels)), np.frombuffer(block[1], position_type).reshape(-1, len(labels))
+            inputs, size = as_inputs(names, batch.columns[1:]), batch.num_rows
+            leaves = [np.broadcast_to(tree.leaves(inputs), size) for tree in trees]
+            yield _pack(batch["label"].to_numpy().astype(np.int8), np.zeros(size), leaves)
 
-    rows = labelled_inputs(cleaned.where("label IS NOT NULL"), trees)
-    return _checkpointed(rows.mapInArrow(route, "labels binary, leaves binary").rdd.map(unpack))
+    return labelled_inputs(cleaned.where("label IS NOT NULL"), trees).mapInArrow(route, _BLOCK)
 
 
-def _advanced(blocks: RDD, fitted: Sequence[np.ndarray]) -> RDD:
-    """Fold the ``fitted`` values of the blocks' first trees into the margins and drop those trees."""
+def _advanced(blocks: DataFrame, fitted: Sequence[np.ndarray]) -> DataFrame:
+    """The blocks without their first trees, whose ``fitted`` values are now in the margins."""
+    return blocks.mapInArrow(lambda batches: (_pack(*block) for block in _unpack(batches, fitted)), _BLOCK)
 
-    def advance(block: tuple) -> tuple:
-        labels, margins, leaves = block
-        for values, reached in zip(fitted, leaves):
-            margins = margins + values.take(reached)
-        return labels, margins, leaves[len(fitted) :]
 
-    return blocks.map(advance)
+def _leaf_sums(blocks: DataFrame, fitted: Sequence[np.ndarray], n_nodes: int) -> np.ndarray:
+    """Rows, residual and weight for each position of the tree that follows the ``fitted`` ones."""
 
+    def task_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((3, n_nodes))
+        for labels, margins, (reached,) in _unpack(batches, fitted):
+            p = probabilities(margins)
+            sums += [np.bincount(reached, amounts, n_nodes) for amounts in (None, labels - p, p * (1 - p))]
+        yield pa.record_batch({"sums": [sums.tobytes()]})
 
-def _leaf_sums(blocks: RDD, n_nodes: int) -> np.ndarray:
-    """Rows, residual and weight for each position of the blocks' first tree."""
+    needed = blocks.selectExpr("labels", "margins", f"slice(leaves, 1, {len(fitted) + 1}) AS leaves")
+    per_task = needed.mapInArrow(task_sums, "sums binary").collect()
+    return sum((np.frombuffer(row.sums) for row in per_task), np.zeros(3 * n_nodes)).reshape(3, n_nodes)
 
-    def sums(block: tuple) -> np.ndarray:
-        labels, margins, leaves = block
-        p = probabilities(margins)
-        return np.array([np.bincount(leaves[0], amounts, n_nodes) for amounts in (None, labels - p, p * (1 - p))])
 
-    return blocks.map(sums).fold(np.zeros((3, n_nodes)), np.add)
+def _pack(labels: np.ndarray, margins: np.ndarray, leaves: Sequence[np.ndarray]) -> pa.RecordBatch:
+    packed = [reached.tobytes() for reached in leaves]
+    return pa.record_batch({"labels": [labels.tobytes()], "margins": [margins.tobytes()], "leaves": [packed]})
 
 
-def _checkpointed(blocks: RDD) -> RDD:
-    """Write the blocks to the shared folder; cached meanwhile, so they are computed only once."""
-    blocks.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
-    blocks.count()
-    return blocks.unpersist()
+def _unpack(batches: Iterator[pa.RecordBatch], fitted: Sequence[np.ndarray]) -> Iterator[tuple]:
+    """Each block's labels, its margins after the ``fitted`` trees, and its leaves in the others."""
+    for batch in batches:
+        for block in batch.to_pylist():
+            labels, margins = np.frombuffer(block["labels"], np.int8), np.frombuffer(block["margins"])
+            leaves = [np.frombuffer(packed, f"i{len(packed) // len(labels)}") for packed in block["leaves"]]
+            for values, reached in zip(fitted, leaves):
+                margins = margins + values.take(reached)
+            yield labels, margins, leaves[len(fitted) :]

@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from propensa.models.trees import Node, Tree
+from propensa.models.trees import Node, Tree, tested_inputs
 from propensa.runtime import collect_small, local_table, union_all
 from propensa.sources.files import Files
 from propensa.sources.tables import SCHEMAS, read_table
@@ -39,8 +39,7 @@ class Model:
     @property
     def feature_columns(self) -> list[str]:
         """The inputs that the metadata lists, followed by any others that the trees test."""
-        tested = sorted(set().union(*(tree.features for tree in self.trees)))
-        return list(dict.fromkeys([*(listed_features(self.metadata) or []), *tested]))
+        return list(dict.fromkeys([*(listed_features(self.metadata) or []), *tested_inputs(self.trees)]))
 
 
 class Folder(NamedTuple):

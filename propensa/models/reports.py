@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from propensa.functions.text import quoted
-from propensa.models.registry import ModelRegistry, by_save_time, saved_at, touched_last
+from propensa.functions.sql import quoted
+from propensa.models.registry import Folder, ModelRegistry, by_save_time, saved_at, touched_last
 from propensa.runtime import local_table
-from propensa.schema import ID_COLUMNS, UNKNOWN
+from propensa.schema import BATCH_KEYS, ID_COLUMNS, UNKNOWN
 
 PERFORMANCE_FIELDS = ("auc_train", "auc_test", "decay_percent", "best_auc_hpo")
 
@@ -17,9 +17,14 @@ def run_history(registry: ModelRegistry) -> DataFrame:
     """One row per model folder with its metrics and settings; unreadable ones are null."""
     folders = registry.folders()
     latest, last_modified = by_save_time(folders)[-1:], touched_last(folders)
+
+    def describe(folder: Folder) -> tuple:
+        name, readable = folder.folder_name, folder.metadata_json if folder.metadata else None
+        return name, saved_at(name) is not None, folder in latest, folder == last_modified, readable
+
     listing = local_table(
         registry.spark,
-        [(f.folder_name, bool(saved_at(f.folder_name)), f in latest, f == last_modified, f.metadata and f.metadata_json or None) for f in folders],
+        map(describe, folders),
         "folder_name string, has_time_name boolean, is_latest boolean, is_last_modified boolean, metadata string",
     )
     sizes = registry.tree_table().groupBy("folder_name").agg(F.count("*").alias("n_trees"))
@@ -39,7 +44,7 @@ def run_history(registry: ModelRegistry) -> DataFrame:
 
 def column_alignment(batches: DataFrame, feature_list: Sequence[str]) -> DataFrame:
     """Per batch and column: whether a model uses, adds or drops it, and its empty and unknown cells."""
-    present = [name for name in batches.columns if name not in ("row_id", "batch_name")]
+    present = [name for name in batches.columns if name not in BATCH_KEYS]
 
     def role(name: str) -> str:
         if name in ID_COLUMNS:

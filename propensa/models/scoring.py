@@ -10,20 +10,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from propensa.functions.text import quoted
-from propensa.models.trees import Tree, as_inputs, margins
+from propensa.functions.sql import quoted
+from propensa.models.trees import Tree, as_inputs, margins, tested_inputs
 from propensa.operators.cleaning import align_columns, normalize_types
-from propensa.schema import ID_COLUMNS, MODEL_COLUMNS
-
-
-def tested_inputs(trees: Sequence[Tree]) -> list[str]:
-    """The names of the inputs that any of the trees tests."""
-    return sorted(set().union(*(tree.features for tree in trees)))
-
-
-def logistic(margin: Column) -> Column:
-    """The probability that belongs to a margin."""
-    return 1 / (1 + F.exp(-margin))
+from propensa.schema import BATCH_KEYS, ID_COLUMNS, MODEL_COLUMNS
 
 
 def probability(trees: Sequence[Tree], available: Sequence[str] = MODEL_COLUMNS) -> Column:
@@ -35,7 +25,7 @@ def probability(trees: Sequence[Tree], available: Sequence[str] = MODEL_COLUMNS)
         return pa.array(margins(trees, as_inputs(names, columns), len(columns[0])))
 
     inputs = [quoted(name) if name in available else F.lit(0) for name in names]
-    return logistic(tree_margin(*inputs or [F.lit(0)]))
+    return 1 / (1 + F.exp(-tree_margin(*inputs or [F.lit(0)])))
 
 
 def model_inputs(cleaned: DataFrame) -> DataFrame:
@@ -52,9 +42,9 @@ def score_cleaned(cleaned: DataFrame, trees: Sequence[Tree]) -> DataFrame:
 
 def labelled_inputs(cleaned: DataFrame, trees: Sequence[Tree]) -> DataFrame:
     """``label`` followed by the ``tested_inputs`` of cleaned rows, for work on whole batches."""
-    return align_columns(model_inputs(cleaned).select("label", *MODEL_COLUMNS), tested_inputs(trees), ["label"])
+    return align_columns(model_inputs(cleaned).selectExpr("label", *MODEL_COLUMNS), tested_inputs(trees), ["label"])
 
 
 def usable_inputs(batch: DataFrame) -> list[str]:
     """The columns of an already cleaned feature table that a model may read."""
-    return [name for name in batch.columns if name not in ("row_id", "batch_name", *ID_COLUMNS)]
+    return [name for name in batch.columns if name not in (*BATCH_KEYS, *ID_COLUMNS)]

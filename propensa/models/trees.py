@@ -1,6 +1,5 @@
 """Boosted trees as data, and their evaluation on one batch of rows inside a task."""
 
-import sys
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -8,11 +7,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
+
+from propensa.runtime import ship_with_tasks
 
 # A batch of model inputs by name. A single number stands for a column with that value throughout.
 Inputs = Mapping[str, np.ndarray | np.float64]
 
+ship_with_tasks(__name__)
+
 
 class Node(NamedTuple):
     """A leaf, with only ``leaf_value``, or a test that sends a row on to another position."""
@@ -42,6 +44,11 @@ class Tree:
         """The positions of the leaves."""
         return tuple(position for position, node in enumerate(self.nodes) if node.feature is None)
 
+    def with_leaf_values(self, values: Sequence[float]) -> "Tree":
+        """The same splits with other leaves; ``values`` has an entry for every position."""
+        nodes = (Node(leaf_value=new) if node.feature is None else node for node, new in zip(self.nodes, values))
+        return Tree(self.tree_no, tuple(nodes))
+
     def leaves(self, inputs: Inputs, position: int = 0) -> np.ndarray:
         """The position of the leaf that each row reaches.
 
@@ -74,6 +81,11 @@ class Tree:
         return np.min_scalar_type(-len(self.nodes)).type
 
 
+def tested_inputs(trees: Sequence[Tree]) -> list[str]:
+    """The names of the inputs that any of the trees tests."""
+    return sorted(set().union(*(tree.features for tree in trees)))
+
+
 def as_inputs(names: Sequence[str], columns: Sequence[pa.Array]) -> Inputs:
     """Arrow columns as doubles, with NaN for null and 0/1 for booleans."""
     doubles = (column.cast(pa.float64(), safe=False) for column in columns)
@@ -92,7 +104,3 @@ def probabilities(margin: np.ndarray) -> np.ndarray:
     """The logistic function."""
     with np.errstate(over="ignore"):
         return 1 / (1 + np.exp(-margin))
-
-
-# Tasks receive this module's code with their closure, so executors need not have the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -41,9 +41,21 @@ def exact_auc(labelled: DataFrame, by: Sequence[str]) -> DataFrame:
     return pair_counts(labelled, by).select(*by, "n_positive", "n_negative", auc)
 
 
-def decay_percent(auc_train: Column, auc: Column) -> Column:
-    """How much of the training AUC is lost, in percent; null if that AUC is 0 or unknown."""
-    return F.try_divide(100 * (auc_train - auc), auc_train)
+def decay_percent(auc_train: float | None, auc: float | None) -> float | None:
+    """How much of the training AUC is lost, in percent; null if that AUC is 0 or either is unknown."""
+    return 100 * (auc_train - auc) / auc_train if auc_train and auc is not None else None
+
+
+def decay_table(labelled: DataFrame) -> DataFrame:
+    """The AUC of each ``data_set``, and its decay from the AUC of the set called ``train``."""
+    data_sets = collect_small(exact_auc(labelled, ["data_set"]))
+    auc_train = next((row.auc for row in data_sets if row.data_set == "train"), None)
+    rows = [
+        (name, n_positive + n_negative, n_positive, auc, decay_percent(auc_train, auc))
+        for name, n_positive, n_negative, auc in data_sets
+    ]
+    columns = "data_set string, n_rows bigint, n_positive bigint, auc double, decay_percent double"
+    return local_table(labelled.sparkSession, rows, columns)
 
 
 def estimated_auc(labelled: DataFrame, max_width: float = ESTIMATE_WIDTH) -> DataFrame:

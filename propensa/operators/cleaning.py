@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from propensa.functions.cells import as_feature, as_label, as_text, lender_flags
-from propensa.functions.text import array_of, quoted
+from propensa.functions.sql import array_of, quoted
 from propensa.schema import EXTRACT_COLUMNS, FEATURES, LENDER, LENDER_FLAGS, POST_COLUMNS, TARGET
 
 ROW_KEYS = ("row_id", "period_no")
@@ -20,7 +20,7 @@ def with_text_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Make sure that the named columns exist as text; an absent one is missing in every row."""
     types = dict(rows.dtypes)
     repairs = {
-        name: (F.col(name) if name in types else F.lit(None)).cast("string")
+        name: F.expr(f"string({quoted(name) if name in types else 'NULL'})")
         for name in names
         if types.get(name) != "string"
     }
@@ -29,31 +29,17 @@ def with_text_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
 
 def clean_post(rows: DataFrame, keep: Sequence[str] = ROW_KEYS) -> DataFrame:
     """The ``keep`` columns, the ``label`` and the post columns, with missing text as null."""
-    return with_text_columns(rows, [TARGET, *POST_COLUMNS]).select(
-        *keep,
-        as_label(F.col(TARGET)).alias("label"),
-        *(as_text(F.col(name)).alias(name) for name in POST_COLUMNS),
-    )
+    return with_text_columns(rows, [TARGET, *POST_COLUMNS]).select(*keep, *_label_and_post())
 
 
 def clean_extract(rows: DataFrame, keep: Sequence[str] = ROW_KEYS) -> DataFrame:
-    """The columns of ``clean_post``, the lender flags and one float per feature, none of them null.
+    """The columns of ``clean_post``, then one float per feature and the lender flags, never null.
 
-    A row's result depends on no other row, so this works on streams as well.
+    A row's result depends on no other row, so this works on streams as well. Each column depends on
+    one cell, so a job reads and parses only the cells that it goes on to use.
     """
-    # One loop over an array keeps the generated code small enough for the JVM to compile.
-    encoded = with_text_columns(rows, EXTRACT_COLUMNS).select(
-        *keep,
-        TARGET,
-        *POST_COLUMNS,
-        F.transform(array_of(FEATURES), as_feature).alias("features"),
-        *lender_flags(F.col(LENDER)),
-    )
-    return clean_post(encoded, [*keep, "features", *LENDER_FLAGS]).selectExpr(
-        *map(quoted, [*keep, "label", *POST_COLUMNS]),
-        *(f"features[{place}] AS {name}" for place, name in enumerate(FEATURES)),
-        *LENDER_FLAGS,
-    )
+    features = (as_feature(name).alias(name) for name in FEATURES)
+    return with_text_columns(rows, EXTRACT_COLUMNS).select(*keep, *_label_and_post(), *features, *lender_flags(LENDER))
 
 
 def pack_features(cleaned: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -85,3 +71,7 @@ def align_columns(df: DataFrame, names: Sequence[str], keep: Sequence[str] = ())
     present = set(df.columns)
     aligned = (quoted(name) if name in present else f"0 AS {quoted(name)}" for name in names)
     return df.selectExpr(*map(quoted, keep), *aligned)
+
+
+def _label_and_post() -> list[Column]:
+    return [as_label(TARGET).alias("label"), *(as_text(name).alias(name) for name in POST_COLUMNS)]

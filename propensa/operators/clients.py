@@ -1,10 +1,9 @@
 """Clients across rows and periods: duplicates, reach, placeholders and moves between groups."""
 
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Sequence
 from itertools import pairwise
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -73,20 +72,24 @@ def change_feed(moves: DataFrame) -> DataFrame:
     return changed.select("period_no", "coddoc", change.alias("change_type"), old, new)
 
 
+def migration_counts(moves: DataFrame) -> DataFrame:
+    """Count the clients of each move between groups; group 0 is "not on the list"."""
+    steps = moves.fillna(0).withColumnsRenamed({"old_group": "from_group", "new_group": "to_group"})
+    return steps.groupBy("period_no", "from_group", "to_group").agg(F.count("*").alias("n_clients"))
+
+
 def merge_priorities(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """Merge two client tables: the highest period's row wins and ``periods`` gathers all seen.
 
     On the same period the incoming row wins, so a corrected delivery replaces the first one.
     """
-    both = stored.withColumn("is_new", F.lit(False)).unionByName(incoming.withColumn("is_new", F.lit(True)))
-    current = F.struct("period_no", "row_id", "puntuacion", "grupo_ejec")
-    merged = both.groupBy("coddoc").agg(
-        F.max_by(current, F.struct("period_no", "is_new")).alias("current"),
-        F.min("periods").alias("some_periods"),
-        F.max("periods").alias("other_periods"),
+    is_newer = "stored.period_no IS NULL OR incoming.period_no >= stored.period_no"
+    current = (name for name in stored.columns if name not in ("coddoc", "periods"))
+    return stored.alias("stored").join(incoming.alias("incoming"), "coddoc", "full").selectExpr(
+        "coddoc",
+        *(f"if({is_newer}, incoming.{name}, stored.{name}) AS {name}" for name in current),
+        "sort_array(array_union(coalesce(stored.periods, array()), coalesce(incoming.periods, array()))) AS periods",
     )
-    periods = F.sort_array(F.array_union("some_periods", "other_periods")).alias("periods")
-    return merged.select("coddoc", "current.*", periods)
 
 
 def estimated_reach(rows: DataFrame) -> DataFrame:
@@ -107,26 +110,13 @@ def estimated_reach(rows: DataFrame) -> DataFrame:
 def repeated_clients(rows: DataFrame, share: float = REPEATED_SHARE) -> DataFrame:
     """The documents on at least ``share`` of a period's rows, without shuffling every client.
 
-    Each batch of rows passes on only the documents that fill over a quarter of that share in it.
-    The counts therefore fall short by at most a quarter of the share, and no document with less
-    than five eighths of it is reported.
+    A frequent-items sketch overcounts by less than a fifth of that share, so no document that
+    reaches it is missed and none with under half of it is reported.
     """
-    slack = share / 4
-
-    def frequent_in_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for period in pc.unique(batch["period_no"]):
-                documents = batch["key_value"].filter(pc.equal(batch["period_no"], period))
-                tally = pc.value_counts(documents)
-                frequent = tally.filter(pc.greater(tally.field("counts"), slack * len(documents)))
-                # A last row without a document carries the number of all rows.
-                keys = pa.array([*frequent.field("values").to_pylist(), None], documents.type)
-                counts = pa.array([*frequent.field("counts").to_pylist(), len(documents)])
-                yield pa.record_batch({"period_no": pa.repeat(period, len(keys)), "key_value": keys, "n": counts})
-
-    known = rows.select("period_no", "key_value").where("key_value IS NOT NULL")
-    partial = known.mapInArrow(frequent_in_batch, "period_no int, key_value string, n bigint")
-    totals = partial.groupBy("period_no", "key_value").agg(F.sum("n").alias("n_rows"))
-    sized = totals.withColumn("n_period_rows", F.max("n_rows").over(Window.partitionBy("period_no")))
-    is_frequent = F.col("n_rows") >= (share - 1.5 * slack) * F.col("n_period_rows")
-    return sized.where(F.col("key_value").isNotNull() & is_frequent)
+    candidates = math.ceil(2 / share)
+    periods = rows.where("key_value IS NOT NULL").groupBy("period_no").agg(
+        F.expr(f"approx_top_k(key_value, {candidates}, {10 * candidates}) AS frequent"),
+        F.count("*").alias("n_period_rows"),
+    )
+    documents = periods.selectExpr("period_no", "inline(frequent) AS (key_value, n_rows)", "n_period_rows")
+    return documents.where(F.col("n_rows") / F.col("n_period_rows") >= share)

@@ -37,9 +37,9 @@ def conversion(labelled_groups: DataFrame) -> DataFrame:
 def default_use(scored: DataFrame) -> DataFrame:
     """Per period and group: the rows whose TLV rests on a default, and those whose TLV is zero."""
     defaults = {
-        "n_default_contact": as_number(F.col("prob_value_contact")).isNull(),
-        "n_default_monto": as_number(F.col("monto")).isNull(),
-        "n_default_freshness": freshness_segment(F.col("grp_campecs06m")) == OTHER_SEGMENT,
+        "n_default_contact": as_number("prob_value_contact").isNull(),
+        "n_default_monto": as_number("monto").isNull(),
+        "n_default_freshness": freshness_segment("grp_campecs06m") == OTHER_SEGMENT,
     }
     grouped = with_groups(with_tlv(scored.withColumns(defaults)).select("row_id", "period_no", TLV, *defaults))
     return grouped.groupBy("period_no", F.coalesce(GROUP, F.lit(0)).alias("grupo_ejec")).agg(

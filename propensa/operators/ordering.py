@@ -63,9 +63,7 @@ def with_position(df: DataFrame, order: Order) -> DataFrame:
     return rows.select(*df.columns, (F.col("_serial") + shift).alias("position"))
 
 
-def with_running_totals(
-    df: DataFrame, by: Sequence[str], order: Order, columns: Sequence[str]
-) -> DataFrame:
+def with_running_totals(df: DataFrame, by: Sequence[str], order: Order, columns: Sequence[str]) -> DataFrame:
     """Add ``<column>_upto``, the sum up to and including the row, and the group's ``<column>_total``.
 
     ``order`` should tell all rows of a group apart, and the ``by`` columns must not be null.

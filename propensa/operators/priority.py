@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from propensa.functions import value
 from propensa.functions.bands import GROUP_CUTS, LOWEST_GROUP, execution_group
+from propensa.functions.cells import as_number
 from propensa.operators.ordering import with_rank
 from propensa.runtime import lookup
 from propensa.schema import GROUP, TLV
@@ -19,9 +20,9 @@ def with_tlv(scored: DataFrame) -> DataFrame:
     """Add the freshness weight and the TLV; contact chance and amount become the numbers used."""
     factors = scored.withColumns(
         {
-            "prob_value_contact": value.contact_chance(F.col("prob_value_contact")),
-            "monto": value.offered_amount(F.col("monto")),
-            "prob_frescura": value.freshness_weight(F.col("grp_campecs06m")),
+            "prob_value_contact": as_number("prob_value_contact", value.DEFAULT_CONTACT),
+            "monto": as_number("monto", value.DEFAULT_AMOUNT),
+            "prob_frescura": value.freshness_weight("grp_campecs06m"),
         }
     )
     return factors.withColumn(TLV, tlv_of("score"))
@@ -29,12 +30,10 @@ def with_tlv(scored: DataFrame) -> DataFrame:
 
 def tlv_of(score: str) -> Column:
     """The TLV that a score column gives on rows that have been through ``with_tlv``."""
-    return value.value_score(*map(F.col, [score, "prob_value_contact", "monto", "prob_frescura"]))
+    return value.value_score(score, "prob_value_contact", "monto", "prob_frescura")
 
 
-def with_groups(
-    valued: DataFrame, by: Sequence[str] = ("period_no",), tie_break: str = "row_id"
-) -> DataFrame:
+def with_groups(valued: DataFrame, by: Sequence[str] = ("period_no",), tie_break: str = "row_id") -> DataFrame:
     """Add the execution group of each row's exact TLV rank within ``by``; null without a TLV."""
     flagged = valued.withColumn("has_tlv", F.col(TLV).isNotNull())
     ranked = with_rank(flagged, [*by, "has_tlv"], [TLV, tie_break])

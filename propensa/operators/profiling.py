@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from propensa.functions import cells
-from propensa.functions.text import array_of
+from propensa.functions.sql import array_of, text_array
 from propensa.operators.auc import pair_counts, share_of_pairs
 from propensa.operators.cleaning import with_text_columns
 from propensa.operators.drift import Baseline, psi_flag
@@ -15,29 +15,16 @@ from propensa.schema import FEATURES, LENDER, NO_LENDER, TARGET
 
 QUANTILE_PERCENTS = (1, 10, 25, 50, 75, 90, 99)
 
-# Approximate quantiles are off by at most one row in this many.
-QUANTILE_ACCURACY = 1_000
-
-
-def feature_cells(rows: DataFrame, keep: Sequence[str | Column] = (), features: Sequence[str] = FEATURES) -> DataFrame:
-    """One row per input row and feature: ``feature_no``, its place in ``FEATURES``, and ``cell``."""
-    exploded = with_text_columns(rows, features).select(*keep, F.posexplode(array_of(features)).alias("place", "cell"))
-    numbers = ", ".join(str(FEATURES.index(name)) for name in features)
-    return exploded.withColumn("feature_no", F.expr(f"array({numbers})[place]")).drop("place")
-
-
-def feature_name(number: str = "feature_no") -> Column:
-    """The name of the feature with that place in ``FEATURES``."""
-    names = ", ".join(f"'{name}'" for name in FEATURES)
-    return F.expr(f"array({names})[{number}] AS feature")
+# A KLL sketch of this size places a quantile to within about 0.07% of the rows, in about 100 kB.
+QUANTILE_SKETCH_SIZE = 4096
 
 
 def cell_profile(rows: DataFrame) -> DataFrame:
     """Per period and feature: missing, junk and numeric cells, and the range of the finite ones."""
-    parsed = feature_cells(rows, ["period_no"]).withColumn("number", cells.as_number(F.col("cell")))
+    parsed = _feature_cells(rows, ["period_no"]).withColumn("number", cells.as_number("cell"))
     number = F.col("number")
-    finite = F.when(cells.is_finite(number), number)
-    n_missing = F.count_if(number.isNull() & cells.is_missing(F.col("cell")))
+    finite = F.when(cells.is_finite("number"), number)
+    n_missing = F.count_if(number.isNull() & cells.is_missing("cell"))
     profile = parsed.groupBy("period_no", "feature_no").agg(
         n_missing.alias("n_missing"),
         (F.count("*") - n_missing - F.count(number)).alias("n_junk"),
@@ -46,25 +33,20 @@ def cell_profile(rows: DataFrame) -> DataFrame:
         F.min(finite).alias("min_value"),
         F.max(finite).alias("max_value"),
     )
-    return profile.select("period_no", feature_name(), *profile.columns[2:])
+    return profile.select("period_no", _feature_name(), *profile.columns[2:])
 
 
 def lender_counts(rows: DataFrame) -> DataFrame:
     """Per period and raw lender: its category, its flags and its number of rows."""
-    lender = F.coalesce(cells.as_text(F.col(LENDER)), F.lit(NO_LENDER)).alias("lender")
-    counts = with_text_columns(rows, [LENDER]).groupBy("period_no", lender).count()
-    return counts.select(
-        "period_no",
-        "lender",
-        cells.lender_category(F.col("lender")).alias("category"),
-        *cells.lender_flags(F.col("lender")),
-        F.col("count").alias("n_rows"),
-    )
+    lender = F.coalesce(cells.as_text(LENDER), F.lit(NO_LENDER)).alias("lender")
+    counts = with_text_columns(rows, [LENDER]).groupBy("period_no", lender).agg(F.count("*").alias("n_rows"))
+    category = cells.lender_category("lender").alias("category")
+    return counts.select("period_no", "lender", category, *cells.lender_flags("lender"), "n_rows")
 
 
 def label_balance(rows: DataFrame) -> DataFrame:
     """Per period: buyers, non-buyers, unlabelled rows and the buying rate."""
-    labels = with_text_columns(rows, [TARGET]).select("period_no", cells.as_label(F.col(TARGET)).alias("label"))
+    labels = with_text_columns(rows, [TARGET]).select("period_no", cells.as_label(TARGET).alias("label"))
     label = F.col("label")
     return labels.groupBy("period_no").agg(
         F.count("*").alias("n_rows"),
@@ -81,21 +63,22 @@ def approximate_quantiles(rows: DataFrame, percents: Sequence[int] = QUANTILE_PE
     All features are sketched side by side under the period: with a group per feature, Spark would
     give up hash aggregation and sort every cell.
     """
-    parsed = with_text_columns(rows, FEATURES).select(
-        "period_no", F.transform(array_of(FEATURES), cells.as_number).alias("numbers")
-    )
-    finite = parsed.withColumn("numbers", F.transform("numbers", lambda x: F.when(cells.is_finite(x), x)))
-    shares = ", ".join(f"{percent / 100!r}D" for percent in percents)
+    numbers = (cells.as_number(name).alias(name) for name in FEATURES)
+    finite = (F.when(cells.is_finite(name), F.col(name)).alias(name) for name in FEATURES)
+    values = with_text_columns(rows, FEATURES).select("period_no", *numbers).select("period_no", *finite)
     sketches = ", ".join(
-        f"struct('{name}' AS feature, count(numbers[{place}]) AS n_values,"
-        f" percentile_approx(numbers[{place}], array({shares}), {QUANTILE_ACCURACY}) AS quantiles)"
-        for place, name in enumerate(FEATURES)
+        f"struct('{name}' AS feature, count({name}) AS n_values,"
+        f" kll_sketch_agg_double({name}, {QUANTILE_SKETCH_SIZE}) AS sketch)"
+        for name in FEATURES
+    )
+    periods = values.groupBy("period_no").agg(F.expr(f"array({sketches}) AS features"))
+    features = periods.selectExpr("period_no", "inline(features)").where("n_values > 0")
+    quantiles = ", ".join(
+        f"struct({percent} AS pct, kll_sketch_get_quantile_double(sketch, {percent / 100!r}D) AS quantile_value)"
+        for percent in percents
     )
-    periods = finite.groupBy("period_no").agg(F.expr(f"array({sketches}) AS features"))
-    features = periods.select("period_no", F.inline("features"))
-    quantiles = features.select("*", F.posexplode("quantiles").alias("place", "quantile_value"))
-    percent = F.get(F.lit(list(percents)), "place").alias("pct")
-    return quantiles.select("period_no", "feature", percent, "n_values", "quantile_value")
+    listed = features.selectExpr("*", f"inline(array({quantiles}))")
+    return listed.select("period_no", "feature", "pct", "n_values", "quantile_value")
 
 
 def feature_drift(training: DataFrame, periods: DataFrame) -> DataFrame:
@@ -107,29 +90,23 @@ def feature_drift(training: DataFrame, periods: DataFrame) -> DataFrame:
         training.count,
         lambda: collect_small(periods.groupBy("period_no").count()),
     )
+
+    def compare(keys: set[tuple[int]]) -> DataFrame:
+        values = _finite_values(periods, ["period_no"], [FEATURES[number] for (number,) in sorted(keys)])
+        return baseline.only(keys).compare(values, ["period_no"])
+
     # Flat features need a first look at each period's range; the others are read only once.
-    flat = baseline.flat_keys
-    others = {(number,) for number in range(len(FEATURES))} - flat
-    compared = union_all(
-        baseline.only(keys).compare(
-            _finite_values(periods, ["period_no"], [FEATURES[number] for (number,) in sorted(keys)]),
-            ["period_no"],
-        )
-        for keys in (flat, others)
-        if keys
-    )
-    gap_rates = [
-        1 - baseline.sizes.get((number,), 0) / n_training if n_training else None
-        for number in range(len(FEATURES))
-    ]
-    every_pair = local_table(
+    all_keys = [(number,) for number in range(len(FEATURES))]
+    compared = union_all(compare(keys) for keys in (baseline.flat_keys, set(all_keys) - baseline.flat_keys) if keys)
+    gap_rates = [(n_training - baseline.sizes.get(key, 0)) / n_training if n_training else None for key in all_keys]
+    features_of_periods = local_table(
         spark,
         [(*period, *feature) for period in period_sizes for feature in enumerate(gap_rates)],
         "period_no int, n_rows bigint, feature_no int, baseline_gap_rate double",
     )
-    return every_pair.join(compared, ["period_no", "feature_no"], "left").select(
+    return features_of_periods.join(compared, ["period_no", "feature_no"], "left").select(
         "period_no",
-        feature_name(),
+        _feature_name(),
         "psi",
         psi_flag(F.col("psi")).alias("psi_flag"),
         "baseline_gap_rate",
@@ -139,8 +116,8 @@ def feature_drift(training: DataFrame, periods: DataFrame) -> DataFrame:
 
 def feature_strengths(rows: DataFrame) -> DataFrame:
     """Rank the features by how well each alone, in either direction, tells buyers from others."""
-    labelled = rows.withColumn("label", cells.as_label(F.col(TARGET))).where("label IS NOT NULL")
-    values = feature_cells(labelled, ["label"]).withColumn("score", cells.as_feature(F.col("cell")))
+    labelled = rows.withColumn("label", cells.as_label(TARGET)).where("label IS NOT NULL")
+    values = _feature_cells(labelled, ["label"]).withColumn("score", cells.as_feature("cell"))
     measured = pair_counts(values, ["feature_no"])
     every_feature = local_table(rows.sparkSession, enumerate(FEATURES), "feature_no int, feature string")
     points = F.col("points")
@@ -156,9 +133,18 @@ def feature_strengths(rows: DataFrame) -> DataFrame:
     )
 
 
+def _feature_cells(rows: DataFrame, keep: Sequence[str], features: Sequence[str] = FEATURES) -> DataFrame:
+    """One row per input row and feature: ``feature_no``, its place in ``FEATURES``, and ``cell``."""
+    exploded = with_text_columns(rows, features).select(*keep, F.posexplode(array_of(features)).alias("place", "cell"))
+    numbers = ", ".join(str(FEATURES.index(name)) for name in features)
+    return exploded.withColumn("feature_no", F.expr(f"array({numbers})[place]")).drop("place")
+
+
+def _feature_name() -> Column:
+    return F.get(text_array(FEATURES), "feature_no").alias("feature")
+
+
 def _finite_values(rows: DataFrame, keep: Sequence[str] = (), features: Sequence[str] = FEATURES) -> DataFrame:
     # A filter cannot move below a generator; below a plain projection it would parse each cell again.
-    values = feature_cells(rows, keep, features).select(
-        *keep, "feature_no", F.explode(F.array(cells.as_number(F.col("cell")))).alias("value")
-    )
-    return values.where(cells.is_finite(F.col("value")))
+    value = F.explode(F.array(cells.as_number("cell"))).alias("value")
+    return _feature_cells(rows, keep, features).select(*keep, "feature_no", value).where(cells.is_finite("value"))

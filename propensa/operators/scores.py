@@ -10,7 +10,7 @@ from propensa.functions.cells import as_score
 
 def read_scores(table: DataFrame, keep: Sequence[str] = ("row_id",)) -> DataFrame:
     """The ``keep`` columns and ``score``, which is null where ``predictions`` is no score."""
-    return table.select(*keep, as_score(F.col("predictions")).alias("score"))
+    return table.select(*keep, as_score("predictions").alias("score"))
 
 
 def attach_scores(rows: DataFrame, table: DataFrame) -> DataFrame:

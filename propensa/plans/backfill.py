@@ -1,7 +1,7 @@
 """Scoring and delivering many periods in a run that can be stopped and started again."""
 
 import json
-from collections.abc import Callable
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -14,7 +14,11 @@ from propensa.plans import delivery, scoring
 from propensa.plans.workspace import Workspace
 from propensa.runtime import distinct_values
 from propensa.sources.files import Files
+from propensa.sources.sinks import read_or_empty
 
+logger = logging.getLogger(__name__)
+
+# A period and one of its steps, "score" or "deliver".
 Stage = tuple[int, str]
 
 
@@ -31,29 +35,29 @@ def backfill(
     A stage is recorded as finished only once its output is complete, and writing it again replaces
     whatever a stop left behind. Calling again with the same ``run_date`` therefore continues the
     backfill, with the model that it began with. ``max_stages`` ends a call early, for instance to
-    fit a maintenance window.
+    fit a maintenance window. ``rows`` is filtered once per period, so it is best stored by period.
     """
     spark = rows.sparkSession
     files, progress = Files(spark), f"{workspace.table('backfill')}/{run_date:%Y%m%d}"
-    model = _pinned_model(registry, f"{progress}/model.json")
+    scores = scoring.score_table_rows(clean_extract(rows), _pinned_model(registry, f"{progress}/model.json"))
 
     def score(period: int) -> None:
-        cleaned = clean_extract(rows.where(F.col("period_no") == period))
-        scoring.store_scores(scoring.score_table_rows(cleaned, model), workspace)
+        scoring.store_scores(scores.where(F.col("period_no") == period), workspace)
 
     def deliver(period: int) -> None:
-        scores = spark.read.parquet(workspace.table("scores")).where(F.col("period_no") == period)
-        delivery.deliver(delivery.store_tlv(scores, workspace), [period], workspace, run_date, campaign)
+        stored = read_or_empty(spark, workspace.table("scores"), scores.schema).where(F.col("period_no") == period)
+        delivery.deliver(delivery.store_tlv(stored, workspace), [period], workspace, run_date, campaign)
 
     def marker(period: int, step: str) -> str:
         return f"{progress}/{period}-{step}.done"
 
-    steps: dict[str, Callable[[int], None]] = {"score": score, "deliver": deliver}
+    steps = {"score": score, "deliver": deliver}
     stages = [(period, step) for period in distinct_values(rows, "period_no") for step in steps]
     due = [stage for stage in stages if not files.exists(marker(*stage))][:max_stages]
     for period, step in due:
         steps[step](period)
         files.create_text(marker(period, step), "")
+        logger.info("Period %d: finished step %r", period, step)
     return due
 
 

@@ -8,7 +8,7 @@ from propensa.plans.workspace import Workspace
 from propensa.runtime import collect_small, distinct_values, materialize, run_together
 from propensa.sources import landing
 from propensa.sources.csv_lines import read_lines
-from propensa.sources.sinks import write_periods, write_table
+from propensa.sources.sinks import read_or_empty, write_periods, write_table
 from propensa.sources.tables import EXTRACT_SCHEMA
 
 
@@ -26,9 +26,8 @@ def ingest_training_folder(spark: SparkSession, folder: str, workspace: Workspac
 def read_period_folder(spark: SparkSession, folder: str, period: int, workspace: Workspace) -> DataFrame:
     """The accepted records of one period's CSV files; fails if there is no such file."""
     extracts = landing.parse_extracts(read_lines(spark, folder, landing.period_files(period)))
-    period_no = F.lit(int(period))
-    write_periods(extracts.rejected.withColumn("period_no", period_no), workspace.folder("quarantine/period_lines"))
-    return extracts.accepted.withColumn("period_no", period_no)
+    write_table(extracts.rejected, workspace.folder(f"quarantine/period_lines/period_no={int(period)}"))
+    return extracts.accepted.withColumn("period_no", F.lit(int(period)))
 
 
 def store_extracts(rows: DataFrame, workspace: Workspace) -> DataFrame:
@@ -45,7 +44,7 @@ def reload_delivery(lines: DataFrame, workspace: Workspace, folder: str = "") ->
     spark = lines.sparkSession
     period_no = landing.file_period(folder)
     extracts = landing.parse_extracts(lines.where(period_no.isNotNull()))
-    stored = spark.read.schema(EXTRACT_SCHEMA).parquet(workspace.folder("extracts"))
+    stored = read_or_empty(spark, workspace.folder("extracts"), EXTRACT_SCHEMA)
     delivery, last_ids, _ = run_together(
         spark,
         lambda: materialize(extracts.accepted.withColumn("period_no", period_no).drop("file_path")),

@@ -14,7 +14,7 @@ from propensa.sources.keyed_table import KeyedTable, row_block
 def current_scores(spark: SparkSession, workspace: Workspace) -> KeyedTable:
     """The table with the newest score of every row."""
     columns = "row_id bigint, scored_at timestamp_ntz, score double, row_block int"
-    return KeyedTable(spark, workspace.folder("current_scores"), columns, ("row_id",), "row_block")
+    return KeyedTable(spark, workspace.table("current_scores"), columns, ("row_id",), "row_block")
 
 
 def merge_scores(score_table: DataFrame, workspace: Workspace) -> None:
@@ -32,18 +32,18 @@ def merge_scores(score_table: DataFrame, workspace: Workspace) -> None:
 
 def apply_rescoring(updates: DataFrame, workspace: Workspace) -> None:
     """Merge a rescoring feed into the current scores, and quarantine its messages without a score."""
-    scoreless = updates.where(as_score(F.col("predictions")).isNull())
+    scoreless = updates.where(as_score("predictions").isNull())
     run_together(
         updates.sparkSession,
         lambda: merge_scores(updates, workspace),
-        lambda: scoreless.write.mode("append").parquet(workspace.folder("quarantine/score_updates")),
+        lambda: scoreless.write.mode("append").parquet(workspace.table("quarantine/score_updates")),
     )
 
 
 def client_table(spark: SparkSession, workspace: Workspace) -> KeyedTable:
     """The table with every client's current priority and the ``periods`` that it was ranked in."""
     columns = "coddoc string, period_no int, row_id bigint, puntuacion double, grupo_ejec int, periods array<int>"
-    return KeyedTable(spark, workspace.folder("client_priority"), columns, ("coddoc",))
+    return KeyedTable(spark, workspace.table("client_priority"), columns, ("coddoc",))
 
 
 def merge_period_priorities(priorities: DataFrame, workspace: Workspace) -> None:

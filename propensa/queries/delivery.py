@@ -61,9 +61,7 @@ def replica_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def group_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the clients moving between groups from period to period; group 0 is "not on the list"."""
-    moves = clients.group_moves(*_priorities(spark, data_dir)).fillna(0)
-    steps = moves.withColumnsRenamed({"old_group": "from_group", "new_group": "to_group"})
-    return steps.groupBy("period_no", "from_group", "to_group").agg(F.count("*").alias("n_clients"))
+    return clients.migration_counts(clients.group_moves(*_priorities(spark, data_dir)))
 
 
 def upsert_client_priority(spark: SparkSession, data_dir: str) -> DataFrame:

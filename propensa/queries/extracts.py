@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from propensa.functions.text import array_of
+from propensa.functions.sql import array_of
 from propensa.operators.cleaning import ROW_KEYS, normalize_types, pack_features
 from propensa.plans import ingest, preparation
 from propensa.plans.workspace import Workspace
@@ -13,26 +13,26 @@ from propensa.sources.tables import read_table, read_training_rows, read_wide
 
 def landing_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every landed file before loading: who reads it, its records and its schema gaps."""
-    return landing.inventory(read_table(spark, data_dir, "landing_lines"))
+    return landing.inventory(read_wide(spark, data_dir, "landing_lines"))
 
 
 def reload_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the extracts by period, then replace the periods for which new files have landed."""
     workspace = Workspace.fresh(spark)
     ingest.store_extracts(read_wide(spark, data_dir, "period_rows"), workspace)
-    return ingest.reload_delivery(read_table(spark, data_dir, "landing_lines"), workspace, folder="raw/")
+    return ingest.reload_delivery(read_wide(spark, data_dir, "landing_lines"), workspace, folder="raw/")
 
 
 def preprocess_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean all periods into their feature and post tables, and show the cleaned rows."""
-    cleaned = preparation.preprocess(read_wide(spark, data_dir, "period_rows"), Workspace.fresh(spark))
-    return pack_features(cleaned, ROW_KEYS)
+    tables = preparation.preprocess(read_wide(spark, data_dir, "period_rows"), Workspace.fresh(spark))
+    return pack_features(tables.side_by_side(), ROW_KEYS)
 
 
 def prepare_training_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean and split the labelled training rows into train and test tables, and show them."""
-    examples = preparation.prepare_training(read_training_rows(spark, data_dir), Workspace.fresh(spark))
-    return pack_features(examples.withColumnRenamed("label", TARGET), ["row_id", "split", TARGET])
+    tables = preparation.prepare_training(read_training_rows(spark, data_dir), Workspace.fresh(spark))
+    return pack_features(tables.side_by_side(), ["row_id", "split", TARGET])
 
 
 def normalize_batch_types(spark: SparkSession, data_dir: str) -> DataFrame:

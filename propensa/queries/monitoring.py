@@ -1,27 +1,22 @@
 """Queries that watch delivered scores: their drift, and their accuracy where labels exist."""
 
-from itertools import pairwise
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from propensa.functions.value import freshness_segment
 from propensa.models.scoring import score_cleaned
 from propensa.operators import auc, lift
 from propensa.operators.cleaning import clean_post
-from propensa.operators.drift import ALERT_PSI, Baseline, psi_by_bin, psi_summary
-from propensa.plans.monitoring import monitor, score_values
+from propensa.operators.drift import ALERT_PSI, Baseline, drift_from_previous_period, psi_by_bin, score_values
+from propensa.plans.monitoring import MONITORED_COLUMNS, monitor, segment_metrics
 from propensa.plans.workspace import Workspace
 from propensa.queries import inputs
-from propensa.runtime import collect_small, local_table, lookup, map_together, materialize, run_together
+from propensa.runtime import map_together, materialize
 from propensa.sources.tables import read_table
 
-_MONITORED = ("row_id", "period_no", "label", "score")
-
 
 def monitor_periods(spark: SparkSession, data_dir: str, psi_threshold: float = ALERT_PSI) -> DataFrame:
     """Check each period's delivered scores for drift and accuracy, and decide whether to retrain."""
-    scored = materialize(inputs.scored_rows(spark, data_dir).select(*_MONITORED))
+    scored = materialize(inputs.scored_rows(spark, data_dir).select(*MONITORED_COLUMNS))
     return monitor(scored, inputs.baseline_scores(spark, data_dir), Workspace.fresh(spark), psi_threshold)
 
 
@@ -30,7 +25,7 @@ def monitor_stored_model(spark: SparkSession, data_dir: str, psi_threshold: floa
     trees = inputs.stored_models(spark, data_dir).latest().trees
 
     def rescored(table: str) -> DataFrame:
-        return materialize(score_cleaned(inputs.cleaned_rows(spark, data_dir, table), trees).select(*_MONITORED))
+        return materialize(score_cleaned(inputs.cleaned_rows(spark, data_dir, table), trees).select(*MONITORED_COLUMNS))
 
     scored, baseline = map_together(spark, rescored, ["period_rows", "train_rows"])
     return monitor(scored, baseline, Workspace.fresh(spark), psi_threshold).drop("n_scored", "n_labelled")
@@ -50,49 +45,24 @@ def approx_psi_bins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def psi_period_over_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each period's drift against the scored period before it instead of against training."""
-    values = score_values(inputs.scored_rows(spark, data_dir))
-    baseline = Baseline.exact(values.withColumnRenamed("period_no", "previous_period_no"), ["previous_period_no"])
-    neighbours = local_table(
-        spark,
-        [(*period, *previous, baseline.sizes[previous]) for previous, period in pairwise(sorted(baseline.sizes))],
-        "period_no int, previous_period_no int, n_previous bigint",
-    )
-    # Every period is also a baseline, so its values are already counted.
-    counts = baseline.counts.withColumnRenamed("previous_period_no", "period_no").join(neighbours, "period_no")
-    compared = baseline.compare(counts, ["period_no", "n_previous"], weight="n")
-    return psi_summary(compared, neighbours.columns)
+    return drift_from_previous_period(score_values(inputs.scored_rows(spark, data_dir)))
 
 
 def monitor_by_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monitor drift and AUC separately for each campaign freshness group."""
-    segment = freshness_segment(F.col("grp_campecs06m")).alias("segment")
+    segment = freshness_segment("grp_campecs06m").alias("segment")
     training = read_table(spark, data_dir, "train_rows").select("row_id", segment)
-    known = score_values(inputs.baseline_scores(spark, data_dir)).join(training, "row_id")
     scored = materialize(inputs.scored_rows(spark, data_dir).select("period_no", segment, "label", "score"))
-    groups = ["period_no", "segment"]
-    compared, accuracy = run_together(
-        spark,
-        lambda: Baseline.exact(known, ["segment"]).compare(score_values(scored), ["period_no"]),
-        lambda: lookup(auc.exact_auc(lift.evaluable(scored), groups).select(*groups, "auc")),
-    )
-    return psi_summary(compared, groups).join(accuracy, groups, "left")
+    return segment_metrics(scored, inputs.baseline_scores(spark, data_dir).join(training, "row_id"))
 
 
 def auc_decay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the AUC on the model's train rows with that on its test rows and on each period."""
-    training = clean_post(read_table(spark, data_dir, "train_rows")).join(inputs.training_scores(spark, data_dir), "row_id")
-    splits = training.where("split IN ('train', 'test')").selectExpr("split AS data_set", "label", "score")
+    scores = inputs.training_scores(spark, data_dir).where("split IN ('train', 'test')")
+    training = clean_post(read_table(spark, data_dir, "train_rows")).join(scores, "row_id")
+    splits = training.selectExpr("split AS data_set", "label", "score")
     periods = inputs.scored_rows(spark, data_dir).selectExpr("concat('p', period_no) AS data_set", "label", "score")
-    measured = auc.exact_auc(lift.evaluable(splits.unionByName(periods)), ["data_set"])
-    data_sets = collect_small(measured)
-    auc_train = next((row.auc for row in data_sets if row.data_set == "train"), None)
-    return local_table(spark, data_sets, measured.schema).select(
-        "data_set",
-        (F.col("n_positive") + F.col("n_negative")).alias("n_rows"),
-        "n_positive",
-        "auc",
-        auc.decay_percent(F.lit(auc_train).cast("double"), F.col("auc")).alias("decay_percent"),
-    )
+    return auc.decay_table(lift.evaluable(splits.unionByName(periods)))
 
 
 def approx_auc(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,3 +94,8 @@ def score_calibration_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each period's recall and precision at thresholds around the standard 0.5."""
     return lift.threshold_table(inputs.labelled_scores(spark, data_dir))
+
+
+def _period_bins(spark: SparkSession, data_dir: str, baseline: Baseline) -> DataFrame:
+    compared = baseline.compare(score_values(inputs.scored_rows(spark, data_dir)), ["period_no"])
+    return psi_by_bin(compared, ["period_no"])

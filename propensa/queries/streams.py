@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from propensa.operators.drift import Baseline
-from propensa.plans.monitoring import score_values
+from propensa.operators.drift import Baseline, score_values
 from propensa.plans.workspace import Workspace
 from propensa.queries.inputs import baseline_scores, stored_models
 from propensa.schema import TLV
@@ -31,14 +30,15 @@ def stream_latest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each row's newest score from a rescoring feed with repeats and late messages."""
     workspace = Workspace.fresh(spark)
     rescoring.track_latest_scores(read_stream(spark, data_dir, "score_updates"), workspace).awaitTermination()
-    return rescoring.latest_scores(spark, workspace).read().drop("row_block")
+    latest = rescoring.latest_scores(spark, workspace).read()
+    return latest.selectExpr("row_id", "score", "to_date(scored_at) AS score_date", "n_versions")
 
 
 def stream_score_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the rescoring feed by day of scoring, late arrivals included."""
     workspace = Workspace.fresh(spark)
     rescoring.track_daily_summary(read_stream(spark, data_dir, "score_updates"), workspace).awaitTermination()
-    return rescoring.daily_summary(spark, workspace).read()
+    return rescoring.daily_summary(spark, workspace).read().drop("score_sum")
 
 
 def stream_best_row_per_client(spark: SparkSession, data_dir: str) -> DataFrame:

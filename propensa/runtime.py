@@ -1,13 +1,15 @@
 """What every job needs from the cluster: shared scratch space, checked small results, threads."""
 
+import sys
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import partial, reduce
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -21,12 +23,15 @@ PARALLEL_JOBS = 8
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach, as named by ``spark.checkpoint.dir``."""
+    """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
+
+    Only a local session may leave that unset; it then gets a temporary folder.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="propensa-"))
     return context.getCheckpointDir()
@@ -49,9 +54,22 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply SQL settings inside the block only; those that the session sets itself prevail."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 def collect_small(df: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> list[Row]:
     """Collect a result that is small by nature, such as one row per period; fail if it is not."""
-    rows = df.limit(max_rows + 1).collect()
+    rows = df.take(max_rows + 1)
     if len(rows) > max_rows:
         raise ValueError(f"Expected at most {max_rows} rows of {df.columns}")
     return rows
@@ -71,15 +89,20 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | Str
 
 def lookup(df: DataFrame) -> DataFrame:
     """Prepare the usually small side of a join: broadcast if it proves small, else left to shuffle."""
-    head = df.limit(SMALL_TABLE_ROWS + 1).toArrow()
-    if head.num_rows > SMALL_TABLE_ROWS:
+    head = df.take(SMALL_TABLE_ROWS + 1)
+    if len(head) > SMALL_TABLE_ROWS:
         return df
-    return F.broadcast(df.sparkSession.createDataFrame(head, df.schema))
+    return F.broadcast(local_table(df.sparkSession, head, df.schema))
+
+
+def ship_with_tasks(module_name: str) -> None:
+    """Send a module's code along with the tasks that use it, so executors need not have the package."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of one or more DataFrames, matched by column name."""
-    return reduce(DataFrame.unionByName, frames)
+    return reduce(lambda left, right: left.unionByName(right), frames)
 
 
 def run_together(spark: SparkSession, *actions: Callable) -> list:

@@ -45,6 +45,9 @@ EXTRACT_COLUMNS = (*POST_COLUMNS, TARGET, LENDER, *FEATURES)
 # Columns of a cleaned feature file that identify or label a row and are never model inputs.
 ID_COLUMNS = ("key_value", "partition", "p_codmes", TARGET)
 
+# The columns that a table of such files adds to their rows.
+BATCH_KEYS = ("row_id", "batch_name")
+
 # The value score and the execution group in a TLV table.
 TLV = "puntuacion_tlv"
 GROUP = "grupo_ejec_tlv"

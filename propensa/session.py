@@ -1,16 +1,32 @@
-"""The Spark session used by the command line and the tests."""
+"""The Spark settings that the jobs work best with, and a session that has them."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# The JVM never compiles a method of over 8,000 bytes, which a stage that parses all features is.
+# With this limit Spark generates that stage as many small methods, which run about twice as fast.
+WIDE_ROW_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
+# The streams match and count rows however late they come, so their state grows with the data and
+# has to live on disk rather than on the heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.checkpoint.compress": "true",
     # Lets Spark drop a checkpoint once no DataFrame refers to it any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    **WIDE_ROW_SETTINGS,
 }
 
 

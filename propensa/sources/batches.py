@@ -1,11 +1,11 @@
 """Cleaned feature files, as handed in for prediction."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propensa.functions.cells import as_number
-from propensa.functions.text import quoted
-from propensa.schema import ID_COLUMNS
+from propensa.functions.sql import quoted
+from propensa.schema import BATCH_KEYS, ID_COLUMNS, LENDER_FLAGS
 from propensa.sources.files import Files
 
 
@@ -21,12 +21,14 @@ def read_batches(spark: SparkSession, path: str) -> DataFrame:
 
 def _read_csv(spark: SparkSession, path: str) -> DataFrame:
     """Ids stay text; all other cells become numbers, with ``True`` and ``False`` as 1 and 0."""
-    text = spark.read.csv(path, header=True, escape='"')
 
-    def typed(name: str):
+    def typed(name: str) -> Column:
         cell = F.col(quoted(name))
-        if name in ("row_id", "batch_name", *ID_COLUMNS):
+        if name in (*BATCH_KEYS, *ID_COLUMNS):
             return cell
-        return F.when(F.lower(cell) == "true", 1.0).when(F.lower(cell) == "false", 0.0).otherwise(as_number(cell)).alias(name)
+        number = F.when(F.lower(cell) == "true", 1.0).when(F.lower(cell) == "false", 0.0).otherwise(as_number(name))
+        # Other tools spell the category in a lender flag's name in capitals.
+        return number.alias(name.lower() if name.lower() in LENDER_FLAGS else name)
 
+    text = spark.read.csv(path, header=True, escape='"')
     return text.select(*map(typed, text.columns))

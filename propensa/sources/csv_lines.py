@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propensa.functions.cells import as_text
-from propensa.functions.text import csv_fields, csv_header, has_broken_quoting, quoted
+from propensa.functions.sql import quoted, text_array
+from propensa.functions.text import csv_fields, csv_header, has_broken_quoting
 from propensa.operators.ordering import up_to_here
 from propensa.runtime import lookup, materialize
 from propensa.sources.files import Files
@@ -61,8 +62,7 @@ def describe_files(lines: DataFrame) -> DataFrame:
 
 def with_layout(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Replace ``header`` with its ``width`` and the ``places`` of ``columns`` in it, -1 if absent."""
-    wanted = F.split(F.lit(",".join(columns)), ",")
-    places = F.transform(wanted, lambda name: (F.array_position("header", name) - 1).cast("int"))
+    places = F.transform(text_array(columns), lambda name: (F.array_position("header", name) - 1).cast("int"))
     return files.withColumns({"width": F.size("header"), "places": places}).drop("header")
 
 
@@ -80,7 +80,5 @@ def split_records(lines: DataFrame, layouts: DataFrame) -> DataFrame:
 
 def named_cells(records: DataFrame, columns: Sequence[str], keep: Sequence[str]) -> DataFrame:
     """The ``keep`` columns and the cells of the layout's ``columns``, null where missing."""
-    cells = F.transform(F.transform("places", lambda place: F.get("fields", place)), as_text)
-    return records.select(*keep, cells.alias("cells")).selectExpr(
-        *keep, *(f"cells[{place}] AS {quoted(name)}" for place, name in enumerate(columns))
-    )
+    fields = (f"get(fields, places[{number}]) AS {quoted(name)}" for number, name in enumerate(columns))
+    return records.selectExpr(*keep, *fields).select(*keep, *(as_text(name).alias(name) for name in columns))

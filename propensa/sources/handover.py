@@ -60,6 +60,10 @@ def match_by_position(lines: DataFrame, checked: DataFrame) -> DataFrame:
     records = csv_lines.split_records(numbered, layouts)
     position = [*PAIR, "record_no"]
     posts = csv_lines.named_cells(records.where("kind = 'post'"), POST_COLUMNS, ["file_path", *position])
-    score = as_score(as_number(F.get("fields", "score_place"))).alias("score")
-    scores = records.where("kind = 'score'").select(*position, score)
+    scores = (
+        records.where("kind = 'score'")
+        .withColumn("cell", F.get("fields", "score_place"))
+        .withColumn("number", as_number("cell"))
+        .select(*position, as_score("number").alias("score"))
+    )
     return posts.withColumnRenamed("file_path", "post_file").join(scores, position)

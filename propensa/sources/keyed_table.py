@@ -8,9 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from propensa.runtime import distinct_values, local_table, materialize
+from propensa.runtime import distinct_values, materialize
 from propensa.sources.files import Files
-from propensa.sources.sinks import replacing
+from propensa.sources.sinks import read_or_empty, replacing
 
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -24,9 +24,9 @@ def row_block() -> Column:
 class KeyedTable:
     """One row per ``key``, stored at ``path``; a merge rewrites only the partitions it touches.
 
-    The merged partitions are first written to shared scratch space and noted in a journal, and only
-    then copied over the old ones. A copy that was cut short is repeated before anything else reads
-    the table. There must be one writer at a time.
+    Parquet cannot be overwritten while it is read. The merged partitions are therefore written to
+    shared scratch space and noted as pending, and only then copied over the old ones. If that copy
+    is cut short, the next merge repeats it first. There must be one writer at a time.
     """
 
     spark: SparkSession
@@ -36,12 +36,12 @@ class KeyedTable:
     partition_by: str | None = None
 
     def read(self) -> DataFrame:
-        """The table as it is now; empty before the first merge."""
-        self._publish_pending()
-        empty = local_table(self.spark, [], self.schema)
-        if not Files(self.spark).exists(self.path):
-            return empty
-        return self.spark.read.schema(self.schema).parquet(self.path).select(*empty.columns)
+        """The table as it is now, a pending merge included; empty before the first merge."""
+        stored, pending = self._rows(self.path), self._pending()
+        if pending is None:
+            return stored
+        staged = self._rows(pending["staged"])
+        return stored.where(~self._touched_by(staged)).unionByName(staged)
 
     def upsert(self, rows: DataFrame, change_id: int | None = None) -> None:
         """Insert the rows, replacing stored rows with the same key."""
@@ -53,31 +53,40 @@ class KeyedTable:
 
     def merge(self, changes: DataFrame, combine: Merge, change_id: int | None = None) -> None:
         """Store ``combine(stored, changes)``. Changes with an id seen before are not applied again."""
-        # Also for a repeated id: a stream only saves its state when its batch is computed.
-        changes = materialize(changes)
-        stored, files = self.read(), Files(self.spark)
+        files = Files(self.spark)
+        self._publish_pending()
         receipt = f"applied-{uuid.uuid4().hex if change_id is None else change_id}"
-        if files.exists(self._journal(receipt)):
+        if files.exists(self._note(receipt)):
+            # A stream saves its state only when its batch is computed, also if it repeats one.
+            changes.write.mode("overwrite").format("noop").save()
             return
         if self.partition_by:
-            stored = stored.where(F.col(self.partition_by).isin(distinct_values(changes, self.partition_by)))
+            changes = materialize(changes)
         with files.scratch("merge") as staged:
-            combine(stored, changes).write.parquet(staged)
-            files.create_text(self._journal("pending"), json.dumps({"staged": staged, "receipt": receipt}))
+            combine(self._rows(self.path).where(self._touched_by(changes)), changes).write.parquet(staged)
+            files.create_text(self._note("pending"), json.dumps({"staged": staged, "receipt": receipt}))
             self._publish_pending()
 
     def _publish_pending(self) -> None:
-        files = Files(self.spark)
-        note = files.read_text(self._journal("pending"))
-        if note is None:
+        pending = self._pending()
+        if pending is None:
             return
-        pending = json.loads(note)
-        rows = self.spark.read.schema(self.schema).parquet(pending["staged"])
-        if self.partition_by:
-            replacing(rows.hint("rebalance", self.partition_by), self.partition_by).parquet(self.path)
-        else:
-            rows.write.mode("overwrite").parquet(self.path)
-        files.rename(self._journal("pending"), self._journal(pending["receipt"]))
+        rows = self._rows(pending["staged"])
+        writer = replacing(rows, self.partition_by) if self.partition_by else rows.write.mode("overwrite")
+        writer.parquet(self.path)
+        Files(self.spark).rename(self._note("pending"), self._note(pending["receipt"]))
+
+    def _touched_by(self, changes: DataFrame) -> Column:
+        if self.partition_by is None:
+            return F.lit(True)
+        return F.col(self.partition_by).isin(distinct_values(changes, self.partition_by))
+
+    def _rows(self, path: str) -> DataFrame:
+        return read_or_empty(self.spark, path, self.schema)
+
+    def _pending(self) -> dict | None:
+        note = Files(self.spark).read_text(self._note("pending"))
+        return None if note is None else json.loads(note)
 
-    def _journal(self, name: str) -> str:
-        return f"{self.path}_journal/{name}"
+    def _note(self, name: str) -> str:
+        return f"{self.path}_merges/{name}"

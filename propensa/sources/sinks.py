@@ -1,8 +1,11 @@
 """Writing a job's output tables so that a rerun replaces its own part and nothing else."""
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.types import StructType
 
-from propensa.functions.text import quoted
+from propensa.functions.sql import quoted
+from propensa.runtime import local_table
+from propensa.sources.files import Files
 
 # CSV as other tools expect it: inner quotes doubled, spaces kept, blanks for null and empty text.
 CSV_OPTIONS = {
@@ -24,16 +27,19 @@ def replacing(df: DataFrame, *partition_by: str) -> DataFrameWriter:
 def write_periods(df: DataFrame, path: str) -> DataFrame:
     """Replace the periods of ``df`` in a Parquet table, and return the whole table as now stored."""
     replacing(df, "period_no").parquet(path)
-    return read_like(df, path)
+    return read_or_empty(df.sparkSession, path, df.schema)
 
 
 def write_table(df: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Replace a whole Parquet table, and return it as now stored."""
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy(*partition_by).parquet(path)
-    return read_like(df, path)
+    return read_or_empty(df.sparkSession, path, df.schema)
 
 
-def read_like(df: DataFrame, path: str) -> DataFrame:
-    """Read a Parquet table with the columns of ``df``, which works even when it has no files."""
-    return df.sparkSession.read.schema(df.schema).parquet(path).selectExpr(*map(quoted, df.columns))
+def read_or_empty(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+    """A Parquet table with the columns of ``schema``, in that order; empty if nothing was written."""
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    if not Files(spark).exists(path):
+        return local_table(spark, [], struct)
+    return spark.read.schema(struct).parquet(path).selectExpr(*map(quoted, struct.names))

@@ -1,16 +1,22 @@
 """The input tables of a data folder, each a Parquet file or folder named ``<table>.parquet``."""
 
 import re
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from propensa.functions.text import quoted
+from propensa.functions.sql import quoted
 from propensa.schema import EXTRACT_COLUMNS
 from propensa.sources.files import Files
 
-EXTRACT_SCHEMA = ", ".join(
-    ["row_id bigint", "period_no int", *(f"{quoted(name)} string" for name in EXTRACT_COLUMNS)]
-)
+
+def typed_columns(names: Iterable[str], data_type: str) -> str:
+    """The part of a schema that gives all the named columns one type."""
+    return ", ".join(f"{quoted(name)} {data_type}" for name in names)
+
+
+KEYS_SCHEMA = "row_id bigint, period_no int"
+EXTRACT_SCHEMA = f"{KEYS_SCHEMA}, {typed_columns(EXTRACT_COLUMNS, 'string')}"
 LINES_SCHEMA = "file_path string, line_no bigint, line_text string"
 NODES_TYPE = (
     "array<struct<feature: string, threshold: double, yes_pos: int, no_pos: int,"
@@ -46,7 +52,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_wide(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an extract table for a job that parses all of its features."""
+    """Read a table of extract rows or of their CSV lines, for a job that parses all of its cells."""
     return spread(read_table(spark, data_dir, name), table_path(data_dir, name))
 
 
@@ -65,9 +71,12 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch:
 
 
 def spread(rows: DataFrame, path: str) -> DataFrame:
-    """Deal the rows of one or two modest files out to all cores; larger tables split by themselves."""
+    """Deal the rows of one or two modest files out to all cores, by the key in their first columns.
+
+    Larger tables split into enough tasks by themselves, and are not shuffled.
+    """
     spark = rows.sparkSession
     parts = [entry for entry in Files(spark).entries(path, limit=8) if not entry.name.startswith(("_", "."))]
     if len(parts) <= 2 and sum(entry.size for entry in parts) in _UNSPLITTABLE_BYTES:
-        return rows.repartition(spark.sparkContext.defaultParallelism, "row_id")
+        return rows.repartition(spark.sparkContext.defaultParallelism, *rows.columns[:2])
     return rows

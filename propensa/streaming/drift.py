@@ -18,7 +18,7 @@ _OUTSIDE = -1.0
 def daily_psi(spark: SparkSession, workspace: Workspace) -> KeyedTable:
     """Per day of scoring: its number of scores and their PSI against the baseline."""
     columns = "score_date date, n_scored bigint, psi_score double, psi_flag string"
-    return KeyedTable(spark, workspace.folder("daily_psi"), columns, ("score_date",))
+    return KeyedTable(spark, workspace.table("daily_psi"), columns, ("score_date",))
 
 
 def track_daily_psi(
@@ -42,10 +42,13 @@ def track_daily_psi(
 
 
 def _stand_in(baseline: Baseline) -> Column:
-    """One value for all scores of a bin. A flat baseline's bins move with each day's range, so there the scores stay."""
+    """One value for all scores of a bin.
+
+    The bins of a flat baseline move with each day's range, so there every score stands for itself.
+    """
     score = F.col("score")
     if baseline.flat_keys:
         return score
-    edges = baseline.edges.get((), ())
+    edges = baseline.grids[()].edges if baseline.grids else ()
     lower_edges = (F.when(score.between(edge, edges[-1]), edge) for edge in reversed(edges))
     return F.coalesce(*lower_edges, F.lit(_OUTSIDE))

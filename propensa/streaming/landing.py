@@ -5,21 +5,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from propensa.operators.cleaning import ROW_KEYS, clean_extract
+from propensa.plans.preparation import CleanedTables, write_cleaned
 from propensa.plans.workspace import Workspace
-from propensa.runtime import local_table, map_together, materialize
-from propensa.schema import MODEL_COLUMNS, POST_COLUMNS
+from propensa.runtime import run_together
+from propensa.schema import FEATURES, LENDER_FLAGS, POST_COLUMNS
 from propensa.sources import csv_lines, landing
-from propensa.sources.files import Files
-from propensa.sources.sinks import read_like, replacing
-from propensa.sources.tables import EXTRACT_SCHEMA
+from propensa.sources.sinks import read_or_empty, replacing
+from propensa.sources.tables import KEYS_SCHEMA, typed_columns
 from propensa.streaming.runner import each_batch, start
 
 # Each batch numbers its lines within a range of row ids of its own.
 ROW_IDS_PER_BATCH = 1 << 40
 
-_ORIGIN = (*ROW_KEYS, "file_path")
-_TABLES = {"landed_features": (*ROW_KEYS, *MODEL_COLUMNS), "landed_post": (*_ORIGIN, *POST_COLUMNS)}
-
 
 def watch_period_files(
     spark: SparkSession, raw_dir: str, workspace: Workspace, every: str | None = None, files_per_batch: int = 1000
@@ -28,31 +25,33 @@ def watch_period_files(
 
     Every batch owns one partition per period, so a batch that is repeated replaces its own rows.
     """
-    reader = spark.readStream.options(
-        pathGlobFilter=landing.PERIOD_FILES, lineSep="\n", maxFilesPerTrigger=files_per_batch
-    )
+    options = {"pathGlobFilter": landing.PERIOD_FILES, "lineSep": "\n", "maxFilesPerTrigger": files_per_batch}
     period_no = landing.file_period()
 
     def load(tagged: DataFrame, batch_id: int) -> None:
+        def append(rows: DataFrame, table: str) -> DataFrame:
+            writer = replacing(rows.withColumn("batch_id", F.lit(batch_id)), "period_no", "batch_id")
+            writer.parquet(workspace.table(table))
+            return rows
+
         lines = csv_lines.number_lines(tagged.where(period_no.isNotNull()))
         extracts = landing.parse_extracts(lines, first_row_id=batch_id * ROW_IDS_PER_BATCH)
-        cleaned = materialize(clean_extract(extracts.accepted.withColumn("period_no", period_no), _ORIGIN))
-        outputs = {name: cleaned.select(*columns) for name, columns in _TABLES.items()}
-        outputs["quarantine/landed_lines"] = extracts.rejected.withColumn("period_no", period_no)
-
-        def append(name: str) -> None:
-            rows = outputs[name].withColumn("batch_id", F.lit(batch_id))
-            replacing(rows, "period_no", "batch_id").parquet(workspace.table(name))
-
-        map_together(tagged.sparkSession, append, outputs)
-
-    return start(csv_lines.with_origin(reader.text(raw_dir)), each_batch(load), "period_files", workspace, every)
-
-
-def landed_rows(spark: SparkSession, workspace: Workspace) -> DataFrame:
-    """All cleaned records so far, with their features and post columns side by side."""
-    layout = clean_extract(local_table(spark, [], f"{EXTRACT_SCHEMA}, file_path string"), _ORIGIN)
-    if not Files(spark).exists(workspace.table("landed_post")):
-        return layout.drop("label")
-    features, post = (read_like(layout.select(*columns), workspace.table(name)) for name, columns in _TABLES.items())
-    return post.join(features, list(ROW_KEYS))
+        cleaned = clean_extract(extracts.accepted.withColumn("period_no", period_no), [*ROW_KEYS, "file_path"])
+        run_together(
+            tagged.sparkSession,
+            lambda: write_cleaned(cleaned, ROW_KEYS, lambda part, name: append(part, f"landed_{name}")),
+            lambda: append(extracts.rejected.withColumn("period_no", period_no), "quarantine/landed_lines"),
+        )
+
+    arriving = csv_lines.with_origin(spark.readStream.options(**options).text(raw_dir))
+    return start(arriving, each_batch(load), "period_files", workspace, every)
+
+
+def landed_tables(spark: SparkSession, workspace: Workspace) -> CleanedTables:
+    """The feature and post tables of all records so far."""
+    features = f"{KEYS_SCHEMA}, {typed_columns(FEATURES, 'float')}, {typed_columns(LENDER_FLAGS, 'int')}"
+    post = f"{KEYS_SCHEMA}, {typed_columns(['file_path', *POST_COLUMNS], 'string')}"
+    return CleanedTables(
+        read_or_empty(spark, workspace.table("landed_features"), features),
+        read_or_empty(spark, workspace.table("landed_post"), post),
+    )

@@ -22,7 +22,7 @@ from propensa.streaming.runner import each_batch, start
 def contact_list(spark: SparkSession, workspace: Workspace) -> KeyedTable:
     """Each period's best row per client, and the client's number of rows; no client is ``''``."""
     columns = f"period_no int, coddoc string, row_id bigint, score double, {TLV} double, n_rows bigint"
-    return KeyedTable(spark, workspace.folder("contact_list"), columns, ("period_no", "coddoc"), "period_no")
+    return KeyedTable(spark, workspace.table("contact_list"), columns, ("period_no", "coddoc"), "period_no")
 
 
 def track_contact_list(
@@ -50,7 +50,7 @@ def live_recall(spark: SparkSession, workspace: Workspace) -> KeyedTable:
     """Each period's confusion counts and recall at score 0.5."""
     counts = ", ".join(f"{name} bigint" for name in CONFUSION_COLUMNS)
     columns = f"period_no int, {counts}, recall_at_50 double"
-    return KeyedTable(spark, workspace.folder("live_recall"), columns, ("period_no",))
+    return KeyedTable(spark, workspace.table("live_recall"), columns, ("period_no",))
 
 
 def track_recall(rows: DataFrame, scores: DataFrame, workspace: Workspace, every: str | None = None) -> StreamingQuery:

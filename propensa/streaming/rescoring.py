@@ -1,7 +1,8 @@
 """Following the rescoring feed, whose messages come twice, out of order and days late.
 
-A *version* is a distinct row, scoring time and score. No watermark is set, as a message counts
-however late it is.
+A *version* is a distinct row, scoring time and score. The stream's state remembers which versions
+it has seen, without a watermark, as a message counts however late it is. Each batch's new versions
+are then merged into a stored table, which applies every batch exactly once.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,57 +14,84 @@ from propensa.plans.workspace import Workspace
 from propensa.sources.keyed_table import KeyedTable, row_block
 from propensa.streaming.runner import each_batch, start
 
-VERSION = ["row_id", "scored_at", "score"]
+VERSION = ("row_id", "scored_at", "score")
 
 # A version is late if none of its messages was received within this many hours of its scoring.
 ON_TIME_HOURS = 24
 
 
 def latest_scores(spark: SparkSession, workspace: Workspace) -> KeyedTable:
-    """Each row's newest score, its date and the row's number of versions."""
-    columns = "row_id bigint, score double, score_date date, n_versions bigint, row_block int"
-    return KeyedTable(spark, workspace.folder("latest_scores"), columns, ("row_id",), "row_block")
+    """Each row's newest score, its time and the row's number of versions."""
+    columns = "row_id bigint, scored_at timestamp_ntz, score double, n_versions bigint, row_block int"
+    return KeyedTable(spark, workspace.table("latest_scores"), columns, ("row_id",), "row_block")
 
 
 def track_latest_scores(updates: DataFrame, workspace: Workspace, every: str | None = None) -> StreamingQuery:
     """Keep ``latest_scores`` current."""
-    versions = _messages(updates).dropDuplicates(VERSION)
-    per_row = versions.groupBy("row_id").agg(newest_version().alias("newest"), F.count("*").alias("n_versions"))
-    score_date = F.to_date("newest.scored_at").alias("score_date")
-    latest = per_row.select("row_id", "newest.score", score_date, "n_versions", row_block())
     table = latest_scores(updates.sparkSession, workspace)
-    return start(latest, each_batch(table.upsert, "update"), "latest_scores", workspace, every)
+    versions = _first_sightings(_messages(updates).select(*VERSION))
+
+    def keep_newest(stored: DataFrame, new: DataFrame) -> DataFrame:
+        figures = [newest_version().alias("newest"), F.sum("n_versions").alias("n_versions")]
+        rows = stored.unionByName(new).groupBy("row_block", "row_id").agg(*figures)
+        return rows.select("row_id", "newest.*", "n_versions", "row_block")
+
+    def merge(new: DataFrame, batch_id: int) -> None:
+        table.merge(new.select("*", F.expr("1L AS n_versions"), row_block()), keep_newest, batch_id)
+
+    return start(versions, each_batch(merge, "update"), "latest_scores", workspace, every)
 
 
 def daily_summary(spark: SparkSession, workspace: Workspace) -> KeyedTable:
     """Per day of scoring: its versions, their mean, lowest and highest score, and the late ones."""
-    columns = (
-        "score_date date, rows_scored bigint, score_mean double, score_min double, score_max double, n_late bigint"
-    )
-    return KeyedTable(spark, workspace.folder("daily_score_summary"), columns, ("score_date",))
+    scores = "score_mean double, score_min double, score_max double"
+    columns = f"score_date date, rows_scored bigint, {scores}, n_late bigint, score_sum double"
+    return KeyedTable(spark, workspace.table("daily_score_summary"), columns, ("score_date",))
 
 
 def track_daily_summary(updates: DataFrame, workspace: Workspace, every: str | None = None) -> StreamingQuery:
     """Keep ``daily_summary`` current.
 
     A message states that its version exists and, if it came in time, that the version is punctual.
-    Counting each distinct statement once gives the late versions as a difference, and nothing has
-    to be taken back when a punctual message is read after a late copy.
+    The first statement counts the version as late and the second takes that back. Each counts once,
+    so it does not matter whether the punctual message is read before or after a late copy.
     """
-    is_punctual = f"received_at <= scored_at + INTERVAL {ON_TIME_HOURS} HOURS"
-    statement = F.explode(F.expr(f"if({is_punctual}, array('exists', 'punctual'), array('exists'))"))
-    statements = _messages(updates).select(*VERSION, statement.alias("statement")).dropDuplicates()
-    score = F.when(F.col("statement") == "exists", F.col("score"))
-    days = statements.groupBy(F.to_date("scored_at").alias("score_date")).agg(
-        F.count(score).alias("rows_scored"),
-        F.avg(score).alias("score_mean"),
-        F.min(score).alias("score_min"),
-        F.max(score).alias("score_max"),
-        (F.count(score) - F.count_if(F.col("statement") == "punctual")).alias("n_late"),
-    )
     table = daily_summary(updates.sparkSession, workspace)
-    return start(days, each_batch(table.upsert, "update"), "daily_score_summary", workspace, every)
+    is_punctual = f"received_at <= scored_at + INTERVAL {ON_TIME_HOURS} HOURS"
+    statement = f"explode(if({is_punctual}, array('exists', 'punctual'), array('exists'))) AS statement"
+    statements = _first_sightings(_messages(updates).selectExpr(*VERSION, statement))
+
+    def add_up(stored: DataFrame, new: DataFrame) -> DataFrame:
+        increments = new.selectExpr(
+            "to_date(scored_at) AS score_date",
+            "if(statement = 'exists', 1L, 0L) AS rows_scored",
+            "if(statement = 'exists', 1L, -1L) AS n_late",
+            *(f"if(statement = 'exists', score, NULL) AS score_{figure}" for figure in ("min", "max", "sum")),
+        )
+        days = stored.drop("score_mean").unionByName(increments).groupBy("score_date").agg(
+            F.min("score_min").alias("score_min"),
+            F.max("score_max").alias("score_max"),
+            *(F.sum(name).alias(name) for name in ("rows_scored", "n_late", "score_sum")),
+        )
+        return days.withColumn("score_mean", F.col("score_sum") / F.col("rows_scored"))
+
+    def merge(new: DataFrame, batch_id: int) -> None:
+        table.merge(new, add_up, batch_id)
+
+    return start(statements, each_batch(merge, "update"), "daily_score_summary", workspace, every)
 
 
 def _messages(updates: DataFrame) -> DataFrame:
     return read_scores(updates, ["row_id", "scored_at", "received_at"]).where("score IS NOT NULL")
+
+
+def _first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, in the first batch that holds it; to be written in update mode.
+
+    ``dropDuplicates`` would send every copy of a row to one task, whereas an aggregation collapses
+    the copies before the shuffle. In a stream ``current_timestamp`` is the time of the batch, kept
+    when a batch is repeated, so a row is new exactly if only one such time has seen it.
+    """
+    stamped = stream.withColumn("batch_time", F.current_timestamp())
+    seen = stamped.groupBy(*stream.columns).agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+    return seen.where("is_new").drop("is_new")

@@ -6,46 +6,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from propensa.plans.workspace import Workspace
+from propensa.runtime import default_settings
+from propensa.session import STATE_SETTINGS
 
-# The jobs match and count rows however late they come, so their state grows with the data and has
-# to live on disk rather than on the heap.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
-
-def start(
-    stream: DataFrame,
-    sink: Callable[[DataStreamWriter], DataStreamWriter],
-    name: str,
-    workspace: Workspace,
-    every: str | None,
-) -> StreamingQuery:
+Sink = Callable[[DataStreamWriter], DataStreamWriter]
+
+
+def start(stream: DataFrame, sink: Sink, name: str, workspace: Workspace, every: str | None) -> StreamingQuery:
     """Start writing ``stream`` to ``sink``, with its progress saved in the workspace under ``name``.
 
     With ``every``, such as ``"5 minutes"``, the job keeps running. Without it, the job works off
     what has arrived and stops, to be started again by a scheduler.
     """
-    conf = stream.sparkSession.conf
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = sink(stream.writeStream).trigger(**trigger)
-    # A query copies the session's settings as it starts; those that the session sets itself prevail.
-    defaults = {key: value for key, value in STATE_SETTINGS.items() if conf.get(key, None) is None}
-    for key, value in defaults.items():
-        conf.set(key, value)
-    try:
+    # A query copies the session's settings as it starts.
+    with default_settings(stream.sparkSession, STATE_SETTINGS):
         return writer.start(checkpointLocation=workspace.table(f"stream_progress/{name}"))
-    finally:
-        for key in defaults:
-            conf.unset(key)
 
 
-def each_batch(
-    handle: Callable[[DataFrame, int], None], output_mode: str = "append"
-) -> Callable[[DataStreamWriter], DataStreamWriter]:
+def each_batch(handle: Callable[[DataFrame, int], None], output_mode: str = "append") -> Sink:
     """A sink that calls ``handle`` with each batch and its id; after a stop, it may see one twice."""
     return lambda writer: writer.outputMode(output_mode).foreachBatch(handle)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from propensa.models.registry import Model
 from propensa.operators.cleaning import clean_extract
@@ -9,22 +10,17 @@ from propensa.operators.priority import with_tlv
 from propensa.plans.scoring import score_table_rows
 from propensa.plans.workspace import Workspace
 from propensa.schema import TLV
+from propensa.sources.sinks import read_or_empty
+from propensa.sources.tables import KEYS_SCHEMA
 from propensa.streaming.runner import start
 
 _TABLE = "live_scores"
-_COLUMNS = {
-    "row_id": "bigint",
-    "period_no": "int",
-    "key_value": "string",
-    "model_folder": "string",
-    "score": "double",
-    TLV: "double",
-}
+_SCHEMA = f"{KEYS_SCHEMA}, key_value string, model_folder string, score double, {TLV} double"
 
 
 def score_arrivals(rows: DataFrame, model: Model, workspace: Workspace, every: str | None = None) -> StreamingQuery:
     """Append each streamed extract row, exactly once, to a table of scores and TLVs by period."""
-    valued = with_tlv(score_table_rows(clean_extract(rows), model)).select(*_COLUMNS)
+    valued = with_tlv(score_table_rows(clean_extract(rows), model)).select(*StructType.fromDDL(_SCHEMA).names)
 
     def to_table(writer: DataStreamWriter) -> DataStreamWriter:
         return writer.format("parquet").partitionBy("period_no").option("path", workspace.table(_TABLE))
@@ -34,5 +30,4 @@ def score_arrivals(rows: DataFrame, model: Model, workspace: Workspace, every: s
 
 def live_scores(spark: SparkSession, workspace: Workspace) -> DataFrame:
     """The rows scored so far."""
-    schema = ", ".join(f"{name} {kind}" for name, kind in _COLUMNS.items())
-    return spark.read.schema(schema).parquet(workspace.table(_TABLE)).select(*_COLUMNS)
+    return read_or_empty(spark, workspace.table(_TABLE), _SCHEMA)
