@@ -2,6 +2,7 @@
 
 import json
 import re
+import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
@@ -153,7 +154,7 @@ class ModelRegistry:
             for tree in trees
         )
         # The folder gets its name last, so that nobody loads half a model.
-        files, draft = Files(self.spark), f"{self.directory}/_saving-{name}"
+        files, draft = Files(self.spark), f"{self.directory}/_saving-{uuid.uuid4().hex}"
         files.create_text(f"{draft}/{_TREES_FILE}", "\n".join(map(json.dumps, records)))
         files.create_text(f"{draft}/{_METADATA_FILE}", json.dumps(metadata, indent=2))
         files.rename(draft, f"{self.directory}/{name}")

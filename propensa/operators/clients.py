@@ -18,6 +18,9 @@ SKETCH_BITS = 14
 # A document on at least this share of a period's rows is reported as repeated.
 REPEATED_SHARE = 0.002
 
+# The rows of one document are spread over up to this many tasks.
+SALTS = 4096
+
 
 def duplicate_clients(valued: DataFrame) -> DataFrame:
     """The clients with several rows in a period: the row that is kept and the best one dropped."""
@@ -92,6 +95,20 @@ def merge_priorities(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     )
 
 
+def with_known_clients(rows: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Add ``is_known``: whether the row's ``key_value`` also occurs in the ``earlier`` rows.
+
+    A placeholder document would send much of a period to one task. The rows are therefore salted,
+    and the answer is looked up once for each document and salt that occur together.
+    """
+    client = F.coalesce("key_value", F.lit("")).alias("client")
+    salted = rows.select("*", client, F.pmod(F.hash("row_id"), F.lit(SALTS)).alias("salt"))
+    known = earlier.select(F.col("key_value").alias("client")).distinct()
+    answers = salted.select("client", "salt").distinct().join(known, "client").withColumn("is_known", F.lit(True))
+    answered = salted.join(answers, ["client", "salt"], "left").fillna({"is_known": False})
+    return answered.select(*rows.columns, "is_known")
+
+
 def estimated_reach(rows: DataFrame) -> DataFrame:
     """Estimated distinct clients of each period, alone and with all earlier ones, in one scan."""
     periods = rows.groupBy("period_no").agg(

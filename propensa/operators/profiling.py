@@ -57,6 +57,26 @@ def label_balance(rows: DataFrame) -> DataFrame:
     )
 
 
+def month_stamps(rows: DataFrame) -> DataFrame:
+    """Per period: the ``usual_month`` in ``partition``, and the rows whose cell says something else.
+
+    A month is written ``yyyyMM``. The usual one is the most frequent, and of equals the earliest.
+    """
+    stamp = cells.as_text("partition")
+    month = F.when(stamp.rlike(r"\A[0-9]{4}(0[1-9]|1[0-2])\z"), stamp).alias("month")
+    months = with_text_columns(rows, ["partition"]).groupBy("period_no", month).agg(
+        F.count("*").alias("n"), F.count(stamp).alias("n_filled")
+    )
+    n_of_month = F.when(F.col("month").isNotNull(), F.col("n")).otherwise(0)
+    return months.groupBy("period_no").agg(
+        F.min_by("month", F.struct(-n_of_month, "month")).alias("usual_month"),
+        F.sum("n").alias("n_rows"),
+        (F.sum(n_of_month) - F.max(n_of_month)).alias("n_other_month"),
+        (F.sum("n_filled") - F.sum(n_of_month)).alias("n_malformed"),
+        (F.sum("n") - F.sum("n_filled")).alias("n_missing"),
+    )
+
+
 def approximate_quantiles(rows: DataFrame, percents: Sequence[int] = QUANTILE_PERCENTS) -> DataFrame:
     """Sketched quantiles of each feature's finite values, per period.
 

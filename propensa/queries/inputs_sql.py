@@ -192,16 +192,20 @@ LATEST_FOLDER = f"(SELECT max(folder_name) FROM model_folders WHERE {HAS_TIME_NA
 LAST_MODIFIED_FOLDER = "(SELECT folder_name FROM model_folders ORDER BY modified_at DESC, folder_name DESC LIMIT 1)"
 
 
-def model_inputs(extracts: str) -> str:
-    """A query for the ``(row_id, feature, value)`` that a model reads of each extract row."""
+def cleaned_inputs(extracts: str) -> str:
+    """A query for each extract row's cleaned model columns, as ``(row_id, feature, value)``."""
     names = f"{FEATURE_NAMES} || ['{LENDER}_interbank', '{LENDER}_otro']"
     cells = f"{FEATURE_CELLS} || [{IS_OWN_LENDER}::TEXT, (1 - {IS_OWN_LENDER})::TEXT]"
     return f"""
-    SELECT row_id, feature, if(isfinite(cleaned), round_even(cleaned * 10000, 0) / 10000, cleaned) AS value
-    FROM (
-        SELECT row_id, feature, CAST({feature('cell')} AS DOUBLE) AS cleaned
-        FROM (SELECT row_id, unnest({names}) AS feature, unnest({cells}) AS cell FROM {extracts})
-    )"""
+    SELECT row_id, feature, CAST({feature('cell')} AS DOUBLE) AS value
+    FROM (SELECT row_id, unnest({names}) AS feature, unnest({cells}) AS cell FROM {extracts})"""
+
+
+def model_inputs(extracts: str) -> str:
+    """``cleaned_inputs`` with the four decimals that a model reads of them."""
+    return f"""
+    SELECT row_id, feature, if(isfinite(value), round_even(value * 10000, 0) / 10000, value) AS value
+    FROM ({cleaned_inputs(extracts)})"""
 
 
 def predictions(name: str, inputs: str, folder: str = LATEST_FOLDER) -> str:

@@ -6,6 +6,7 @@ from propensa.functions.value import freshness_segment
 from propensa.models.scoring import score_cleaned
 from propensa.operators import auc, lift
 from propensa.operators.cleaning import clean_post
+from propensa.operators.clients import with_known_clients
 from propensa.operators.drift import ALERT_PSI, Baseline, drift_from_previous_period, psi_by_bin, score_values
 from propensa.plans.monitoring import MONITORED_COLUMNS, monitor, segment_metrics
 from propensa.plans.workspace import Workspace
@@ -65,6 +66,16 @@ def auc_decay(spark: SparkSession, data_dir: str) -> DataFrame:
     return auc.decay_table(lift.evaluable(splits.unionByName(periods)))
 
 
+def new_client_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each period's AUC on clients known from training with its AUC on new clients.
+
+    Training splits by row, not by client, so a model can score well by recognising people.
+    """
+    training = clean_post(read_table(spark, data_dir, "train_rows"))
+    labelled = with_known_clients(inputs.labelled_scores(spark, data_dir), training)
+    return auc.exact_auc(labelled, ["period_no", "is_known"])
+
+
 def approx_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each period's AUC within stated bounds, for routine checks on very large periods."""
     return auc.estimated_auc(inputs.labelled_scores(spark, data_dir))

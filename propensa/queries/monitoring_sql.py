@@ -81,6 +81,13 @@ SELECT data_set, n_rows, n_positive, auc, 100 * (auc_train - auc) / nullif(auc_t
 FROM (SELECT *, max(auc) FILTER (data_set = 'train') OVER () AS auc_train FROM measured)
 """
 
+NEW_CLIENT_AUC = f"""
+WITH {sql.SCORED},
+flagged AS (SELECT *, coalesce(key_value IN (SELECT key_value FROM train_rows), false) AS is_known FROM labelled)
+SELECT period_no, is_known, n_positive, n_rows - n_positive AS n_negative, auc
+FROM ({sql.auc_by('period_no, is_known', 'flagged')})
+"""
+
 ROC_CURVE = f"""
 WITH {sql.SCORED},
 points AS (

@@ -27,6 +27,11 @@ def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def month_stamp_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the rows that would be delivered with a wrong, malformed or missing month (``codmes``)."""
+    return profiling.month_stamps(read_table(spark, data_dir, "period_rows"))
+
+
 def feature_drift_psi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the features that drifted from training, in their values or in how often they lack one."""
     training = read_wide(spark, data_dir, "train_rows")

@@ -44,6 +44,21 @@ FROM (
 GROUP BY ALL
 """
 
+MONTH_STAMP_AUDIT = f"""
+WITH stamps AS (
+    SELECT period_no, {sql.text('partition')} AS stamp,
+        if(regexp_full_match(stamp, '[0-9]{{6}}') AND stamp[5:] BETWEEN '01' AND '12', stamp, NULL) AS month
+    FROM period_rows
+),
+usual AS (
+    SELECT period_no, month AS usual_month FROM stamps WHERE month IS NOT NULL GROUP BY period_no, month
+    QUALIFY row_number() OVER (PARTITION BY period_no ORDER BY count(*) DESC, month) = 1
+)
+SELECT period_no, usual_month, count(*) AS n_rows, count(*) FILTER (month != usual_month) AS n_other_month,
+    count(stamp) - count(month) AS n_malformed, count(*) - count(stamp) AS n_missing
+FROM stamps LEFT JOIN usual USING (period_no) GROUP BY ALL
+"""
+
 FEATURE_DRIFT_PSI = f"""
 WITH train_cells AS ({_cells('train_rows')}),
 period_cells AS ({PERIOD_CELLS}),

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from propensa.models import diagnostics, reports
 from propensa.models.registry import listed_features, touched_last
 from propensa.operators.scores import coverage_problems, read_scores
-from propensa.plans import scoring, upserts
+from propensa.plans import preparation, scoring, upserts
 from propensa.plans.workspace import Workspace
-from propensa.queries.inputs import cleaned_rows, stored_models
+from propensa.queries.inputs import PERIOD, cleaned_rows, stored_models
 from propensa.runtime import local_table
 from propensa.sources.batches import read_batches
 from propensa.sources.tables import read_table, table_path
@@ -37,6 +37,13 @@ def predict_batch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.predict(batches, stored_models(spark, data_dir).last_modified()).summary()
 
 
+def predict_stored_period(spark: SparkSession, data_dir: str, period: int = PERIOD) -> DataFrame:
+    """Answer a prediction request that names no file: preprocess a period and score its feature table."""
+    workspace, model = Workspace.fresh(spark), stored_models(spark, data_dir).last_modified()
+    preparation.preprocess_period(read_wide(spark, data_dir, "period_rows"), period, workspace)
+    return scoring.predict(scoring.period_batch(spark, workspace, period), model, workspace.root).rows
+
+
 def batch_alignment_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which columns of each batch the model uses, adds as zero or drops; empty without a list."""
     folder = touched_last(stored_models(spark, data_dir).folders())

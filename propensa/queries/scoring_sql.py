@@ -31,6 +31,15 @@ SELECT batch_name, {sql.LAST_MODIFIED_FOLDER} AS model_folder, count(*) AS rows_
 FROM ({PREDICT_BATCH_EXPORT}) GROUP BY batch_name
 """
 
+_PERIOD_FEATURES = sql.cleaned_inputs("period_rows WHERE period_no = 10")
+
+PREDICT_STORED_PERIOD = f"""
+WITH RECURSIVE {sql.predictions('of_period', _PERIOD_FEATURES, sql.LAST_MODIFIED_FOLDER)}
+SELECT row_id, 'vars_10_extrac' AS batch_name, {sql.text('key_value')} AS key_value,
+    {sql.text('partition')} AS partition, predictions AS score
+FROM period_rows JOIN of_period USING (row_id)
+"""
+
 _METADATA = "SELECT *, TRY_CAST(metadata_json AS JSON) AS metadata FROM model_folders"
 
 BATCH_ALIGNMENT_REPORT = f"""

@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from datetime import UTC, datetime
 from itertools import islice
 from typing import NamedTuple
@@ -16,6 +16,7 @@ class Entry(NamedTuple):
     """A file or folder inside a listed folder; ``modified_at`` is in UTC, without a zone."""
 
     name: str
+    path: str
     is_folder: bool
     size: int
     modified_at: datetime
@@ -26,7 +27,8 @@ class Files:
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
-        self._hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+        self._jvm = spark.sparkContext._jvm
+        self._path = self._jvm.org.apache.hadoop.fs.Path
         self._settings = spark.sparkContext._jsc.hadoopConfiguration()
 
     def exists(self, path: str) -> bool:
@@ -42,6 +44,7 @@ class Files:
         return [
             Entry(
                 status.getPath().getName(),
+                status.getPath().toString(),
                 status.isDirectory(),
                 status.getLen(),
                 datetime.fromtimestamp(status.getModificationTime() / 1000, UTC).replace(tzinfo=None),
@@ -49,32 +52,33 @@ class Files:
             for status in islice(system.listStatus(location), limit)
         ]
 
+    def row_groups(self, path: str) -> int:
+        """The number of row groups in a Parquet file, which is the most tasks that can read it."""
+        parquet = self._jvm.org.apache.parquet.hadoop
+        file = parquet.util.HadoopInputFile.fromPath(self._path(path), self._settings)
+        with closing(parquet.ParquetFileReader.open(file)) as reader:
+            return reader.getRowGroups().size()
+
     def read_text(self, path: str) -> str | None:
         """The content of a small UTF-8 file, or None if there is none."""
         system, location = self._resolve(path)
         if not system.exists(location):
             return None
-        stream = system.open(location)
-        try:
+        with closing(system.open(location)) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def create_text(self, path: str, text: str) -> None:
         """Create a small UTF-8 file that appears whole or not at all. Never replaces a file."""
         system, location = self._resolve(path)
-        draft = self._hadoop.Path(location.getParent(), f"_draft-{uuid.uuid4().hex}")
-        stream = system.create(draft, False)
-        try:
+        draft = self._path(location.getParent(), f"_draft-{uuid.uuid4().hex}")
+        with closing(system.create(draft, False)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
         self.rename(draft.toString(), path)
 
     def rename(self, path: str, new_path: str) -> None:
-        """Give a small file an unused name."""
+        """Give a file or folder an unused name."""
         system, location = self._resolve(path)
-        if self.exists(new_path) or not system.rename(location, self._hadoop.Path(new_path)):
+        if self.exists(new_path) or not system.rename(location, self._path(new_path)):
             raise FileExistsError(f"Could not rename {path} to {new_path}")
 
     @contextmanager
@@ -86,5 +90,5 @@ class Files:
         system.delete(location, True)
 
     def _resolve(self, path: str) -> tuple:
-        location = self._hadoop.Path(path)
+        location = self._path(path)
         return location.getFileSystem(self._settings), location

@@ -37,6 +37,12 @@ def write_table(df: DataFrame, path: str, *partition_by: str) -> DataFrame:
     return read_or_empty(df.sparkSession, path, df.schema)
 
 
+def stored_periods(spark: SparkSession, path: str) -> list[int]:
+    """The periods of a table that is stored by period, from its folder names alone."""
+    partitions = (entry.name.partition("=") for entry in Files(spark).entries(path))
+    return sorted(int(value) for column, _, value in partitions if column == "period_no")
+
+
 def read_or_empty(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
     """A Parquet table with the columns of ``schema``, in that order; empty if nothing was written."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -36,8 +36,8 @@ SCHEMAS = {
     "model_trees": f"folder_name string, tree_no int, nodes {NODES_TYPE}",
 }
 
-# Files within these sizes are worth parsing on all cores, yet usually hold a single row group.
-_UNSPLITTABLE_BYTES = range(256 << 10, 128 << 20)
+# The least part of a Parquet file that is worth a task of its own when all its cells are parsed.
+MIN_TASK_BYTES = 512 << 10
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -71,12 +71,15 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch:
 
 
 def spread(rows: DataFrame, path: str) -> DataFrame:
-    """Deal the rows of one or two modest files out to all cores, by the key in their first columns.
+    """Deal out the rows of a table that is one file of one or two row groups, by their leading key.
 
-    Larger tables split into enough tasks by themselves, and are not shuffled.
+    Only that many tasks could parse it otherwise. All other tables are left as they are, unshuffled.
     """
-    spark = rows.sparkSession
-    parts = [entry for entry in Files(spark).entries(path, limit=8) if not entry.name.startswith(("_", "."))]
-    if len(parts) <= 2 and sum(entry.size for entry in parts) in _UNSPLITTABLE_BYTES:
-        return rows.repartition(spark.sparkContext.defaultParallelism, *rows.columns[:2])
+    files = Files(rows.sparkSession)
+    parts = [entry for entry in files.entries(path, limit=4) if not entry.name.startswith(("_", "."))]
+    if len(parts) != 1 or parts[0].is_folder:
+        return rows
+    tasks = min(parts[0].size // MIN_TASK_BYTES, rows.sparkSession.sparkContext.defaultParallelism)
+    if tasks > 2 and files.row_groups(parts[0].path) <= 2:
+        return rows.repartition(tasks, *rows.columns[:2])
     return rows

@@ -1,8 +1,8 @@
 """Jobs on extract rows and their scores that arrive on separate streams, in either order.
 
-The join keeps both sides in state without a watermark, as a partner may come however late. Spark
-cannot aggregate after such a join, so each batch of matches is reduced and merged into a stored
-table, which applies every batch exactly once.
+A row waits in the stream's state for its partner, without a watermark, as that may come however
+late. Each batch of matches is reduced and merged into a stored table, which applies every batch
+exactly once.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +30,8 @@ def track_contact_list(
 ) -> StreamingQuery:
     """Keep ``contact_list`` current."""
     table = contact_list(rows.sparkSession, workspace)
-    valued = with_tlv(_matched(clean_post(rows), scores)).selectExpr(
+    post = clean_post(rows).drop("label", "partition", "codunicocli")
+    valued = with_tlv(_matched(post, scores)).selectExpr(
         "period_no", "coalesce(key_value, '') AS coddoc", "row_id", "score", TLV, "1L AS n_rows"
     )
 
@@ -43,7 +44,7 @@ def track_contact_list(
     def merge(matches: DataFrame, batch_id: int) -> None:
         table.merge(matches, keep_best, batch_id)
 
-    return start(valued, each_batch(merge), "contact_list", workspace, every)
+    return start(valued, each_batch(merge, "update"), "contact_list", workspace, every)
 
 
 def live_recall(spark: SparkSession, workspace: Workspace) -> KeyedTable:
@@ -65,8 +66,21 @@ def track_recall(rows: DataFrame, scores: DataFrame, workspace: Workspace, every
     def merge(matches: DataFrame, batch_id: int) -> None:
         table.merge(confusion_counts(matches), add_up, batch_id)
 
-    return start(_matched(labels, scores), each_batch(merge), "live_recall", workspace, every)
+    return start(_matched(labels, scores), each_batch(merge, "update"), "live_recall", workspace, every)
 
 
 def _matched(rows: DataFrame, scores: DataFrame) -> DataFrame:
-    return rows.join(read_scores(scores).where("score IS NOT NULL"), "row_id")
+    """Each row with its ``score``, once, in the batch that completes the pair; for update mode.
+
+    A stream-stream join would keep four state entries per row; this aggregation keeps one. In a
+    stream ``current_timestamp`` is the time of the batch, kept when a batch is repeated, so a row
+    that is sent again after its match is not passed on a second time.
+    """
+    now = F.current_timestamp()
+    timed_scores = read_scores(scores).where("score IS NOT NULL").withColumn("score_time", now)
+    arrivals = rows.withColumn("row_time", now).unionByName(timed_scores, allowMissingColumns=True)
+    values = (F.max(name).alias(name) for name in (*rows.columns, "score") if name != "row_id")
+    is_complete = "min(row_time) IS NOT NULL AND min(score_time) IS NOT NULL"
+    is_new = "greatest(min(row_time), min(score_time)) = greatest(max(row_time), max(score_time))"
+    pairs = arrivals.groupBy("row_id").agg(*values, F.expr(f"{is_complete} AND {is_new} AS is_new"))
+    return pairs.where("is_new").drop("is_new")
