@@ -61,31 +61,22 @@ def decay_table(labelled: DataFrame) -> DataFrame:
 def estimated_auc(labelled: DataFrame, max_width: float = ESTIMATE_WIDTH) -> DataFrame:
     """Each period's AUC between ``auc_low`` and ``auc_high``, from a histogram instead of a sort.
 
-    Only the order of pairs inside a bin with several scores is unknown. A period whose scores
-    crowd so much that the bounds are over ``max_width`` apart gets its exact AUC instead.
+    Only the order of pairs inside a bin with several scores is unknown. Should scores crowd so much
+    that the bounds are ``max_width`` apart, the rows of the crowded bins alone are put in order. The
+    other bins each hold less than that share of the non-buyers, so their doubt adds up to less too.
     """
+    keys = ["period_no", "bin"]
     binned = labelled.withColumn("bin", F.floor(F.col("score") * ESTIMATE_BINS))
-    is_mixed = (F.min("score") < F.max("score")).alias("is_mixed")
-    bins = _label_counts(binned, ["period_no", "bin"], is_mixed)
-    bins = bins.withColumn("points", _pairs("n_positive", "n_negative"))
-    doubt = F.sum(F.when(F.col("is_mixed"), F.col("points")).otherwise(0)).alias("doubt")
-    periods = _combine(bins, ["period_no"], "bin", doubt)
-    estimates = periods.withColumn("max_points", 2 * _pairs("n_positive", "n_negative")).select(
-        "period_no",
-        "n_positive",
-        "n_negative",
-        share_of_pairs(F.col("points")).alias("auc"),
-        share_of_pairs(F.col("points") - F.col("doubt")).alias("auc_low"),
-        share_of_pairs(F.col("points") + F.col("doubt")).alias("auc_high"),
-    )
-    rows = collect_small(estimates)
-    loose = [r.period_no for r in rows if r.auc is not None and r.auc_high - r.auc_low >= max_width]
-    tight = [r for r in rows if r.period_no not in loose]
-    result = local_table(labelled.sparkSession, tight, estimates.schema)
-    if not loose:
-        return result
-    exact = exact_auc(labelled.where(F.col("period_no").isin(loose)), ["period_no"])
-    return result.unionByName(exact.withColumns({"auc_low": F.col("auc"), "auc_high": F.col("auc")}))
+    counts = _label_counts(binned, keys, (F.min("score") < F.max("score")).alias("is_mixed"))
+    bins = materialize(counts.withColumn("points", _pairs("n_positive", "n_negative")))
+    estimates = materialize(_enclosed_auc(bins))
+    if estimates.where(F.col("auc_high") - F.col("auc_low") >= max_width).isEmpty():
+        return estimates
+
+    share = F.try_divide("n_negative", F.sum("n_negative").over(Window.partitionBy("period_no")))
+    crowded = lookup(bins.withColumn("share", share).where(f"is_mixed AND share >= {max_width}").select(*keys))
+    ordered = pair_counts(binned.join(crowded, keys), keys).withColumn("is_mixed", F.lit(False))
+    return _enclosed_auc(bins.join(crowded, keys, "left_anti").unionByName(ordered.select(*bins.columns)))
 
 
 def roc_points(labelled: DataFrame) -> DataFrame:
@@ -106,6 +97,20 @@ def roc_points(labelled: DataFrame) -> DataFrame:
     )
 
 
+def _enclosed_auc(bins: DataFrame) -> DataFrame:
+    """Each period's AUC if the pairs inside its mixed bins tie, and if all go one way or the other."""
+    doubt = F.sum(F.when(F.col("is_mixed"), F.col("points")).otherwise(0)).alias("doubt")
+    periods = _combine(bins, ["period_no"], "bin", doubt)
+    return periods.withColumn("max_points", 2 * _pairs("n_positive", "n_negative")).select(
+        "period_no",
+        "n_positive",
+        "n_negative",
+        share_of_pairs(F.col("points")).alias("auc"),
+        share_of_pairs(F.col("points") - F.col("doubt")).alias("auc_low"),
+        share_of_pairs(F.col("points") + F.col("doubt")).alias("auc_high"),
+    )
+
+
 def _label_counts(labelled: DataFrame, by: Sequence[str], *more: Column) -> DataFrame:
     label = F.col("label")
     return labelled.groupBy(*by).agg(

@@ -11,7 +11,7 @@ from propensa.plans.workspace import Workspace
 from propensa.queries.inputs import PERIOD, cleaned_rows, stored_models
 from propensa.runtime import local_table
 from propensa.sources.batches import read_batches
-from propensa.sources.tables import read_table, table_path
+from propensa.sources.tables import read_table, read_wide, table_path
 
 
 def score_periods(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,8 +27,8 @@ def distance(ordered, value, position):
 
 
 def test_feature_quantiles(spark, data_dir):
-    listed = f"SELECT (period_no, feature), list_sort(list(value)) FROM ({PERIOD_CELLS}) WHERE isfinite(value) GROUP BY 1"
-    exact = dict(fetch(listed, data_dir))
+    finite = f"({PERIOD_CELLS}) WHERE isfinite(value)"
+    exact = dict(fetch(f"SELECT (period_no, feature), list_sort(list(value)) FROM {finite} GROUP BY 1", data_dir))
     found = brute.grouped(sorted(profiling.approx_feature_quantiles(spark, data_dir).collect()), lambda row: row[:2])
     assert found.keys() == exact.keys()
     for key, rows in found.items():
@@ -78,7 +78,8 @@ def test_execution_groups(spark, data_dir):
 
 def test_psi_bins(spark, data_dir):
     ((baseline,),) = fetch(f"WITH {sql.TRAIN_BASELINE} SELECT list_sort(list(value)) FROM baseline", data_dir)
-    scores = dict(fetch(f"WITH {sql.SCORED}, {sql.PERIOD_VALUES} SELECT batch, list(value) FROM actual GROUP BY 1", data_dir))
+    by_period = f"WITH {sql.SCORED}, {sql.PERIOD_VALUES} SELECT batch, list(value) FROM actual GROUP BY 1"
+    scores = dict(fetch(by_period, data_dir))
     found = brute.grouped(sorted(monitoring.approx_psi_bins(spark, data_dir).collect()), lambda row: row.period_no)
     assert found.keys() == scores.keys()
     n = len(baseline)

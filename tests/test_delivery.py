@@ -93,7 +93,7 @@ def test_handed_over_pairs_get_an_output_and_other_files_are_reported(spark, awk
 
 
 def test_monitoring_writes_metrics_for_all_periods_and_deciles_for_labelled_ones(spark, workspace):
-    rows = [(n + 20 * period, period, n % 2 if period == 1 else None, n / 20 / period) for n in range(20) for period in (1, 2)]
+    rows = [(n, 1, n % 2, n / 20) for n in range(20)] + [(20 + n, 2, None, n / 40) for n in range(20)]
     scored = local_table(spark, rows, "row_id bigint, period_no int, label int, score double")
     monitor(scored, scored.where("period_no = 1"), workspace, psi_threshold=100)
 

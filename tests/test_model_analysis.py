@@ -88,4 +88,5 @@ def test_recalibration(spark, awkward_dir):
 
 def test_recalibration_converges_when_scores_are_certain_and_wrong(spark):
     labelled = [(1, 0, 1.0), (1, 1, 0.0)] * 500 + [(2, 1, 0.0)] * 500
-    assert_minimal(fit_corrections(local_table(spark, labelled, "period_no int, label int, score double")).collect(), labelled)
+    corrections = fit_corrections(local_table(spark, labelled, "period_no int, label int, score double"))
+    assert_minimal(corrections.collect(), labelled)

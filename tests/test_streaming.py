@@ -74,9 +74,9 @@ def test_recall(spark, awkward_dir, workspace, in_instalments):
     assert_matches_sql(matching.live_recall(spark, workspace).read(), streams_sql.STREAM_RECALL_AT_50, awkward_dir)
 
 
-@pytest.mark.parametrize("baseline_scores", [[0.1, 0.2, 0.2, 0.5, 0.77], [0.4, 0.4], []], ids=["spread", "flat", "none"])
-def test_daily_drift(spark, awkward_dir, tmp_path, workspace, in_instalments, baseline_scores):
-    training = [{"row_id": n, "split": "train", "predictions": score} for n, score in enumerate(baseline_scores)]
+@pytest.mark.parametrize("known_scores", [[0.1, 0.2, 0.2, 0.5, 0.77], [0.4, 0.4], []], ids=["spread", "flat", "none"])
+def test_daily_drift(spark, awkward_dir, tmp_path, workspace, in_instalments, known_scores):
+    training = [{"row_id": n, "split": "train", "predictions": score} for n, score in enumerate(known_scores)]
     tables = {"train_scores": training, "period_scores": brute.table(awkward_dir, "period_scores")}
     data_dir = awkward.write_tables(tmp_path / "whole", tables)
     baseline = Baseline.exact(score_values(inputs.baseline_scores(spark, data_dir)))
