@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from propensa.functions.cells import as_number
 from propensa.functions.value import OTHER_SEGMENT, freshness_segment
-from propensa.operators.priority import tlv_of, with_groups, with_tlv
+from propensa.operators.priority import with_factors, with_groups, with_tlv
+from propensa.operators.scores import attach_scores, old_and_new_scores
 from propensa.schema import GROUP, TLV
 
 
@@ -34,14 +35,15 @@ def conversion(labelled_groups: DataFrame) -> DataFrame:
     )
 
 
-def default_use(scored: DataFrame) -> DataFrame:
+def default_use(post: DataFrame, score_table: DataFrame) -> DataFrame:
     """Per period and group: the rows whose TLV rests on a default, and those whose TLV is zero."""
     defaults = {
         "n_default_contact": as_number("prob_value_contact").isNull(),
         "n_default_monto": as_number("monto").isNull(),
         "n_default_freshness": freshness_segment("grp_campecs06m") == OTHER_SEGMENT,
     }
-    grouped = with_groups(with_tlv(scored.withColumns(defaults)).select("row_id", "period_no", TLV, *defaults))
+    valued = with_tlv(attach_scores(with_factors(post.withColumns(defaults)), score_table))
+    grouped = with_groups(valued.select("row_id", "period_no", TLV, *defaults))
     return grouped.groupBy("period_no", F.coalesce(GROUP, F.lit(0)).alias("grupo_ejec")).agg(
         F.count("*").alias("n_rows"),
         *(F.count_if(name).alias(name) for name in defaults),
@@ -49,9 +51,10 @@ def default_use(scored: DataFrame) -> DataFrame:
     )
 
 
-def regrouping(scored: DataFrame) -> DataFrame:
-    """Count each period's rows by their group under ``score`` and their group under ``new_score``."""
-    valued = with_tlv(scored).select("row_id", "period_no", TLV, tlv_of("new_score").alias("new_tlv"))
+def regrouping(post: DataFrame, delivered: DataFrame, updates: DataFrame) -> DataFrame:
+    """Count each period's rows by their group under the delivered score and under the newest one."""
+    scored = with_factors(post).join(old_and_new_scores(delivered, updates), "row_id", "left")
+    valued = with_tlv(with_tlv(scored), "new_score", "new_tlv").select("row_id", "period_no", TLV, "new_tlv")
     before = with_groups(valued).selectExpr("row_id", "period_no", f"{GROUP} AS old_group", f"new_tlv AS {TLV}")
     after = with_groups(before).selectExpr("period_no", "old_group", f"{GROUP} AS new_group").fillna(0)
     return after.groupBy(*after.columns).agg(F.count("*").alias("n_rows"))

@@ -16,21 +16,23 @@ from propensa.schema import GROUP, TLV
 CUTOFF_ACCURACY = 5_000
 
 
-def with_tlv(scored: DataFrame) -> DataFrame:
-    """Add the freshness weight and the TLV; contact chance and amount become the numbers used."""
-    factors = scored.withColumns(
+def with_factors(post: DataFrame) -> DataFrame:
+    """Add the freshness weight, and turn chance of contact and amount into the numbers that TLV uses.
+
+    Done before the scores are joined on, the cells are parsed once and only numbers are shuffled.
+    """
+    return post.withColumns(
         {
             "prob_value_contact": as_number("prob_value_contact", value.DEFAULT_CONTACT),
             "monto": as_number("monto", value.DEFAULT_AMOUNT),
             "prob_frescura": value.freshness_weight("grp_campecs06m"),
         }
     )
-    return factors.withColumn(TLV, tlv_of("score"))
 
 
-def tlv_of(score: str) -> Column:
-    """The TLV that a score column gives on rows that have been through ``with_tlv``."""
-    return value.value_score(score, "prob_value_contact", "monto", "prob_frescura")
+def with_tlv(scored: DataFrame, score: str = "score", name: str = TLV) -> DataFrame:
+    """Add the TLV that a score gives on rows that have been through ``with_factors``."""
+    return scored.withColumn(name, value.value_score(score, "prob_value_contact", "monto", "prob_frescura"))
 
 
 def with_groups(valued: DataFrame, by: Sequence[str] = ("period_no",), tie_break: str = "row_id") -> DataFrame:

@@ -45,8 +45,8 @@ def backfill(
         scoring.store_scores(scores.where(F.col("period_no") == period), workspace)
 
     def deliver(period: int) -> None:
-        stored = read_or_empty(spark, workspace.table("scores"), scores.schema).where(F.col("period_no") == period)
-        delivery.deliver(delivery.store_tlv(stored, workspace), [period], workspace, run_date, campaign)
+        stored = read_or_empty(spark, workspace.table("scores"), scores.schema)
+        delivery.deliver_scores(stored, period, workspace, run_date, campaign)
 
     def marker(period: int, step: str) -> str:
         return f"{progress}/{period}-{step}.done"

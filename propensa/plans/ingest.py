@@ -39,7 +39,8 @@ def reload_delivery(lines: DataFrame, workspace: Workspace, folder: str = "") ->
     """Replace the stored periods for which the period files in ``lines`` hold an accepted record.
 
     ``folder`` is what precedes the file name in ``file_path``. Returns one row per stored period,
-    with what happened to it and its control figures as read back.
+    with what happened to it and its control figures as read back. A replaced period has new rows
+    under ids that may have been used before, so it has to be scored again.
     """
     spark = lines.sparkSession
     period_no = landing.file_period(folder)

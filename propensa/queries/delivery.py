@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propensa.operators import clients
-from propensa.operators.priority import with_approximate_groups, with_groups, with_tlv
+from propensa.operators.priority import with_approximate_groups, with_groups
 from propensa.operators.replica import DEFAULT_CAMPAIGN, reconcile
 from propensa.plans import delivery, upserts
 from propensa.plans.workspace import Workspace
@@ -27,7 +27,7 @@ def postprocess_tlv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_execution_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign execution groups from sketched TLV cut-offs, without ranking every row."""
-    return with_approximate_groups(with_tlv(scored_rows(spark, data_dir)).select("row_id", "period_no", TLV))
+    return with_approximate_groups(scored_rows(spark, data_dir).select("row_id", "period_no", TLV))
 
 
 def deliver_replica(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
@@ -89,6 +89,6 @@ def _deliver_all(
 
 def _priorities(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[int]]:
     """Each client's best row per period, and all periods, also those without a ranked client."""
-    valued = with_tlv(scored_rows(spark, data_dir)).select("row_id", "period_no", "key_value", TLV)
+    valued = scored_rows(spark, data_dir).select("row_id", "period_no", "key_value", TLV)
     grouped, periods = run_together(spark, lambda: with_groups(valued), lambda: all_periods(spark, data_dir))
     return clients.client_priorities(grouped), periods

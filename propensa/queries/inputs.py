@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from propensa.models.registry import ModelRegistry
 from propensa.operators.cleaning import clean_extract, clean_post
 from propensa.operators.lift import evaluable
+from propensa.operators.priority import with_factors, with_tlv
 from propensa.operators.scores import attach_scores, read_scores
 from propensa.plans.workspace import Workspace
 from propensa.runtime import distinct_values
@@ -28,10 +29,15 @@ def cleaned_rows(spark: SparkSession, data_dir: str, table: str = "period_rows")
     return clean_extract(read_wide(spark, data_dir, table))
 
 
+def post_rows(spark: SparkSession, data_dir: str, table: str = "period_rows") -> DataFrame:
+    """The labels and post columns of an extract table."""
+    return clean_post(read_table(spark, data_dir, table))
+
+
 def scored_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every period row with its label, its post columns and its delivered score, if it has one."""
-    rows = clean_post(read_table(spark, data_dir, "period_rows"))
-    return attach_scores(rows, read_table(spark, data_dir, "period_scores"))
+    """Every period row with its label, its post columns, and its delivered score and TLV, if any."""
+    scores = read_table(spark, data_dir, "period_scores")
+    return with_tlv(attach_scores(with_factors(post_rows(spark, data_dir)), scores))
 
 
 def labelled_scores(spark: SparkSession, data_dir: str) -> DataFrame:

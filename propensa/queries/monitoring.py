@@ -5,14 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from propensa.functions.value import freshness_segment
 from propensa.models.scoring import score_cleaned
 from propensa.operators import auc, lift
-from propensa.operators.cleaning import clean_post
 from propensa.operators.clients import with_known_clients
 from propensa.operators.drift import ALERT_PSI, Baseline, drift_from_previous_period, psi_by_bin, score_values
 from propensa.plans.monitoring import MONITORED_COLUMNS, monitor, segment_metrics
 from propensa.plans.workspace import Workspace
 from propensa.queries import inputs
 from propensa.runtime import map_together, materialize
-from propensa.sources.tables import read_table
 
 
 def monitor_periods(spark: SparkSession, data_dir: str, psi_threshold: float = ALERT_PSI) -> DataFrame:
@@ -52,7 +50,7 @@ def psi_period_over_period(spark: SparkSession, data_dir: str) -> DataFrame:
 def monitor_by_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monitor drift and AUC separately for each campaign freshness group."""
     segment = freshness_segment("grp_campecs06m").alias("segment")
-    training = read_table(spark, data_dir, "train_rows").select("row_id", segment)
+    training = inputs.post_rows(spark, data_dir, "train_rows").select("row_id", segment)
     scored = materialize(inputs.scored_rows(spark, data_dir).select("period_no", segment, "label", "score"))
     return segment_metrics(scored, inputs.baseline_scores(spark, data_dir).join(training, "row_id"))
 
@@ -60,7 +58,7 @@ def monitor_by_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
 def auc_decay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the AUC on the model's train rows with that on its test rows and on each period."""
     scores = inputs.training_scores(spark, data_dir).where("split IN ('train', 'test')")
-    training = clean_post(read_table(spark, data_dir, "train_rows")).join(scores, "row_id")
+    training = inputs.post_rows(spark, data_dir, "train_rows").join(scores, "row_id")
     splits = training.selectExpr("split AS data_set", "label", "score")
     periods = inputs.scored_rows(spark, data_dir).selectExpr("concat('p', period_no) AS data_set", "label", "score")
     return auc.decay_table(lift.evaluable(splits.unionByName(periods)))
@@ -71,7 +69,7 @@ def new_client_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Training splits by row, not by client, so a model can score well by recognising people.
     """
-    training = clean_post(read_table(spark, data_dir, "train_rows"))
+    training = inputs.post_rows(spark, data_dir, "train_rows")
     labelled = with_known_clients(inputs.labelled_scores(spark, data_dir), training)
     return auc.exact_auc(labelled, ["period_no", "is_known"])
 

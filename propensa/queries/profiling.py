@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propensa.operators import clients, profiling
-from propensa.operators.cleaning import clean_post
+from propensa.queries.inputs import post_rows
 from propensa.runtime import union_all
 from propensa.sources.tables import read_table, read_wide
 
@@ -50,9 +50,9 @@ def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_client_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the distinct clients of each period, alone and together with all earlier ones."""
-    return clients.estimated_reach(clean_post(read_table(spark, data_dir, "period_rows")))
+    return clients.estimated_reach(post_rows(spark, data_dir))
 
 
 def approx_repeated_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find documents that fill a large share of a period, before the replica collapses them."""
-    return clients.repeated_clients(clean_post(read_table(spark, data_dir, "period_rows")))
+    return clients.repeated_clients(post_rows(spark, data_dir))

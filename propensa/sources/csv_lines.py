@@ -22,9 +22,9 @@ def read_lines(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     """The numbered lines of the files in ``folder`` whose name matches the glob ``pattern``."""
     if Files(spark).exists(folder):
         text = spark.read.options(pathGlobFilter=pattern, lineSep="\n").text(folder)
-        if text.inputFiles():
+        if not text.isEmpty():
             return number_lines(with_origin(text))
-    raise FileNotFoundError(f"No file in {folder} matches {pattern}")
+    raise FileNotFoundError(f"No file with content in {folder} matches {pattern}")
 
 
 def with_origin(text: DataFrame) -> DataFrame:

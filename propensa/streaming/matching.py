@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from propensa.operators.cleaning import clean_post
 from propensa.operators.lift import CONFUSION_COLUMNS, confusion_counts, with_recall
-from propensa.operators.priority import best_row, with_tlv
+from propensa.operators.priority import best_row, with_factors, with_tlv
 from propensa.operators.scores import read_scores
 from propensa.plans.workspace import Workspace
 from propensa.schema import TLV
@@ -30,7 +30,7 @@ def track_contact_list(
 ) -> StreamingQuery:
     """Keep ``contact_list`` current."""
     table = contact_list(rows.sparkSession, workspace)
-    post = clean_post(rows).drop("label", "partition", "codunicocli")
+    post = with_factors(clean_post(rows)).drop("label", "partition", "codunicocli", "grp_campecs06m")
     valued = with_tlv(_matched(post, scores)).selectExpr(
         "period_no", "coalesce(key_value, '') AS coddoc", "row_id", "score", TLV, "1L AS n_rows"
     )

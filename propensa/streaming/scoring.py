@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 
 from propensa.models.registry import Model
 from propensa.operators.cleaning import clean_extract
-from propensa.operators.priority import with_tlv
+from propensa.operators.priority import with_factors, with_tlv
 from propensa.plans.scoring import score_table_rows
 from propensa.plans.workspace import Workspace
 from propensa.schema import TLV
@@ -20,7 +20,8 @@ _SCHEMA = f"{KEYS_SCHEMA}, key_value string, model_folder string, score double,
 
 def score_arrivals(rows: DataFrame, model: Model, workspace: Workspace, every: str | None = None) -> StreamingQuery:
     """Append each streamed extract row, exactly once, to a table of scores and TLVs by period."""
-    valued = with_tlv(score_table_rows(clean_extract(rows), model)).select(*StructType.fromDDL(_SCHEMA).names)
+    scores = score_table_rows(clean_extract(rows), model)
+    valued = with_tlv(with_factors(scores)).select(*StructType.fromDDL(_SCHEMA).names)
 
     def to_table(writer: DataStreamWriter) -> DataStreamWriter:
         return writer.format("parquet").partitionBy("period_no").option("path", workspace.table(_TABLE))

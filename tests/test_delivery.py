@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pytest
 
+from propensa.operators.priority import with_factors, with_groups, with_tlv
 from propensa.plans import delivery
 from propensa.plans.monitoring import monitor
 from propensa.plans.workspace import Workspace
@@ -23,7 +24,7 @@ HEADER = "codmes|tipdoc|coddoc|puntuacion|modelo|fec_replica|grupo_ejec|score|or
 
 
 def deliver(spark, rows, workspace, campaign="EC OMNICANAL"):
-    tlv = delivery.store_tlv(local_table(spark, rows, SCORED), workspace)
+    tlv = delivery.store_tlv(with_tlv(with_factors(local_table(spark, rows, SCORED))), workspace)
     delivery.deliver(tlv, sorted({row[1] for row in rows}), workspace, RUN_DATE, campaign)
 
 
@@ -49,7 +50,7 @@ def test_tlv_with_defaults_and_undefined_values(spark):
         ("G4", "0.5", "10", None),
     ]
     rows = local_table(spark, [(n, 1, None, None, None, *row) for n, row in enumerate(factors)], SCORED)
-    table = delivery.tlv_table_rows(rows).orderBy("row_id").collect()
+    table = with_groups(with_tlv(with_factors(rows))).orderBy("row_id").collect()
     values = [0.08207600677826482, 1.0641963268417227e-07, 0, 0, -math.inf, None, None, None]
     assert [row.puntuacion_tlv for row in table] == pytest.approx(values)
     assert [row.grupo_ejec_tlv for row in table] == [1, 4, 7, 6, 10, None, None, None]

@@ -6,7 +6,7 @@ import pytest
 
 from propensa import runtime
 from propensa.models.scoring import score_cleaned
-from propensa.operators.priority import best_per_client, with_tlv
+from propensa.operators.priority import best_per_client
 from propensa.queries import campaign, inputs, monitoring
 from propensa.runtime import collect_small, default_settings, lookup, materialize, shared_folder
 from propensa.sources.tables import read_wide
@@ -41,7 +41,7 @@ def test_only_a_file_that_cannot_be_split_is_shuffled_for_parsing(spark, large_d
 
 
 def test_hot_clients_and_periods_are_reduced_before_the_shuffle(spark, small_dir, plan_of):
-    assert "partial_max_by" in plan_of(best_per_client(with_tlv(inputs.scored_rows(spark, small_dir))))
+    assert "partial_max_by" in plan_of(best_per_client(inputs.scored_rows(spark, small_dir)))
     for query in (campaign.dashboard_top20, campaign.duplicate_client_report):
         assert re.search(r"WindowGroupLimit .*Partial", plan_of(query(spark, small_dir), "simple"))
 
