@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 from propensa.models.registry import ModelRegistry
 from propensa.operators.drift import ALERT_PSI
 from propensa.operators.replica import DEFAULT_CAMPAIGN
-from propensa.plans import flow, scoring
+from propensa.plans import delivery, flow, scoring
 from propensa.plans.backfill import backfill
 from propensa.plans.report import period_report
 from propensa.plans.training import DEFAULT_TRIALS
@@ -20,6 +20,7 @@ from propensa.plans.workspace import DEFAULT_MODEL_NAME, DESTINATIONS, Workspace
 from propensa.runtime import collect_small
 from propensa.session import build_session
 from propensa.sources.batches import read_batches
+from propensa.sources.csv_lines import read_lines
 from propensa.sources.tables import read_wide
 from propensa.streaming.landing import watch_period_files
 
@@ -67,6 +68,12 @@ def _predict(spark: SparkSession, args: argparse.Namespace) -> None:
     _print({"added": predictions.added_columns, "dropped": predictions.dropped_columns, "batches": summary})
 
 
+def _postprocess(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Compute TLV and groups for the pairs of post and score files that an outside scorer handed over."""
+    grouped = delivery.postprocess_handover(read_lines(spark, args.folder, "*.csv"), _workspace(args))
+    _print({"records": grouped.count()})
+
+
 def _model_info(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show the metadata of the model that answers prediction requests."""
     model = _registry(spark, args).last_modified()
@@ -151,6 +158,9 @@ def _parser() -> argparse.ArgumentParser:
     features.add_argument("--period", type=int, help="a period that a run has preprocessed")
     predict.add_argument("--output", help="the folder to export into (default: the workspace)")
 
+    postprocess = add("postprocess", _postprocess, stored)
+    postprocess.add_argument("--folder", required=True, help="holds post_<period>_<model>.csv and their score files")
+
     add("model-info", _model_info, stored, models)
     add("report", _report, stored).add_argument("--period", type=int, help="default: the last one by name")
 

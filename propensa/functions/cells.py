@@ -1,4 +1,6 @@
-"""What a raw cell means: missing, a number, a label or a score. Each function takes a column name."""
+"""What a raw cell means: missing, a number, a label or a score. A ``cell`` is a column name."""
+
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -57,11 +59,14 @@ def lender_category(cell: str) -> Column:
     return F.when(F.col(cell) == OWN_LENDER, OWN_LENDER).otherwise(OTHER_LENDER)
 
 
+def one_hot(category: Column, flag_names: Mapping[str, str]) -> list[Column]:
+    """A named 0/1 column for each of a fixed set of categories; any other value sets none."""
+    return [category.eqNullSafe(value).cast("int").alias(name) for value, name in flag_names.items()]
+
+
 def lender_flags(cell: str) -> list[Column]:
-    """The two named 0/1 columns that encode the lender's category."""
-    own = F.col(cell).eqNullSafe(OWN_LENDER).cast("int")
-    own_flag, other_flag = LENDER_FLAGS
-    return [own.alias(own_flag), (1 - own).alias(other_flag)]
+    """The two columns that encode the lender's category."""
+    return one_hot(lender_category(cell), dict(zip((OWN_LENDER, OTHER_LENDER), LENDER_FLAGS)))
 
 
 def _number(cell: str, default: float | None = None) -> str:

@@ -40,7 +40,7 @@ class RefittedTree:
 
 def refit_leaves(cleaned: DataFrame, trees: Sequence[Tree], learning_rate: float = LEARNING_RATE) -> list[RefittedTree]:
     """Fit the leaves of ``trees`` in order, each by one Newton step on the labelled cleaned rows."""
-    blocks = materialize(_routed_blocks(cleaned, trees).hint("rebalance"))
+    blocks = materialize(_routed_blocks(cleaned, trees))
     refitted, pending = [], []
     for tree in trees:
         if len(pending) == TREES_PER_CHECKPOINT:

@@ -6,6 +6,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import SparkSession
 
 from propensa.runtime import scratch_folder
+from propensa.sources.files import checked_name
 
 DEFAULT_MODEL_NAME = "extrac"
 
@@ -24,6 +25,9 @@ class Workspace:
     model_name: str = DEFAULT_MODEL_NAME
     replica_dirs: Mapping[str, str] = field(default_factory=dict)
 
+    def __post_init__(self):
+        checked_name(self.model_name)
+
     @classmethod
     def fresh(cls, spark: SparkSession) -> "Workspace":
         """An empty workspace in the session's shared folder."""

@@ -55,8 +55,10 @@ def is_record() -> Column:
 
 def describe_files(lines: DataFrame) -> DataFrame:
     """One row per file with its ``header`` names and ``n_lines``."""
-    first_line = F.max(F.when(F.col("line_no") == 1, F.col("line_text")))
-    files = lines.groupBy("file_path").agg(first_line.alias("first"), F.max("line_no").alias("n_lines"))
+    first_line = F.when(F.col("line_no") == 1, F.col("line_text")).alias("first")
+    # Aggregating text makes Spark sort its input, so that waits until a file is down to two rows.
+    reduced = lines.groupBy("file_path", first_line).agg(F.max("line_no").alias("n_lines"))
+    files = reduced.groupBy("file_path").agg(F.max("first").alias("first"), F.max("n_lines").alias("n_lines"))
     return files.select("file_path", csv_header(F.coalesce("first", F.lit(""))).alias("header"), "n_lines")
 
 

@@ -1,5 +1,6 @@
 """Listings and small control files on whichever file system Spark reads: local, HDFS or a store."""
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
@@ -12,6 +13,13 @@ from pyspark.sql import SparkSession
 from propensa.runtime import scratch_folder
 
 
+def checked_name(name: str) -> str:
+    """A name that is safe inside a path: it cannot lead into another folder or act as a pattern."""
+    if not re.fullmatch(r"\w[\w .-]*", name):
+        raise ValueError(f"A name may only have letters, digits, spaces, dots, '-' and '_'; got {name!r}")
+    return name
+
+
 class Entry(NamedTuple):
     """A file or folder inside a listed folder; ``modified_at`` is in UTC, without a zone."""
 

@@ -12,6 +12,7 @@ from propensa.models.trees import Node, Tree
 from propensa.plans import delivery
 from propensa.plans.backfill import backfill
 from propensa.plans.flow import CsvFolders, LoadedTables, RunSettings, run
+from propensa.plans.workspace import Workspace
 from propensa.queries import runs
 from propensa.queries.inputs import stored_models
 from propensa.queries.monitoring_sql import MONITOR_STORED_MODEL
@@ -77,6 +78,14 @@ def test_bad_settings_are_refused(mode, period):
         RunSettings(mode, period)
 
 
+@pytest.mark.parametrize("name", ["", "../elsewhere", "a/b", "*"])
+def test_names_cannot_lead_out_of_their_folder(name):
+    with pytest.raises(ValueError, match="name"):
+        Workspace("work", model_name=name)
+    with pytest.raises(ValueError, match="name"):
+        RunSettings("inference", 10, campaign=name)
+
+
 def test_a_run_needs_rows_and_a_model(spark, awkward_dir, workspace):
     with pytest.raises(ValueError, match="no rows"):
         run(LoadedTables(awkward_dir), stored_models(spark, awkward_dir), workspace, RunSettings("inference", 5))
@@ -110,7 +119,7 @@ def command(spark, awkward_dir, workspace, capsys):
     """Run a subcommand on the workspace and the awkward models, and return what it prints."""
 
     def run_command(*arguments):
-        models = [] if arguments[0] == "report" else ["--model-tables", awkward_dir]
+        models = [] if arguments[0] in ("report", "postprocess") else ["--model-tables", awkward_dir]
         cli.main([*map(str, arguments), "--workspace", workspace.root, *models])
         return capsys.readouterr().out
 
@@ -143,6 +152,14 @@ def test_a_feature_file_is_predicted_with_the_ids_it_has(command, spark, awkward
     assert json.loads(command("model-info"))["model_folder"] == awkward.TOUCHED_MODEL
 
 
+def test_handed_over_files_are_matched_by_position(command, spark, workspace, tmp_path):
+    (tmp_path / "post_10_m.csv").write_text("key_value,monto\na,100\n\nb,100\n")
+    (tmp_path / "inference_m_10.csv").write_text("predictions\n0.9\n0.1\n")
+    assert json.loads(command("postprocess", "--folder", tmp_path)) == {"records": 2}
+    written = spark.read.csv(workspace.folder("handover_tlv/name=output_tlv_m_10"), header=True)
+    assert dict(written.select("key_value", "grupo_ejec_tlv").collect()) == {"a": "1", "b": "10"}
+
+
 def test_a_query_can_be_run_by_name(spark, small_dir, tmp_path):
     cli.main(["query", "profiling.class_balance", "--tables", small_dir, "--output", str(tmp_path / "out")])
     assert spark.read.parquet(str(tmp_path / "out")).select("source").distinct().count() == 2
