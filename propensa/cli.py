@@ -54,7 +54,8 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Score and deliver all periods; run it again with the same run date to continue after a stop."""
     rows = read_wide(spark, args.tables, "period_rows")
-    stages = backfill(rows, _registry(spark, args), _workspace(args), args.run_date, args.campaign, args.max_stages)
+    held = None if args.hold is None else (args.hold, "deliver")
+    stages = backfill(rows, _registry(spark, args), _workspace(args), args.run_date, args.campaign, held)
     _print({"finished_stages": stages})
 
 
@@ -150,7 +151,7 @@ def _parser() -> argparse.ArgumentParser:
 
     catch_up = add("backfill", _backfill, stored, models, delivering)
     catch_up.add_argument("--tables", required=True, help="a folder with the table period_rows")
-    catch_up.add_argument("--max-stages", type=int, help="stop after this many stages")
+    catch_up.add_argument("--hold", type=int, metavar="PERIOD", help="stop before delivering this period")
 
     predict = add("predict", _predict, stored, models)
     features = predict.add_mutually_exclusive_group(required=True)

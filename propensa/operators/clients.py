@@ -102,7 +102,7 @@ def with_known_clients(rows: DataFrame, earlier: DataFrame) -> DataFrame:
     and the answer is looked up once for each document and salt that occur together.
     """
     client = F.coalesce("key_value", F.lit("")).alias("client")
-    salted = rows.select("*", client, F.pmod(F.hash("row_id"), F.lit(SALTS)).alias("salt"))
+    salted = materialize(rows.select("*", client, F.pmod(F.hash("row_id"), F.lit(SALTS)).alias("salt")))
     known = earlier.select(F.col("key_value").alias("client")).distinct()
     answers = salted.select("client", "salt").distinct().join(known, "client").withColumn("is_known", F.lit(True))
     answered = salted.join(answers, ["client", "salt"], "left").fillna({"is_known": False})

@@ -9,7 +9,7 @@ from propensa.functions import value
 from propensa.functions.bands import GROUP_CUTS, LOWEST_GROUP, execution_group
 from propensa.functions.cells import as_number
 from propensa.operators.ordering import with_rank
-from propensa.runtime import lookup
+from propensa.runtime import lookup, materialize
 from propensa.schema import GROUP, TLV
 
 # Approximate cut-offs are off by at most one row in this many.
@@ -46,10 +46,11 @@ def with_groups(valued: DataFrame, by: Sequence[str] = ("period_no",), tie_break
 def with_approximate_groups(valued: DataFrame) -> DataFrame:
     """Add execution groups from sketched TLV cut-offs: no sort, and equal TLVs share a group."""
     sketch = F.percentile_approx(TLV, list(GROUP_CUTS), CUTOFF_ACCURACY).alias("cutoffs")
-    cutoffs = lookup(valued.groupBy("period_no").agg(sketch))
+    rows = materialize(valued)
+    cutoffs = lookup(rows.groupBy("period_no").agg(sketch))
     passed = " + ".join(f"int({TLV} > cutoffs[{cut}])" for cut in range(len(GROUP_CUTS)))
     group = (LOWEST_GROUP - F.expr(passed)).alias(GROUP)
-    return valued.join(cutoffs, "period_no").select(*valued.columns, group)
+    return rows.join(cutoffs, "period_no").select(*valued.columns, group)
 
 
 def by_priority() -> list[Column]:

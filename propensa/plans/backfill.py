@@ -3,6 +3,7 @@
 import json
 import logging
 from datetime import date
+from itertools import batched, groupby, takewhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from propensa.operators.replica import DEFAULT_CAMPAIGN
 from propensa.plans import delivery, scoring
 from propensa.plans.workspace import Workspace
 from propensa.runtime import distinct_values
-from propensa.sources.files import Files
+from propensa.sources.files import Files, checked_name
 from propensa.sources.sinks import read_or_empty
 
 logger = logging.getLogger(__name__)
@@ -21,6 +22,9 @@ logger = logging.getLogger(__name__)
 # A period and one of its steps, "score" or "deliver".
 Stage = tuple[int, str]
 
+# Periods that go through a step together share one scan, and a stop loses the work of all of them.
+PERIODS_PER_PASS = 3
+
 
 def backfill(
     rows: DataFrame,
@@ -28,36 +32,41 @@ def backfill(
     workspace: Workspace,
     run_date: date,
     campaign: str = DEFAULT_CAMPAIGN,
-    max_stages: int | None = None,
+    stop_before: Stage | None = None,
+    periods_per_pass: int = PERIODS_PER_PASS,
 ) -> list[Stage]:
-    """Score, then deliver, each period of the extract rows in ascending order; return the stages run.
+    """Score, then deliver, the periods of the extract rows in ascending order; return the stages run.
 
     A stage is recorded as finished only once its output is complete, and writing it again replaces
     whatever a stop left behind. Calling again with the same ``run_date`` therefore continues the
-    backfill, with the model that it began with. ``max_stages`` ends a call early, for instance to
-    fit a maintenance window. ``rows`` is filtered once per period, so it is best stored by period.
+    backfill, with the model that it began with. ``stop_before`` ends a call on purpose, for instance
+    to look at a period's scores before they go out.
     """
     spark = rows.sparkSession
-    files, progress = Files(spark), f"{workspace.table('backfill')}/{run_date:%Y%m%d}"
+    files, progress = Files(spark), f"{workspace.table('backfill')}/{checked_name(campaign)}/{run_date:%Y%m%d}"
     scores = scoring.score_table_rows(clean_extract(rows), _pinned_model(registry, f"{progress}/model.json"))
 
-    def score(period: int) -> None:
-        scoring.store_scores(scores.where(F.col("period_no") == period), workspace)
+    def score(periods: list[int]) -> None:
+        scoring.store_scores(scores.where(F.col("period_no").isin(periods)), workspace)
 
-    def deliver(period: int) -> None:
+    def deliver(periods: list[int]) -> None:
         stored = read_or_empty(spark, workspace.table("scores"), scores.schema)
-        delivery.deliver_scores(stored, period, workspace, run_date, campaign)
+        delivery.deliver_scores(stored, periods, workspace, run_date, campaign)
 
     def marker(period: int, step: str) -> str:
         return f"{progress}/{period}-{step}.done"
 
     steps = {"score": score, "deliver": deliver}
-    stages = [(period, step) for period in distinct_values(rows, "period_no") for step in steps]
-    due = [stage for stage in stages if not files.exists(marker(*stage))][:max_stages]
-    for period, step in due:
-        steps[step](period)
-        files.create_text(marker(period, step), "")
-        logger.info("Period %d: finished step %r", period, step)
+    passes = batched(distinct_values(rows, "period_no"), periods_per_pass)
+    stages = ((period, step) for periods in passes for step in steps for period in periods)
+    allowed = takewhile(lambda stage: stage != stop_before, stages)
+    due = [stage for stage in allowed if not files.exists(marker(*stage))]
+    for step, together in groupby(due, key=lambda stage: stage[1]):
+        periods = [period for period, _ in together]
+        steps[step](periods)
+        for period in periods:
+            files.create_text(marker(period, step), "")
+        logger.info("Finished step %r for periods %s", step, periods)
     return due
 
 

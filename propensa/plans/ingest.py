@@ -46,15 +46,14 @@ def reload_delivery(lines: DataFrame, workspace: Workspace, folder: str = "") ->
     period_no = landing.file_period(folder)
     extracts = landing.parse_extracts(lines.where(period_no.isNotNull()))
     stored = read_or_empty(spark, workspace.folder("extracts"), EXTRACT_SCHEMA)
-    delivery, last_ids, _ = run_together(
+    delivery = extracts.accepted.withColumn("period_no", period_no).drop("file_path")
+    rejected = extracts.rejected.withColumn("period_no", period_no)
+    delivered, last_ids, _ = run_together(
         spark,
-        lambda: materialize(extracts.accepted.withColumn("period_no", period_no).drop("file_path")),
+        lambda: distinct_values(delivery, "period_no"),
         lambda: dict(collect_small(stored.groupBy("period_no").agg(F.max("row_id")))),
-        lambda: write_periods(
-            extracts.rejected.withColumn("period_no", period_no), workspace.folder("quarantine/period_lines")
-        ),
+        lambda: write_periods(rejected, workspace.folder("quarantine/period_lines")),
     )
-    delivered = distinct_values(delivery, "period_no")
     # New ids follow those of the periods that stay, so a repeated delivery gets the same ids again.
     first_id = 1 + max((last for period, last in last_ids.items() if period not in delivered), default=-1)
     table = store_extracts(delivery.withColumn("row_id", F.col("row_id") + first_id), workspace)

@@ -70,8 +70,8 @@ def new_client_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     Training splits by row, not by client, so a model can score well by recognising people.
     """
     training = inputs.post_rows(spark, data_dir, "train_rows")
-    labelled = with_known_clients(inputs.labelled_scores(spark, data_dir), training)
-    return auc.exact_auc(labelled, ["period_no", "is_known"])
+    labelled = inputs.labelled_scores(spark, data_dir).select(*MONITORED_COLUMNS, "key_value")
+    return auc.exact_auc(with_known_clients(labelled, training), ["period_no", "is_known"])
 
 
 def approx_auc(spark: SparkSession, data_dir: str) -> DataFrame:

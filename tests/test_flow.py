@@ -3,6 +3,7 @@
 import json
 from dataclasses import replace
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -93,21 +94,28 @@ def test_a_run_needs_rows_and_a_model(spark, awkward_dir, workspace):
         run(LoadedTables(awkward_dir), ModelRegistry(spark, workspace.models), workspace, RunSettings("inference", 10))
 
 
-def test_a_backfill_that_fails_between_destinations_resumes_with_its_model(spark, awkward_dir, workspace, monkeypatch):
+@pytest.mark.parametrize(
+    ("per_pass", "redone"),
+    [(1, [(9, "deliver"), (10, "score"), (10, "deliver")]), (2, [(9, "deliver"), (10, "deliver")])],
+)
+def test_a_failed_backfill_resumes_with_its_model(spark, awkward_dir, workspace, monkeypatch, per_pass, redone):
     rows = read_table(spark, awkward_dir, "period_rows").where("period_no IN (9, 10)")
     registry = stored_models(spark, awkward_dir, workspace)
 
+    def sitting():
+        return backfill(rows, registry, workspace, RUN_DATE, periods_per_pass=per_pass)
+
     def write_one_and_stop(replica, name, destinations):
         write_replica(replica.limit(1), name, {"s3": destinations["s3"]})
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(delivery, "write_replica", write_one_and_stop)
-        backfill(rows, registry, workspace, RUN_DATE)
+        sitting()
     registry.save([Tree(0, (Node(leaf_value=0.0),))], {})
 
-    assert backfill(rows, registry, workspace, RUN_DATE) == [(9, "deliver"), (10, "score"), (10, "deliver")]
-    assert backfill(rows, registry, workspace, RUN_DATE) == []
+    assert sitting() == redone
+    assert sitting() == []
     delivered = read_replicas(spark, workspace.destinations, "EC_OMNICANAL", [9, 10]).fillna({"coddoc": ""})
     copies = delivered.groupBy("period_no", "coddoc", "score", "puntuacion", "grupo_ejec", "orden").count()
     expected = f"SELECT *, 3::BIGINT AS count FROM ({RUN_RESUME_AFTER_STOP}) WHERE period_no IN (9, 10)"
@@ -152,6 +160,12 @@ def test_a_feature_file_is_predicted_with_the_ids_it_has(command, spark, awkward
     assert json.loads(command("model-info"))["model_folder"] == awkward.TOUCHED_MODEL
 
 
+def test_a_backfill_can_hold_a_period_back(command, awkward_dir, workspace):
+    stages = json.loads(command("backfill", "--tables", awkward_dir, "--hold", 2))["finished_stages"]
+    assert stages == [[1, "score"], [2, "score"], [9, "score"], [1, "deliver"]]
+    assert [path.name for path in Path(workspace.destinations["s3"]).iterdir()] == ["scr_ec_omnicanal_1.txt"]
+
+
 def test_handed_over_files_are_matched_by_position(command, spark, workspace, tmp_path):
     (tmp_path / "post_10_m.csv").write_text("key_value,monto\na,100\n\nb,100\n")
     (tmp_path / "inference_m_10.csv").write_text("predictions\n0.9\n0.1\n")
