@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from propensa.operators.cleaning import clean_post
 from propensa.plans.workspace import Workspace
-from propensa.runtime import collect_small, distinct_values, materialize, run_together
+from propensa.runtime import collect_small, distinct_values, run_together
 from propensa.sources import landing
 from propensa.sources.csv_lines import read_lines
 from propensa.sources.sinks import read_or_empty, write_periods, write_table

@@ -44,6 +44,11 @@ class Files:
         system, location = self._resolve(path)
         return system.exists(location)
 
+    def is_folder(self, path: str) -> bool:
+        """Whether there is a folder at ``path``."""
+        system, location = self._resolve(path)
+        return system.exists(location) and system.getFileStatus(location).isDirectory()
+
     def entries(self, path: str, limit: int | None = None) -> list[Entry]:
         """What a folder holds, up to ``limit`` entries; a file lists itself, an absent path nothing."""
         system, location = self._resolve(path)

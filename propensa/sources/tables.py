@@ -39,6 +39,9 @@ SCHEMAS = {
 # The least part of a Parquet file that is worth a task of its own when all its cells are parsed.
 MIN_TASK_BYTES = 512 << 10
 
+# Without this, a stream silently skips a late file that is a week older than the newest it has seen.
+EVERY_FILE = {"maxFileAge": "36500d"}
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table of the data folder lies."""
@@ -62,9 +65,15 @@ def read_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(spark.read.parquet(path), path)
 
 
-def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000) -> DataFrame:
-    """Follow a table as a stream of the Parquet files that it has and gains."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+def read_stream(spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int = 1 << 40) -> DataFrame:
+    """Follow a table as a stream of the Parquet files that it has and gains.
+
+    A backlog is worked off in large batches, as each batch costs a merge into a stored table.
+    """
+    path = table_path(data_dir, name)
+    reader = spark.readStream.schema(SCHEMAS[name]).options(**EVERY_FILE, maxBytesPerTrigger=bytes_per_batch)
+    if Files(spark).is_folder(path):
+        reader = reader.option("basePath", path)
     # As a pattern, the path may name a single file as well as a folder.
     literal = re.sub(r"([\\*?\[\]{}])", r"\\\1", data_dir.rstrip("/"))
     return reader.parquet(f"{literal}/{{{name}.parquet}}")

@@ -11,7 +11,7 @@ from propensa.runtime import run_together
 from propensa.schema import FEATURES, LENDER_FLAGS, POST_COLUMNS
 from propensa.sources import csv_lines, landing
 from propensa.sources.sinks import read_or_empty, replacing
-from propensa.sources.tables import KEYS_SCHEMA, typed_columns
+from propensa.sources.tables import EVERY_FILE, KEYS_SCHEMA, typed_columns
 from propensa.streaming.runner import each_batch, start
 
 # Each batch numbers its lines within a range of row ids of its own.
@@ -43,7 +43,7 @@ def watch_period_files(
             lambda: append(extracts.rejected.withColumn("period_no", period_no), "quarantine/landed_lines"),
         )
 
-    arriving = csv_lines.with_origin(spark.readStream.options(**options).text(raw_dir))
+    arriving = csv_lines.with_origin(spark.readStream.options(**EVERY_FILE, **options).text(raw_dir))
     return start(arriving, each_batch(load), "period_files", workspace, every)
 
 

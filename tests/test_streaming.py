@@ -1,5 +1,6 @@
 """Streams that get their rows in instalments, and are stopped and restarted between them."""
 
+import os
 from pathlib import Path
 
 import pytest
@@ -9,12 +10,17 @@ from propensa.operators.drift import Baseline, score_values
 from propensa.queries import inputs, streams_sql
 from propensa.queries.extracts_sql import LANDED
 from propensa.queries.inputs_sql import CLEANED
-from propensa.sources.tables import read_stream
+from propensa.sources.tables import read_stream, read_table, table_path
 from propensa.streaming import drift, landing, matching, rescoring, scoring
 from tests.support import awkward, brute
 from tests.support.compare import assert_matches_sql
 
 
+def backdate(path, years):
+    modified = path.stat().st_mtime - years * 365 * 86_400
+    os.utime(path, (modified, modified))
+
+
 def forget_last_commit(workspace):
     """Leave the progress as after a crash between writing a batch and recording it as done."""
     (commits,) = Path(workspace.folder("stream_progress")).glob("*/*/commits")
@@ -27,7 +33,8 @@ def forget_last_commit(workspace):
 def in_instalments(spark, awkward_dir, tmp_path, workspace):
     """Run a job once per half of its tables, repeating the first half's batch after a crash.
 
-    Of two tables, each half of one has partners in both halves of the other.
+    Of two tables, each half of one has partners in both halves of the other. The second half comes
+    very late: its files are older than those already read.
     """
 
     def run(job, *tables):
@@ -35,7 +42,9 @@ def in_instalments(spark, awkward_dir, tmp_path, workspace):
             for number, table in enumerate(tables):
                 rows = brute.table(awkward_dir, table)
                 part = [row for place, row in enumerate(rows) if (place >> 3 * number) % 2 == half]
-                awkward.write_rows(tmp_path / "in [x]" / f"{table}.parquet" / f"{half}.parquet", table, part)
+                path = tmp_path / "in [x]" / f"{table}.parquet" / f"{half}.parquet"
+                awkward.write_rows(path, table, part)
+                backdate(path, years=half)
             job(*(read_stream(spark, str(tmp_path / "in [x]"), table) for table in tables)).awaitTermination()
             if half == 0:
                 forget_last_commit(workspace)
@@ -74,6 +83,16 @@ def test_recall(spark, awkward_dir, workspace, in_instalments):
     assert_matches_sql(matching.live_recall(spark, workspace).read(), streams_sql.STREAM_RECALL_AT_50, awkward_dir)
 
 
+def test_rows_stored_by_period_count_once_however_often_they_are_sent(spark, awkward_dir, tmp_path, workspace):
+    tables = {"period_rows": ["period_no"], "period_scores": []}
+    for _ in range(2):
+        for name, partitions in tables.items():
+            read_table(spark, awkward_dir, name).write.parquet(table_path(str(tmp_path), name), "append", partitions)
+        streams = (read_stream(spark, str(tmp_path), name) for name in tables)
+        matching.track_recall(*streams, workspace).awaitTermination()
+    assert_matches_sql(matching.live_recall(spark, workspace).read(), streams_sql.STREAM_RECALL_AT_50, awkward_dir)
+
+
 @pytest.mark.parametrize("known_scores", [[0.1, 0.2, 0.2, 0.5, 0.77], [0.4, 0.4], []], ids=["spread", "flat", "none"])
 def test_daily_drift(spark, awkward_dir, tmp_path, workspace, in_instalments, known_scores):
     training = [{"row_id": n, "split": "train", "predictions": score} for n, score in enumerate(known_scores)]
@@ -90,6 +109,7 @@ def test_each_landed_file_is_cleaned_exactly_once(spark, awkward_dir, tmp_path,
         for path, lines in files[half::2]:
             (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
             (tmp_path / path).write_text("\n".join(line["line_text"] for line in lines))
+            backdate(tmp_path / path, years=half)
         landing.watch_period_files(spark, str(tmp_path / "raw"), workspace).awaitTermination()
         if half == 0:
             forget_last_commit(workspace)
