@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from propensa.functions import value
-from propensa.functions.bands import GROUP_CUTS, LOWEST_GROUP, execution_group
+from propensa.functions.bands import GROUP_CUTS, execution_group
 from propensa.functions.cells import as_number
 from propensa.operators.ordering import with_rank
 from propensa.runtime import lookup, materialize
@@ -44,13 +44,18 @@ def with_groups(valued: DataFrame, by: Sequence[str] = ("period_no",), tie_break
 
 
 def with_approximate_groups(valued: DataFrame) -> DataFrame:
-    """Add execution groups from sketched TLV cut-offs: no sort, and equal TLVs share a group."""
-    sketch = F.percentile_approx(TLV, list(GROUP_CUTS), CUTOFF_ACCURACY).alias("cutoffs")
+    """Add execution groups from sketched TLV cut-offs: no sort, and equal TLVs share a group.
+
+    A row gets the group of the first rank above the cut-offs that it passes. A tiny period thus
+    uses only groups that its exact ranking has too.
+    """
     rows = materialize(valued)
-    cutoffs = lookup(rows.groupBy("period_no").agg(sketch))
-    passed = " + ".join(f"int({TLV} > cutoffs[{cut}])" for cut in range(len(GROUP_CUTS)))
-    group = (LOWEST_GROUP - F.expr(passed)).alias(GROUP)
-    return rows.join(cutoffs, "period_no").select(*valued.columns, group)
+    sketch = F.percentile_approx(TLV, list(GROUP_CUTS), CUTOFF_ACCURACY).alias("cutoffs")
+    cutoffs = lookup(rows.groupBy("period_no").agg(sketch, F.count(TLV).alias("n")))
+    passed = [f"WHEN {TLV} > cutoffs[{place}] THEN {share}" for place, share in enumerate(GROUP_CUTS)]
+    rank = F.expr(f"1 + ceil(n * CASE {' '.join(reversed(passed))} WHEN {TLV} IS NOT NULL THEN 0D END)")
+    ranked = rows.join(cutoffs, "period_no").withColumn("rank", rank)
+    return ranked.select(*valued.columns, execution_group("rank", "n").alias(GROUP))
 
 
 def by_priority() -> list[Column]:

@@ -5,9 +5,11 @@ from bisect import bisect_left, bisect_right
 import numpy as np
 import pytest
 
+from propensa.operators.clients import estimated_reach, repeated_clients
 from propensa.queries import delivery, monitoring, profiling
 from propensa.queries import inputs_sql as sql
 from propensa.queries.profiling_sql import PERIOD_CELLS
+from propensa.runtime import local_table
 from tests.support import brute
 from tests.support.compare import assert_same_rows, fetch
 
@@ -49,6 +51,11 @@ def test_client_reach(spark, data_dir):
         assert row.n_clients_to_date == pytest.approx(len(so_far), rel=0.05)
 
 
+def test_a_period_without_clients_reaches_none(spark):
+    rows = local_table(spark, [(1, None), (2, "a"), (3, None)], "period_no int, key_value string")
+    assert sorted(estimated_reach(rows).collect()) == [(1, 1, 0, 0), (2, 1, 1, 1), (3, 1, 0, 1)]
+
+
 def test_repeated_clients(spark, data_dir):
     counted = f"""
         SELECT period_no, client, count(*), sum(count(*)) OVER (PARTITION BY period_no)
@@ -62,6 +69,12 @@ def test_repeated_clients(spark, data_dir):
     assert not found
 
 
+def test_a_client_exactly_at_the_share_is_found_among_many_rare_ones(spark):
+    document = "CASE WHEN id % 500 = 0 THEN 'at the share' WHEN id % 1100 = 1 THEN 'rarer' ELSE string(id) END"
+    (found,) = repeated_clients(spark.range(500_000).selectExpr("1 AS period_no", f"{document} AS key_value")).collect()
+    assert found == (1, "at the share", pytest.approx(1000, abs=500), 500_000)
+
+
 def test_execution_groups(spark, data_dir):
     found = delivery.approx_execution_groups(spark, data_dir).collect()
     exact = fetch(f"WITH {sql.GROUPED} SELECT row_id, period_no, tlv FROM grouped", data_dir)
@@ -69,11 +82,11 @@ def test_execution_groups(spark, data_dir):
     assert all((row.puntuacion_tlv is None) == (row.grupo_ejec_tlv is None) for row in found)
     for rows in brute.grouped((row for row in found if row.grupo_ejec_tlv), lambda row: row.period_no).values():
         values, groups = zip(*sorted(row[2:] for row in rows))
-        n, slack = len(rows), 0.002 * len(rows) + 1
+        n, slack = len(rows), int(0.002 * len(rows) + 1)
         assert list(groups) == sorted(groups, reverse=True)
         for value, group in set(zip(values, groups)):
-            lowest, highest = bisect_left(values, value) + 1 - slack, bisect_right(values, value) + slack
-            assert brute.execution_group(highest, n) <= group <= brute.execution_group(lowest, n)
+            nearby = range(1, n + 1)[max(bisect_left(values, value) - slack, 0) : bisect_right(values, value) + slack]
+            assert any(brute.execution_group(rank, n) == group for rank in nearby)
 
 
 def test_psi_bins(spark, data_dir):
