@@ -21,7 +21,7 @@ from propensa.runtime import collect_small
 from propensa.session import build_session
 from propensa.sources.batches import read_batches
 from propensa.sources.csv_lines import read_lines
-from propensa.sources.tables import read_wide
+from propensa.sources.tables import read_period_rows
 from propensa.streaming.landing import watch_period_files
 
 
@@ -53,7 +53,7 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Score and deliver all periods; run it again with the same run date to continue after a stop."""
-    rows = read_wide(spark, args.tables, "period_rows")
+    rows = read_period_rows(spark, args.tables)
     held = None if args.hold is None else (args.hold, "deliver")
     stages = backfill(rows, _registry(spark, args), _workspace(args), args.run_date, args.campaign, held)
     _print({"finished_stages": stages})

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from propensa.operators.ordering import SLICE, in_slices, up_to_here, with_running_totals
+from propensa.operators.ordering import SLICE, Slices, in_slices, up_to_here
 from propensa.runtime import collect_small, local_table, lookup, materialize
 
 # An estimated AUC counts scores in this many equal bins and is enclosed at least this tightly.
@@ -82,7 +82,7 @@ def estimated_auc(labelled: DataFrame, max_width: float = ESTIMATE_WIDTH) -> Dat
 def roc_points(labelled: DataFrame) -> DataFrame:
     """One ROC point per period and distinct score; ``is_best`` marks the greatest ``tpr - fpr``."""
     ties = _label_counts(labelled, ["period_no", "score"])
-    totals = with_running_totals(ties, ["period_no"], [F.desc("score")], ["n_positive", "n_negative"])
+    totals = Slices.of(ties, ["period_no"], [F.desc("score")]).running_totals(["n_positive", "n_negative"])
     points = materialize(totals.where("n_positive_total > 0 AND n_negative_total > 0"))
     separation = _pairs("n_positive_upto", "n_negative_total") - _pairs("n_negative_upto", "n_positive_total")
     best = points.groupBy("period_no").agg(F.max_by("score", F.struct(separation, "score")).alias("best"))

@@ -11,6 +11,7 @@ checkpointed before they are counted, so that the counts and the rows see the sa
 
 import json
 from collections.abc import Sequence
+from dataclasses import dataclass
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -63,25 +64,38 @@ def with_position(df: DataFrame, order: Order) -> DataFrame:
     return rows.select(*df.columns, (F.col("_serial") + shift).alias("position"))
 
 
-def with_running_totals(df: DataFrame, by: Sequence[str], order: Order, columns: Sequence[str]) -> DataFrame:
-    """Add ``<column>_upto``, the sum up to and including the row, and the group's ``<column>_total``.
-
-    ``order`` should tell all rows of a group apart, and the ``by`` columns must not be null.
-    """
-    rows = materialize(in_slices(df, [*by, *order]))
-    runs = rows.groupBy(SLICE, *by).agg(*(F.sum(c).alias(c) for c in columns))
-    across_slices, within_slice = up_to_here(by, [SLICE]), up_to_here([SLICE, *by], order)
-    offsets = runs.select(
-        SLICE,
-        *by,
-        *((F.sum(c).over(across_slices) - F.col(c)).alias(f"_{c}_before") for c in columns),
-        *(F.sum(c).over(Window.partitionBy(*by)).alias(f"{c}_total") for c in columns),
-    )
-    return rows.join(lookup(offsets), [SLICE, *by]).select(
-        *df.columns,
-        *((F.sum(c).over(within_slice) + F.col(f"_{c}_before")).alias(f"{c}_upto") for c in columns),
-        *(f"{c}_total" for c in columns),
-    )
+@dataclass(frozen=True)
+class Slices:
+    """Checkpointed ``rows``, cut into consecutive ranges of their ``by`` group and their ``order``."""
+
+    rows: DataFrame
+    by: Sequence[str]
+    order: Order
+
+    @classmethod
+    def of(cls, df: DataFrame, by: Sequence[str], order: Order) -> "Slices":
+        """``order`` should tell all rows of a group apart, and the ``by`` columns must not be null."""
+        return cls(materialize(in_slices(df, [*by, *order])), by, order)
+
+    def running_totals(self, columns: Sequence[str], where: str = "true") -> DataFrame:
+        """Add ``<column>_upto``, the sum up to and including the row, and the group's ``<column>_total``.
+
+        ``where`` may pick the rows whose sums span some position. It is first tried on each slice as
+        if that were one row, so that slices without such a row are never sorted.
+        """
+        by, upto, total = self.by, [f"{c}_upto" for c in columns], [f"{c}_total" for c in columns]
+        sums = self.rows.groupBy(SLICE, *by).agg(*(F.sum(c).alias(c) for c in columns))
+        per_slice = sums.select(
+            "*",
+            *(F.sum(c).over(up_to_here(by, [SLICE])).alias(name) for c, name in zip(columns, upto)),
+            *(F.sum(c).over(Window.partitionBy(*by)).alias(name) for c, name in zip(columns, total)),
+        )
+        before = (f"{c}_upto - {c} AS {c}_before" for c in columns)
+        offsets = lookup(per_slice.where(where).selectExpr(SLICE, *by, *before, *total))
+        within_slice = up_to_here([SLICE, *by], self.order)
+        running = {name: F.col(f"{c}_before") + F.sum(c).over(within_slice) for c, name in zip(columns, upto)}
+        rows = self.rows.join(offsets, [SLICE, *by]).withColumns(running)
+        return rows.select(*self.rows.drop(SLICE).columns, *upto, *total).where(where)
 
 
 def _numbered_slices(df: DataFrame, order: Order) -> DataFrame:

@@ -11,7 +11,7 @@ from propensa.plans.workspace import Workspace
 from propensa.queries.inputs import PERIOD, cleaned_rows, stored_models
 from propensa.runtime import local_table
 from propensa.sources.batches import read_batches
-from propensa.sources.tables import read_table, read_wide, table_path
+from propensa.sources.tables import read_period_rows, read_table, table_path
 
 
 def score_periods(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +40,7 @@ def predict_batch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_stored_period(spark: SparkSession, data_dir: str, period: int = PERIOD) -> DataFrame:
     """Answer a prediction request that names no file: preprocess a period and score its feature table."""
     workspace, model = Workspace.fresh(spark), stored_models(spark, data_dir).last_modified()
-    preparation.preprocess_period(read_wide(spark, data_dir, "period_rows"), period, workspace)
+    preparation.preprocess_period(read_period_rows(spark, data_dir), period, workspace)
     return scoring.predict(scoring.period_batch(spark, workspace, period), model, workspace.root).rows
 
 

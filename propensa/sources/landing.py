@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from propensa.operators.ordering import with_running_totals
+from propensa.operators.ordering import Slices
 from propensa.runtime import materialize
 from propensa.schema import EXTRACT_COLUMNS, FEATURES, TARGET
 from propensa.sources import csv_lines
@@ -49,7 +49,7 @@ def parse_extracts(lines: DataFrame, first_row_id: int = 0) -> Extracts:
     always get the same ids, however they are split among tasks.
     """
     layouts = csv_lines.with_layout(csv_lines.describe_files(lines), EXTRACT_COLUMNS)
-    in_order = with_running_totals(layouts, [], ["file_path"], ["n_lines"])
+    in_order = Slices.of(layouts, [], ["file_path"]).running_totals(["n_lines"])
     starts = in_order.selectExpr("file_path", "width", "places", "n_lines_upto - n_lines AS lines_before")
     row_id = F.col("lines_before") + F.col("line_no") + (first_row_id - 1)
     records = csv_lines.split_records(lines, starts).withColumn("row_id", row_id)

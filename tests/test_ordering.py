@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from propensa import runtime
 from propensa.functions.bands import GROUP_CUTS, equal_band, execution_group
-from propensa.operators.ordering import SLICE, in_slices, with_position, with_rank, with_running_totals
+from propensa.operators.ordering import SLICE, Slices, in_slices, with_position, with_rank
 from propensa.runtime import local_table
 from tests.support import brute
 
@@ -60,7 +60,13 @@ def test_running_totals_carry_over_slices(frame, skewed):
     for rows in brute.grouped(skewed, lambda row: row[0]).values():
         totals = list(accumulate(value for _, value, _ in rows))
         expected += [(*row, upto, totals[-1]) for row, upto in zip(rows, totals)]
-    assert sorted(with_running_totals(frame, ["group"], ["row_id"], ["value"]).collect()) == sorted(expected)
+    assert sorted(Slices.of(frame, ["group"], ["row_id"]).running_totals(["value"]).collect()) == sorted(expected)
+
+
+def test_the_row_at_a_position_is_found_in_its_slice(frame, skewed):
+    slices = Slices.of(frame.withColumn("n", F.lit(1)), ["group"], ["value", "row_id"])
+    middle = slices.running_totals(["n"], where="n_total DIV 2 BETWEEN n_upto - n AND n_upto - 1")
+    assert sorted(middle.drop("n").collect()) == [row for row in expected_ranks(skewed) if row[3] == row[4] // 2 + 1]
 
 
 def test_no_rows_give_no_ranks(frame):

@@ -33,7 +33,7 @@ def test_cleaning_and_scoring_need_no_shuffle_and_push_the_period_down(spark, sm
     assert "EqualTo(period_no,10)" in plan
 
 
-def test_only_a_file_that_cannot_be_split_is_shuffled_for_parsing(spark, large_dir, tmp_path, plan_of):
+def test_only_a_table_that_would_leave_cores_idle_is_shuffled_for_parsing(spark, large_dir, tmp_path, plan_of):
     one_file = read_wide(spark, large_dir, "train_rows")
     one_file.write.parquet(str(tmp_path / "train_rows.parquet"))
     assert "Exchange" in plan_of(one_file)
