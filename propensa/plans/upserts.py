@@ -17,8 +17,14 @@ def current_scores(spark: SparkSession, workspace: Workspace) -> KeyedTable:
     return KeyedTable(spark, workspace.table("current_scores"), columns, ("row_id",), "row_block")
 
 
-def merge_scores(score_table: DataFrame, workspace: Workspace) -> None:
-    """Merge rows of ``(row_id, scored_at, predictions)`` into the current scores.
+def load_scores(score_table: DataFrame, workspace: Workspace) -> None:
+    """Start the current scores from a score table, which has one row per ``row_id``."""
+    table = current_scores(score_table.sparkSession, workspace)
+    _versions(score_table).write.partitionBy(table.partition_by).parquet(table.path)
+
+
+def apply_rescoring(updates: DataFrame, workspace: Workspace) -> None:
+    """Merge a rescoring feed into the current scores, and quarantine its messages without a score.
 
     The newest score wins whatever the order of arrival, so merging the same rows again is harmless.
     """
@@ -26,16 +32,10 @@ def merge_scores(score_table: DataFrame, workspace: Workspace) -> None:
     def keep_newest(stored: DataFrame, incoming: DataFrame) -> DataFrame:
         return newest_scores(stored.unionByName(incoming)).select("*", row_block())
 
-    versions = read_scores(score_table, ["row_id", "scored_at"]).select("*", row_block())
-    current_scores(score_table.sparkSession, workspace).merge(versions, keep_newest)
-
-
-def apply_rescoring(updates: DataFrame, workspace: Workspace) -> None:
-    """Merge a rescoring feed into the current scores, and quarantine its messages without a score."""
     scoreless = updates.where(as_score("predictions").isNull())
     run_together(
         updates.sparkSession,
-        lambda: merge_scores(updates, workspace),
+        lambda: current_scores(updates.sparkSession, workspace).merge(_versions(updates), keep_newest),
         lambda: scoreless.write.mode("append").parquet(workspace.table("quarantine/score_updates")),
     )
 
@@ -50,3 +50,7 @@ def merge_period_priorities(priorities: DataFrame, workspace: Workspace) -> None
     """Merge one period's client priorities into the client table; periods may come in any order."""
     incoming = priorities.withColumn("periods", F.array("period_no"))
     client_table(priorities.sparkSession, workspace).merge(incoming, merge_priorities)
+
+
+def _versions(score_table: DataFrame) -> DataFrame:
+    return read_scores(score_table, ["row_id", "scored_at"]).select("*", row_block())

@@ -88,7 +88,7 @@ def upsert_rescored_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the rescoring feed into the stored scores, and show what became of each row."""
     workspace = Workspace.fresh(spark)
     delivered = read_table(spark, data_dir, "period_scores")
-    upserts.merge_scores(delivered, workspace)
+    upserts.load_scores(delivered, workspace)
     upserts.apply_rescoring(read_table(spark, data_dir, "score_updates"), workspace)
 
     before = read_scores(delivered).selectExpr("row_id", "score AS old_score", "true AS was_stored")

@@ -60,7 +60,7 @@ def test_the_same_rescoring_twice_changes_no_row(spark, workspace):
         dated = [(row_id, datetime(2025, 1, day), value) for row_id, day, value in rows]
         return local_table(spark, dated, "row_id bigint, scored_at timestamp_ntz, predictions double")
 
-    upserts.merge_scores(scores((1, 5, 0.5), (2, 5, 0.5), (3, 5, 7.0)), workspace)
+    upserts.load_scores(scores((1, 5, 0.5), (2, 5, 0.5), (3, 5, 7.0)), workspace)
     updates = scores((1, 4, 0.9), (2, 5, 0.6), (2, 9, None), (3, 1, 0.1), (1 << 30, 1, 0.2))
     upserts.apply_rescoring(updates, workspace)
     merged = sorted(upserts.current_scores(spark, workspace).read().collect())
