@@ -12,7 +12,7 @@ To spread the search, the 64 bits are cut into blocks. Linked fingerprints agree
 import math
 from collections.abc import Iterator
 from functools import partial
-from itertools import combinations, count
+from itertools import combinations, count, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -138,7 +138,7 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
 def _simhash(text: bytes, shingle_words: int) -> int:
     words = text.lower().split()
     shingles = map(b" ".join, zip(*(words[shift:] for shift in range(min(shingle_words, len(words))))))
-    hashes = np.fromiter((xxhash.xxh64_intdigest(shingle, HASH_SEED) for shingle in shingles), "<u8")
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(HASH_SEED)), "<u8")
     byte_counts = [np.bincount(column, minlength=256) for column in hashes.view(np.uint8).reshape(-1, 8).T]
     votes = np.array(byte_counts, np.float64) @ _BITS_OF_BYTE
     return int.from_bytes(np.packbits(2 * votes > len(hashes), bitorder="little"), "little", signed=True)
