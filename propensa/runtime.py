@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-# The most rows that are ever collected or broadcast.
+# The limits up to which a table is collected or broadcast.
 SMALL_TABLE_ROWS = 200_000
+SMALL_TABLE_BYTES = 16 << 20
 
 # The most Spark jobs that one call submits side by side.
 PARALLEL_JOBS = 8
@@ -54,6 +55,16 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def pinned(df: DataFrame) -> DataFrame:
+    """Fix the tasks that compute ``df``, without storing a row or leaving the JVM.
+
+    Spark otherwise plans each job anew. All jobs on the result see the same splits of a file, and
+    share the shuffles that lie behind it.
+    """
+    spark = df.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(df._jdf.rdd(), df._jdf.schema()), spark)
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings inside the block only; those that the session sets itself prevail."""
@@ -89,10 +100,10 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | Str
 
 def lookup(df: DataFrame) -> DataFrame:
     """Prepare the usually small side of a join: broadcast if it proves small, else left to shuffle."""
-    head = df.take(SMALL_TABLE_ROWS + 1)
-    if len(head) > SMALL_TABLE_ROWS:
+    head = df.limit(SMALL_TABLE_ROWS + 1).toArrow()
+    if head.num_rows > SMALL_TABLE_ROWS or head.nbytes > SMALL_TABLE_BYTES:
         return df
-    return F.broadcast(local_table(df.sparkSession, head, df.schema))
+    return F.broadcast(df.sparkSession.createDataFrame(head, df.schema))
 
 
 def ship_with_tasks(module_name: str) -> None:
