@@ -66,9 +66,9 @@ def read_pages(spark: SparkSession, path: str, of_payload: Mapping[str, Column]
     page_id = F.try_element_at("headers", F.lit(PAGE_ID_HEADER.lower())).try_cast("long")
     own = (page_id.alias("page_id"), F.col("target_uri").alias("url"), "record_type")
 
-    responses = read_warc(spark, path).where("record_type = 'response'").withColumns(dict(of_payload))
+    responses = read_warc(spark, path, "record_type = 'response'").withColumns(dict(of_payload))
     responses = checkpointed(responses.select(*own, "record_id", *of_payload))
-    revisits = read_warc(spark, path, payloads=False).where("record_type = 'revisit'")
+    revisits = read_warc(spark, path, "record_type = 'revisit'", payloads=False)
     revisits = revisits.select(*own, salt(revisits, "record_id").alias("salt"), F.col("refers_to").alias("record_id"))
     revisits = checkpointed(revisits)
 

@@ -24,11 +24,12 @@ from itertools import chain
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import datasource as api
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from propensa.llm.warc.records import Record, encode_record, read_records
+from propensa.runtime import pinned
 
 # The headers that have a column of their own, on which predicates are pushed down.
 HEADER_COLUMNS = {
@@ -83,13 +84,16 @@ def register(spark: SparkSession) -> None:
     spark.dataSource.register(WarcSource)
 
 
-def read_warc(spark: SparkSession, path: str, **options) -> DataFrame:
-    """One row of ``SCHEMA`` per record of an archive, or of all archives below a folder.
+def read_warc(spark: SparkSession, path: str, where: str | Column = "true", **options) -> DataFrame:
+    """One row of ``SCHEMA`` per record of an archive, or of all archives below a folder, that meets ``where``.
 
     A folder without archives gives no rows, and a damaged archive fails the job with its name.
+
+    Prefer this to ``spark.read.format("warc")``: Spark 4.1 keeps the predicates that were last pushed
+    into a Python source for all later scans of the same DataFrame. Here they are pushed exactly once.
     """
     register(spark)
-    return spark.read.format("warc").options(**options).load(path)
+    return pinned(spark.read.format("warc").options(**options).load(path).where(where))
 
 
 def write_warc(records: DataFrame, path: str, **options) -> None:
