@@ -1,16 +1,38 @@
-"""Views of Arrow text columns as numpy arrays, for the work inside tasks."""
+"""Work on Arrow batches inside tasks, and views of their text columns as numpy arrays."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 # How much text a task works on at a time; its arrays take some dozen times as much.
 CHUNK_BYTES = 1 << 20
 
 
+def map_whole_groups(rows: DataFrame, key: str, transform: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    """Apply ``transform`` to tables of many whole groups at a time, sorted by their integer ``key``.
+
+    This suits millions of tiny groups. The caller must have bounded the size of each.
+    """
+
+    def over_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unfinished: list[pa.RecordBatch] = []
+        for batch in batches:
+            table = pa.Table.from_batches([*unfinished, batch])
+            keys = table[key].to_numpy()
+            last_group = int(np.searchsorted(keys, keys[-1]))
+            if last_group:
+                yield from transform(table.slice(0, last_group)).to_batches()
+            unfinished = table.slice(last_group).to_batches()
+        if unfinished:
+            yield from transform(pa.Table.from_batches(unfinished)).to_batches()
+
+    return rows.repartition(key).sortWithinPartitions(key).mapInArrow(over_batches, schema)
+
+
 class Words(NamedTuple):
     """The words of several texts, in order: the text that each is in, and its place in the vocabulary."""
 

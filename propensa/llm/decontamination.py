@@ -192,5 +192,5 @@ def _matched_words(hits: DataFrame) -> DataFrame:
         F.collect_set(F.when(F.col("verbatim"), item_word)).alias("copied"),
     )
     counted = F.when(F.col("consistent"), F.col("covered")).otherwise(F.col("copied"))
-    changed = F.col("consistent") & F.col("differs")
-    return alignments.select("doc", "item", "item_words", changed.alias("changed"), F.explode(counted).alias("item_word"))
+    changed = (F.col("consistent") & F.col("differs")).alias("changed")
+    return alignments.select("doc", "item", "item_words", changed, F.explode(counted).alias("item_word"))

@@ -81,7 +81,8 @@ def level_weights(docs: DataFrame, budget_share: float, block_rows: int = BLOCK_
     """Weights that are as equal as they can be if ``budget_share`` of all blocks is used, none twice.
 
     Small sources are used in full and the large ones share the rest of the budget evenly, as in
-    UniMax (Chung et al., 2023). Weights are rounded down to parts of ``MAX_CYCLE``.
+    UniMax (Chung et al., 2023). Weights are rounded down to parts of ``MAX_CYCLE``, and more
+    sources than that are refused.
     """
     if not 0 < budget_share <= 1:
         raise ValueError(f"The budget must be a share above 0 and up to 1; got {budget_share}")

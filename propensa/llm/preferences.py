@@ -4,6 +4,7 @@ A chosen and a rejected conversation usually begin alike. Their longest common r
 is rendered once, as the prompt, and what follows in each becomes a completion with a loss mask.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -103,5 +104,5 @@ def _without_nulls(turns: Column) -> Column:
     return F.coalesce(F.transform(turns, filled), F.array())
 
 
-def _joined(turns: Column, text_of) -> Column:
+def _joined(turns: Column, text_of: Callable[[Column], Column]) -> Column:
     return F.array_join(F.transform(turns, text_of), "")

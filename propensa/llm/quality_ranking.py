@@ -52,7 +52,8 @@ class QualityClassifier:
         Only the text counts, all of it, and a null text scores like an empty one. Equal texts get equal
         scores, and every row gives one row.
         """
-        return docs.withColumn("score", self.score()).withColumn("predicted", (F.col("score") >= PASS_SCORE).cast("int"))
+        passes = F.col("score") >= PASS_SCORE
+        return docs.withColumn("score", self.score()).withColumn("predicted", passes.cast("int"))
 
     def keep_good(self, docs: DataFrame) -> DataFrame:
         """The rows, unchanged, that ``classify`` predicts as 1."""
@@ -84,7 +85,8 @@ def preference_pairs(labels: DataFrame, max_pairs: int = MAX_PAIRS) -> DataFrame
     )
     n_pairs = min(max_pairs, _PAIRS_PER_DOCUMENT * (len(good) + len(bad))) if good and bad else 0
     draw = random.Random(0).choice
-    return local_table(labels.sparkSession, [(draw(good), draw(bad)) for _ in range(n_pairs)], "winner long, loser long")
+    pairs = [(draw(good), draw(bad)) for _ in range(n_pairs)]
+    return local_table(labels.sparkSession, pairs, "winner long, loser long")
 
 
 def fit_strengths(docs: DataFrame, preferences: DataFrame, max_pairs: int = MAX_PAIRS) -> tuple[float, ...]:

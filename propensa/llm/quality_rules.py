@@ -5,6 +5,8 @@ of the line and the labels of its neighbours. Words lie between ASCII white spac
 line feeds, and lines without a word are skipped.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -97,7 +99,8 @@ def fit_line_model(
     is good and it repeats no earlier line. The documents are strung together, so that the model also
     learns how often content and boilerplate alternate. Without labels, every line is content.
     """
-    sample = docs.select("doc_id", "text").join(F.broadcast(stable_sample(quality_marks(labels), max_documents)), "doc_id")
+    marks = F.broadcast(stable_sample(quality_marks(labels), max_documents))
+    sample = docs.select("doc_id", "text").join(marks, "doc_id")
     described = F.posexplode(_per_chunk(_line_features, "array<array<double>>")).alias("line_no", "features")
     lines = sample.select(F.xxhash64("doc_id", "text").alias("draw"), "quality", described)
     table = lines.orderBy("draw", "line_no").limit(max_lines).toArrow()
@@ -106,7 +109,7 @@ def fit_line_model(
     return fit_chain(features, (table["quality"].to_numpy() == 1) & is_new)
 
 
-def _per_chunk(describe, result_type: str) -> Column:
+def _per_chunk(describe: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
     """Apply a function of an Arrow array of texts to the ``text`` column, a chunk at a time."""
 
     @F.arrow_udf(result_type)

@@ -18,16 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from propensa.llm.arrays import chunks, joined_bytes, run_starts
-from propensa.llm.frames import (
-    checkpointed,
-    document_key,
-    map_whole_groups,
-    spare_name,
-    stored,
-    utf8_bytes,
-    with_group_totals,
-)
+from propensa.llm.arrays import chunks, joined_bytes, map_whole_groups, run_starts
+from propensa.llm.frames import checkpointed, document_key, spare_name, stored, utf8_bytes, with_group_totals
 from propensa.llm.suffix_sort import PrefixHashes, repeated_reach
 from propensa.runtime import union_all
 from propensa.sources.files import Files

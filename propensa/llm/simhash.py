@@ -20,12 +20,12 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from propensa.llm.arrays import map_whole_groups
 from propensa.llm.components import connected_components
 from propensa.llm.frames import (
     broadcast_if_small,
     checkpointed,
     document_key,
-    map_whole_groups,
     salt,
     spare_name,
     utf8_bytes,

@@ -103,7 +103,8 @@ class Suffixes:
         for bit in reversed(range(int(limit.max(initial=0)).bit_length())):
             trial = np.minimum(lengths + (1 << bit), limit)
             back = trial if backwards else 0
-            lengths = np.where(self._hashes.at(here - back, trial) == self._hashes.at(there - back, trial), trial, lengths)
+            agree = self._hashes.at(here - back, trial) == self._hashes.at(there - back, trial)
+            lengths = np.where(agree, trial, lengths)
         return lengths
 
 

@@ -29,7 +29,8 @@ def page_records(pages: DataFrame, captured_at: datetime, min_revisit_bytes: int
     page = F.struct(F.col("page_id").isNull().alias("unnumbered"), "page_id", url)
     rows = pages.select(page.alias("page"), utf8_bytes("html").alias("payload"))
     rows = rows.withColumns({"content": F.unhex(F.sha2("payload", 256)), "salt": salt(pages, "page")})
-    firsts = rows.groupBy("content", "salt").agg(F.min(F.min("page")).over(Window.partitionBy("content")).alias("first"))
+    first_of_all_salts = F.min(F.min("page")).over(Window.partitionBy("content"))
+    firsts = rows.groupBy("content", "salt").agg(first_of_all_salts.alias("first"))
     copy = F.row_number().over(Window.partitionBy("content", "salt", "page").orderBy("page"))
     rows = rows.join(firsts, ["content", "salt"]).withColumn("copy", copy)
 
