@@ -18,6 +18,11 @@ def zero_fill(code: Column, width: int) -> Column:
     return F.concat(sign, zeros, F.substr(code, F.length(sign) + 1))
 
 
+def percent_decoded(text: Column) -> Column:
+    """Undo the percent-encoding of a path, in which a plus sign is not a space."""
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+
 def has_broken_quoting(line: Column) -> Column:
     """Whether a CSV line uses a quote other than around a whole field or doubled inside one."""
     return line.contains('"') & ~line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")

@@ -11,7 +11,7 @@ from propensa.operators.priority import with_factors, with_tlv
 from propensa.operators.scores import attach_scores, read_scores
 from propensa.plans.workspace import Workspace
 from propensa.runtime import distinct_values
-from propensa.sources.tables import read_table, read_wide
+from propensa.sources.tables import read_table
 
 # The campaign run that the queries show unless they are told otherwise.
 PERIOD = 10
@@ -26,7 +26,7 @@ def all_periods(spark: SparkSession, data_dir: str) -> list[int]:
 
 def cleaned_rows(spark: SparkSession, data_dir: str, table: str = "period_rows") -> DataFrame:
     """An extract table, cleaned and encoded for a model."""
-    return clean_extract(read_wide(spark, data_dir, table))
+    return clean_extract(read_table(spark, data_dir, table))
 
 
 def post_rows(spark: SparkSession, data_dir: str, table: str = "period_rows") -> DataFrame:

@@ -6,15 +6,14 @@ from propensa.operators.drift import Baseline, score_values
 from propensa.plans.workspace import Workspace
 from propensa.queries.inputs import baseline_scores, stored_models
 from propensa.schema import TLV
-from propensa.sources.tables import read_stream, spread, table_path
+from propensa.sources.tables import read_stream
 from propensa.streaming import drift, matching, rescoring, scoring
 
 
 def stream_score_tlv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score extract rows with the stored model as they arrive, and give each its TLV."""
     workspace, model = Workspace.fresh(spark), stored_models(spark, data_dir).latest()
-    rows = spread(read_stream(spark, data_dir, "period_rows"), table_path(data_dir, "period_rows"))
-    scoring.score_arrivals(rows, model, workspace).awaitTermination()
+    scoring.score_arrivals(read_stream(spark, data_dir, "period_rows"), model, workspace).awaitTermination()
     return scoring.live_scores(spark, workspace).drop("model_folder")
 
 

@@ -23,6 +23,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Parsing cells costs far more than reading them, so a scan is cut finer than by default.
+    "spark.sql.files.maxPartitionBytes": "32m",
     "spark.checkpoint.compress": "true",
     # Lets Spark drop a checkpoint once no DataFrame refers to it any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

@@ -5,6 +5,7 @@ set of files is a DataFrame of ``(file_path, line_no, line_text)``, from a folde
 table, and each line is split by the header of its own file. A record is one line.
 """
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,40 +13,57 @@ from pyspark.sql import functions as F
 
 from propensa.functions.cells import as_text
 from propensa.functions.sql import quoted, text_array
-from propensa.functions.text import csv_fields, csv_header, has_broken_quoting
-from propensa.operators.ordering import up_to_here
-from propensa.runtime import lookup, materialize
-from propensa.sources.files import Files
+from propensa.functions.text import csv_fields, csv_header, has_broken_quoting, percent_decoded
+from propensa.operators.ordering import up_to_here, with_rank
+from propensa.runtime import local_table, lookup, pinned, union_all
+from propensa.sources.files import Entry, Files, literal_glob
+
+# Lines are joined to their file in blocks of this many, so that a long file is not one join key.
+BLOCK_LINES = 100_000
 
 
 def read_lines(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """The numbered lines of the files in ``folder`` whose name matches the glob ``pattern``."""
-    if Files(spark).exists(folder):
-        text = spark.read.options(pathGlobFilter=pattern, lineSep="\n").text(folder)
-        if not text.isEmpty():
-            return number_lines(with_origin(text))
-    raise FileNotFoundError(f"No file with content in {folder} matches {pattern}")
+    """The numbered lines of exactly the files directly in ``folder`` whose name matches the glob ``pattern``.
+
+    Fails if none of them has content, and names any that cannot be read.
+    """
+    files = [entry for entry in Files(spark).entries(folder, pattern) if entry.size and not entry.is_folder]
+    if not files:
+        raise FileNotFoundError(f"No file with content in {folder} matches {pattern}")
+    if unreadable := [file.name for file in files if ":" in file.name]:
+        raise OSError(f"Hadoop cannot open names with a colon; rename {unreadable} in {folder}")
+
+    hidden = [file for file in files if file.name.startswith(("_", "."))]
+    plain = [literal_glob(file.path) for file in files if not file.name.startswith(("_", "."))]
+    scans = [with_origin(spark.read.text(plain, lineSep="\n"))] if plain else []
+    scans += [_read_hidden(spark, hidden)] if hidden else []
+    return number_lines(union_all(scans), expected=[file.name for file in files])
 
 
 def with_origin(text: DataFrame) -> DataFrame:
     """Tag the lines of a text source with their file's name and their split's start in it."""
-    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
     line = F.col("value")
     return text.select(
-        name.alias("file_path"),
+        percent_decoded(F.col("_metadata.file_name")).alias("file_path"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line).alias("line_text"),
     )
 
 
-def number_lines(tagged: DataFrame) -> DataFrame:
-    """Number the lines of each file without shuffling them, however many splits the file has."""
-    lines = materialize(tagged.withColumn("serial", F.monotonically_increasing_id()))
+def number_lines(tagged: DataFrame, expected: Sequence[str] = ()) -> DataFrame:
+    """Number the lines of each file without copying or shuffling them, however many splits the file has.
+
+    Fails if one of the ``expected`` files has no line.
+    """
+    lines = pinned(tagged.withColumn("serial", F.monotonically_increasing_id()))
     split = ["file_path", "split_start"]
     splits = lines.groupBy(*split).agg(F.max("serial").alias("last"), F.count("*").alias("n"))
     shift = F.sum("n").over(up_to_here(["file_path"], ["split_start"])) - F.col("last")
-    shifted = lines.join(lookup(splits.select(*split, shift.alias("shift"))), split)
-    return shifted.selectExpr("file_path", "serial + shift AS line_no", "line_text")
+    shifts = lookup(splits.select(*split, shift.alias("shift")))
+    listed = local_table(tagged.sparkSession, zip(expected), "file_path string")
+    if unread := listed.join(shifts, "file_path", "left_anti").first():
+        raise OSError(f"No line of {unread.file_path} could be read")
+    return lines.join(shifts, split).selectExpr("file_path", "serial + shift AS line_no", "line_text")
 
 
 def is_record() -> Column:
@@ -54,12 +72,17 @@ def is_record() -> Column:
 
 
 def describe_files(lines: DataFrame) -> DataFrame:
-    """One row per file with its ``header`` names and ``n_lines``."""
+    """One row per file with its ``header`` names, ``n_lines`` and ``n_records``."""
     first_line = F.when(F.col("line_no") == 1, F.col("line_text")).alias("first")
     # Aggregating text makes Spark sort its input, so that waits until a file is down to two rows.
-    reduced = lines.groupBy("file_path", first_line).agg(F.max("line_no").alias("n_lines"))
-    files = reduced.groupBy("file_path").agg(F.max("first").alias("first"), F.max("n_lines").alias("n_lines"))
-    return files.select("file_path", csv_header(F.coalesce("first", F.lit(""))).alias("header"), "n_lines")
+    reduced = lines.groupBy("file_path", first_line).agg(
+        F.max("line_no").alias("n_lines"), F.count_if(is_record()).alias("n_records")
+    )
+    return reduced.groupBy("file_path").agg(
+        csv_header(F.coalesce(F.max("first"), F.lit(""))).alias("header"),
+        F.max("n_lines").alias("n_lines"),
+        F.sum("n_records").alias("n_records"),
+    )
 
 
 def with_layout(files: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -68,19 +91,43 @@ def with_layout(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     return files.withColumns({"width": F.size("header"), "places": places}).drop("header")
 
 
+def records_of(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """The records of some described ``files``, each with the other columns of its file."""
+    blocks = files.withColumn("block", F.expr(f"explode(sequence(0, n_lines DIV {BLOCK_LINES}))")).drop("n_lines")
+    records = lines.where(is_record()).withColumn("block", F.expr(f"line_no DIV {BLOCK_LINES}"))
+    return records.join(lookup(blocks), ["file_path", "block"]).drop("block")
+
+
 def split_records(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     """Each record with its file's layout, its ``fields`` and the ``problem`` that rejects it, if any."""
     line = F.col("line_text")
-    records = lines.where(is_record()).join(lookup(layouts), "file_path")
     # Behind a generator the line is split once, whichever filters and columns follow.
-    split = records.select("*", F.explode(F.array(csv_fields(line))).alias("fields"))
+    split = records_of(lines, layouts).select("*", F.explode(F.array(csv_fields(line))).alias("fields"))
     problem = F.when(has_broken_quoting(line), "broken_quoting").when(
         F.size("fields") > F.col("width"), "surplus_fields"
     )
     return split.withColumn("problem", problem)
 
 
+def numbered_records(lines: DataFrame, layouts: DataFrame) -> DataFrame:
+    """``split_records`` with ``record_no``, each record's position from 1 in its file."""
+    wanted = records_of(lines, layouts.select("file_path", "n_lines"))
+    return split_records(with_rank(wanted, ["file_path"], ["line_no"]).withColumnRenamed("rank", "record_no"), layouts)
+
+
 def named_cells(records: DataFrame, columns: Sequence[str], keep: Sequence[str]) -> DataFrame:
     """The ``keep`` columns and the cells of the layout's ``columns``, null where missing."""
     fields = (f"get(fields, places[{number}]) AS {quoted(name)}" for number, name in enumerate(columns))
     return records.selectExpr(*keep, *fields).select(*keep, *(as_text(name).alias(name) for name in columns))
+
+
+def _read_hidden(spark: SparkSession, files: Sequence[Entry]) -> DataFrame:
+    """Spark skips names that start with ``_`` or ``.``, even if asked for them.
+
+    Such files are therefore read where they lie, but through a Hadoop view that puts a letter before each name.
+    """
+    view, storage = f"hidden{uuid.uuid4().hex}", Files(spark)
+    links = {f"fs.viewfs.mounttable.{view}.link./x{file.name}": storage.uri(file.path) for file in files}
+    paths = [literal_glob(f"viewfs://{view}/x{file.name}") for file in files]
+    text = spark.read.options(**links).text(paths, lineSep="\n")
+    return with_origin(text).withColumn("file_path", F.substr("file_path", F.lit(2)))

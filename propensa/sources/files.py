@@ -5,11 +5,13 @@ import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from datetime import UTC, datetime
-from itertools import islice
 from typing import NamedTuple
+from urllib.parse import quote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
+from propensa.functions.text import percent_decoded
 from propensa.runtime import scratch_folder
 
 
@@ -20,6 +22,22 @@ def checked_name(name: str) -> str:
     return name
 
 
+def encoded_name(name: str) -> str:
+    """A name from the data, percent-encoded as far as it takes to be safe inside a path."""
+    return quote(name, safe=" ")
+
+
+def folder_name(levels_up: int = 1) -> Column:
+    """For a row of a file source, the name of a folder above its file, as it was before ``encoded_name``."""
+    in_uri = F.element_at(F.split("_metadata.file_path", "/"), -1 - levels_up)
+    return percent_decoded(percent_decoded(in_uri))
+
+
+def literal_glob(path: str) -> str:
+    """A path as a pattern that matches only itself, since Spark's readers take every path for one."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 class Entry(NamedTuple):
     """A file or folder inside a listed folder; ``modified_at`` is in UTC, without a zone."""
 
@@ -49,9 +67,9 @@ class Files:
         system, location = self._resolve(path)
         return system.exists(location) and system.getFileStatus(location).isDirectory()
 
-    def entries(self, path: str, limit: int | None = None) -> list[Entry]:
-        """What a folder holds, up to ``limit`` entries; a file lists itself, an absent path nothing."""
-        system, location = self._resolve(path)
+    def entries(self, folder: str, pattern: str = "*") -> list[Entry]:
+        """The direct children of a folder whose names match a glob; an absent folder has none."""
+        system, location = self._resolve(folder)
         if not system.exists(location):
             return []
         return [
@@ -62,15 +80,13 @@ class Files:
                 status.getLen(),
                 datetime.fromtimestamp(status.getModificationTime() / 1000, UTC).replace(tzinfo=None),
             )
-            for status in islice(system.listStatus(location), limit)
+            for status in system.listStatus(location, self._jvm.org.apache.hadoop.fs.GlobFilter(pattern))
         ]
 
-    def row_groups(self, path: str) -> int:
-        """The number of row groups in a Parquet file, which is the most tasks that can read it."""
-        parquet = self._jvm.org.apache.parquet.hadoop
-        file = parquet.util.HadoopInputFile.fromPath(self._path(path), self._settings)
-        with closing(parquet.ParquetFileReader.open(file)) as reader:
-            return reader.getRowGroups().size()
+    def uri(self, path: str) -> str:
+        """A path as a full, percent-encoded URI."""
+        system, location = self._resolve(path)
+        return system.makeQualified(location).toUri().toString()
 
     def read_text(self, path: str) -> str | None:
         """The content of a small UTF-8 file, or None if there is none."""

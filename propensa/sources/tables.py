@@ -1,14 +1,12 @@
 """The input tables of a data folder, each a Parquet file or folder named ``<table>.parquet``."""
 
-import math
-import re
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from propensa.functions.sql import quoted
 from propensa.schema import EXTRACT_COLUMNS
-from propensa.sources.files import Files
+from propensa.sources.files import Files, literal_glob
 
 
 def typed_columns(names: Iterable[str], data_type: str) -> str:
@@ -37,16 +35,6 @@ SCHEMAS = {
     "model_trees": f"folder_name string, tree_no int, nodes {NODES_TYPE}",
 }
 
-# The least part of a Parquet file that is worth a task of its own when all its cells are parsed.
-MIN_TASK_BYTES = 512 << 10
-
-# Spark cuts a table into one split per core, by default within these sizes.
-MIN_SPLIT_BYTES, MAX_SPLIT_BYTES = 4 << 20, 128 << 20
-MANY_FILES = 32
-
-# About how much of an extract table one period is.
-PERIOD_SHARE = 0.25
-
 # Without this, a stream silently skips a late file that is a week older than the newest it has seen.
 EVERY_FILE = {"maxFileAge": "36500d"}
 
@@ -62,20 +50,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
-def read_wide(spark: SparkSession, data_dir: str, name: str, share: float = 1.0) -> DataFrame:
-    """Read a table of extract rows or of their CSV lines, for a job that parses all of its cells."""
-    return spread(read_table(spark, data_dir, name), table_path(data_dir, name), share)
-
-
-def read_period_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read ``period_rows`` for a job that goes on to parse one period, or a few at a time."""
-    return read_wide(spark, data_dir, "period_rows", PERIOD_SHARE)
-
-
 def read_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read ``train_rows`` with the columns it really has, so that training notices an absent target."""
-    path = table_path(data_dir, "train_rows")
-    return spread(spark.read.parquet(path), path)
+    return spark.read.parquet(table_path(data_dir, "train_rows"))
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int = 1 << 40) -> DataFrame:
@@ -88,23 +65,4 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, bytes_per_batch:
     if Files(spark).is_folder(path):
         reader = reader.option("basePath", path)
     # As a pattern, the path may name a single file as well as a folder.
-    literal = re.sub(r"([\\*?\[\]{}])", r"\\\1", data_dir.rstrip("/"))
-    return reader.parquet(f"{literal}/{{{name}.parquet}}")
-
-
-def spread(rows: DataFrame, path: str, share: float = 1.0) -> DataFrame:
-    """Deal out the rows of a modest table by their leading key if its scan would idle half the cores.
-
-    Parsing costs several times more than that shuffle. ``share`` is the part of the table that the
-    job keeps, if that lies together. A table of many files or splits is never shuffled.
-    """
-    files, cores = Files(rows.sparkSession), rows.sparkSession.sparkContext.defaultParallelism
-    entries = files.entries(path, limit=MANY_FILES)
-    parts = [entry for entry in entries if not entry.name.startswith(("_", "."))]
-    size = sum(part.size for part in parts)
-    tasks = min(size // MIN_TASK_BYTES, cores)
-    if tasks <= 2 or len(entries) == MANY_FILES or any(part.is_folder for part in parts):
-        return rows
-    split = min(max(size / cores, MIN_SPLIT_BYTES), MAX_SPLIT_BYTES)
-    readers = sum(min(files.row_groups(part.path), math.ceil(part.size / split)) for part in parts)
-    return rows.repartition(tasks, *rows.columns[:2]) if share * readers <= tasks / 2 else rows
+    return reader.parquet(f"{literal_glob(data_dir.rstrip('/'))}/{{{name}.parquet}}")

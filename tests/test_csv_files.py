@@ -4,8 +4,10 @@ import gzip
 
 import pytest
 
+from propensa import runtime
 from propensa.plans import ingest
 from propensa.runtime import default_settings, local_table
+from propensa.sources import csv_lines
 from propensa.sources.csv_lines import read_lines
 from propensa.sources.tables import LINES_SCHEMA
 
@@ -39,14 +41,46 @@ def test_lines_keep_their_numbers_when_a_file_is_split_among_tasks(spark, folder
     (folder / "a.csv").write_text(text)
     (folder / "b.csv").write_text(text)
     (folder / "c.csv.gz").write_bytes(gzip.compress(text.encode()))
-    with default_settings(spark, {"spark.sql.files.maxPartitionBytes": "3000", "spark.sql.files.openCostInBytes": "1"}):
+    with default_settings(spark, {"spark.sql.files.minPartitionNum": "14", "spark.sql.files.openCostInBytes": "1"}):
         lines = read_lines(spark, str(folder), "*")
     assert lines.rdd.getNumPartitions() > 10
     assert lines.where("line_text = concat('line ', line_no)").count() == 6000
 
 
+def test_exactly_the_matching_files_directly_in_the_folder_are_read(spark, tmp_path, workspace):
+    folder, wanted = tmp_path / "in [1] a=b", [".c.csv", "_b ñ%41.csv", "_b.csv", "a.csv", "d{1}[*].csv"]
+    for name in (*wanted, "year=2024/old.csv", "folder.csv/part.csv", "_notes.txt"):
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_text(f"key_value\n{name}\n")
+    (folder / "empty.csv").touch()
+    table = ingest.ingest_training_folder(spark, str(folder), workspace)
+    assert table.orderBy("row_id").select("file_path", "key_value").collect() == list(zip(wanted, wanted))
+
+
+@pytest.mark.parametrize(("name", "content"), [("at 12:00.csv", b"key_value\n1\n"), ("hollow.gz", gzip.compress(b""))])
+def test_a_file_that_cannot_be_read_fails_by_name(spark, folder, name, content):
+    (folder / "a.csv").write_text("key_value\n1\n")
+    (folder / name).write_bytes(content)
+    with pytest.raises(OSError, match=name):
+        read_lines(spark, str(folder), "*")
+
+
+def test_a_long_file_keeps_its_name_and_order_without_any_broadcast(spark, folder, workspace, monkeypatch):
+    monkeypatch.setattr(runtime, "SMALL_TABLE_ROWS", 0)
+    monkeypatch.setattr(csv_lines, "BLOCK_LINES", 100)
+    lines = ["key_value", *map(str, range(2, 1500)), "one,too many"]
+    (folder / "long.csv").write_text("\n".join(lines))
+    with default_settings(spark, {"spark.sql.files.minPartitionNum": "5", "spark.sql.files.openCostInBytes": "1"}):
+        rows = ingest.ingest_training_folder(spark, str(folder), workspace).orderBy("row_id").collect()
+    assert [(row.file_path, row.line_no, row.key_value) for row in rows] == [
+        ("long.csv", number, str(number)) for number in range(2, 1500)
+    ]
+    assert spark.read.parquet(workspace.folder("quarantine/training_lines")).first()[:2] == ("long.csv", 1500)
+
+
 def test_only_the_files_of_the_period_are_read(spark, folder, workspace):
-    for name in ("p1_a.csv", "p10_a.csv", "P1_a.csv", "p1_a.txt"):
+    (folder / "year=2024").mkdir()
+    for name in ("p1_a.csv", "p10_a.csv", "P1_a.csv", "p1_a.txt", "year=2024/p1_old.csv"):
         (folder / name).write_text(f"key_value\n{name}\n")
     rows = ingest.read_period_folder(spark, str(folder), 1, workspace)
     assert rows.select("period_no", "key_value").collect() == [(1, "p1_a.csv")]
