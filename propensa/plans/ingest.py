@@ -1,5 +1,7 @@
 """Loading landed CSV extracts into tables; lines that cannot be loaded go to quarantine."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,22 +14,25 @@ from propensa.sources.sinks import read_or_empty, write_periods, write_table
 from propensa.sources.tables import EXTRACT_SCHEMA
 
 
-def ingest_training_folder(spark: SparkSession, folder: str, workspace: Workspace) -> DataFrame:
-    """Load every CSV file of the training folder into one table; fails if there is none."""
-    extracts = landing.parse_extracts(read_lines(spark, folder, landing.TRAINING_FILES))
-    stored, _ = run_together(
-        spark,
-        lambda: write_table(extracts.accepted, workspace.folder("training_extracts")),
-        lambda: write_table(extracts.rejected, workspace.folder("quarantine/training_lines")),
-    )
-    return stored
+def ingest_training_folder(
+    spark: SparkSession, folder: str, workspace: Workspace, required: Sequence[str] = ()
+) -> DataFrame:
+    """Load every CSV file of the training folder into one table, and return its accepted records.
+
+    Fails if there is no such file, or if none has one of the ``required`` columns.
+    """
+    parsed = landing.parse_extracts(read_lines(spark, folder, landing.TRAINING_FILES), required=required)
+    records = write_table(parsed, workspace.folder("training_records"))
+    write_table(landing.rejected(records), workspace.folder("quarantine/training_lines"))
+    return landing.accepted(records)
 
 
 def read_period_folder(spark: SparkSession, folder: str, period: int, workspace: Workspace) -> DataFrame:
-    """The accepted records of one period's CSV files; fails if there is no such file."""
-    extracts = landing.parse_extracts(read_lines(spark, folder, landing.period_files(period)))
-    write_table(extracts.rejected, workspace.folder(f"quarantine/period_lines/period_no={int(period)}"))
-    return extracts.accepted.withColumn("period_no", F.lit(int(period)))
+    """Load one period's CSV files, and return their accepted records; fails if there is no such file."""
+    parsed = landing.parse_extracts(read_lines(spark, folder, landing.period_files(period)))
+    records = write_table(parsed, workspace.folder(f"period_records/period_no={int(period)}"))
+    write_table(landing.rejected(records), workspace.folder(f"quarantine/period_lines/period_no={int(period)}"))
+    return landing.accepted(records).withColumn("period_no", F.lit(int(period)))
 
 
 def store_extracts(rows: DataFrame, workspace: Workspace) -> DataFrame:
@@ -44,10 +49,10 @@ def reload_delivery(lines: DataFrame, workspace: Workspace, folder: str = "") ->
     """
     spark = lines.sparkSession
     period_no = landing.file_period(folder)
-    extracts = landing.parse_extracts(lines.where(period_no.isNotNull()))
+    parsed = landing.parse_extracts(lines.where(period_no.isNotNull())).withColumn("period_no", period_no)
+    records = write_table(parsed, workspace.folder("delivered_records"))
     stored = read_or_empty(spark, workspace.folder("extracts"), EXTRACT_SCHEMA)
-    delivery = extracts.accepted.withColumn("period_no", period_no).drop("file_path")
-    rejected = extracts.rejected.withColumn("period_no", period_no)
+    delivery, rejected = landing.accepted(records).drop(*landing.ORIGIN), landing.rejected(records, "period_no")
     delivered, last_ids, _ = run_together(
         spark,
         lambda: distinct_values(delivery, "period_no"),

@@ -8,31 +8,31 @@ from propensa.plans import ingest, preparation
 from propensa.plans.workspace import Workspace
 from propensa.schema import FEATURES, TARGET
 from propensa.sources import landing
-from propensa.sources.tables import read_table, read_training_rows, read_wide
+from propensa.sources.tables import read_table, read_training_rows
 
 
 def landing_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every landed file before loading: who reads it, its records and its schema gaps."""
-    return landing.inventory(read_wide(spark, data_dir, "landing_lines"))
+    return landing.inventory(read_table(spark, data_dir, "landing_lines"))
 
 
 def reload_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the extracts by period, then replace the periods for which new files have landed."""
     workspace = Workspace.fresh(spark)
-    ingest.store_extracts(read_wide(spark, data_dir, "period_rows"), workspace)
-    return ingest.reload_delivery(read_wide(spark, data_dir, "landing_lines"), workspace, folder="raw/")
+    ingest.store_extracts(read_table(spark, data_dir, "period_rows"), workspace)
+    return ingest.reload_delivery(read_table(spark, data_dir, "landing_lines"), workspace, folder="raw/")
 
 
 def preprocess_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean all periods into their feature and post tables, and show the cleaned rows."""
-    tables = preparation.preprocess(read_wide(spark, data_dir, "period_rows"), Workspace.fresh(spark))
-    return pack_features(tables.side_by_side(), ROW_KEYS)
+    tables = preparation.preprocess(read_table(spark, data_dir, "period_rows"), Workspace.fresh(spark))
+    return pack_features(tables.rows, ROW_KEYS)
 
 
 def prepare_training_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean and split the labelled training rows into train and test tables, and show them."""
     tables = preparation.prepare_training(read_training_rows(spark, data_dir), Workspace.fresh(spark))
-    return pack_features(tables.side_by_side(), ["row_id", "split", TARGET])
+    return pack_features(tables.rows, ["row_id", "split", TARGET])
 
 
 def normalize_batch_types(spark: SparkSession, data_dir: str) -> DataFrame:

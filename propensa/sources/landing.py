@@ -1,6 +1,6 @@
 """Client extracts as they land: ``training/*.csv`` and ``raw/p<period>_*.csv``."""
 
-from dataclasses import dataclass
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,19 +9,18 @@ from propensa.operators.ordering import Slices
 from propensa.runtime import materialize
 from propensa.schema import EXTRACT_COLUMNS, FEATURES, TARGET
 from propensa.sources import csv_lines
+from propensa.sources.tables import EXTRACT_SCHEMA
 
 TRAINING_FILES = "*.csv"
 PERIOD_FILES = "p[0-9]*_*.csv"
 
-_PERIOD_NAME = r"p([0-9]{1,9})_[^/]*\.csv\z"
-
+# Where a record came from.
+ORIGIN = ("file_path", "line_no")
 
-@dataclass(frozen=True)
-class Extracts:
-    """The records of a set of extract files, parted into those to load and those to quarantine."""
+RECORD_SCHEMA = f"{EXTRACT_SCHEMA}, file_path string, line_no bigint, problem string, line_text string"
 
-    accepted: DataFrame
-    rejected: DataFrame
+_REJECTION = ("problem", "line_text")
+_PERIOD_NAME = r"p([0-9]{1,9})_[^/]*\.csv\z"
 
 
 def period_files(period: int) -> str:
@@ -42,27 +41,43 @@ def file_period(folder: str = "") -> Column:
     return F.nullif(digits, F.lit("")).cast("int")
 
 
-def parse_extracts(lines: DataFrame, first_row_id: int = 0) -> Extracts:
-    """Parse extract files into ``row_id``, ``file_path`` and the text columns of an extract.
+def parse_extracts(lines: DataFrame, first_row_id: int = 0, required: Sequence[str] = ()) -> DataFrame:
+    """Parse extract files into *records*, which a job should store before it takes them apart.
 
-    ``row_id`` counts lines from ``first_row_id`` through the files in name order, so the same files
-    always get the same ids, however they are split among tasks.
+    A record has its ``row_id``, ``file_path`` and ``line_no``, the text columns of an extract, and the
+    ``problem`` and ``line_text`` of a rejected line. ``row_id`` counts lines from ``first_row_id`` through
+    the files in name order, so the same files always get the same ids, however they are split among
+    tasks. Fails if no file has one of the ``required`` columns.
     """
-    layouts = csv_lines.with_layout(csv_lines.describe_files(lines), EXTRACT_COLUMNS)
-    in_order = Slices.of(layouts, [], ["file_path"]).running_totals(["n_lines"])
-    starts = in_order.selectExpr("file_path", "width", "places", "n_lines_upto - n_lines AS lines_before")
-    row_id = F.col("lines_before") + F.col("line_no") + (first_row_id - 1)
-    records = csv_lines.split_records(lines, starts).withColumn("row_id", row_id)
-    return Extracts(
-        csv_lines.named_cells(records.where("problem IS NULL"), EXTRACT_COLUMNS, ["row_id", "file_path"]),
-        records.where("problem IS NOT NULL").select("file_path", "line_no", "problem", "line_text"),
+    files = Slices.of(csv_lines.describe_files(lines), [], ["file_path"])
+    for name in required:
+        if files.rows.where(F.array_contains("header", name)).isEmpty():
+            raise ValueError(f"No file has the column {name!r}")
+    layouts = csv_lines.with_layout(files.running_totals(["n_lines"]), EXTRACT_COLUMNS)
+    starts = layouts.selectExpr("file_path", "n_lines", "width", "places", "n_lines_upto - n_lines AS lines_before")
+    records = csv_lines.split_records(lines, starts).withColumns(
+        {
+            "row_id": F.col("lines_before") + F.col("line_no") + (first_row_id - 1),
+            "line_text": F.when(F.col("problem").isNotNull(), F.col("line_text")),
+        }
     )
+    return csv_lines.named_cells(records, EXTRACT_COLUMNS, ["row_id", *ORIGIN, *_REJECTION])
+
+
+def accepted(records: DataFrame) -> DataFrame:
+    """The extract rows among parsed records."""
+    return records.where("problem IS NULL").drop(*_REJECTION)
+
+
+def rejected(records: DataFrame, *keep: str) -> DataFrame:
+    """The lines to quarantine among parsed records, with any further columns to ``keep``."""
+    return records.where("problem IS NOT NULL").select(*ORIGIN, *_REJECTION, *keep)
 
 
 def inventory(lines: DataFrame) -> DataFrame:
     """One row per landed file: which job reads it, its good and bad records, its schema gaps."""
     files = materialize(csv_lines.describe_files(lines))
-    records = csv_lines.split_records(lines, files.select("file_path", F.size("header").alias("width")))
+    records = csv_lines.split_records(lines, files.select("file_path", "n_lines", F.size("header").alias("width")))
     is_accepted = F.col("problem").isNull()
     counts = records.groupBy("file_path").agg(
         F.count_if(is_accepted).alias("n_accepted"),

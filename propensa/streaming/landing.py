@@ -1,15 +1,19 @@
 """Cleaning period files as they land, each exactly once."""
 
+from urllib.parse import unquote, urlsplit
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from propensa.functions.text import percent_decoded
 from propensa.operators.cleaning import ROW_KEYS, clean_extract
 from propensa.plans.preparation import CleanedTables, write_cleaned
 from propensa.plans.workspace import Workspace
 from propensa.runtime import run_together
 from propensa.schema import FEATURES, LENDER_FLAGS, POST_COLUMNS
 from propensa.sources import csv_lines, landing
+from propensa.sources.files import Files, literal_glob
 from propensa.sources.sinks import read_or_empty, replacing
 from propensa.sources.tables import EVERY_FILE, KEYS_SCHEMA, typed_columns
 from propensa.streaming.runner import each_batch, start
@@ -23,9 +27,9 @@ def watch_period_files(
 ) -> StreamingQuery:
     """Append the cleaned records of each new ``p<period>_*.csv`` to a feature and a post table.
 
-    Every batch owns one partition per period, so a batch that is repeated replaces its own rows.
+    Subfolders are ignored. Every batch owns one partition per period, so a batch that is repeated
+    replaces its own rows.
     """
-    options = {"pathGlobFilter": landing.PERIOD_FILES, "lineSep": "\n", "maxFilesPerTrigger": files_per_batch}
     period_no = landing.file_period()
 
     def load(tagged: DataFrame, batch_id: int) -> None:
@@ -35,16 +39,21 @@ def watch_period_files(
             return rows
 
         lines = csv_lines.number_lines(tagged.where(period_no.isNotNull()))
-        extracts = landing.parse_extracts(lines, first_row_id=batch_id * ROW_IDS_PER_BATCH)
-        cleaned = clean_extract(extracts.accepted.withColumn("period_no", period_no), [*ROW_KEYS, "file_path"])
+        parsed = landing.parse_extracts(lines, first_row_id=batch_id * ROW_IDS_PER_BATCH)
+        append(parsed.withColumn("period_no", period_no), "landed_records")
+        records = _records(tagged.sparkSession, workspace).where(F.col("batch_id") == batch_id)
         run_together(
             tagged.sparkSession,
-            lambda: write_cleaned(cleaned, ROW_KEYS, lambda part, name: append(part, f"landed_{name}")),
-            lambda: append(extracts.rejected.withColumn("period_no", period_no), "quarantine/landed_lines"),
+            lambda: write_cleaned(_cleaned(records), ROW_KEYS, lambda part, name: append(part, f"landed_{name}")),
+            lambda: append(landing.rejected(records, "period_no"), "quarantine/landed_lines"),
         )
 
-    arriving = csv_lines.with_origin(spark.readStream.options(**EVERY_FILE, **options).text(raw_dir))
-    return start(arriving, each_batch(load), "period_files", workspace, every)
+    options = {"recursiveFileLookup": True, "lineSep": "\n", "maxFilesPerTrigger": files_per_batch}
+    text = spark.readStream.options(**EVERY_FILE, **options).text(f"{literal_glob(raw_dir)}/{landing.PERIOD_FILES}")
+    # The pattern could also match a folder, whose files Spark would then offer.
+    folder = unquote(urlsplit(Files(spark).uri(raw_dir)).path)
+    lies_in_folder = percent_decoded(F.regexp_replace("_metadata.file_path", "/[^/]*$", "")).endswith(folder)
+    return start(csv_lines.with_origin(text.where(lies_in_folder)), each_batch(load), "period_files", workspace, every)
 
 
 def landed_tables(spark: SparkSession, workspace: Workspace) -> CleanedTables:
@@ -54,4 +63,13 @@ def landed_tables(spark: SparkSession, workspace: Workspace) -> CleanedTables:
     return CleanedTables(
         read_or_empty(spark, workspace.table("landed_features"), features),
         read_or_empty(spark, workspace.table("landed_post"), post),
+        _cleaned(_records(spark, workspace)),
     )
+
+
+def _records(spark: SparkSession, workspace: Workspace) -> DataFrame:
+    return read_or_empty(spark, workspace.table("landed_records"), f"{landing.RECORD_SCHEMA}, batch_id bigint")
+
+
+def _cleaned(records: DataFrame) -> DataFrame:
+    return clean_extract(landing.accepted(records), [*ROW_KEYS, *landing.ORIGIN])

@@ -58,7 +58,8 @@ def test_a_rerun_replaces_only_the_periods_it_holds(spark, workspace):
     tables = preparation.preprocess(local_table(spark, [(4, 8, "4", "1")], ROWS), workspace)
     assert tables.features.columns == ["row_id", "period_no", *MODEL_COLUMNS]
     assert tables.post.columns == ["row_id", "period_no", *POST_COLUMNS]
-    assert sorted(tables.side_by_side().select("row_id", "period_no", "tea").collect()) == [(1, 7, 1), (4, 8, 4)]
+    assert sorted(tables.features.select("row_id", "period_no", "tea").collect()) == [(1, 7, 1), (4, 8, 4)]
+    assert sorted(tables.post.select("row_id", "period_no").collect()) == [(1, 7), (4, 8)]
 
 
 def test_a_period_without_rows_is_refused(spark, workspace):

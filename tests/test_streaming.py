@@ -103,8 +103,9 @@ def test_daily_drift(spark, awkward_dir, tmp_path, workspace, in_instalments, kn
     assert_matches_sql(drift.daily_psi(spark, workspace).read(), streams_sql.STREAM_DAILY_PSI, data_dir)
 
 
-def test_each_landed_file_is_cleaned_exactly_once(spark, awkward_dir, tmp_path, workspace):
+def test_each_landed_file_is_cleaned_once_and_subfolders_are_ignored(spark, awkward_dir, tmp_path, workspace):
     files = list(brute.grouped(brute.table(awkward_dir, "landing_lines"), lambda line: line["file_path"]).items())
+    files += [(f"raw/{subfolder}/p10_old.csv", files[0][1]) for subfolder in ("year=2024", "p10_folder.csv")]
     for half in (0, 1):
         for path, lines in files[half::2]:
             (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
@@ -113,6 +114,7 @@ def test_each_landed_file_is_cleaned_exactly_once(spark, awkward_dir, tmp_path,
         landing.watch_period_files(spark, str(tmp_path / "raw"), workspace).awaitTermination()
         if half == 0:
             forget_last_commit(workspace)
-    landed = pack_features(landing.landed_tables(spark, workspace).side_by_side(), ["file_path", "period_no"])
+    tables = landing.landed_tables(spark, workspace)
     expected = f"WITH {LANDED} SELECT file_path[5:] AS file_path, period_no, {CLEANED} FROM landed WHERE period_no > 0"
-    assert_matches_sql(landed, expected, awkward_dir)
+    for rows in (tables.rows, tables.post.join(tables.features, ["row_id", "period_no"])):
+        assert_matches_sql(pack_features(rows, ["file_path", "period_no"]), expected, awkward_dir)
