@@ -9,6 +9,7 @@ from propensa.operators.scores import newest_scores, read_scores
 from propensa.plans.workspace import Workspace
 from propensa.runtime import run_together
 from propensa.sources.keyed_table import KeyedTable, row_block
+from propensa.sources.sinks import read_or_empty
 
 
 def current_scores(spark: SparkSession, workspace: Workspace) -> KeyedTable:
@@ -19,8 +20,7 @@ def current_scores(spark: SparkSession, workspace: Workspace) -> KeyedTable:
 
 def load_scores(score_table: DataFrame, workspace: Workspace) -> None:
     """Start the current scores from a score table, which has one row per ``row_id``."""
-    table = current_scores(score_table.sparkSession, workspace)
-    _versions(score_table).write.partitionBy(table.partition_by).parquet(table.path)
+    current_scores(score_table.sparkSession, workspace).upsert(_versions(score_table))
 
 
 def apply_rescoring(updates: DataFrame, workspace: Workspace) -> None:
@@ -32,11 +32,13 @@ def apply_rescoring(updates: DataFrame, workspace: Workspace) -> None:
     def keep_newest(stored: DataFrame, incoming: DataFrame) -> DataFrame:
         return newest_scores(stored.unionByName(incoming)).select("*", row_block())
 
+    spark, quarantine = updates.sparkSession, workspace.table("quarantine/score_updates")
     scoreless = updates.where(as_score("predictions").isNull())
+    unreported = scoreless.exceptAll(read_or_empty(spark, quarantine, scoreless.schema))
     run_together(
-        updates.sparkSession,
-        lambda: current_scores(updates.sparkSession, workspace).merge(_versions(updates), keep_newest),
-        lambda: scoreless.write.mode("append").parquet(workspace.table("quarantine/score_updates")),
+        spark,
+        lambda: current_scores(spark, workspace).merge(_versions(updates), keep_newest),
+        lambda: unreported.write.mode("append").parquet(quarantine),
     )
 
 

@@ -1,32 +1,47 @@
 """A plain Parquet table that takes merges by key and survives a stop at any point of one."""
 
 import json
-import uuid
-from collections.abc import Callable
+from bisect import bisect
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from propensa.runtime import distinct_values, materialize
-from propensa.sources.files import Files
-from propensa.sources.sinks import read_or_empty, replacing
+from propensa.runtime import distinct_values, local_table, materialize
+from propensa.sources.files import Files, literal_glob
+from propensa.sources.sinks import replacing
 
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
+# The one partition of a table that is not partitioned.
+_WHOLE = "all"
+
 
 def row_block() -> Column:
     """A partition for tables keyed by ``row_id``: rows loaded together share one of 256 blocks."""
     return F.expr("int(pmod(shiftright(row_id, 24), 256)) AS row_block")
 
 
+class _Commit(NamedTuple):
+    """A state of a table: the side that holds each of its partitions, and the last change applied."""
+
+    number: int
+    sides: dict[str, int]
+    change_id: int
+
+
 @dataclass(frozen=True)
 class KeyedTable:
-    """One row per ``key``, stored at ``path``; a merge rewrites only the partitions it touches.
+    """One row per ``key``, stored under ``path``; a merge writes only the partitions it touches, once.
+
+    Each partition has two *sides*, and the newest of a series of small commit files says which of them
+    is current. A merge reads the current sides, overwrites the others and then adds a commit. Whenever
+    it stops, the table is therefore as it was before or as it is after. There must be one writer at a
+    time, and what ``read`` returns stays valid during one further merge.
 
-    Parquet cannot be overwritten while it is read. The merged partitions are therefore written to
-    shared scratch space and noted as pending, and only then copied over the old ones. If that copy
-    is cut short, the next merge repeats it first. There must be one writer at a time.
+    The ``partition_by`` column holds integers or dates, and no nulls.
     """
 
     spark: SparkSession
@@ -35,13 +50,10 @@ class KeyedTable:
     key: tuple[str, ...]
     partition_by: str | None = None
 
-    def read(self) -> DataFrame:
-        """The table as it is now, a pending merge included; empty before the first merge."""
-        stored, pending = self._rows(self.path), self._pending()
-        if pending is None:
-            return stored
-        staged = self._rows(pending["staged"])
-        return stored.where(~self._touched_by(staged)).unionByName(staged)
+    def read(self, partitions: Iterable | None = None) -> DataFrame:
+        """The table or some partitions of it; empty before the first merge. Fails if data has gone missing."""
+        sides = self._last_commit().sides
+        return self._rows(sides, sides if partitions is None else map(str, partitions))
 
     def upsert(self, rows: DataFrame, change_id: int | None = None) -> None:
         """Insert the rows, replacing stored rows with the same key."""
@@ -52,41 +64,50 @@ class KeyedTable:
         self.merge(rows, replace, change_id)
 
     def merge(self, changes: DataFrame, combine: Merge, change_id: int | None = None) -> None:
-        """Store ``combine(stored, changes)``. Changes with an id seen before are not applied again."""
-        files = Files(self.spark)
-        self._publish_pending()
-        receipt = f"applied-{uuid.uuid4().hex if change_id is None else change_id}"
-        if files.exists(self._note(receipt)):
+        """Store ``combine(stored, changes)``. Ids must rise; changes with an earlier one are not applied again."""
+        last = self._last_commit()
+        if change_id is not None and change_id <= last.change_id:
             # A stream saves its state only when its batch is computed, also if it repeats one.
             changes.write.mode("overwrite").format("noop").save()
             return
+        part, touched = F.lit(_WHOLE), [_WHOLE]
         if self.partition_by:
-            changes = materialize(changes)
-        with files.scratch("merge") as staged:
-            combine(self._rows(self.path).where(self._touched_by(changes)), changes).write.parquet(staged)
-            files.create_text(self._note("pending"), json.dumps({"staged": staged, "receipt": receipt}))
-            self._publish_pending()
-
-    def _publish_pending(self) -> None:
-        pending = self._pending()
-        if pending is None:
-            return
-        rows = self._rows(pending["staged"])
-        writer = replacing(rows, self.partition_by) if self.partition_by else rows.write.mode("overwrite")
-        writer.parquet(self.path)
-        Files(self.spark).rename(self._note("pending"), self._note(pending["receipt"]))
-
-    def _touched_by(self, changes: DataFrame) -> Column:
-        if self.partition_by is None:
-            return F.lit(True)
-        return F.col(self.partition_by).isin(distinct_values(changes, self.partition_by))
-
-    def _rows(self, path: str) -> DataFrame:
-        return read_or_empty(self.spark, path, self.schema)
-
-    def _pending(self) -> dict | None:
-        note = Files(self.spark).read_text(self._note("pending"))
-        return None if note is None else json.loads(note)
-
-    def _note(self, name: str) -> str:
-        return f"{self.path}_merges/{name}"
+            changes, part = materialize(changes), F.col(self.partition_by).cast("string")
+            touched = [*map(str, distinct_values(changes, self.partition_by))]
+
+        spare = {name: 1 - last.sides.get(name, 1) for name in touched}
+        stale = {name: self._files(name, side) for name, side in spare.items()}
+        side = part.isin([name for name in spare if spare[name]]).cast("int")
+        merged = combine(self._rows(last.sides, touched), changes)
+        replacing(merged.withColumns({"_part": part, "_side": side}), "_part", "_side").parquet(self.path)
+
+        # Spark leaves a side alone if the merge has no rows for it; that partition is then empty.
+        written = {name: side for name, side in spare.items() if self._files(name, side) != stale[name]}
+        sides = {name: side for name, side in last.sides.items() if name not in spare} | written
+        commit = _Commit(last.number + 1, sides, last.change_id if change_id is None else change_id)
+        Files(self.spark).create_text(self._commit_file(commit.number), json.dumps(commit._asdict()))
+
+    def _rows(self, sides: Mapping[str, int], partitions: Iterable[str]) -> DataFrame:
+        wanted = [(name, sides[name]) for name in partitions if name in sides]
+        if lost := [self._folder(*place) for place in wanted if not self._files(*place)]:
+            raise FileNotFoundError(f"The table has lost its data in {lost}")
+        if not wanted:
+            return local_table(self.spark, [], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*(literal_glob(self._folder(*place)) for place in wanted))
+
+    def _last_commit(self) -> _Commit:
+        """Commits are numbered from 1 without gaps, so the last is found without listing them all."""
+        files, beyond = Files(self.spark), 1
+        while files.exists(self._commit_file(beyond)):
+            beyond *= 2
+        number = bisect(range(1, beyond), False, key=lambda number: not files.exists(self._commit_file(number)))
+        return _Commit(**json.loads(files.read_text(self._commit_file(number)))) if number else _Commit(0, {}, -1)
+
+    def _files(self, partition: str, side: int) -> set[str]:
+        return {entry.name for entry in Files(self.spark).entries(self._folder(partition, side), "*.parquet")}
+
+    def _folder(self, partition: str, side: int) -> str:
+        return f"{self.path}/_part={partition}/_side={side}"
+
+    def _commit_file(self, number: int) -> str:
+        return f"{self.path}/_commits/{number}.json"

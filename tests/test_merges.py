@@ -1,5 +1,6 @@
 """Tables that are kept current by merging."""
 
+import shutil
 from datetime import datetime
 from pathlib import Path
 
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from propensa.plans import upserts
 from propensa.runtime import local_table
-from propensa.sources import keyed_table
+from propensa.sources.files import Files
 from propensa.sources.keyed_table import KeyedTable
 
 COUNTS = "part int, name string, n bigint"
@@ -29,10 +30,10 @@ def add(table, rows, change_id=None):
 def test_an_upsert_leaves_the_files_of_other_partitions_alone(spark, table):
     assert table.read().isEmpty()
     table.upsert(local_table(spark, [(1, "a", 1), (2, "b", 1), (2, "c", 1)], COUNTS))
-    untouched = set(Path(table.path, "part=1").iterdir())
+    untouched = set(Path(table.path).glob("_part=1/*/*.parquet"))
     table.upsert(local_table(spark, [(2, "b", 5)], COUNTS))
     assert sorted(table.read().collect()) == [(1, "a", 1), (2, "b", 5), (2, "c", 1)]
-    assert set(Path(table.path, "part=1").iterdir()) == untouched
+    assert untouched and set(Path(table.path).glob("_part=1/*/*.parquet")) == untouched
 
 
 def test_a_change_is_applied_once(table):
@@ -41,20 +42,39 @@ def test_a_change_is_applied_once(table):
     assert table.read().collect() == [(1, "a", 2)]
 
 
-def test_a_merge_that_stops_while_publishing_is_neither_lost_nor_doubled(table, monkeypatch):
+def test_a_merge_that_stops_before_its_commit_is_neither_lost_nor_doubled(table, monkeypatch):
     def stop(*_):
         raise InterruptedError
 
     add(table, [(1, "a", 1), (2, "b", 1)], 0)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(keyed_table, "replacing", stop)
+        patch.setattr(Files, "create_text", stop)
         add(table, [(1, "a", 10)], 1)
-    assert sorted(table.read().collect()) == [(1, "a", 11), (2, "b", 1)]
+    assert sorted(table.read().collect()) == [(1, "a", 1), (2, "b", 1)]
     add(table, [(1, "a", 10)], 1)
     add(table, [(1, "a", 100)], 2)
     assert sorted(table.read().collect()) == [(1, "a", 111), (2, "b", 1)]
 
 
+@pytest.mark.parametrize("partition_by", ["part", None])
+def test_missing_data_stops_a_merge_and_leaves_the_table_whole(spark, tmp_path, partition_by):
+    table = KeyedTable(spark, str(tmp_path / "counts"), COUNTS, ("part", "name"), partition_by)
+    add(table, [(1, "a", 1), (1, "b", 1)])
+    (current,) = Path(table.path).glob("_part=*/*")
+    shutil.move(current, tmp_path / "out of reach")
+    with pytest.raises(FileNotFoundError, match="lost its data"):
+        add(table, [(1, "c", 1)])
+    shutil.move(tmp_path / "out of reach", current)
+    assert sorted(table.read().collect()) == [(1, "a", 1), (1, "b", 1)]
+
+
+def test_a_partition_that_a_merge_empties_does_not_come_back(spark, table):
+    for _ in range(2):
+        add(table, [(1, "a", 1), (2, "b", 1)])
+    table.merge(local_table(spark, [(1, "a", 0)], COUNTS), lambda stored, gone: stored.join(gone, "name", "left_anti"))
+    assert table.read().collect() == [(2, "b", 2)]
+
+
 def test_the_same_rescoring_twice_changes_no_row(spark, workspace):
     def scores(*rows):
         dated = [(row_id, datetime(2025, 1, day), value) for row_id, day, value in rows]
@@ -65,9 +85,9 @@ def test_the_same_rescoring_twice_changes_no_row(spark, workspace):
     upserts.apply_rescoring(updates, workspace)
     merged = sorted(upserts.current_scores(spark, workspace).read().collect())
     assert [row.score for row in merged] == [0.5, 0.6, 0.1, 0.2]
-    assert spark.read.parquet(workspace.table("quarantine/score_updates")).select("row_id").collect() == [(2,)]
     upserts.apply_rescoring(updates, workspace)
     assert sorted(upserts.current_scores(spark, workspace).read().collect()) == merged
+    assert spark.read.parquet(workspace.table("quarantine/score_updates")).select("row_id").collect() == [(2,)]
 
 
 def test_a_late_older_period_never_overwrites_a_newer_priority(spark, workspace):
