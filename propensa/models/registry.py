@@ -145,6 +145,7 @@ class ModelRegistry:
         """Store a model in a new folder that makes it the latest; all older folders stay."""
         if self.directory is None:
             raise ValueError("This registry has no directory to save models in")
+        _check_size(len(trees))
         now = datetime.now(UTC).replace(tzinfo=None)
         after_others = (saved_at(f.folder_name) + timedelta(seconds=1) for f in by_save_time(self.folders()))
         name = max([now, *after_others]).strftime(FOLDER_TIME_FORMAT)
@@ -188,12 +189,18 @@ class ModelRegistry:
     def _trees(self, folder: Folder) -> tuple[Tree, ...]:
         if folder.is_archived:
             rows = self._archive("model_trees").where(F.col("folder_name") == folder.folder_name)
-            records = collect_small(rows, MAX_TREES)
+            records = rows.take(MAX_TREES + 1)
         else:
             text = Files(self.spark).read_text(f"{self.directory}/{folder.folder_name}/{_TREES_FILE}")
             records = [json.loads(line) for line in (text or "").splitlines()]
+        _check_size(len(records))
         nodes = {
             record["tree_no"]: tuple(Node(*(node[name] for name in Node._fields)) for node in record["nodes"])
             for record in records
         }
         return tuple(Tree(tree_no, nodes[tree_no]) for tree_no in sorted(nodes))
+
+
+def _check_size(n_trees: int) -> None:
+    if n_trees > MAX_TREES:
+        raise ValueError(f"A model may have at most {MAX_TREES} trees")

@@ -47,3 +47,13 @@ def test_an_incomplete_latest_model_is_an_error_and_not_skipped(spark, tmp_path,
     (newer / "metadata.json").write_text(metadata)
     with pytest.raises(ModelNotFoundError, match=lacks):
         registry.latest()
+
+
+def test_saved_and_archived_models_have_the_same_size_limit(spark, awkward_dir, workspace, monkeypatch):
+    trees = [Tree(number, (Node(leaf_value=0.0),)) for number in range(3)]
+    saved, archived = ModelRegistry(spark, workspace.models), ModelRegistry(spark, archive_dir=awkward_dir)
+    saved.save(trees, {})
+    monkeypatch.setattr("propensa.models.registry.MAX_TREES", 2)
+    for action in (saved.latest, archived.latest, lambda: saved.save(trees, {})):
+        with pytest.raises(ValueError, match="at most 2 trees"):
+            action()
