@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from propensa.operators.ordering import up_to_here
 from propensa.operators.priority import best_per_client, by_priority
+from propensa.operators.skew import salted_join
 from propensa.runtime import materialize
 from propensa.schema import GROUP, TLV
 
@@ -18,9 +19,6 @@ SKETCH_BITS = 14
 # A document on at least this share of a period's rows is reported as repeated.
 REPEATED_SHARE = 0.002
 
-# The rows of one document are spread over up to this many tasks.
-SALTS = 4096
-
 
 def duplicate_clients(valued: DataFrame) -> DataFrame:
     """The clients with several rows in a period: the row that is kept and the best one dropped."""
@@ -95,18 +93,23 @@ def merge_priorities(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     )
 
 
-def with_known_clients(rows: DataFrame, earlier: DataFrame) -> DataFrame:
-    """Add ``is_known``: whether the row's ``key_value`` also occurs in the ``earlier`` rows.
+def with_client_kind(rows: DataFrame, training: DataFrame) -> DataFrame:
+    """Add ``client_kind``: what a model knows of the row's client, given its ``training`` rows with their ``split``.
 
-    A placeholder document would send much of a period to one task. The rows are therefore salted,
-    and the answer is looked up once for each document and salt that occur together.
+    A client is ``fitted`` if one of its rows was in the train split, else ``tested`` if one was in the
+    test split, else ``new``. A ``missing`` document and a ``placeholder`` of only zeros are nobody's.
     """
-    client = F.coalesce("key_value", F.lit("")).alias("client")
-    salted = materialize(rows.select("*", client, F.pmod(F.hash("row_id"), F.lit(SALTS)).alias("salt")))
-    known = earlier.select(F.col("key_value").alias("client")).distinct()
-    answers = salted.select("client", "salt").distinct().join(known, "client").withColumn("is_known", F.lit(True))
-    answered = salted.join(answers, ["client", "salt"], "left").fillna({"is_known": False})
-    return answered.select(*rows.columns, "is_known")
+    used = training.where("split IN ('train', 'test')")
+    seen = used.groupBy("key_value").agg(F.max(F.col("split") == "train").alias("was_fitted"))
+    kind = (
+        F.when(F.col("key_value").isNull(), "missing")
+        .when(F.col("key_value").rlike(r"\A0+\z"), "placeholder")
+        .when(F.col("was_fitted"), "fitted")
+        .when(~F.col("was_fitted"), "tested")
+        .otherwise("new")
+    )
+    answered = salted_join(materialize(rows), seen, ["key_value"], "row_id")
+    return answered.select(*rows.columns, kind.alias("client_kind"))
 
 
 def estimated_reach(rows: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from propensa.functions.value import freshness_segment
 from propensa.models.scoring import score_cleaned
 from propensa.operators import auc, lift
-from propensa.operators.clients import with_known_clients
+from propensa.operators.clients import with_client_kind
 from propensa.operators.drift import ALERT_PSI, Baseline, drift_from_previous_period, psi_by_bin, score_values
 from propensa.plans.monitoring import MONITORED_COLUMNS, monitor, segment_metrics
 from propensa.plans.workspace import Workspace
@@ -65,13 +65,13 @@ def auc_decay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def new_client_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each period's AUC on clients known from training with its AUC on new clients.
+    """Compare each period's AUC on the clients that the model was fitted on with its AUC on the others.
 
     Training splits by row, not by client, so a model can score well by recognising people.
     """
-    training = inputs.post_rows(spark, data_dir, "train_rows")
+    training = inputs.post_rows(spark, data_dir, "train_rows").join(inputs.training_scores(spark, data_dir), "row_id")
     labelled = inputs.labelled_scores(spark, data_dir).select(*MONITORED_COLUMNS, "key_value")
-    return auc.exact_auc(with_known_clients(labelled, training), ["period_no", "is_known"])
+    return auc.exact_auc(with_client_kind(labelled, training), ["period_no", "client_kind"])
 
 
 def approx_auc(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from propensa.queries import inputs_sql as sql
 
-_PERIOD_METRICS = f"""
+PERIOD_METRICS = f"""
 SELECT period_no, n_scored, n_labelled, psi AS psi_score, {sql.flag('psi')} AS psi_flag,
     coalesce(psi >= 0.25, false) AS requires_retraining, auc, recall_at_50
 FROM (SELECT period_no, count(score) AS n_scored, count(score + label) AS n_labelled FROM scored GROUP BY ALL)
@@ -14,7 +14,7 @@ LEFT JOIN (
 LEFT JOIN drift ON batch = period_no
 """
 
-MONITOR_PERIODS = f"WITH {sql.SCORED}, {sql.TRAIN_BASELINE}, {sql.PERIOD_VALUES}, {sql.DRIFT} {_PERIOD_METRICS}"
+MONITOR_PERIODS = f"WITH {sql.SCORED}, {sql.TRAIN_BASELINE}, {sql.PERIOD_VALUES}, {sql.DRIFT} {PERIOD_METRICS}"
 
 # The period rows as the latest stored model scores them, and their drift from its training scores.
 STORED_MODEL_DRIFT = f"""
@@ -27,7 +27,7 @@ baseline AS (SELECT 0 AS base, predictions AS value FROM of_training),
 
 MONITOR_STORED_MODEL = f"""
 WITH RECURSIVE {STORED_MODEL_DRIFT}
-SELECT * EXCLUDE (n_scored, n_labelled) FROM ({_PERIOD_METRICS})
+SELECT * EXCLUDE (n_scored, n_labelled) FROM ({PERIOD_METRICS})
 """
 
 PSI_BINS = f"""
@@ -83,9 +83,20 @@ FROM (SELECT *, max(auc) FILTER (data_set = 'train') OVER () AS auc_train FROM m
 
 NEW_CLIENT_AUC = f"""
 WITH {sql.SCORED},
-flagged AS (SELECT *, coalesce(key_value IN (SELECT key_value FROM train_rows), false) AS is_known FROM labelled)
-SELECT period_no, is_known, n_positive, n_rows - n_positive AS n_negative, auc
-FROM ({sql.auc_by('period_no, is_known', 'flagged')})
+used AS (SELECT key_value, split FROM train_rows JOIN train_scores USING (row_id)),
+classed AS (
+    SELECT *,
+        CASE
+            WHEN key_value IS NULL THEN 'missing'
+            WHEN regexp_full_match(key_value, '0+') THEN 'placeholder'
+            WHEN key_value IN (SELECT key_value FROM used WHERE split = 'train') THEN 'fitted'
+            WHEN key_value IN (SELECT key_value FROM used WHERE split = 'test') THEN 'tested'
+            ELSE 'new'
+        END AS client_kind
+    FROM labelled
+)
+SELECT period_no, client_kind, n_positive, n_rows - n_positive AS n_negative, auc
+FROM ({sql.auc_by('period_no, client_kind', 'classed')})
 """
 
 ROC_CURVE = f"""
