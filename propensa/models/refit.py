@@ -3,7 +3,7 @@
 A tree's new values depend on those of all trees before it, so there is one pass over the rows per
 tree. To keep those passes light, the rows are routed through all trees once and packed into *blocks*
 of some thousand rows that hold only their labels, margins and leaves: about a byte per row and tree.
-A pass needs no shuffle and returns three sums per leaf and task.
+A pass shuffles three sums per leaf and task, and returns their totals.
 """
 
 from collections.abc import Iterator, Sequence
@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 
 from propensa.models.scoring import labelled_inputs
 from propensa.models.trees import Tree, as_inputs, probabilities, tested_inputs
-from propensa.runtime import materialize, ship_with_tasks
+from propensa.runtime import collect_small, materialize, ship_with_tasks
+from propensa.sources.tables import typed_columns
 
 LEARNING_RATE = 0.05
 
@@ -26,6 +27,7 @@ LEAF_PENALTY = 1.0
 TREES_PER_CHECKPOINT = 24
 
 _BLOCK = "labels binary, margins binary, leaves array<binary>"
+_SUMS = ("n_rows", "residual", "weight")
 
 ship_with_tasks(__name__)
 
@@ -74,15 +76,18 @@ def _leaf_sums(blocks: DataFrame, fitted: Sequence[np.ndarray], n_nodes: int) ->
     """Rows, residual and weight for each position of the tree that follows the ``fitted`` ones."""
 
     def task_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((3, n_nodes))
+        sums = np.zeros((len(_SUMS), n_nodes))
         for labels, margins, (reached,) in _unpack(batches, fitted):
             p = probabilities(margins)
             sums += [np.bincount(reached, amounts, n_nodes) for amounts in (None, labels - p, p * (1 - p))]
-        yield pa.record_batch({"sums": [sums.tobytes()]})
+        yield pa.record_batch({"node": np.arange(n_nodes), **dict(zip(_SUMS, sums))})
 
     needed = blocks.selectExpr("labels", "margins", f"slice(leaves, 1, {len(fitted) + 1}) AS leaves")
-    per_task = needed.mapInArrow(task_sums, "sums binary").collect()
-    return sum((np.frombuffer(row.sums) for row in per_task), np.zeros(3 * n_nodes)).reshape(3, n_nodes)
+    per_task = needed.mapInArrow(task_sums, f"node long, {typed_columns(_SUMS, 'double')}")
+    totals = np.zeros((len(_SUMS), n_nodes))
+    for node, *sums in collect_small(per_task.groupBy("node").sum(*_SUMS), n_nodes):
+        totals[:, node] = sums
+    return totals
 
 
 def _pack(labels: np.ndarray, margins: np.ndarray, leaves: Sequence[np.ndarray]) -> pa.RecordBatch:

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from propensa.operators.ordering import SLICE, Slices, in_slices, up_to_here
+from propensa.operators.ordering import SLICE, Slices, in_value_ranges, up_to_here
 from propensa.runtime import collect_small, local_table, lookup, materialize
 
 # An estimated AUC counts scores in this many equal bins and is enclosed at least this tightly.
@@ -24,7 +24,7 @@ def pair_counts(labelled: DataFrame, by: Sequence[str]) -> DataFrame:
     A pair gives two points if the buyer scores higher and one if the two tie, of ``max_points``.
     """
     ties = _label_counts(labelled, [*by, "score"])
-    scores = in_slices(ties, [*by, "score"]).withColumn("points", _pairs("n_positive", "n_negative"))
+    scores = in_value_ranges(ties, "score").withColumn("points", _pairs("n_positive", "n_negative"))
     slices = _combine(scores, [*by, SLICE], "score", F.count("*").alias("n_distinct"))
     whole = _combine(slices, by, SLICE, F.sum("n_distinct").alias("n_distinct"))
     return whole.withColumn("max_points", 2 * _pairs("n_positive", "n_negative"))

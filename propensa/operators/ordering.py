@@ -10,6 +10,7 @@ checkpointed before they are counted, so that the counts and the rows see the sa
 """
 
 import json
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import accumulate
@@ -17,7 +18,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from propensa.runtime import lookup, materialize
+from propensa.runtime import lookup, materialize, pinned
 
 SLICE = "_slice"
 
@@ -29,6 +30,23 @@ def in_slices(df: DataFrame, order: Order) -> DataFrame:
     return df.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id())
 
 
+def in_value_ranges(df: DataFrame, column: str) -> DataFrame:
+    """Number about equally full ranges of a numeric column upwards in ``SLICE``, without moving a row.
+
+    The bounds are sketched once and are then constants. Equal values share a range, so they should be few.
+    """
+    rows, n_ranges = pinned(df), int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = _constant([k / n_ranges for k in range(n_ranges)], "array<double>")
+    (quantiles,) = rows.agg(F.percentile_approx(F.col(column).cast("double"), shares, 10 * n_ranges)).first()
+    bounds = _constant(sorted(set(filter(math.isfinite, quantiles or []))), "array<double>")
+
+    def bisect(passed: Column, step: Column) -> Column:
+        return F.when(F.col(column) > F.get(bounds, passed + step - 1), passed + step).otherwise(passed)
+
+    steps = _constant([1 << bit for bit in reversed(range(n_ranges.bit_length()))], "array<int>")
+    return rows.withColumn(SLICE, F.aggregate(steps, F.lit(0), bisect))
+
+
 def up_to_here(by: Sequence[str], order: Order) -> WindowSpec:
     """The window from a group's first row to the current one."""
     ordered = Window.partitionBy(*by).orderBy(*order)
@@ -60,7 +78,7 @@ def with_position(df: DataFrame, order: Order) -> DataFrame:
     shifts = [0] * (slices[-1][SLICE] + 1 if slices else 0)
     for (number, last, _), end in zip(slices, accumulate(n for _, _, n in slices)):
         shifts[number] = end - last
-    shift = F.get(F.from_json(F.lit(json.dumps(shifts)), "array<bigint>"), SLICE)
+    shift = F.get(_constant(shifts, "array<bigint>"), SLICE)
     return rows.select(*df.columns, (F.col("_serial") + shift).alias("position"))
 
 
@@ -102,3 +120,8 @@ def _numbered_slices(df: DataFrame, order: Order) -> DataFrame:
     """Sorted, checkpointed slices whose ``_serial`` rises by one from row to row of a slice."""
     in_order = in_slices(df, order).sortWithinPartitions(*order)
     return materialize(in_order.withColumn("_serial", F.monotonically_increasing_id()))
+
+
+def _constant(values: list, array_type: str) -> Column:
+    """An array as one literal, however long it is."""
+    return F.from_json(F.lit(json.dumps(values)), array_type)

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from propensa.operators.drift import Baseline, psi_summary
 from propensa.operators.scores import read_scores
 from propensa.plans.workspace import Workspace
-from propensa.runtime import materialize
+from propensa.runtime import distinct_values, materialize
 from propensa.sources.keyed_table import KeyedTable
 from propensa.streaming.runner import each_batch, start
 
@@ -26,19 +26,25 @@ def track_daily_psi(
 ) -> StreamingQuery:
     """Keep ``daily_psi`` current; late scores count on their own day.
 
-    The state is a count per day and bin. It belongs to ``baseline``: a new one needs a new workspace.
+    A stored table holds a count per day and bin, and a batch reads and rewrites only the days that it
+    touches. The counts belong to ``baseline``: a new one needs a new workspace.
     """
-    table = daily_psi(scores.sparkSession, workspace)
+    spark, key = scores.sparkSession, ("score_date", "value")
+    columns = "score_date date, value double, n bigint"
+    counts = KeyedTable(spark, workspace.table("daily_score_counts"), columns, key, "score_date")
     valid = read_scores(scores, ["scored_at"]).where("score IS NOT NULL")
-    counts = valid.groupBy(F.to_date("scored_at").alias("score_date"), _stand_in(baseline).alias("value")).agg(
-        F.count("*").alias("n")
-    )
+    binned = valid.select(F.to_date("scored_at").alias("score_date"), _stand_in(baseline).alias("value"))
 
-    def update(all_counts: DataFrame, batch_id: int) -> None:
-        compared = baseline.compare(materialize(all_counts), ["score_date"], weight="n")
-        table.upsert(psi_summary(compared, ["score_date"]), batch_id)
+    def add_up(stored: DataFrame, new: DataFrame) -> DataFrame:
+        return stored.unionByName(new).groupBy(*key).agg(F.sum("n").alias("n"))
 
-    return start(counts, each_batch(update, "complete"), "daily_psi", workspace, every)
+    def update(batch: DataFrame, batch_id: int) -> None:
+        new = materialize(batch.groupBy(*key).agg(F.count("*").alias("n")))
+        counts.merge(new, add_up, batch_id)
+        compared = baseline.compare(counts.read(distinct_values(new, "score_date")), ["score_date"], weight="n")
+        daily_psi(spark, workspace).upsert(psi_summary(compared, ["score_date"]), batch_id)
+
+    return start(binned, each_batch(update), "daily_psi", workspace, every)
 
 
 def _stand_in(baseline: Baseline) -> Column:

@@ -1,15 +1,26 @@
 """Properties of the plans that only matter on large inputs, and so are easy to lose unnoticed."""
 
 import re
+from datetime import datetime
+from pathlib import Path
 
 import pytest
 
 from propensa import runtime
+from propensa.models.refit import refit_leaves
 from propensa.models.scoring import score_cleaned
+from propensa.models.trees import Node, Tree
+from propensa.operators.auc import exact_auc
+from propensa.operators.dashboard import top_rows
+from propensa.operators.drift import Baseline
+from propensa.operators.ordering import in_value_ranges
 from propensa.operators.priority import best_per_client
-from propensa.queries import campaign, inputs, monitoring
-from propensa.runtime import collect_small, default_settings, lookup, materialize, shared_folder
-from propensa.sources.tables import read_wide
+from propensa.plans import ingest
+from propensa.queries import campaign, extracts, inputs, monitoring
+from propensa.runtime import collect_small, default_settings, local_table, lookup, materialize, shared_folder
+from propensa.sources.tables import read_stream
+from propensa.streaming.drift import track_daily_psi
+from tests.support import awkward
 
 
 @pytest.fixture
@@ -21,6 +32,15 @@ def plan_of(capsys):
     return explain
 
 
+@pytest.fixture
+def checkpoints(spark, monkeypatch):
+    """The columns of each DataFrame that is checkpointed during a test."""
+    seen, frame = [], type(spark.range(0))
+    checkpoint = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda df: seen.append(df.columns) or checkpoint(df))
+    return seen
+
+
 def test_a_report_reads_only_its_columns(spark, small_dir, plan_of):
     scans = re.findall(r"ReadSchema: struct<(.*)>", plan_of(monitoring.threshold_sweep(spark, small_dir)))
     assert sorted(scans) == ["row_id:bigint,period_no:int,target:string", "row_id:bigint,predictions:double"]
@@ -33,17 +53,58 @@ def test_cleaning_and_scoring_need_no_shuffle_and_push_the_period_down(spark, sm
     assert "EqualTo(period_no,10)" in plan
 
 
-def test_only_a_table_that_would_leave_cores_idle_is_shuffled_for_parsing(spark, large_dir, tmp_path, plan_of):
-    one_file = read_wide(spark, large_dir, "train_rows")
-    one_file.write.parquet(str(tmp_path / "train_rows.parquet"))
-    assert "Exchange" in plan_of(one_file)
-    assert "Exchange" not in plan_of(read_wide(spark, str(tmp_path), "train_rows"))
+@pytest.mark.parametrize("query", [extracts.preprocess_periods, extracts.prepare_training_data])
+def test_cleaned_rows_are_shown_without_a_join_or_a_shuffle(spark, small_dir, plan_of, query):
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert not re.search("Exchange|Join", plan_of(query(spark, small_dir)))
+
+
+def test_period_files_are_split_once_and_their_text_is_not_copied(spark, tmp_path, workspace, plan_of, checkpoints):
+    (tmp_path / "p1_a.csv").write_text("key_value\n1\n")
+    plan = plan_of(ingest.read_period_folder(spark, str(tmp_path), 1, workspace))
+    assert "Scan parquet" in plan and "Generate" not in plan
+    assert not any("line_text" in columns for columns in checkpoints)
+
+
+def test_auc_shuffles_the_distinct_scores_once_after_counting_them(spark, plan_of):
+    labelled = spark.range(100).selectExpr("0 AS period_no", "id / 100 AS score", "int(id % 2) AS label")
+    exchanges = re.findall(r"Exchange (\w+)\((.*?), \d+\)", plan_of(exact_auc(labelled, ["period_no"]), "simple"))
+    keys = [(kind, re.sub(r"#\d+", "", columns)) for kind, columns in exchanges]
+    assert keys == [("hashpartitioning", "period_no"), ("hashpartitioning", "period_no, _slice")]
+    assert in_value_ranges(labelled, "score").groupBy("_slice").count().where("count > 40").isEmpty()
+
+
+def test_the_top_rows_are_found_without_ranking_all_rows(spark, small_dir, checkpoints):
+    assert campaign.dashboard_top20(spark, small_dir).count() > 0
+    assert checkpoints == []
+
+
+def test_refitting_collects_no_more_for_more_tasks(spark, awkward_dir, monkeypatch):
+    cleaned, sizes = inputs.cleaned_rows(spark, awkward_dir).repartition(12), []
+    collect = type(cleaned).collect
+    monkeypatch.setattr(type(cleaned), "collect", lambda df: sizes.append(len(rows := collect(df))) or rows)
+    refit_leaves(cleaned, [Tree(0, (Node(leaf_value=0.0),))])
+    assert sizes == [1]
+
+
+def test_a_flat_baseline_stream_rewrites_only_the_days_of_a_batch(spark, tmp_path, workspace):
+    baseline = Baseline.exact(local_table(spark, [(0.4,), (0.4,)], "value double"))
+
+    def arrive(day):
+        rows = [{"row_id": day, "scored_at": datetime(2025, 1, day), "predictions": day / 10}]
+        awkward.write_rows(tmp_path / "period_scores.parquet" / f"{day}.parquet", "period_scores", rows)
+        query = track_daily_psi(read_stream(spark, str(tmp_path), "period_scores"), baseline, workspace)
+        query.awaitTermination()
+        assert not query.lastProgress.stateOperators
+        return set(Path(workspace.table("daily_score_counts")).glob("_part=2025-01-01/*/*.parquet"))
+
+    assert arrive(1) == arrive(2) != set()
 
 
 def test_hot_clients_and_periods_are_reduced_before_the_shuffle(spark, small_dir, plan_of):
     assert "partial_max_by" in plan_of(best_per_client(inputs.scored_rows(spark, small_dir)))
-    for query in (campaign.dashboard_top20, campaign.duplicate_client_report):
-        assert re.search(r"WindowGroupLimit .*Partial", plan_of(query(spark, small_dir), "simple"))
+    for result in (top_rows(inputs.scored_rows(spark, small_dir)), campaign.duplicate_client_report(spark, small_dir)):
+        assert re.search(r"WindowGroupLimit .*Partial", plan_of(result, "simple"))
 
 
 def test_only_a_table_of_proven_size_is_broadcast_or_collected(spark, plan_of, monkeypatch):
@@ -51,6 +112,8 @@ def test_only_a_table_of_proven_size_is_broadcast_or_collected(spark, plan_of, m
     with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert "Broadcast" in plan_of(spark.range(99).join(lookup(spark.range(10)), "id"))
         assert "Broadcast" not in plan_of(spark.range(99).join(lookup(spark.range(11)), "id"))
+        monkeypatch.setattr(runtime, "SMALL_TABLE_BYTES", 40)
+        assert "Broadcast" not in plan_of(spark.range(99).join(lookup(spark.range(10)), "id"))
     with pytest.raises(ValueError, match="at most 10"):
         collect_small(spark.range(11), 10)
 
