@@ -1,4 +1,4 @@
-"""The campaign dashboard of one delivered period, read from the stored TLV table."""
+"""The campaign dashboard of one delivered period, read from the stored TLV table or from an export."""
 
 from typing import NamedTuple
 
@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from propensa.operators import dashboard
 from propensa.plans.workspace import Workspace
+from propensa.runtime import union_all
 from propensa.schema import GROUP
 from propensa.sources.sinks import stored_periods
+from propensa.sources.tlv_files import list_tlv, read_tlv
 
 
 class Report(NamedTuple):
@@ -25,7 +27,28 @@ def period_report(spark: SparkSession, workspace: Workspace, period: int | None
     shown = dashboard.opening_period(periods) if period is None else period
     if shown not in periods:
         raise FileNotFoundError(f"There is no such TLV table to report on; delivered periods: {periods}")
-    rows = spark.read.parquet(workspace.table("tlv")).where(F.col("period_no") == shown)
+    return _report(spark.read.parquet(workspace.table("tlv")).where(F.col("period_no") == shown))
+
+
+def file_report(spark: SparkSession, folder: str, file_name: str | None = None) -> Report:
+    """The dashboard of one TLV export in a folder, by default of the last by name."""
+    paths = [path for path in list_tlv(spark, folder) if file_name in (None, path.rpartition("/")[2])]
+    if not paths:
+        raise FileNotFoundError(f"There is no {file_name or 'TLV file'} in {folder} to report on")
+    period = F.regexp_extract("file_name", r"_(-?[0-9]+)\.csv\z", 1).try_cast("int")
+    return _report(read_tlv(spark, paths[-1:]).withColumn("period_no", period))
+
+
+def all_file_reports(spark: SparkSession, workspace: Workspace) -> DataFrame:
+    """The dashboards of all of a workspace's TLV exports as one table, by ``source`` and ``file_name``."""
+    rows = union_all(
+        read_tlv(spark, list_tlv(spark, folder)).withColumn("source", F.lit(source))
+        for source, folder in workspace.tlv_folders.items()
+    )
+    return dashboard.sections(rows, ["source", "file_name"])
+
+
+def _report(rows: DataFrame) -> Report:
     return Report(
         dashboard.headline_figures(rows).drop("is_default"),
         dashboard.group_profile(rows).orderBy(GROUP),

@@ -50,3 +50,8 @@ class Workspace:
     def destinations(self) -> dict[str, str]:
         """The replica folder of each destination."""
         return {name: self.replica_dirs.get(name, self.folder(f"replica/{name}")) for name in DESTINATIONS}
+
+    @property
+    def tlv_folders(self) -> dict[str, str]:
+        """The folders of the TLV exports: one for the ``main`` flow, one for a ``handover`` of outside scores."""
+        return {source: self.folder(f"tlv_files/{source}") for source in ("main", "handover")}

@@ -1,5 +1,6 @@
 """What the dashboard and the reports on priorities give, in DuckDB SQL."""
 
+from propensa.queries.delivery_sql import HANDED_OVER
 from propensa.queries.inputs_sql import GROUPED, number, with_groups
 from propensa.queries.scoring_sql import UPSERT_RESCORED_ROWS
 
@@ -76,3 +77,28 @@ rescored AS (
 SELECT period_no, coalesce(grouped.grp, 0) AS old_group, coalesce(regrouped.grp, 0) AS new_group, count(*) AS n_rows
 FROM grouped JOIN ({with_groups('rescored')}) regrouped USING (row_id, period_no) GROUP BY ALL
 """
+
+REPORT_TLV_FILES = f"""
+WITH {GROUPED}, {HANDED_OVER},
+exported AS (
+    SELECT 'main' AS source, format('output_tlv_extrac_{{}}.csv', period_no) AS file_name,
+        row_id, key_value, score, tlv, amount, grp
+    FROM grouped
+    UNION ALL
+    SELECT 'handover', format('output_tlv_{{}}_{{}}.csv', model_name, period_name),
+        record_no, key_value, score, tlv, amount, grp
+    FROM paired
+),
+members AS (
+    SELECT *, 'all' AS section, 0 AS item_no FROM exported
+    UNION ALL
+    SELECT *, 'group', grp FROM exported WHERE grp IS NOT NULL
+    UNION ALL
+    SELECT *, 'top', row_number() OVER (PARTITION BY source, file_name ORDER BY tlv DESC NULLS LAST, row_id) AS place
+    FROM exported QUALIFY place <= 20
+)
+SELECT source, file_name, section, item_no::INT AS item_no, count(*) AS clientes, avg(score) AS score_promedio,
+    avg(tlv) AS tlv_promedio, avg(amount) AS monto_promedio, max(key_value) FILTER (section = 'top') AS key_value,
+    max(grp) FILTER (section = 'top') AS grupo_ejec_tlv
+FROM members GROUP BY ALL
+"""

@@ -14,7 +14,7 @@ from propensa.queries.inputs import RUN_DATE, all_periods, scored_rows
 from propensa.runtime import run_together
 from propensa.schema import GROUP, TLV
 from propensa.sources import handover
-from propensa.sources.replica_files import read_replicas
+from propensa.sources.replica_files import read_model_replicas, read_replicas
 from propensa.sources.sinks import write_periods
 from propensa.sources.tables import read_table
 
@@ -54,6 +54,14 @@ def postprocess_score_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return grouped.select("post_file", "record_no", "key_value", "prob", TLV, GROUP)
 
 
+def deliver_score_files(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Take each sound pair of handed-over files to three replicas, and read back what ``s3`` then holds."""
+    workspace = Workspace.fresh(spark)
+    delivery.deliver_handover(read_table(spark, data_dir, "handover_lines"), workspace, run_date)
+    delivered = read_model_replicas(spark, workspace.destinations["s3"], DEFAULT_CAMPAIGN)
+    return delivered.fillna("", ["coddoc", "variable3"])
+
+
 def replica_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the clients added, removed or regrouped since the previous period."""
     return clients.change_feed(clients.group_moves(*_priorities(spark, data_dir)))

@@ -57,24 +57,38 @@ FROM named own LEFT JOIN named partner
     ON partner.period_name = own.period_name AND partner.model_name = own.model_name AND partner.kind != own.kind
 """
 
-POSTPROCESS_SCORE_FILES = f"""
-WITH {sql.csv_records('handover_lines')},
+# ``numbered``: the records of all handed-over files. ``paired``: those of the sound pairs, with TLV and group.
+HANDED_OVER = f"""{sql.csv_records('handover_lines')},
 numbered AS (
     SELECT *, row_number() OVER (PARTITION BY file_path ORDER BY line_no) AS record_no,
-        fields[coalesce(list_position(header, 'predictions'), 1)] AS score_cell
-    FROM records JOIN ({VALIDATE_SCORE_FILES}) USING (file_path) WHERE status = 'ok'
+        fields[coalesce(list_position(header, 'predictions'), 1)] AS score_cell,
+        {sql.number('score_cell')} AS predictions
+    FROM records JOIN ({VALIDATE_SCORE_FILES}) USING (file_path)
 ),
 matched AS (
-    SELECT file_path, record_no, {sql.csv_cells(POST_COLUMNS)}, {sql.SCORE} AS score
-    FROM numbered JOIN (
-        SELECT period_name, model_name, record_no, {sql.number('score_cell')} AS predictions
-        FROM numbered WHERE kind = 'score'
-    ) USING (period_name, model_name, record_no)
-    WHERE kind = 'post'
+    SELECT file_path, period_name, model_name, record_no, {sql.POST_TEXT}, score
+    FROM (SELECT *, {sql.csv_cells(POST_COLUMNS)} FROM numbered WHERE kind = 'post' AND status = 'ok')
+    JOIN (SELECT period_name, model_name, record_no, {sql.SCORE} AS score FROM numbered WHERE kind = 'score')
+        USING (period_name, model_name, record_no)
+),
+paired AS ({sql.with_groups('matched', 'file_path', 'record_no')})"""
+
+POSTPROCESS_SCORE_FILES = f"""
+WITH {HANDED_OVER}
+SELECT file_path AS post_file, record_no, key_value, score AS prob, tlv AS puntuacion_tlv, grp AS grupo_ejec_tlv
+FROM paired
+"""
+
+DELIVER_SCORE_FILES = f"""
+WITH {HANDED_OVER}
+SELECT model_name, period_name, partition AS codmes, '1' AS tipdoc, coalesce(key_value, '') AS coddoc,
+    tlv AS puntuacion, 'EC_OMNICANAL' AS modelo, '20260115' AS fec_replica, grp AS grupo_ejec, score,
+    if(tlv IS NULL, NULL, row_number() OVER (PARTITION BY file_path ORDER BY tlv DESC NULLS LAST, record_no)) AS orden,
+    {sql.CLIENT_CODE} AS variable1, amount AS variable2, '' AS variable3
+FROM (
+    SELECT * FROM paired
+    QUALIFY row_number() OVER (PARTITION BY file_path, key_value ORDER BY tlv DESC NULLS LAST, record_no) = 1
 )
-SELECT file_path AS post_file, record_no, {sql.text('key_value')} AS key_value, score AS prob,
-    tlv AS puntuacion_tlv, grp AS grupo_ejec_tlv
-FROM ({sql.with_groups('matched', 'file_path', 'record_no')})
 """
 
 _PRIORITIES = f"{sql.GROUPED}, priorities AS (SELECT * FROM kept WHERE key_value IS NOT NULL AND tlv IS NOT NULL)"

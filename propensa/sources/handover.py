@@ -6,16 +6,17 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from propensa.functions.cells import as_number, as_score
-from propensa.operators.ordering import with_rank
-from propensa.runtime import lookup
-from propensa.schema import POST_COLUMNS
+from propensa.functions.cells import as_label, as_number, as_score
+from propensa.operators.ordering import up_to_here
+from propensa.runtime import materialize
+from propensa.schema import POST_COLUMNS, TARGET
 from propensa.sources import csv_lines
 
 PAIR = ("period_name", "model_name")
 
 _POST_NAME = r"\Apost_([0-9]+)_([^_]+)\.csv\z"
 _SCORE_NAME = r"\Ainference_([^_]+)_([0-9]+)\.csv\z"
+_RAW_NAME = r"\Ap([0-9]+)_[^/]*\.csv\z"
 
 
 def check_files(lines: DataFrame) -> DataFrame:
@@ -49,21 +50,52 @@ def check_files(lines: DataFrame) -> DataFrame:
 
 def match_by_position(lines: DataFrame, checked: DataFrame) -> DataFrame:
     """The records of the sound pairs: ``post_file``, ``record_no``, the post columns and ``score``."""
-    sound = checked.where("status = 'ok'").select("file_path", "kind", *PAIR)
-    files = csv_lines.describe_files(lines).join(sound, "file_path")
-    # Scores stand in the column "predictions", or else in the first.
-    score_place = F.greatest(F.array_position("header", "predictions") - 1, F.lit(0)).cast("int")
-    layouts = csv_lines.with_layout(files.withColumn("score_place", score_place), POST_COLUMNS)
-
-    wanted = lines.where(csv_lines.is_record()).join(lookup(sound.select("file_path")), "file_path")
-    numbered = with_rank(wanted, ["file_path"], ["line_no"]).withColumnRenamed("rank", "record_no")
-    records = csv_lines.split_records(numbered, layouts)
+    files = materialize(_described(lines, checked.where("status = 'ok'")))
+    posts = csv_lines.numbered_records(lines, csv_lines.with_layout(files.where("kind = 'post'"), POST_COLUMNS))
     position = [*PAIR, "record_no"]
-    posts = csv_lines.named_cells(records.where("kind = 'post'"), POST_COLUMNS, ["file_path", *position])
-    scores = (
-        records.where("kind = 'score'")
-        .withColumn("cell", F.get("fields", "score_place"))
-        .withColumn("number", as_number("cell"))
-        .select(*position, as_score("number").alias("score"))
+    cells = csv_lines.named_cells(posts, POST_COLUMNS, ["file_path", *position])
+    scores = _scores(lines, files.where("kind = 'score'")).select(*position, "score")
+    return cells.withColumnRenamed("file_path", "post_file").join(scores, position)
+
+
+def match_labels(score_lines: DataFrame, raw_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Give the records of score files the labels at the same positions of their period's raw files.
+
+    The raw files ``p<period>_*.csv`` of a period count as one, in name order. Returns the score files,
+    with ``n_records``, ``n_raw_records`` and a ``status``; and their records, with ``score`` and ``label``.
+    Only a file whose status is ``matched``, as opposed to ``count_mismatch`` or ``no_raw_file``, gets labels.
+    """
+    period_name = F.regexp_extract("file_path", _RAW_NAME, 1)
+    raw_files = csv_lines.describe_files(raw_lines).withColumn("period_name", period_name).where("period_name != ''")
+    earlier = F.sum("n_records").over(up_to_here(["period_name"], ["file_path"])) - F.col("n_records")
+    raw_files = materialize(raw_files.withColumn("earlier", earlier))
+
+    n_raw = F.col("n_raw_records")
+    status = F.when(n_raw.isNull(), "no_raw_file").when(n_raw == F.col("n_records"), "matched")
+    files = materialize(
+        _described(score_lines, check_files(score_lines).where("kind = 'score'"))
+        .join(raw_files.groupBy("period_name").agg(F.sum("n_records").alias("n_raw_records")), "period_name", "left")
+        .withColumn("status", status.otherwise("count_mismatch"))
+    )
+
+    raw = csv_lines.numbered_records(raw_lines, csv_lines.with_layout(raw_files, [TARGET]))
+    labels = csv_lines.named_cells(raw, [TARGET], ["period_name", "earlier", "record_no"]).select(
+        "period_name", (F.col("earlier") + F.col("record_no")).alias("record_no"), as_label(TARGET).alias("label")
     )
-    return posts.withColumnRenamed("file_path", "post_file").join(scores, position)
+    records = _scores(score_lines, files).join(labels, ["period_name", "record_no"], "left")
+    return (
+        files.select("file_path", "n_records", "n_raw_records", "status"),
+        records.selectExpr("file_path", "record_no", "score", "if(status = 'matched', label, NULL) AS label"),
+    )
+
+
+def _described(lines: DataFrame, checked: DataFrame) -> DataFrame:
+    return csv_lines.describe_files(lines).join(checked.select("file_path", "kind", *PAIR), "file_path")
+
+
+def _scores(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """The numbered records of score files with their ``score``: column ``predictions``, or else the first."""
+    place = F.greatest(F.array_position("header", "predictions") - 1, F.lit(0)).cast("int")
+    layouts = files.withColumns({"place": place, "width": F.size("header")}).drop("header")
+    cells = csv_lines.numbered_records(lines, layouts).withColumn("cell", F.get("fields", "place"))
+    return cells.withColumn("number", as_number("cell")).withColumn("score", as_score("number"))
