@@ -45,20 +45,20 @@ def with_recall(confusion: DataFrame) -> DataFrame:
     return confusion.withColumn("recall_at_50", rate("true_positives", buyers))
 
 
-def with_deciles(scored: DataFrame, bands: int = DECILES) -> DataFrame:
+def with_deciles(scored: DataFrame, bands: int = DECILES, by: str = "period_no") -> DataFrame:
     """Add each row's ``score_rank`` and ``decil`` in its period; 1 is best. No label is needed."""
-    ranked = with_rank(scored, ["period_no"], [F.desc("score"), "row_id"])
+    ranked = with_rank(scored, [by], [F.desc("score"), "row_id"])
     decile = equal_band("rank", "group_size", bands).alias("decil")
     return ranked.select(*scored.columns, F.col("rank").alias("score_rank"), decile)
 
 
-def recall_by_decile(labelled: DataFrame, bands: int = DECILES) -> DataFrame:
+def recall_by_decile(labelled: DataFrame, bands: int = DECILES, by: str = "period_no") -> DataFrame:
     """Rows, buyers and cumulative recall of every decile of each period, empty deciles included."""
-    deciles = with_deciles(labelled.select("period_no", "row_id", "score", "label"), bands)
+    deciles = with_deciles(labelled.select(by, "row_id", "score", "label"), bands, by)
     measures = {"clientes": F.lit(1), "positivos_decil": F.col("label")}
-    totals = _band_totals(deciles, ["period_no"], "decil", range(1, bands + 1), measures)
-    found = F.sum("positivos_decil").over(up_to_here(["period_no"], ["decil"]))
-    buyers = F.sum("positivos_decil").over(Window.partitionBy("period_no"))
+    totals = _band_totals(deciles, [by], "decil", range(1, bands + 1), measures)
+    found = F.sum("positivos_decil").over(up_to_here([by], ["decil"]))
+    buyers = F.sum("positivos_decil").over(Window.partitionBy(by))
     return totals.withColumn("recall_acumulado", rate(found, buyers))
 
 

@@ -1,5 +1,7 @@
 """Writing a job's output tables so that a rerun replaces its own part and nothing else."""
 
+import re
+
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
@@ -17,6 +19,9 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# The characters that Spark percent-encodes in the name of a partition's folder.
+_ESCAPED_IN_PARTITIONS = r"""[\x01-\x1f\x7f"#%'*/:=?\[\\\]^{]"""
+
 
 def replacing(df: DataFrame, *partition_by: str) -> DataFrameWriter:
     """A writer that replaces the partitions that ``df`` holds and leaves all others as they are."""
@@ -24,6 +29,15 @@ def replacing(df: DataFrame, *partition_by: str) -> DataFrameWriter:
     return writer.partitionBy(*partition_by)
 
 
+def replace_with_nothing(spark: SparkSession, path: str, column: str, value: object) -> None:
+    """Overwrite one partition of a table, if it is stored, with no rows; ``replacing`` would leave it as it is."""
+    escaped = re.sub(_ESCAPED_IN_PARTITIONS, lambda found: f"%{ord(found[0]):02X}", str(value))
+    partition = f"{path}/{column}={escaped}"
+    if Files(spark).exists(partition):
+        # Without partitions of its own, an empty table would still get a file.
+        write_table(local_table(spark, [], "part int, value int"), partition, "part")
+
+
 def write_periods(df: DataFrame, path: str) -> DataFrame:
     """Replace the periods of ``df`` in a Parquet table, and return the whole table as now stored."""
     replacing(df, "period_no").parquet(path)

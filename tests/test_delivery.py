@@ -7,13 +7,16 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from propensa.operators.priority import with_factors, with_groups, with_tlv
 from propensa.plans import delivery
 from propensa.plans.monitoring import monitor
 from propensa.plans.workspace import Workspace
 from propensa.runtime import local_table
-from propensa.sources.tables import read_table
+from propensa.sources.replica_files import read_model_replicas
+from propensa.sources.tables import LINES_SCHEMA, read_table
+from propensa.sources.tlv_files import list_tlv, read_tlv
 
 RUN_DATE = date(2026, 3, 2)
 SCORED = (
@@ -87,12 +90,36 @@ def test_postprocessing_reports_rows_and_scores_without_a_partner(spark, workspa
 
 def test_handed_over_pairs_get_an_output_and_other_files_are_reported(spark, awkward_dir, workspace):
     delivery.postprocess_handover(read_table(spark, awkward_dir, "handover_lines"), workspace)
-    outputs = spark.read.csv(workspace.folder("handover_tlv"), header=True).groupBy("name").count()
-    assert dict(outputs.collect()) == {"output_tlv_m_10": 50, "output_tlv_m_010": 12, "output_tlv_a b_1": 1}
+    outputs = read_tlv(spark, list_tlv(spark, workspace.tlv_folders["handover"])).groupBy("file_name").count()
+    assert dict(outputs.collect()) == {"output_tlv_m_10.csv": 50, "output_tlv_m_010.csv": 12, "output_tlv_a b_1.csv": 1}
     refused = spark.read.parquet(workspace.folder("quarantine/handover_files")).groupBy("status").count()
     assert dict(refused.collect()) == {"count_mismatch": 2, "no_partner": 1, "bad_name": 2}
 
 
+def test_each_model_of_a_period_gets_equal_replicas_and_a_rerun_replaces_only_its_own(spark, workspace):
+    def hand_over(documents):
+        files = {f"post_10_{model}.csv": ["key_value", document] for model, document in documents.items()}
+        files |= {f"inference_{model}_10.csv": ["predictions", "0.5"] for model in documents}
+        lines = [(name, *line) for name, text in files.items() for line in enumerate(text, start=1)]
+        delivery.deliver_handover(local_table(spark, lines, LINES_SCHEMA), workspace, RUN_DATE)
+
+    hand_over({"a": "old", "../b:%41*": "stays"})
+    hand_over({"a": "new"})
+    for folder in workspace.destinations.values():
+        delivered = read_model_replicas(spark, folder, "EC_OMNICANAL").select("model_name", "period_name", "coddoc")
+        assert sorted(delivered.collect()) == [("../b:%41*", "10", "stays"), ("a", "10", "new")]
+
+
+def test_monitoring_a_period_again_without_labels_leaves_it_no_deciles(spark, workspace):
+    rows = [(n, n // 20, n % 2, n / 40) for n in range(40)]
+    scored = local_table(spark, rows, "row_id bigint, period_no int, label int, score double")
+    monitor(scored, scored, workspace)
+    monitor(scored.where("period_no = 1").withColumn("label", F.lit(None).cast("int")), scored, workspace)
+    deciles = spark.read.csv(workspace.table("monitoring/recall_by_decile"), header=True)
+    assert deciles.groupBy("period_no").count().collect() == [(0, 10)]
+    assert not any("period_no=1" in path for path in deciles.inputFiles())
+
+
 def test_monitoring_writes_metrics_for_all_periods_and_deciles_for_labelled_ones(spark, workspace):
     rows = [(n, 1, n % 2, n / 20) for n in range(20)] + [(20 + n, 2, None, n / 40) for n in range(20)]
     scored = local_table(spark, rows, "row_id bigint, period_no int, label int, score double")
