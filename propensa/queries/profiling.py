@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from propensa.operators import clients, profiling
+from propensa.operators import clients, profiling, redundancy
 from propensa.queries.inputs import post_rows
 from propensa.runtime import union_all
-from propensa.sources.tables import read_table, read_wide
+from propensa.sources.tables import read_table
 
 
 def feature_cell_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each feature's missing, junk and numeric cells per period: what cleaning imputes."""
-    return profiling.cell_profile(read_wide(spark, data_dir, "period_rows"))
+    return profiling.cell_profile(read_table(spark, data_dir, "period_rows"))
 
 
 def lender_encoding_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,18 +34,23 @@ def month_stamp_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_drift_psi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the features that drifted from training, in their values or in how often they lack one."""
-    training = read_wide(spark, data_dir, "train_rows")
-    return profiling.feature_drift(training, read_wide(spark, data_dir, "period_rows"))
+    training = read_table(spark, data_dir, "train_rows")
+    return profiling.feature_drift(training, read_table(spark, data_dir, "period_rows"))
 
 
 def feature_auc_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the features by how well each alone tells buyers from others in the training rows."""
-    return profiling.feature_strengths(read_wide(spark, data_dir, "train_rows"))
+    return profiling.feature_strengths(read_table(spark, data_dir, "train_rows"))
+
+
+def feature_redundancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find features that repeat one another in the training rows, by the rank correlation of every pair."""
+    return redundancy.rank_correlations(read_table(spark, data_dir, "train_rows"))
 
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketch the quantiles of every feature per period, to spot shifts in scale or range."""
-    return profiling.approximate_quantiles(read_wide(spark, data_dir, "period_rows"))
+    return profiling.approximate_quantiles(read_table(spark, data_dir, "period_rows"))
 
 
 def approx_client_reach(spark: SparkSession, data_dir: str) -> DataFrame:

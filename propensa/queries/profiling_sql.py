@@ -83,3 +83,23 @@ FROM (SELECT unnest({sql.FEATURE_NAMES}) AS feature)
 LEFT JOIN ({sql.auc_by('feature')}) USING (feature)
 LEFT JOIN (SELECT feature, count(DISTINCT score) AS n_distinct FROM labelled GROUP BY ALL) USING (feature)
 """
+
+FEATURE_REDUNDANCY = f"""
+WITH cells AS (
+    SELECT row_id, feature, {sql.feature('cell')} AS value, {sql.number('cell')} IS NULL AS is_imputed
+    FROM (SELECT row_id, unnest({sql.FEATURE_NAMES}) AS feature, unnest({sql.FEATURE_CELLS}) AS cell FROM train_rows)
+),
+ranked AS (
+    SELECT *,
+        rank() OVER (PARTITION BY feature ORDER BY value) + (count(*) OVER (PARTITION BY feature, value) - 1) / 2 AS r
+    FROM cells
+),
+measured AS (
+    SELECT a.feature AS feature_a, b.feature AS feature_b, count(*) FILTER (a.is_imputed AND b.is_imputed) AS n,
+        if(min(a.r) < max(a.r) AND min(b.r) < max(b.r), corr(a.r, b.r), NULL) AS rank_correlation
+    FROM ranked a JOIN ranked b USING (row_id) WHERE a.feature < b.feature GROUP BY ALL
+)
+SELECT feature_a, feature_b, rank_correlation, coalesce(n, 0) AS n_both_imputed
+FROM unnest({sql.FEATURE_NAMES}) a(feature_a) JOIN unnest({sql.FEATURE_NAMES}) b(feature_b) ON feature_a < feature_b
+LEFT JOIN measured USING (feature_a, feature_b)
+"""

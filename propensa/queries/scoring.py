@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from propensa.models import diagnostics, reports
+from propensa.models import diagnostics, reasons, reports
 from propensa.models.registry import listed_features, touched_last
 from propensa.operators.scores import coverage_problems, read_scores
 from propensa.plans import preparation, scoring, upserts
@@ -11,7 +11,7 @@ from propensa.plans.workspace import Workspace
 from propensa.queries.inputs import PERIOD, cleaned_rows, stored_models
 from propensa.runtime import local_table
 from propensa.sources.batches import read_batches
-from propensa.sources.tables import read_period_rows, read_table, table_path
+from propensa.sources.tables import read_table, table_path
 
 
 def score_periods(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,6 +22,12 @@ def score_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("row_id", "period_no", "key_value", "model_folder", "score")
 
 
+def score_reason_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain every period row's score by the three inputs that raise it most under the latest model."""
+    trees = stored_models(spark, data_dir).latest().trees
+    return reasons.top_reasons(cleaned_rows(spark, data_dir), cleaned_rows(spark, data_dir, "train_rows"), trees)
+
+
 def predict_batch_export(
     spark: SparkSession, data_dir: str, input_path: str | None = None, output_dir: str | None = None
 ) -> DataFrame:
@@ -40,7 +46,7 @@ def predict_batch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_stored_period(spark: SparkSession, data_dir: str, period: int = PERIOD) -> DataFrame:
     """Answer a prediction request that names no file: preprocess a period and score its feature table."""
     workspace, model = Workspace.fresh(spark), stored_models(spark, data_dir).last_modified()
-    preparation.preprocess_period(read_period_rows(spark, data_dir), period, workspace)
+    preparation.preprocess_period(read_table(spark, data_dir, "period_rows"), period, workspace)
     return scoring.predict(scoring.period_batch(spark, workspace, period), model, workspace.root).rows
 
 

@@ -172,3 +172,29 @@ SELECT row_id, first(version ORDER BY scored_at DESC, version DESC) FILTER (vers
     END AS action
 FROM versions GROUP BY row_id
 """
+
+SCORE_REASON_CODES = f"""
+WITH RECURSIVE {PERIOD_PREDICTIONS}, {sql.predictions('of_training', sql.model_inputs('train_rows'))},
+measured AS (
+    SELECT tree_no, pos, feature, [yes_pos, no_pos, missing_pos] AS children, coalesce(leaf_value, mean) AS worth
+    FROM of_training_nodes LEFT JOIN (
+        SELECT tree_no, pos, avg(leaf_value) AS mean
+        FROM of_training_walk JOIN of_training_leaves USING (row_id, tree_no) GROUP BY ALL
+    ) USING (tree_no, pos)
+),
+steps AS (
+    SELECT tree_no, pos, feature, children, coalesce(worth, 0) AS worth, NULL::TEXT AS credited, 0e0 AS credit
+    FROM measured WHERE pos = 0
+    UNION ALL
+    SELECT child.tree_no, child.pos, child.feature, child.children, coalesce(child.worth, parent.worth),
+        parent.feature, coalesce(child.worth - parent.worth, 0)
+    FROM steps parent JOIN measured child ON child.tree_no = parent.tree_no AND child.pos IN parent.children
+),
+contributions AS (
+    SELECT row_id, credited AS feature, sum(credit) AS contribution
+    FROM of_periods_walk JOIN steps USING (tree_no, pos) GROUP BY ALL HAVING contribution > 1e-6
+)
+SELECT row_id, period_no, predictions AS score,
+    row_number() OVER (PARTITION BY row_id ORDER BY contribution DESC, feature)::INT AS place, feature, contribution
+FROM contributions JOIN of_periods USING (row_id) JOIN period_rows USING (row_id) QUALIFY place <= 3
+"""
