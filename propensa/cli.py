@@ -7,23 +7,29 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from propensa.models.registry import ModelRegistry
+from propensa.models.scoring import score_cleaned
 from propensa.operators.drift import ALERT_PSI
 from propensa.operators.replica import DEFAULT_CAMPAIGN
-from propensa.plans import delivery, flow, scoring
+from propensa.plans import delivery, flow, monitoring, preparation, scoring
 from propensa.plans.backfill import backfill
-from propensa.plans.report import period_report
-from propensa.plans.training import DEFAULT_TRIALS
+from propensa.plans.report import file_report, period_report
+from propensa.plans.training import DEFAULT_TRIALS, train
 from propensa.plans.workspace import DEFAULT_MODEL_NAME, DESTINATIONS, Workspace
+from propensa.queries.inputs import baseline_scores
 from propensa.runtime import collect_small
 from propensa.session import build_session
 from propensa.sources.batches import read_batches
 from propensa.sources.csv_lines import read_lines
-from propensa.sources.tables import read_period_rows
+from propensa.sources.landing import PERIOD_FILES
+from propensa.sources.sinks import write_table
+from propensa.sources.tables import read_table
 from propensa.streaming.landing import watch_period_files
 
+PRINTED_ROWS = 100
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the subcommand that the arguments name."""
@@ -51,9 +57,22 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     _print({**outcome, **result.final.metrics.asDict(), "replicas": _workspace(args).destinations})
 
 
+def _prepare(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Clean and split the CSV files of a training folder into train and test tables."""
+    tables = preparation.prepare_training_folder(spark, args.training_dir, _workspace(args))
+    _print({"rows": dict(sorted(collect_small(tables.post.groupBy("split").count())))})
+
+
+def _train(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Tune, fit and save a model on the prepared train and test tables."""
+    workspace = _workspace(args)
+    model = train(preparation.stored_training(spark, workspace), _registry(spark, args), workspace, args.trials).model
+    _print({"model_folder": model.folder_name, **model.metadata["performance"]})
+
+
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Score and deliver all periods; run it again with the same run date to continue after a stop."""
-    rows = read_period_rows(spark, args.tables)
+    rows = read_table(spark, args.tables, "period_rows")
     held = None if args.hold is None else (args.hold, "deliver")
     stages = backfill(rows, _registry(spark, args), _workspace(args), args.run_date, args.campaign, held)
     _print({"finished_stages": stages})
@@ -65,16 +84,34 @@ def _predict(spark: SparkSession, args: argparse.Namespace) -> None:
     batches = read_batches(spark, args.input) if args.input else scoring.period_batch(spark, workspace, args.period)
     output_dir = args.output or workspace.root
     predictions = scoring.predict(batches, _registry(spark, args).last_modified(), output_dir)
-    summary = [row.asDict() for row in collect_small(predictions.summary())]
-    _print({"added": predictions.added_columns, "dropped": predictions.dropped_columns, "batches": summary})
+    summary = write_table(predictions.summary(), f"{output_dir}/prediction_summary")
+    columns = {"added": predictions.added_columns, "dropped": predictions.dropped_columns}
+    _print({**columns, "n_batches": summary.count(), "batches": _first_rows(summary, "batch_name")})
 
 
 def _postprocess(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Compute TLV and groups for the pairs of post and score files that an outside scorer handed over."""
-    grouped = delivery.postprocess_handover(read_lines(spark, args.folder, "*.csv"), _workspace(args))
+    """Take the pairs of post and score files that an outside scorer handed over to TLV, groups and replicas."""
+    lines, workspace = read_lines(spark, args.folder, "*.csv"), _workspace(args)
+    if args.deliver:
+        grouped = delivery.deliver_handover(lines, workspace, args.run_date, args.campaign)
+    else:
+        grouped = delivery.postprocess_handover(lines, workspace)
     _print({"records": grouped.count()})
 
 
+def _monitor_files(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Monitor keyless score files, with the labels at the same positions of the raw period files."""
+    workspace = _workspace(args)
+    if args.tables:
+        baseline = baseline_scores(spark, args.tables)
+    else:
+        fitted = preparation.stored_training(spark, workspace).where("split = 'train'")
+        baseline = score_cleaned(fitted, _registry(spark, args).latest().trees)
+    lines = read_lines(spark, args.folder, "inference_*.csv"), read_lines(spark, args.raw_dir, PERIOD_FILES)
+    metrics = monitoring.monitor_score_files(*lines, baseline, workspace, psi_threshold=args.psi_threshold)
+    _print({"n_files": metrics.count(), "files": _first_rows(metrics, "file_name")})
+
+
 def _model_info(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show the metadata of the model that answers prediction requests."""
     model = _registry(spark, args).last_modified()
@@ -82,8 +119,13 @@ def _model_info(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Show the dashboard tables of a delivered period."""
-    for table in period_report(spark, _workspace(args), args.period):
+    """Show the dashboard tables of a delivered period, or of an exported TLV file."""
+    workspace = _workspace(args)
+    if args.exports or args.file:
+        report = file_report(spark, workspace.tlv_folders[args.exports or "main"], args.file)
+    else:
+        report = period_report(spark, workspace, args.period)
+    for table in report:
         table.show(truncate=False)
 
 
@@ -111,6 +153,11 @@ def _registry(spark: SparkSession, args: argparse.Namespace) -> ModelRegistry:
     return ModelRegistry(spark, args.models or _workspace(args).models, args.model_tables)
 
 
+def _first_rows(table: DataFrame, order: str) -> list[dict]:
+    """What is printed of a table that a command has stored in full."""
+    return [row.asDict() for row in table.orderBy(order).take(PRINTED_ROWS)]
+
+
 def _print(result: dict) -> None:
     print(json.dumps(result, indent=2))
 
@@ -130,6 +177,12 @@ def _parser() -> argparse.ArgumentParser:
     for name in DESTINATIONS:
         delivering.add_argument(f"--{name}-dir", help=f"the {name} replica folder (default: in the workspace)")
 
+    tuning = argparse.ArgumentParser(add_help=False)
+    tuning.add_argument("--trials", type=int, default=DEFAULT_TRIALS, help="settings to try; 0 fits the base settings")
+
+    drift = argparse.ArgumentParser(add_help=False)
+    drift.add_argument("--psi-threshold", type=float, default=ALERT_PSI, help="the PSI that calls for retraining")
+
     parser = argparse.ArgumentParser(prog="propensa", description="Campaign propensity on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
@@ -138,17 +191,18 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=command)
         return subparser
 
-    run = add("run", _run, stored, models, delivering)
+    run = add("run", _run, stored, models, delivering, tuning, drift)
     extracts = run.add_mutually_exclusive_group(required=True)
     extracts.add_argument("--csv-folders", nargs=2, metavar=("TRAINING", "RAW"), help="folders of CSV extracts")
     extracts.add_argument("--tables", help="a folder with the tables train_rows and period_rows")
     run.add_argument("--mode", choices=flow.MODES, required=True)
     run.add_argument("--period", type=int, required=True)
-    run.add_argument("--trials", type=int, default=DEFAULT_TRIALS, help="settings to try; 0 fits the base settings")
-    run.add_argument("--psi-threshold", type=float, default=ALERT_PSI, help="the PSI that calls for retraining")
     run.add_argument("--auto-retrain", action=argparse.BooleanOptionalAction, default=True)
     run.add_argument("--prepare-training", action=argparse.BooleanOptionalAction, default=True)
 
+    add("prepare", _prepare, stored).add_argument("--training-dir", required=True, help="a folder of CSV extracts")
+    add("train", _train, stored, models, tuning)
+
     catch_up = add("backfill", _backfill, stored, models, delivering)
     catch_up.add_argument("--tables", required=True, help="a folder with the table period_rows")
     catch_up.add_argument("--hold", type=int, metavar="PERIOD", help="stop before delivering this period")
@@ -159,11 +213,22 @@ def _parser() -> argparse.ArgumentParser:
     features.add_argument("--period", type=int, help="a period that a run has preprocessed")
     predict.add_argument("--output", help="the folder to export into (default: the workspace)")
 
-    postprocess = add("postprocess", _postprocess, stored)
+    postprocess = add("postprocess", _postprocess, stored, delivering)
     postprocess.add_argument("--folder", required=True, help="holds post_<period>_<model>.csv and their score files")
+    postprocess.add_argument("--deliver", action=argparse.BooleanOptionalAction, default=True)
+
+    files = add("monitor-files", _monitor_files, stored, models, drift)
+    files.add_argument("--folder", required=True, help="holds inference_<model>_<period>.csv")
+    files.add_argument("--raw-dir", required=True, help="holds p<period>_*.csv")
+    files.add_argument("--tables", help="a folder with train_scores as the baseline (default: the latest model's)")
 
     add("model-info", _model_info, stored, models)
-    add("report", _report, stored).add_argument("--period", type=int, help="default: the last one by name")
+
+    report = add("report", _report, stored)
+    shown = report.add_mutually_exclusive_group()
+    shown.add_argument("--period", type=int, help="a period of the TLV table (default: the last one by name)")
+    shown.add_argument("--exports", choices=("main", "handover"), help="open one of this flow's CSV exports instead")
+    report.add_argument("--file", help="the name of that export (default: the last one by name)")
 
     watch = add("watch", _watch, stored)
     watch.add_argument("--raw-dir", required=True)

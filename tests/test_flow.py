@@ -3,6 +3,7 @@
 import json
 from dataclasses import replace
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -127,7 +128,7 @@ def command(spark, awkward_dir, workspace, capsys):
     """Run a subcommand on the workspace and the awkward models, and return what it prints."""
 
     def run_command(*arguments):
-        models = [] if arguments[0] in ("report", "postprocess") else ["--model-tables", awkward_dir]
+        models = [] if arguments[0] in ("report", "postprocess", "prepare") else ["--model-tables", awkward_dir]
         cli.main([*map(str, arguments), "--workspace", workspace.root, *models])
         return capsys.readouterr().out
 
@@ -142,6 +143,7 @@ def test_commands_run_then_report_and_predict_a_period(command, awkward_dir, tmp
     assert outcome.items() >= {"model_folder": awkward.LATEST_MODEL, "retrained": False, "n_scored": 15}.items()
     assert (tmp_path / "lake" / "scr_ec_omnicanal_9.txt" / "_SUCCESS").exists()
     assert "monto_promedio" in command("report")
+    assert "monto_promedio" in command("report", "--file", "output_tlv_extrac_9.csv")
     assert json.loads(command("predict", "--period", 9))["batches"][0]["rows_scored"] == 15
 
 
@@ -170,8 +172,43 @@ def test_handed_over_files_are_matched_by_position(command, spark, workspace, tm
     (tmp_path / "post_10_m.csv").write_text("key_value,monto\na,100\n\nb,100\n")
     (tmp_path / "inference_m_10.csv").write_text("predictions\n0.9\n0.1\n")
     assert json.loads(command("postprocess", "--folder", tmp_path)) == {"records": 2}
-    written = spark.read.csv(workspace.folder("handover_tlv/name=output_tlv_m_10"), header=True)
+    written = spark.read.csv(f"{workspace.tlv_folders['handover']}/output_tlv_m_10.csv", header=True)
     assert dict(written.select("key_value", "grupo_ejec_tlv").collect()) == {"a": "1", "b": "10"}
+    assert Path(workspace.destinations["s3"], "model=m", "scr_ec_omnicanal_10.txt", "_SUCCESS").exists()
+    assert "monto_promedio" in command("report", "--exports", "handover")
+    with pytest.raises(FileNotFoundError, match="no TLV file"):
+        command("report", "--exports", "main")
+
+
+def test_commands_prepare_then_train_then_monitor_keyless_files(command, workspace, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "train", partial(cli.train, space=quick.TINY_SPACE))
+    (tmp_path / "history.csv").write_text("tea\n1\n")
+    with pytest.raises(ValueError, match="target"):
+        command("prepare", "--training-dir", tmp_path)
+    with pytest.raises(FileNotFoundError, match="prepared"):
+        command("train")
+
+    (tmp_path / "history.csv").write_text("tea,target\n" + "".join(f"{n},{n // 100}\n" for n in range(200)))
+    assert json.loads(command("prepare", "--training-dir", tmp_path)) == {"rows": {"test": 66, "train": 134}}
+    assert json.loads(command("train", "--trials", 1))["auc_test"] > 0.9
+    assert not Path(workspace.folder("scores")).exists()
+
+    files = {
+        "p7_a.csv": "target\n1\n\nNA\n",
+        "p7_b.csv": "monto,target\n5,0\n5,1\n",
+        "inference_right_7.csv": "predictions\n0.9\n0.1\n0.5\n0.4\n",
+        "inference_short_7.csv": "predictions\n0.9\n",
+        "inference_right_8.csv": "predictions\n",
+    }
+    for name, text in files.items():
+        (tmp_path / name).write_text(text)
+    reports = json.loads(command("monitor-files", "--folder", tmp_path, "--raw-dir", tmp_path))["files"]
+    assert [[report[name] for name in ("status", "n_records", "n_raw_records", "auc")] for report in reports] == [
+        ["matched", 4, 4, 0.5],
+        ["no_raw_file", 0, None, None],
+        ["count_mismatch", 1, 4, None],
+    ]
+    assert [report["psi_score"] is not None for report in reports] == [True, False, True]
 
 
 def test_a_query_can_be_run_by_name(spark, small_dir, tmp_path):
