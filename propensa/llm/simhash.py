@@ -37,7 +37,7 @@ MAX_DISTANCE = 4
 HASH_SEED = 42
 N_PIVOTS = 32
 
-# A fuller bucket is cut into parts of this many fingerprints, and every two parts are searched as a tile.
+# A fuller bucket is cut into parts of about this many fingerprints. A task searches a *tile* of one or two.
 PART_ROWS = 1_000
 
 # How many unrelated fingerprints may share a bucket, on average, before more blocks are used.
@@ -85,25 +85,26 @@ def fingerprint(column: str, shingle_words: int = SHINGLE_WORDS) -> Column:
     return simhash(utf8_bytes(column))
 
 
-def near_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, part_rows: int = PART_ROWS) -> DataFrame:
-    """Pairs ``(high, low)`` that connect distinct values of ``fingerprint`` just as all their links would.
+def linked_roots(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, part_rows: int = PART_ROWS) -> DataFrame:
+    """Map each distinct ``fingerprint`` to the lowest one that its links lead to, its ``root``; roots get no row.
 
-    A tile returns a spanning forest of its links, so a dense cluster never yields all its pairs.
+    A crowded bucket is first searched part by part. It usually holds one cluster of near copies, which
+    that already connects. Only the fingerprints outside its largest component then meet the other parts.
     """
     masks = F.lit(block_masks(fingerprints.count(), max_distance)).cast("array<bigint>")
     masked = fingerprints.select("fingerprint", F.explode(masks).alias("mask"))
     bucket = F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("mask")))
     buckets = masked.select("fingerprint", bucket.alias("bucket"))
-    crowded = buckets.groupBy("bucket").agg(F.ceil(F.count("*") / part_rows).alias("parts")).where("parts > 1")
-
-    parts = F.coalesce("parts", F.lit(1))
-    own = F.pmod(F.xxhash64("fingerprint"), parts)
-    tiles = (
-        buckets.join(broadcast_if_small(crowded), "bucket", "left")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
-        .select(F.xxhash64("bucket", F.least(own, "other"), F.greatest(own, "other")).alias("tile"), "fingerprint")
-    )
-    return map_whole_groups(tiles, "tile", partial(_spanning_links, max_distance=max_distance), "high long, low long")
+    sizes = buckets.groupBy("bucket").agg(F.ceil(F.count("*") / part_rows).alias("parts"))
+    crowded = broadcast_if_small(sizes.where("parts > 1"))
+
+    own_part = F.xxhash64("bucket", _part_of(F.coalesce("parts", F.lit(1))))
+    roots = _roots(_links(buckets.join(crowded, "bucket", "left").withColumn("tile", own_part), max_distance))
+    if crowded.isEmpty():
+        return roots
+    members = buckets.join(crowded, "bucket", "left_semi").join(roots, "fingerprint", "left")
+    tiles = _remaining_tiles(checkpointed(members.withColumn("root", F.coalesce("root", "fingerprint"))), part_rows)
+    return _roots(roots.union(_links(tiles, max_distance)))
 
 
 def block_masks(n_fingerprints: int, max_distance: int) -> list[int]:
@@ -125,7 +126,7 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     prints = docs.select(document_key().alias("doc"), fingerprint("text", shingle_words).alias("fingerprint"))
     prints = checkpointed(prints.withColumn("salt", salt(docs, "doc")))
     distinct = checkpointed(prints.select("fingerprint").distinct())
-    roots = connected_components(near_links(distinct, max_distance)).withColumnRenamed("node", "fingerprint")
+    roots = linked_roots(distinct, max_distance)
 
     seniority = F.struct(F.col("doc.doc_id").isNull().alias("unnumbered"), "doc")
     cells = prints.groupBy("fingerprint", "salt").agg(F.min(seniority).alias("senior"), F.count("*").alias("n"))
@@ -135,6 +136,38 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     return prints.join(cells, ["fingerprint", "salt"])
 
 
+def _remaining_tiles(members: DataFrame, part_rows: int) -> DataFrame:
+    """Pair each part of a bucket's *outsiders*, who are not in its largest component, with every part of it."""
+    largest = F.max("count")
+    layouts = members.groupBy("bucket", "root").count().groupBy("bucket").agg(
+        F.max_by("root", "count").alias("main_root"),
+        F.ceil((F.sum("count") - largest) / part_rows).alias("outer_parts"),
+        F.ceil(largest / part_rows).alias("inner_parts"),
+    )
+    is_outsider, outer, inner = F.col("root") != F.col("main_root"), F.col("outer_parts"), F.col("inner_parts")
+    own = F.when(is_outsider, _part_of(outer)).otherwise(outer + _part_of(inner))
+    partners = F.sequence(F.lit(0), F.when(is_outsider, outer + inner).otherwise(outer) - 1)
+    return (
+        members.join(broadcast_if_small(layouts.where(outer > 0)), "bucket")
+        .withColumn("other", F.explode(partners))
+        .withColumn("tile", F.xxhash64("bucket", F.least(own, "other"), F.greatest(own, "other")))
+    )
+
+
+def _part_of(n_parts: Column) -> Column:
+    return F.pmod(F.xxhash64("bucket", "fingerprint"), n_parts)
+
+
+def _links(tiles: DataFrame, max_distance: int) -> DataFrame:
+    """A spanning forest of the links inside each ``tile``, so that a dense cluster never yields all its pairs."""
+    search = partial(_spanning_links, max_distance=max_distance)
+    return map_whole_groups(tiles.select("tile", "fingerprint"), "tile", search, "high long, low long")
+
+
+def _roots(links: DataFrame) -> DataFrame:
+    return connected_components(links).withColumnRenamed("node", "fingerprint")
+
+
 def _simhash(text: bytes, shingle_words: int) -> int:
     words = text.lower().split()
     shingles = map(b" ".join, zip(*(words[shift:] for shift in range(min(shingle_words, len(words))))))

@@ -6,8 +6,9 @@ from itertools import pairwise
 
 import pytest
 
+from propensa.llm import simhash
 from propensa.llm.components import connected_components
-from propensa.llm.simhash import block_masks, drop_near_duplicates, near_duplicate_groups, near_links
+from propensa.llm.simhash import block_masks, drop_near_duplicates, linked_roots, near_duplicate_groups
 from propensa.runtime import local_table
 from tests.llm import brute, made_up
 
@@ -50,15 +51,24 @@ def test_exactly_one_row_of_each_group_stays(spark, rows, expected):
     assert Counter(row.doc_id for row in kept.collect()) == Counter({row[4]: row[2] for row in expected}.values())
 
 
-@pytest.mark.parametrize("part_rows", [1000, 40], ids=["whole buckets", "tiles"])
+@pytest.mark.parametrize("part_rows", [1000, 5], ids=["whole buckets", "tiles"])
 def test_no_link_is_lost_or_invented_at_the_distance_limit(spark, part_rows):
     chance = random.Random(part_rows)
     centres = [flipped(0, chance, 32) for _ in range(150)]
     prints = {*centres, *(flipped(centre, chance, n_bits) for centre in centres for n_bits in (4, 5))}
     prints |= {flipped(centres[0], chance, chance.randint(1, 7)) for _ in range(600)}
-    links = near_links(local_table(spark, zip(prints), "fingerprint long"), part_rows=part_rows).collect()
-    assert brute.components(prints, links) == brute.hamming_components(prints)
-    assert len(links) < 20 * len(prints)
+    roots = linked_roots(local_table(spark, zip(prints), "fingerprint long"), part_rows=part_rows).collect()
+    assert sorted(roots) == sorted(pair for pair in brute.hamming_components(prints).items() if pair[0] != pair[1])
+
+
+def test_a_dense_cluster_is_not_compared_with_itself_part_by_part(spark, monkeypatch):
+    searched, search = [], simhash._links
+    monkeypatch.setattr(simhash, "_links", lambda tiles, limit: searched.append(tiles.count()) or search(tiles, limit))
+    # These differ only in bits of the first block, so five of the fifteen buckets hold them all.
+    prints = [sum((number >> bit & 1) << 6 * bit for bit in range(10)) for number in range(1024)]
+    roots = linked_roots(local_table(spark, zip(prints), "fingerprint long"), part_rows=50)
+    assert roots.groupBy("root").count().collect() == [(0, 1023)]
+    assert searched == [15 * 1024, 0]
 
 
 @pytest.mark.parametrize("n_fingerprints", [0, 10**9, 10**11])
