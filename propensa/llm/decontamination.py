@@ -179,11 +179,16 @@ def _matched_words(hits: DataFrame) -> DataFrame:
     item_word = F.col("item_start") + F.col("offset")
     is_slot, is_name = F.col("word.template").isin(NUMBER, UNIT, NAME), F.col("word.template") == NAME
 
-    def n_distinct(condition: Column, value: str) -> Column:
-        return F.size(F.collect_set(F.when(condition, F.col(value))))
+    def value(side: str) -> Column:
+        """A slot's value on one side; a unit is the same in the singular and the plural."""
+        word = F.col("word")[side]
+        return F.when(F.col("word.template") == UNIT, F.rtrim(word, F.lit("s"))).otherwise(word)
 
-    one_value_each = n_distinct(is_slot, "word") == n_distinct(is_slot, "word.wanted")
-    names_stay_apart = n_distinct(is_name, "word") == n_distinct(is_name, "word.found")
+    def n_distinct(condition: Column, *sides: str) -> Column:
+        return F.size(F.collect_set(F.when(condition, F.array(*map(value, sides)))))
+
+    one_value_each = n_distinct(is_slot, "wanted", "found") == n_distinct(is_slot, "wanted")
+    names_stay_apart = n_distinct(is_name, "wanted", "found") == n_distinct(is_name, "found")
     # An alignment holds no more than the windows of one item, however long or common the document is.
     alignments = words.groupBy("doc", "item", "item_words", "shift").agg(
         (one_value_each & names_stay_apart).alias("consistent"),

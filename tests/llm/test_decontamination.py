@@ -24,6 +24,7 @@ BENCHMARK = [(1, QUESTION), (2, SUMS), (3, SHORT), (4, PASSAGE), (5, "what is it
 CASES = {
     "verbatim": (QUESTION, 1, False),
     "other parameters": (TRIP.format("Priya", "José", "1,250.5", "seven", "km", 99), 1, True),
+    "a unit in the singular": (QUESTION.replace("3 miles", "1 mile").replace("Tom", "Kim"), 1, True),
     "lower case": (QUESTION.lower(), 1, False),
     "upper case": (QUESTION.upper(), 1, False),
     "title case": (PASSAGE.title(), 4, False),
@@ -42,7 +43,7 @@ CASES = {
 
 @pytest.fixture(scope="module")
 def planted(spark):
-    texts = enumerate(text for text, *_ in CASES.values())
+    texts = enumerate(f"quote {text} unquote" for text, *_ in CASES.values())
     return made_up.documents(spark, [(n, f"{made_up.prose(n)} {text} {made_up.prose(n + 99)}") for n, text in texts])
 
 
