@@ -60,6 +60,11 @@ def assign_shards(
     return with_shuffled_rank(sharded, "slot", "shard", identity, seed="slots")
 
 
+def write_shards(sharded: DataFrame, path: str) -> None:
+    """Write the result of ``assign_shards`` as a new table with a folder per shard, whose files follow the slots."""
+    sharded.orderBy("shard", "slot").write.partitionBy("shard").parquet(path)
+
+
 def rows_to_move(rows: DataFrame, n_shards: int, new_n_shards: int, key: str = "doc_id") -> DataFrame:
     """The rows whose shard changes with the number of shards, with ``shard`` and ``new_shard``."""
     shards = {"shard": shard_of(rows, n_shards, key), "new_shard": shard_of(rows, new_n_shards, key)}

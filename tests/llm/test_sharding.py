@@ -3,10 +3,11 @@
 import random
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from propensa.llm.sharding import assign_shards, jump_hash, rows_to_move
+from propensa.llm.sharding import assign_shards, jump_hash, rows_to_move, write_shards
 from propensa.runtime import default_settings, local_table
 from tests.llm import brute, made_up
 from tests.support.brute import grouped
@@ -47,6 +48,14 @@ def test_a_hot_key_is_numbered_by_all_tasks_whatever_the_partitioning(spark):
     assert sorted(row.slot for row in first) == list(range(3000))
 
 
+def test_the_files_of_a_shard_follow_its_slots(spark, tmp_path):
+    write_shards(assign_shards(spark.range(300).selectExpr("id AS doc_id", "'' AS text"), 2), str(tmp_path / "out"))
+    for shard in (0, 1):
+        rows = pq.read_table(sorted(tmp_path.glob(f"out/shard={shard}/*.parquet"))).to_pydict()
+        assert rows["slot"] == list(range(len(rows["slot"])))
+        assert sorted(rows["doc_id"]) == [n for n in range(300) if brute.jump_hash(n, 2) == shard]
+
+
 def test_no_rows_and_no_shards(spark):
     assert assign_shards(made_up.documents(spark, []), 16).collect() == []
     with pytest.raises(ValueError, match="shards"):
