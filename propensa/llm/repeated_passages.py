@@ -87,14 +87,11 @@ def repeated_spans(docs: DataFrame, min_length: int = MIN_LENGTH, max_group: int
 def _pieces(docs: DataFrame, min_length: int) -> DataFrame:
     """The texts as ``bytes`` from an ``offset`` in ``doc``, such that each window lies in exactly one piece."""
     texts = docs.select(document_key().alias("doc"), utf8_bytes("text").alias("text"))
-
-    def piece(offset: Column) -> Column:
-        content = F.substring("text", offset + 1, PIECE_WINDOWS + min_length - 1)
-        return F.struct(offset.alias("offset"), content.alias("bytes"))
-
     last = F.length("text") - min_length
-    offsets = F.when(last >= 0, F.sequence(F.lit(0), last, F.lit(PIECE_WINDOWS)))
-    return texts.select("doc", F.inline(F.transform(offsets, piece)))
+    starts = F.when(last >= 0, F.sequence(F.lit(0), last, F.lit(PIECE_WINDOWS)))
+    ends = F.transform(starts, lambda start: start + PIECE_WINDOWS + min_length - 1)
+    pieces = texts.select("doc", F.posexplode(_substrings(F.col("text"), starts, ends)).alias("number", "bytes"))
+    return pieces.select("doc", (F.col("number") * PIECE_WINDOWS).alias("offset"), "bytes")
 
 
 def _anchored(pieces: DataFrame, min_length: int, anchor_length: int) -> DataFrame:
@@ -151,12 +148,15 @@ def _without(content: Column, removed: Column) -> Column:
     """The bytes outside the sorted spans. They are joined as strings, which Spark does not validate."""
     starts = F.array_prepend(removed.end.cast("array<int>"), 0)
     ends = F.array_append(removed.start.cast("array<int>"), F.length(content))
+    return F.array_join(_substrings(content, starts, ends).cast("array<string>"), "").cast("binary")
+
 
-    def gaps(whole: Column) -> Column:
-        return F.zip_with(starts, ends, lambda start, end: F.substring(whole, start + 1, end - start).cast("string"))
+def _substrings(content: Column, starts: Column, ends: Column) -> Column:
+    def cut(whole: Column) -> Column:
+        return F.zip_with(starts, ends, lambda start, end: F.substring(whole, start + 1, end - start))
 
-    # Passing the bytes through a one-element array encodes the text once instead of once per gap.
-    return F.array_join(F.flatten(F.transform(F.array(content), gaps)), "").cast("binary")
+    # Passing the bytes through a one-element array copies them once instead of once per substring.
+    return F.flatten(F.transform(F.array(content), cut))
 
 
 def _doc_column(rows: DataFrame) -> str:
