@@ -2,17 +2,22 @@
 
 Each stage takes ``(spark, docs, sf_dir)``: the documents that the stage before it kept, and the data
 folder with the tables ``labels`` and ``benchmark``. All but the last return the columns they were given.
+
+As a command: ``spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from propensa.llm.decontamination import drop_contaminated
 from propensa.llm.frames import stored
 from propensa.llm.mixing import level_weights, mix_sources
 from propensa.llm.queries import MIXTURE_BUDGET, N_SHARDS, quality_classifier
-from propensa.llm.sharding import assign_shards
+from propensa.llm.sharding import assign_shards, write_shards
 from propensa.llm.simhash import drop_near_duplicates
 from propensa.runtime import scratch_folder
+from propensa.session import build_session
 from propensa.sources.tables import read_table
 
 
@@ -61,3 +66,16 @@ def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFr
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), f"{work_dir}/{name}")
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on a data folder, and write a folder per shard."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="holds documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output_dir", help="a new folder for the shards")
+    args = parser.parse_args()
+    write_shards(run(build_session(), args.data_dir), args.output_dir)
+
+
+if __name__ == "__main__":
+    main()
