@@ -63,8 +63,8 @@ def shuffle_width(rows: DataFrame) -> int:
 
 
 def salt(rows: DataFrame, *spread_by: str | Column) -> Column:
-    """A number that deals the rows of one key over all partitions of a shuffle."""
-    return F.pmod(F.xxhash64(*spread_by), F.lit(4 * shuffle_width(rows))).cast("int")
+    """A number that deals the rows of one key into as many parts as a shuffle has partitions."""
+    return F.pmod(F.xxhash64(*spread_by), F.lit(shuffle_width(rows))).cast("int")
 
 
 def with_group_totals(
