@@ -69,17 +69,3 @@ def chunks(values: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
 def run_starts(values: np.ndarray) -> np.ndarray:
     """Where each run of equal values begins."""
     return np.flatnonzero(np.r_[True, values[1:] != values[:-1]][: len(values)])
-
-
-def pack(numbers: np.ndarray) -> bytes:
-    """Compress non-negative 64-bit integers, byte plane by byte plane, so that small ones cost little."""
-    planes = numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T
-    frames = (pa.compress(plane.tobytes(), "zstd", asbytes=True) for plane in planes)
-    return len(numbers).to_bytes(4, "little") + b"".join(frames)
-
-
-def unpack(packed: bytes) -> np.ndarray:
-    """The unsigned integers that ``pack`` was given."""
-    count = int.from_bytes(packed[:4], "little")
-    planes = np.frombuffer(pa.decompress(packed[4:], 8 * count, "zstd"), np.uint8).reshape(8, count)
-    return planes.T.copy().view("<u8").ravel()

@@ -4,9 +4,9 @@ Documents are exploded into n-grams, the n-grams are counted into a table partit
 table is joined back to the exploded n-grams, and the log scores are summed per document. No part of
 the model is broadcast or collected.
 
-A corpus has several n-grams per word, too many for one shuffled row each. Documents are therefore
-dealt into *blocks*, and a row holds all distinct n-grams that one block has in one hash *bucket*,
-packed. That also pre-aggregates: the most common n-gram costs one entry per block.
+A corpus has several n-grams per word, and one shuffled row for each would dwarf the text. Documents
+are therefore dealt into *blocks*, and a row holds all distinct n-grams that one block has in one hash
+*bucket*. That also pre-aggregates: the most common n-gram costs one entry per block.
 """
 
 import math
@@ -20,21 +20,26 @@ import xxhash
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from propensa.llm.arrays import pack, run_starts, split_words, unpack
-from propensa.llm.frames import valid_text
+from propensa.llm.arrays import joined_bytes, run_starts, split_words
+from propensa.llm.frames import checkpointed, shuffle_width, stored, valid_text
+from propensa.runtime import union_all
+from propensa.sources.files import Files
 
 ORDER = 3
 BACKOFF = 0.4
 
-# The text in a block. A task needs about 25 times as much memory; larger blocks make fewer, fuller rows.
+# The text in a block. A task needs about 30 times as much memory; larger blocks make fewer, fuller rows.
 BLOCK_BYTES = 8 << 20
 
+# The n-grams of a corpus take about three times the space of its text; a pass shuffles its share of them.
+N_PASSES = 3
+
 _ROW_OVERHEAD_BYTES = 16
 
 
 @dataclass(frozen=True)
 class NgramCounts:
-    """A count table with one row per hash ``bucket``: its packed 64-bit n-gram ``keys`` and their ``counts``.
+    """A ``table`` of each ``ngram``, as a 64-bit hash, with its hash ``bucket`` and its ``count``.
 
     It holds all lengths up to ``order``, and the empty n-gram, whose count is the number of words.
     """
@@ -47,7 +52,8 @@ class NgramCounts:
 def count_ngrams(corpus: DataFrame, order: int = ORDER, block_bytes: int = BLOCK_BYTES) -> NgramCounts:
     """Count all n-grams of a corpus. Words lie between ASCII white space and are taken in lower case."""
     blocks, n_blocks = _in_blocks(corpus, block_bytes)
-    return NgramCounts(_count_table(_exploded(blocks, order, n_blocks), min_count=1), order, n_blocks)
+    ngrams = _exploded(blocks, order, n_blocks, range(n_blocks))
+    return NgramCounts(_count_table(ngrams, min_count=1), order, n_blocks)
 
 
 def score_documents(
@@ -63,22 +69,32 @@ def score_documents(
     alike, a null ``doc_id`` is carried along, and no documents give no rows.
     """
     blocks, n_blocks = _in_blocks(docs, block_bytes)
-    found = _joined(_exploded(blocks, counts.order, counts.n_buckets), counts)
+    ngrams = _exploded(blocks, counts.order, counts.n_buckets, range(counts.n_buckets))
+    found = _joined(ngrams, _by(counts.table, "bucket", counts.n_buckets))
     return _summed(blocks, _by(found, "block", n_blocks), counts.order, backoff, leave_out=False)
 
 
 def score_against_rest(
-    docs: DataFrame, order: int = ORDER, backoff: float = BACKOFF, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame,
+    order: int = ORDER,
+    backoff: float = BACKOFF,
+    block_bytes: int = BLOCK_BYTES,
+    n_passes: int = N_PASSES,
 ) -> DataFrame:
     """Score each row as ``score_documents`` does, under the counts of all other rows.
 
-    Counted with the rest, a document would vouch for its own n-grams and never back off.
+    Counted with the rest, a document would vouch for its own n-grams and never back off. The buckets
+    are counted and joined in ``n_passes`` turns, which divides the shuffle space and changes no score.
     """
     blocks, n_blocks = _in_blocks(docs, block_bytes)
-    ngrams = _exploded(blocks, order, n_blocks)
-    # An n-gram that occurs once is in no other document, so leaving it out changes no score.
-    counts = NgramCounts(_count_table(ngrams, min_count=2), order, n_blocks)
-    return _summed(blocks, _by(_joined(ngrams, counts), "block", n_blocks), order, backoff, leave_out=True)
+    per_pass, found = math.ceil(n_blocks / n_passes), []
+    with Files(docs.sparkSession).scratch("ngrams") as folder:
+        for turn in range(n_passes):
+            ngrams = _exploded(blocks, order, n_passes * per_pass, range(turn * per_pass, (turn + 1) * per_pass))
+            # An n-gram that occurs once is in no other document, so leaving it out changes no score.
+            counts = _by(_count_table(ngrams, min_count=2), "bucket", per_pass)
+            found.append(stored(_joined(ngrams, counts), f"{folder}/{turn}"))
+        return checkpointed(_summed(blocks, _by(union_all(found), "block", n_blocks), order, backoff, leave_out=True))
 
 
 def _in_blocks(docs: DataFrame, block_bytes: int) -> tuple[GroupedData, int]:
@@ -91,65 +107,64 @@ def _in_blocks(docs: DataFrame, block_bytes: int) -> tuple[GroupedData, int]:
 
 
 def _by(rows: DataFrame, number: str, n_groups: int) -> GroupedData:
-    """Group by a number below ``n_groups``, with exactly one group in each partition."""
-    return rows.repartitionById(n_groups, number).groupBy(number)
+    """Group by one of ``n_groups`` consecutive numbers, which are dealt to the partitions in turn."""
+    return rows.repartitionById(min(n_groups, shuffle_width(rows)), number).groupBy(number)
 
 
-def _exploded(blocks: GroupedData, order: int, n_buckets: int) -> GroupedData:
-    """Each block's distinct n-grams with their counts in it, grouped by bucket."""
+def _exploded(blocks: GroupedData, order: int, n_buckets: int, wanted: range) -> GroupedData:
+    """Each block's distinct n-grams with their counts in it, grouped by bucket, for the ``wanted`` buckets."""
     if order < 1:
         raise ValueError(f"The order must be at least 1; got {order}")
 
     def explode(docs: pa.Table) -> pa.Table:
         keys, counts = _Ngrams(docs["text"], order).distinct()
         buckets = ((keys >> 32) * n_buckets >> 32).astype(np.int32)
-        starts = run_starts(buckets)
+        part = slice(*np.searchsorted(buckets, [wanted.start, wanted.stop]))
+        borders = np.r_[run_starts(buckets[part]), len(buckets[part])]
         return pa.table(
             {
-                "bucket": buckets[starts],
-                "block": pa.repeat(docs["block"][0], len(starts)),
-                "keys": _binary(map(_pack_sorted, np.split(keys, starts)[1:])),
-                "counts": _binary(map(pack, np.split(counts, starts)[1:])),
+                "bucket": buckets[part][borders[:-1]],
+                "block": pa.repeat(docs["block"][0], len(borders) - 1),
+                "ngrams": _as_rows(keys[part], borders),
+                "counts": _as_rows(counts[part], borders),
             }
         )
 
-    return _by(blocks.applyInArrow(explode, "bucket int, block int, keys binary, counts binary"), "bucket", n_buckets)
+    rows = blocks.applyInArrow(explode, "bucket int, block int, ngrams binary, counts binary")
+    return _by(rows, "bucket", len(wanted))
 
 
 def _count_table(ngrams: GroupedData, min_count: int) -> DataFrame:
     def add_up(parts: pa.Table) -> pa.Table:
-        keys, places = np.unique(np.concatenate([*map(_unpack_sorted, _each(parts["keys"]))]), return_inverse=True)
-        counts = np.bincount(places, np.concatenate([*map(unpack, _each(parts["counts"]))]))
-        kept = counts >= min_count
-        packed = {"keys": _binary([_pack_sorted(keys[kept])]), "counts": _binary([pack(counts[kept])])}
-        return pa.table({"bucket": parts["bucket"][:1], **packed})
+        keys, places = np.unique(_numbers(parts["ngrams"])[0], return_inverse=True)
+        counts = np.bincount(places, _numbers(parts["counts"])[0]).astype(np.int64)
+        kept = np.flatnonzero(counts >= min_count)
+        bucket = pa.repeat(parts["bucket"][0], len(kept))
+        return pa.table({"bucket": bucket, "ngram": keys[kept], "count": counts[kept]})
 
-    return ngrams.applyInArrow(add_up, "bucket int, keys binary, counts binary")
+    return ngrams.applyInArrow(add_up, "bucket int, ngram long, count long")
 
 
-def _joined(ngrams: GroupedData, counts: NgramCounts) -> DataFrame:
-    """Left-join the exploded n-grams to the count table. Only the counts travel on, in the order of the keys."""
+def _joined(ngrams: GroupedData, counts: GroupedData) -> DataFrame:
+    """Left-join the exploded n-grams to the count table. Only the counts travel on, in the n-grams' order."""
 
     def look_up(parts: pa.Table, table: pa.Table) -> pa.Table:
-        known = np.concatenate([*map(_unpack_sorted, _each(table["keys"])), [np.uint64(2**64 - 1)]])
-        totals = np.concatenate([*map(unpack, _each(table["counts"])), [np.uint64(0)]])
-
-        def counts_of(keys: np.ndarray) -> bytes:
-            places = np.searchsorted(known, keys)
-            return pack(np.where(known[places] == keys, totals[places], 0))
+        keys, borders = _numbers(parts["ngrams"])
+        known, totals = table["ngram"].to_numpy(), table["count"].to_numpy()
+        found = np.zeros_like(keys)
+        if len(known):
+            in_order = np.argsort(known)
+            places = in_order.take(np.searchsorted(known[in_order], keys), mode="clip")
+            found = np.where(known[places] == keys, totals[places], 0)
+        return parts.select(["block", "bucket"]).append_column("counts", _as_rows(found, borders))
 
-        found = _binary(counts_of(_unpack_sorted(keys)) for keys in _each(parts["keys"]))
-        return parts.select(["block", "bucket"]).append_column("counts", found)
-
-    pairs = ngrams.cogroup(_by(counts.table, "bucket", counts.n_buckets))
-    return pairs.applyInArrow(look_up, "block int, bucket int, counts binary")
+    return ngrams.cogroup(counts).applyInArrow(look_up, "block int, bucket int, counts binary")
 
 
 def _summed(blocks: GroupedData, found: GroupedData, order: int, backoff: float, leave_out: bool) -> DataFrame:
     def score(docs: pa.Table, parts: pa.Table) -> pa.Table:
         ngrams = _Ngrams(docs["text"], order)
-        counts = np.concatenate([np.empty(0), *map(unpack, _each(parts.sort_by("bucket")["counts"]))])
-        scores = ngrams.log_scores(counts, backoff, leave_out)
+        scores = ngrams.log_scores(_numbers(parts.sort_by("bucket")["counts"])[0], backoff, leave_out)
         return pa.table(
             {
                 "doc_id": docs["doc_id"],
@@ -167,7 +182,7 @@ class _Ngrams:
 
     def __init__(self, texts: pa.ChunkedArray, order: int):
         words = split_words(pc.utf8_lower(texts.combine_chunks()))
-        hashes = map(xxhash.xxh64_intdigest, words.vocabulary.cast(pa.large_binary()).to_pylist())
+        hashes = map(xxhash.xxh64_intdigest, words.vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False))
         self.rows = words.rows
         self._order = order
         self._hashes = np.fromiter(hashes, np.uint64)[words.ids]
@@ -187,7 +202,8 @@ class _Ngrams:
             seen = np.zeros(len(self.rows))
             seen[ends] = counts[np.searchsorted(all_keys, distinct)][places]
             if leave_out:
-                seen[ends] -= _occurrences(self.rows[ends] * len(distinct) + places)
+                counted = seen > 0
+                seen[counted] -= _own_counts(places[counted[ends]], self.rows[counted])
             if length == 0:
                 ratios, contexts = 1 / np.maximum(seen, 1), seen
             else:
@@ -207,22 +223,23 @@ class _Ngrams:
             yield ends, keys[ends]
 
 
-def _occurrences(values: np.ndarray) -> np.ndarray:
-    _, places, counts = np.unique(values, return_inverse=True, return_counts=True)
-    return counts[places]
-
-
-def _pack_sorted(keys: np.ndarray) -> bytes:
-    return pack(np.diff(keys, prepend=np.uint64(0)))
-
-
-def _unpack_sorted(packed: bytes) -> np.ndarray:
-    return np.cumsum(unpack(packed))
+def _own_counts(ngrams: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """How often each of the numbered n-grams occurs in its own row; ``rows`` never falls."""
+    pairs = np.sort(ngrams << 32 | np.arange(len(ngrams)))
+    order = pairs & 0xFFFFFFFF
+    sizes = np.diff(run_starts(pairs - order + rows[order]), append=len(order))
+    counts = np.empty_like(order)
+    counts[order] = np.repeat(sizes, sizes)
+    return counts
 
 
-def _each(column: pa.ChunkedArray) -> Iterator[bytes]:
-    return (value.as_py() for value in column)
+def _as_rows(numbers: np.ndarray, borders: np.ndarray) -> pa.Array:
+    """The 64-bit numbers between each two borders as one binary value, which Spark moves without looking inside."""
+    buffers = [None, pa.py_buffer((8 * borders).astype(np.int32)), pa.py_buffer(numbers)]
+    return pa.Array.from_buffers(pa.binary(), len(borders) - 1, buffers)
 
 
-def _binary(values) -> pa.Array:
-    return pa.array(list(values), pa.binary())
+def _numbers(rows: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers and borders behind the values of ``_as_rows``."""
+    data, borders = joined_bytes(rows.combine_chunks())
+    return data.view(np.int64), borders // 8

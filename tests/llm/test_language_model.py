@@ -3,10 +3,8 @@
 import math
 import random
 
-import numpy as np
 import pytest
 
-from propensa.llm.arrays import pack, unpack
 from propensa.llm.language_model import NgramCounts, count_ngrams, score_against_rest, score_documents
 from tests.llm import brute, made_up
 from tests.support.compare import assert_same_rows
@@ -25,10 +23,10 @@ def expected_rows(rows, counts, order, leave_out=False):
         yield doc_id, n_words, score, math.exp(-score / n_words) if n_words else None
 
 
-@pytest.mark.parametrize("order", [1, 3, 5])
-def test_each_row_is_scored_by_the_counts_of_all_others(spark, order):
+@pytest.mark.parametrize(("order", "n_passes"), [(1, 1), (3, 3), (5, 2)])
+def test_each_row_is_scored_by_the_counts_of_all_others(spark, order, n_passes):
     rows = made_up.odd_rows() + small_vocabulary_rows(1)
-    scores = score_against_rest(made_up.documents(spark, rows), order, block_bytes=30_000)
+    scores = score_against_rest(made_up.documents(spark, rows), order, block_bytes=30_000, n_passes=n_passes)
     counts = brute.ngram_counts([text for _, text in rows], order)
     assert_same_rows(scores.collect(), list(expected_rows(rows, counts, order, leave_out=True)))
 
@@ -53,8 +51,3 @@ def test_empty_tables_and_a_lone_document(spark):
     assert score_against_rest(empty).collect() == []
     for scores in (score_against_rest(lone), score_documents(lone, count_ngrams(empty))):
         assert scores.first().log_score == pytest.approx(3 * math.log(0.4))
-
-
-@pytest.mark.parametrize("numbers", [[], [0], [2**64 - 1, 1, 2**40], list(range(5000))])
-def test_packed_numbers_come_back(numbers):
-    assert unpack(pack(np.array(numbers, np.uint64))).tolist() == numbers
