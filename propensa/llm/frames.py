@@ -1,7 +1,9 @@
 """DataFrame steps that the corpus operators share. None of them lets a hot key fill one task."""
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -82,18 +84,34 @@ def with_group_totals(
     return salted.join(partial.withColumns(whole), [key, part]).drop(part)
 
 
-def with_shuffled_rank(rows: DataFrame, name: str, group: str, identity: Sequence[str], seed: str) -> DataFrame:
-    """Add ``name``, gapless from 0 within each ``group``, in an order drawn from ``identity`` and ``seed``.
+class RowOrder(NamedTuple):
+    """An order of rows in two steps: by ``slice``, each of which is small enough for a task, and ``within`` it."""
 
-    The leading bits of the draw cut each group into even slices, which are numbered separately and
-    then offset. The ranks depend neither on the number of slices nor on how the input is partitioned.
-    """
-    draw, cell, before = (spare_name(rows, stem) for stem in ("draw", "cell", "before"))
-    slice_no = F.shiftright(draw, 64 - (4 * shuffle_width(rows)).bit_length())
-    sliced = rows.withColumn(draw, F.xxhash64(F.lit(seed), *identity)).withColumn(
-        cell, F.struct(F.col(group).alias("group"), slice_no.alias("slice"))
-    )
+    slice: Column
+    within: Sequence[Column]
+
+
+def shuffled_order(rows: DataFrame, identity: Sequence[str], seed: str) -> RowOrder:
+    """An order drawn from the ``identity`` columns and the seed alone; the draw's leading bits slice it."""
+    draw = F.xxhash64(F.lit(seed), *identity)
+    return RowOrder(F.shiftright(draw, 64 - (4 * shuffle_width(rows)).bit_length()), [draw, *map(F.col, identity)])
+
+
+def stored_order(rows: DataFrame) -> RowOrder | None:
+    """The order of rows in the Parquet part files that they are read from; None if they come from elsewhere."""
+    try:
+        origin = rows.metadataColumn("_metadata")
+        rows.select(origin.row_index)
+    except AnalysisException:
+        return None
+    return RowOrder(F.struct(F.length(origin.file_path), origin.file_path), [origin.row_index])
+
+
+def with_group_rank(rows: DataFrame, name: str, group: str, order: RowOrder) -> DataFrame:
+    """Add ``name``, gapless from 0 within each ``group``. Its slices are numbered separately and then offset."""
+    cell, before = spare_name(rows, "cell"), spare_name(rows, "before")
+    sliced = rows.withColumn(cell, F.struct(F.col(group).alias("group"), order.slice.alias("slice")))
     upto = F.sum("count").over(Window.partitionBy(f"{cell}.group").orderBy(f"{cell}.slice"))
     offsets = sliced.groupBy(cell).count().select(cell, (upto - F.col("count")).alias(before))
-    numbered = sliced.withColumn(name, F.row_number().over(Window.partitionBy(cell).orderBy(draw, *identity)))
-    return numbered.join(offsets, cell).withColumn(name, F.col(before) + F.col(name) - 1).drop(draw, cell, before)
+    numbered = sliced.withColumn(name, F.row_number().over(Window.partitionBy(cell).orderBy(*order.within)))
+    return numbered.join(offsets, cell).withColumn(name, F.col(before) + F.col(name) - 1).drop(cell, before)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propensa.functions.sql import quoted
-from propensa.llm.frames import spare_name, with_shuffled_rank
+from propensa.llm.frames import shuffled_order, spare_name, with_group_rank
 from propensa.runtime import collect_small
 
 BLOCK_ROWS = 4
@@ -50,7 +50,7 @@ def schedule_sources(docs: DataFrame, weights: Weights, block_rows: int = BLOCK_
     end = _first_unfilled_slot(docs, cycle, length, block_rows)
 
     rank, plan = spare_name(docs, "rank"), spare_name(docs, "plan")
-    ranked = with_shuffled_rank(docs, rank, "source", ["doc_id", "text"], seed=f"mixture {seed}")
+    ranked = with_group_rank(docs, rank, "source", shuffled_order(docs, ["doc_id", "text"], f"mixture {seed}"))
     plans = F.broadcast(cycle.select(F.struct("*").alias(plan)))
     planned = ranked.join(plans, F.col("source").eqNullSafe(F.col(f"{plan}.source")), "left")
 

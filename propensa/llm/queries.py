@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propensa.llm.decontamination import flag_contaminated
-from propensa.llm.frames import utf8_bytes
+from propensa.llm.frames import shuffled_order, utf8_bytes
 from propensa.llm.language_model import score_against_rest
 from propensa.llm.mixing import level_weights, schedule_sources
 from propensa.llm.quality_ranking import QualityClassifier, fit_classifier
@@ -49,7 +49,7 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         F.crc32(content).alias("text_crc32"),
         F.lit("key").alias("law"),
     )
-    sharded = assign_shards(docs, N_SHARDS, identity=["doc_id", "text_crc32"])
+    sharded = assign_shards(docs, N_SHARDS, order=shuffled_order(docs, ["doc_id", "text_crc32"], "slots"))
     return sharded.withColumn("grown_shard", shard_of(docs, N_SHARDS + 1))
 
 

@@ -4,13 +4,11 @@ A key's shard follows from the key and the number of shards alone. Appending one
 moves a share of 1 / (n + 1) of the keys, all of them into the new shard.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from propensa.llm.frames import with_shuffled_rank
+from propensa.llm.frames import RowOrder, shuffled_order, with_group_rank
 
 # The multiplier of the published algorithm's 64-bit congruential generator.
 MULTIPLIER = 2862933555777941757
@@ -47,17 +45,15 @@ def shard_of(rows: DataFrame, n_shards: int, key: str = "doc_id") -> Column:
     return jump_hash(F.when(F.col(key).isNotNull(), number).otherwise(0), n_shards)
 
 
-def assign_shards(
-    rows: DataFrame, n_shards: int, key: str = "doc_id", identity: Sequence[str] = ("doc_id", "text")
-) -> DataFrame:
+def assign_shards(rows: DataFrame, n_shards: int, key: str = "doc_id", order: RowOrder | None = None) -> DataFrame:
     """Add each row's ``shard`` and its ``slot``, a gapless position from 0 in that shard.
 
-    Slots follow a hash of the ``identity`` columns, so a shard is shuffled and is never sorted in
-    one task. Rows with a null key go to shard 0. Repeated rows share a shard and get adjacent
-    slots. The text plays no other part, and no rows give no rows.
+    Slots follow ``order``, by default a hash of ``doc_id`` and ``text``; no shard is sorted in one
+    task. Rows with a null key go to shard 0. Repeated rows share a shard and each get a slot. The
+    text plays no other part, and no rows give no rows.
     """
     sharded = rows.withColumn("shard", shard_of(rows, n_shards, key))
-    return with_shuffled_rank(sharded, "slot", "shard", identity, seed="slots")
+    return with_group_rank(sharded, "slot", "shard", order or shuffled_order(rows, ["doc_id", "text"], "slots"))
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:

@@ -60,7 +60,7 @@ def test_odd_rows_and_unweighted_sources(spark):
 
 
 def test_an_absent_source_ends_the_mixture_and_no_weights_select_nothing(spark):
-    docs = corpus(spark, {"a": 20})
+    docs = corpus(spark, {"a": 20}).select("source", "doc_id", "text")
     assert mix_sources(docs, {"a": 3, "b": 1}, block_rows=1).count() == 3
     assert mix_sources(docs, {}).count() == 0
     empty = corpus(spark, {})

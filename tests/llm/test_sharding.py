@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from propensa.llm.frames import stored_order
 from propensa.llm.sharding import assign_shards, jump_hash, rows_to_move, write_shards
 from propensa.runtime import default_settings, local_table
 from tests.llm import brute, made_up
@@ -48,6 +49,17 @@ def test_a_hot_key_is_numbered_by_all_tasks_whatever_the_partitioning(spark):
     assert sorted(row.slot for row in first) == list(range(3000))
 
 
+def test_slots_can_keep_the_order_of_a_stored_table(spark, tmp_path):
+    docs = spark.range(300).selectExpr("id AS doc_id", "'mine' AS _metadata")
+    assert stored_order(docs) is None
+    docs.orderBy(F.desc("doc_id")).write.parquet(str(tmp_path / "docs"))
+    stored = spark.read.parquet(str(tmp_path / "docs"))
+    rows = assign_shards(stored, 3, order=stored_order(stored)).collect()
+    assert len(stored.inputFiles()) > 1 and list(rows[0].asDict()) == ["doc_id", "_metadata", "shard", "slot"]
+    for shard in grouped(sorted(rows, reverse=True), lambda row: row.shard).values():
+        assert [row.slot for row in shard] == list(range(len(shard)))
+
+
 def test_the_files_of_a_shard_follow_its_slots(spark, tmp_path):
     write_shards(assign_shards(spark.range(300).selectExpr("id AS doc_id", "'' AS text"), 2), str(tmp_path / "out"))
     for shard in (0, 1):
