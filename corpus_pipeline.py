@@ -11,7 +11,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from propensa.llm.decontamination import drop_contaminated
-from propensa.llm.frames import stored
+from propensa.llm.frames import stored, stored_order
 from propensa.llm.mixing import level_weights, mix_sources
 from propensa.llm.queries import MIXTURE_BUDGET, N_SHARDS, quality_classifier
 from propensa.llm.sharding import assign_shards, write_shards
@@ -42,8 +42,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every document its ``shard`` and its ``slot`` in it."""
-    return assign_shards(docs, N_SHARDS)
+    """Give every document its ``shard`` and its ``slot`` in it. The slots keep the stored mixture's order."""
+    return assign_shards(docs, N_SHARDS, order=stored_order(docs))
 
 
 STAGES = [
