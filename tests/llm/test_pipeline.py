@@ -2,11 +2,13 @@
 
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
 from propensa.runtime import local_table
 from tests.llm import brute, made_up
+from tests.support.brute import grouped
 
 DOCS = f"{made_up.DOCS}, source string"
 PASSAGE = made_up.prose(900, 30)
@@ -18,7 +20,7 @@ LEAK = (500, f"{made_up.prose(500, 300)} {PASSAGE}", "hot")
 
 
 def run(spark, folder, rows):
-    """Run the pipeline, and return its result and what each stage kept."""
+    """Run the pipeline, and return its result in the order of the mixture, and what each stage kept."""
     marks = [(row[0], int(row in CLEAN)) for row in CLEAN[::2] + JUNK[::2]]
     tables = {
         "documents": made_up.documents(spark, rows, DOCS),
@@ -30,7 +32,9 @@ def run(spark, folder, rows):
     result = corpus_pipeline.run(spark, str(folder), str(folder / "work"))
     stages = [spark.read.parquet(str(folder / "work" / name)) for name, _ in corpus_pipeline.STAGES]
     assert all(stage.columns == tables["documents"].columns for stage in stages[:-1])
-    return result.collect(), [Counter(row[:3] for row in stage.collect()) for stage in stages]
+    mixture = pq.read_table(sorted(folder.glob("work/source_mixing/*.parquet")))["text"].to_pylist()
+    in_order = sorted(result.collect(), key=lambda row: mixture.index(row.text))
+    return in_order, [Counter(row[:3] for row in stage.collect()) for stage in stages]
 
 
 @pytest.fixture(scope="module")
@@ -52,6 +56,8 @@ def test_mixing_cuts_only_the_hot_source_and_sharding_places_all_that_is_left(ou
     assert mixed < unleaked and {source for _, _, source in unleaked - mixed} == {"hot"}
     assert sharded == mixed
     assert all(row.shard == brute.jump_hash(row.doc_id or 0, 16) for row in result)
+    for shard in grouped(result, lambda row: row.shard).values():
+        assert [row.slot for row in shard] == list(range(len(shard)))
 
 
 def test_no_documents(spark, tmp_path):
