@@ -36,6 +36,9 @@ N_PASSES = 3
 
 _ROW_OVERHEAD_BYTES = 16
 
+# An odd multiplier that folds one more word into an n-gram's hash.
+_MIXER = np.uint64(0x9E3779B97F4A7C15)
+
 
 @dataclass(frozen=True)
 class NgramCounts:
@@ -195,6 +198,8 @@ class _Ngrams:
     def log_scores(self, counts: np.ndarray, backoff: float, leave_out: bool) -> np.ndarray:
         """Each word's log score, from the corpus counts of the ``distinct`` keys."""
         all_keys, _ = self.distinct()
+        if len(all_keys) != len(counts):
+            raise ValueError("The documents changed between counting and scoring; store them first")
         ratios, lengths = np.ones(len(self.rows)), np.zeros(len(self.rows), np.int64)
         contexts = ratios
         for length, (ends, keys) in enumerate(self._by_length()):
@@ -217,7 +222,7 @@ class _Ngrams:
         keys = np.ones(len(self.rows), np.uint64)
         for length in range(self._order + 1):
             if length:
-                keys = (np.roll(keys, 1) + self._hashes) * np.uint64(0x9E3779B97F4A7C15)
+                keys = (np.roll(keys, 1) + self._hashes) * _MIXER
                 keys ^= keys >> np.uint64(32)
             ends = self._longest >= length
             yield ends, keys[ends]

@@ -60,7 +60,8 @@ def gather_turns(turn_rows: DataFrame, key: str = "conv_id") -> DataFrame:
     """One row per conversation from rows of ``turn``, ``role`` and ``text``: its ``key`` and its ``turns``.
 
     Rows without a key belong to no conversation. Repeated rows count once, equal turn numbers are
-    ordered by role and text, and turns without a number come last.
+    ordered by role and text, and turns without a number come last. A conversation is one training
+    example, so like a document it has to fit into a row.
     """
     entry = F.struct(F.col("turn").isNull().alias("unnumbered"), "turn", "role", "text")
     in_order = F.sort_array(F.collect_set(entry))
