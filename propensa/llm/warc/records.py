@@ -1,7 +1,10 @@
 """The framing of WARC records: a version line, header lines, an empty line, a block and two line ends."""
 
+import gzip
 import io
 import re
+import struct
+import zlib
 from collections.abc import Callable, Iterator, Mapping
 from typing import BinaryIO, NamedTuple
 
@@ -10,9 +13,21 @@ VERSION = b"WARC/1.1"
 # A longer header line means that the file is not an archive.
 _MAX_LINE_BYTES = 16 << 20
 
+# The start of a gzip member with the extra field "sl", which holds its compressed and its plain size.
+_MEMBER_HEAD = "<4s6x6sII"
+_HEAD_BYTES = struct.calcsize(_MEMBER_HEAD)
+_GZIP_WITH_EXTRA = b"\x1f\x8b\x08\x04"
+_SKIP_LENGTHS = b"\x0c\x00sl\x08\x00"
+
+# While headers are read, a member is inflated by this much at a time.
+_STEP_BYTES = 512
+
 _HTTP_HEAD_END = re.compile(rb"\r?\n\r?\n")
 _CONTROL = re.compile(r"[\x00-\x1f\x7f]")
 
+# Says from its headers whether a record is wanted.
+Predicate = Callable[[dict[str, str]], bool]
+
 
 class Record(NamedTuple):
     """A record at an ``offset`` of the uncompressed archive. The names of its ``headers`` are in lower case."""
@@ -36,29 +51,91 @@ def encode_record(headers: Mapping[str, str], block: bytes) -> bytes:
     return b"\r\n".join([VERSION, *safe, b"", block, b"", b""])
 
 
-def read_records(stream: BinaryIO, is_wanted: Callable[[dict[str, str]], bool], with_blocks: bool) -> Iterator[Record]:
+def compress_record(record: bytes, level: int) -> bytes:
+    """A record as a gzip member of its own, whose header states its size so that readers can step over it."""
+    body = zlib.compress(record, level, wbits=-zlib.MAX_WBITS) + struct.pack("<II", zlib.crc32(record), len(record))
+    return struct.pack(_MEMBER_HEAD, _GZIP_WITH_EXTRA, _SKIP_LENGTHS, _HEAD_BYTES + len(body), len(record)) + body
+
+
+def read_records(stream: BinaryIO, is_wanted: Predicate, with_blocks: bool, start: int = 0) -> Iterator[Record]:
     """The records whose headers are wanted. The blocks of all others are stepped over unread.
 
-    Raises ``ValueError`` where the framing is broken or the archive ends within a record.
+    Offsets count from ``start``. Raises ``ValueError`` where the framing is broken or a record is cut short.
     """
-    while line := stream.readline(_MAX_LINE_BYTES):
-        if not line.strip():
-            continue
-        offset = stream.tell() - len(line)
-        if not line.startswith(b"WARC/"):
-            raise ValueError(f"no record starts at byte {offset}")
-        headers = _read_headers(stream)
-        if not headers.get("content-length", "").isdecimal():
-            raise ValueError(f"the record at byte {offset} has no length")
-        length, wanted, block = int(headers["content-length"]), is_wanted(headers), None
-        if wanted and with_blocks:
-            block = stream.read(length)
-        else:
-            stream.seek(length, io.SEEK_CUR)
-        if stream.readline(2) not in (b"\r\n", b"\n"):
-            raise ValueError(f"the record at byte {offset} does not end after its {length} bytes")
+    while head := _read_head(stream, start):
+        wanted = is_wanted(head.headers)
+        record = _passed(stream, head, read_block=wanted and with_blocks)
         if wanted:
-            yield Record(offset, headers, block)
+            yield record
+
+
+def read_compressed_records(file: BinaryIO, is_wanted: Predicate, with_blocks: bool) -> Iterator[Record]:
+    """``read_records`` for a gzip file. Of members that state their size, only what is needed is inflated."""
+    end, position, offset = file.seek(0, io.SEEK_END), 0, 0
+    while file.seek(position) + _HEAD_BYTES <= end:
+        magic, field, packed_size, size = struct.unpack(_MEMBER_HEAD, file.read(_HEAD_BYTES))
+        file.seek(position)
+        if (magic, field) != (_GZIP_WITH_EXTRA, _SKIP_LENGTHS) or not 0 < packed_size <= end - position:
+            break
+        member = io.BufferedReader(_Member(file), _STEP_BYTES)
+        if (head := _read_head(member, offset)) and is_wanted(head.headers):
+            yield _passed(member, head, read_block=True) if with_blocks else head
+            if with_blocks:
+                # Reaching the member's end verifies its checksum.
+                member.read()
+        position, offset = position + packed_size, offset + size
+    yield from read_records(gzip.GzipFile(fileobj=file, mode="rb"), is_wanted, with_blocks, offset)
+
+
+class _Member(io.RawIOBase):
+    """The gzip member at a file's position, inflated no further than it is read."""
+
+    def __init__(self, file: BinaryIO):
+        self._file, self._inflater, self._position = file, zlib.decompressobj(16 + zlib.MAX_WBITS), 0
+
+    def readable(self) -> bool:
+        return True
+
+    def tell(self) -> int:
+        return self._position
+
+    def readinto(self, buffer: memoryview) -> int:
+        data = b""
+        while not (data or self._inflater.eof):
+            packed = self._inflater.unconsumed_tail or self._file.read(len(buffer))
+            data = self._inflater.decompress(packed, len(buffer))
+            if not (data or packed or self._inflater.eof):
+                raise EOFError("the file ends within a gzip member")
+        buffer[: len(data)] = data
+        self._position += len(data)
+        return len(data)
+
+
+def _read_head(stream: BinaryIO, start: int) -> Record | None:
+    """The next record up to its block, or None at the end of the stream."""
+    while (line := stream.readline(_MAX_LINE_BYTES)).isspace():
+        pass
+    if not line:
+        return None
+    offset = start + stream.tell() - len(line)
+    if not line.startswith(b"WARC/"):
+        raise ValueError(f"no record starts at byte {offset}")
+    headers = _read_headers(stream)
+    if not headers.get("content-length", "").isdecimal():
+        raise ValueError(f"the record at byte {offset} has no length")
+    return Record(offset, headers, None)
+
+
+def _passed(stream: BinaryIO, head: Record, read_block: bool) -> Record:
+    """Read or step over a record's block, and check that the record ends there."""
+    length, block = int(head.headers["content-length"]), None
+    if read_block:
+        block = stream.read(length)
+    else:
+        stream.seek(length, io.SEEK_CUR)
+    if stream.readline(2) not in (b"\r\n", b"\n"):
+        raise ValueError(f"the record at byte {head.offset} does not end after its {length} bytes")
+    return head._replace(block=block)
 
 
 def _read_headers(stream: BinaryIO) -> dict[str, str]:

@@ -1,15 +1,14 @@
 """The ``warc`` data source, which reads and writes ``.warc`` and ``.warc.gz`` files.
 
 A scan packs whole files into partitions. It parses each record's headers first and tests the
-predicates that Spark pushed down on them, so an unwanted payload is never parsed, copied or sent to
-Spark. In a plain file it is not even read; in a compressed one it is only inflated and passed over.
+predicates that Spark pushed down on them, so an unwanted payload is stepped over undecoded. Only in
+a gzip file from a tool that states no member sizes does it have to be inflated to find its end.
 
 Options for reading: ``payloads`` (default true; false skips all blocks) and ``partition_bytes``.
 Options for writing: ``compression`` (``gzip``, record by record, or ``none``) and ``file_bytes``.
 Paths are those that ``pyarrow.fs`` opens, such as ``file:``, ``hdfs:``, ``s3:`` and ``gs:``.
 """
 
-import gzip
 import io
 import operator
 import os
@@ -28,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import datasource as api
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from propensa.llm.warc.records import Record, encode_record, read_records
+from propensa.llm.warc.records import Record, compress_record, encode_record, read_compressed_records, read_records
 from propensa.runtime import pinned
 
 # The headers that have a column of their own, on which predicates are pushed down.
@@ -167,11 +166,9 @@ class WarcReader(api.DataSourceReader):
 
     def _records(self, path: str) -> Iterator[Record]:
         with closing(self._location.system.open_input_file(path)) as file:
-            stream = io.BufferedReader(file, 1 << 16)
-            if path.endswith(".gz"):
-                stream = gzip.GzipFile(fileobj=stream, mode="rb")
+            read = read_compressed_records if path.endswith(".gz") else read_records
             try:
-                yield from read_records(stream, self._is_wanted, self._with_blocks)
+                yield from read(io.BufferedReader(file, 1 << 16), self._is_wanted, self._with_blocks)
             except (ValueError, EOFError, OSError, zlib.error) as error:
                 raise ValueError(f"Cannot read the archive {path}: {error}") from error
 
@@ -225,7 +222,7 @@ class WarcWriter(api.DataSourceArrowWriter):
         others = {name: value for name, value in row.get("headers") or () if name.lower() not in taken}
         headers = {name: value for name, value in (own | others).items() if value is not None}
         record = encode_record(headers, (row.get("http_head") or b"") + (row.get("payload") or b""))
-        return gzip.compress(record, _GZIP_LEVEL, mtime=0) if self._compress else record
+        return compress_record(record, _GZIP_LEVEL) if self._compress else record
 
 
 class _Location:

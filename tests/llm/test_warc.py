@@ -4,6 +4,8 @@ import base64
 import gzip
 import hashlib
 import io
+import random
+import zlib
 from collections import Counter
 from datetime import UTC, datetime
 
@@ -12,7 +14,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import datasource as api
 
 from propensa.llm.warc.pages import page_records, read_pages
-from propensa.llm.warc.records import encode_record, read_records
+from propensa.llm.warc.records import compress_record, encode_record, read_compressed_records, read_records
 from propensa.llm.warc.source import WarcReader, read_warc, write_warc
 from propensa.runtime import materialize
 from tests.llm import made_up
@@ -128,6 +130,19 @@ def test_an_unwanted_block_is_not_read():
     assert record.block == b"x"
 
 
+def test_an_unwanted_compressed_block_is_not_inflated_and_a_wanted_one_is_verified():
+    first = encode_record({"WARC-Type": "resource"}, random.Random(0).randbytes(10_000))
+    archive = compress_record(first, 3) + gzip.compress(FOREIGN)
+    assert gzip.decompress(archive) == first + FOREIGN
+    every = list(read_compressed_records(io.BytesIO(archive), lambda headers: True, with_blocks=True))
+    assert every == list(read_records(io.BytesIO(first + FOREIGN), lambda headers: True, with_blocks=True))
+
+    damaged = io.BytesIO(archive[:5000] + bytes(10) + archive[5010:])
+    assert list(read_compressed_records(damaged, lambda headers: headers["warc-type"] != "resource", True)) == every[1:]
+    with pytest.raises(zlib.error):
+        list(read_compressed_records(damaged, lambda headers: True, with_blocks=True))
+
+
 @pytest.mark.parametrize("damaged", [FOREIGN[:-4], b"<html>", FOREIGN.replace(b": 35", b": 3"), FOREIGN[:30]])
 @pytest.mark.parametrize("with_blocks", [True, False])
 def test_broken_framing_is_noticed(damaged, with_blocks):
