@@ -92,9 +92,12 @@ class RowOrder(NamedTuple):
 
 
 def shuffled_order(rows: DataFrame, identity: Sequence[str], seed: str) -> RowOrder:
-    """An order drawn from the ``identity`` columns and the seed alone; the draw's leading bits slice it."""
-    draw = F.xxhash64(F.lit(seed), *identity)
-    return RowOrder(F.shiftright(draw, 64 - (4 * shuffle_width(rows)).bit_length()), [draw, *map(F.col, identity)])
+    """An order drawn from the ``identity`` columns and the seed alone; the draw's leading bits slice it.
+
+    A second hash breaks ties, so that those columns need not be shuffled themselves.
+    """
+    draw, tie_break = F.xxhash64(F.lit(seed), *identity), F.xxhash64(*identity)
+    return RowOrder(F.shiftright(draw, 64 - (4 * shuffle_width(rows)).bit_length()), [draw, tie_break])
 
 
 def stored_order(rows: DataFrame) -> RowOrder | None:
