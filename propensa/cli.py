@@ -9,6 +9,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from propensa.models.boosting import DEFAULT_BINS, Settings
 from propensa.models.registry import ModelRegistry
 from propensa.models.scoring import score_cleaned
 from propensa.operators.drift import ALERT_PSI
@@ -51,6 +52,7 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
         prepare_training=args.prepare_training,
         campaign=args.campaign,
         run_date=args.run_date,
+        base=Settings(max_bins=args.max_bins),
     )
     result = flow.run(source, _registry(spark, args), _workspace(args), settings)
     outcome = {"model_folder": result.final.model.folder_name, "retrained": result.retrained}
@@ -66,7 +68,8 @@ def _prepare(spark: SparkSession, args: argparse.Namespace) -> None:
 def _train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Tune, fit and save a model on the prepared train and test tables."""
     workspace = _workspace(args)
-    model = train(preparation.stored_training(spark, workspace), _registry(spark, args), workspace, args.trials).model
+    features, base = preparation.stored_training(spark, workspace), Settings(max_bins=args.max_bins)
+    model = train(features, _registry(spark, args), workspace, args.trials, base=base).model
     _print({"model_folder": model.folder_name, **model.metadata["performance"]})
 
 
@@ -179,6 +182,7 @@ def _parser() -> argparse.ArgumentParser:
 
     tuning = argparse.ArgumentParser(add_help=False)
     tuning.add_argument("--trials", type=int, default=DEFAULT_TRIALS, help="settings to try; 0 fits the base settings")
+    tuning.add_argument("--max-bins", type=int, default=DEFAULT_BINS, help="split points to try per input")
 
     drift = argparse.ArgumentParser(add_help=False)
     drift.add_argument("--psi-threshold", type=float, default=ALERT_PSI, help="the PSI that calls for retraining")

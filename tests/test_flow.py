@@ -190,7 +190,8 @@ def test_commands_prepare_then_train_then_monitor_keyless_files(command, workspa
 
     (tmp_path / "history.csv").write_text("tea,target\n" + "".join(f"{n},{n // 100}\n" for n in range(200)))
     assert json.loads(command("prepare", "--training-dir", tmp_path)) == {"rows": {"test": 66, "train": 134}}
-    assert json.loads(command("train", "--trials", 1))["auc_test"] > 0.9
+    assert json.loads(command("train", "--trials", 1, "--max-bins", 64))["auc_test"] > 0.9
+    assert json.loads(command("model-info"))["metadata"]["hyperparameters"]["max_bins"] == 64
     assert not Path(workspace.folder("scores")).exists()
 
     files = {
