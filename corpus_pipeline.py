@@ -3,10 +3,11 @@
 Each stage takes ``(spark, docs, sf_dir)``: the documents that the stage before it kept, and the data
 folder with the tables ``labels`` and ``benchmark``. All but the last return the columns they were given.
 
-As a command: ``spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR``.
+As a command: ``spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR [--work-dir WORK_DIR]``.
 """
 
 import argparse
+from itertools import chain, count
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +19,7 @@ from propensa.llm.sharding import assign_shards, write_shards
 from propensa.llm.simhash import drop_near_duplicates
 from propensa.runtime import scratch_folder
 from propensa.session import build_session
+from propensa.sources.files import Files
 from propensa.sources.tables import read_table
 
 
@@ -60,21 +62,33 @@ def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFr
 
     Each stage's result is written to ``<work_dir>/<stage>`` as Parquet and read again, so a lost executor
     costs part of one stage at most. By default that is a new folder under ``spark.checkpoint.dir``.
+
+    Given the ``work_dir`` of a run that stopped, this continues after its finished stages. Such a folder
+    therefore belongs to one state of the tables.
     """
     work_dir = work_dir or scratch_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), f"{work_dir}/{name}")
+        folder, finished = _stage_folder(Files(spark), f"{work_dir}/{name}")
+        docs = spark.read.parquet(folder) if finished else stored(stage(spark, docs, sf_dir), folder)
     return docs
 
 
+def _stage_folder(files: Files, path: str) -> tuple[str, bool]:
+    """Where a stage's result lies or goes, and whether it is finished. A stopped attempt is passed over."""
+    attempts = chain([path], (f"{path}-{attempt}" for attempt in count(2)))
+    folder = next(folder for folder in attempts if files.exists(f"{folder}/_SUCCESS") or not files.exists(folder))
+    return folder, files.exists(folder)
+
+
 def main() -> None:
     """Run the pipeline on a data folder, and write a folder per shard."""
     parser = argparse.ArgumentParser(description=main.__doc__)
     parser.add_argument("data_dir", help="holds documents.parquet, labels.parquet and benchmark.parquet")
     parser.add_argument("output_dir", help="a new folder for the shards")
+    parser.add_argument("--work-dir", help="keeps each stage's result; after a stop, the same folder continues")
     args = parser.parse_args()
-    write_shards(run(build_session(), args.data_dir), args.output_dir)
+    write_shards(run(build_session(), args.data_dir, args.work_dir), args.output_dir)
 
 
 if __name__ == "__main__":
