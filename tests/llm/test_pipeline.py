@@ -1,5 +1,6 @@
 """The corpus pipeline on made-up documents with planted junk, copies and benchmark passages."""
 
+import shutil
 from collections import Counter
 
 import pyarrow.parquet as pq
@@ -38,9 +39,14 @@ def run(spark, folder, rows):
 
 
 @pytest.fixture(scope="module")
-def outcome(spark, tmp_path_factory):
+def corpus_dir(tmp_path_factory):
+    return tmp_path_factory.mktemp("corpus")
+
+
+@pytest.fixture(scope="module")
+def outcome(spark, corpus_dir):
     odd = [(*row, None) for row in made_up.odd_rows()]
-    return run(spark, tmp_path_factory.mktemp("corpus"), [*CLEAN, *JUNK, *COPIES, LEAK, *odd])
+    return run(spark, corpus_dir, [*CLEAN, *JUNK, *COPIES, LEAK, *odd])
 
 
 def test_each_filter_drops_what_was_planted_for_it_and_keeps_the_clean_documents(outcome):
@@ -60,5 +66,16 @@ def test_mixing_cuts_only_the_hot_source_and_sharding_places_all_that_is_left(ou
         assert [row.slot for row in shard] == list(range(len(shard)))
 
 
+def test_a_stopped_run_repeats_only_its_unfinished_stage(spark, outcome, corpus_dir, tmp_path):
+    work = tmp_path / "work"
+    shutil.copytree(corpus_dir / "work", work, ignore=shutil.ignore_patterns("sharding"))
+    # A half-written file, made up for the test.
+    (work / "sharding").mkdir()
+    (work / "sharding" / "part-00000.parquet").write_bytes(b"PAR1")
+    before = set(work.iterdir())
+    assert Counter(corpus_pipeline.run(spark, str(corpus_dir), str(work)).collect()) == Counter(outcome[0])
+    assert set(work.iterdir()) - before == {work / "sharding-2"}
+
+
 def test_no_documents(spark, tmp_path):
     assert run(spark, tmp_path, []) == ([], [Counter()] * 5)
