@@ -11,20 +11,28 @@ is scheduled in sequence; every block finds its slot from it by arithmetic.
 
 import math
 from collections.abc import Mapping
+from types import EllipsisType
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propensa.functions.sql import quoted
-from propensa.llm.frames import shuffled_order, spare_name, with_group_rank
-from propensa.runtime import collect_small
+from propensa.llm.frames import checkpointed, shuffled_order, spare_name, with_group_rank
+from propensa.runtime import collect_small, local_table
 
 BLOCK_ROWS = 4
 
 # The longest cycle, and so the finest weight and the most sources.
 MAX_CYCLE = 10_000
 
-Weights = Mapping[str | None, int]
+# The most sources that are levelled one by one. The smallest of them still comes to ten parts of a cycle.
+MAX_LEVELLED = MAX_CYCLE // 10
+
+# As a key of the weights, this stands for all sources that they do not name, which are mixed as one.
+OTHERS = ...
+
+Source = str | None | EllipsisType
+Weights = Mapping[Source, int]
 
 _READ_COLUMNS = ("doc_id", "text", "source")
 
@@ -37,25 +45,25 @@ def schedule_sources(docs: DataFrame, weights: Weights, block_rows: int = BLOCK_
     The mixture ends at the first slot whose source has run out, and later documents are not selected.
     Only a source's last block can be short, which leaves a gap in the positions.
 
-    ``None`` names the null source. A source without weight has weight 0, no schedule and nothing
-    selected; one with weight but no documents ends the mixture at its first slot. Equal deadlines go
-    to the source whose name sorts first. Repeated rows count separately, texts only enter the
-    shuffle, and no documents give no rows.
+    ``None`` names the null source, and ``OTHERS`` all unnamed ones together. A source without weight
+    has weight 0, no schedule and nothing selected; one with weight but no documents ends the mixture
+    at its first slot. Equal deadlines go to the source whose name sorts first. Repeated rows count
+    separately, texts only enter the shuffle, and no documents give no rows.
     """
     if block_rows < 1:
         raise ValueError(f"A block must have at least one document; got {block_rows}")
-    weights = _reduced(weights)
-    length = sum(weights.values())
-    cycle = _edf_cycle(docs.sparkSession, weights)
-    end = _first_unfilled_slot(docs, cycle, length, block_rows)
-
-    rank, plan = spare_name(docs, "rank"), spare_name(docs, "plan")
-    ranked = with_group_rank(docs, rank, "source", shuffled_order(docs, ["doc_id", "text"], f"mixture {seed}"))
-    plans = F.broadcast(cycle.select(F.struct("*").alias(plan)))
-    planned = ranked.join(plans, F.col("source").eqNullSafe(F.col(f"{plan}.source")), "left")
-
-    slots = F.col(f"{plan}.slots")
-    weight, block = F.array_size(slots), _floor_div(F.col(rank), block_rows)
+    reduced = _reduced(weights)
+    length = sum(reduced.values())
+    stream, rank, plan = (spare_name(docs, stem) for stem in ("stream", "rank", "plan"))
+    cycle = checkpointed(_edf_cycle(docs.sparkSession, list(reduced.values())))
+    streams = _with_stream(docs, stream, weights)
+    end = _first_unfilled_slot(streams.select(F.col(stream).alias("stream")), cycle, length, block_rows)
+
+    ranked = with_group_rank(streams, rank, stream, shuffled_order(docs, ["doc_id", "text"], f"mixture {seed}"))
+    planned = ranked.join(F.broadcast(cycle.toDF(stream, plan)), stream, "left")
+
+    slots = F.col(plan)
+    weight, block = F.array_size(slots), F.when(slots.isNotNull(), _floor_div(F.col(rank), block_rows))
     slot = _slot(block, slots, length)
     schedule = {
         "weight": F.coalesce(weight / max(length, 1), F.lit(0.0)),
@@ -66,7 +74,7 @@ def schedule_sources(docs: DataFrame, weights: Weights, block_rows: int = BLOCK_
         "position": slot * block_rows + F.col(rank) % block_rows,
         "selected": F.coalesce(slot < end, F.lit(False)),
     }
-    return planned.withColumns(schedule).drop(rank, plan)
+    return planned.withColumns(schedule).drop(stream, rank, plan)
 
 
 def mix_sources(docs: DataFrame, weights: Weights, block_rows: int = BLOCK_ROWS, seed: int = 0) -> DataFrame:
@@ -77,42 +85,58 @@ def mix_sources(docs: DataFrame, weights: Weights, block_rows: int = BLOCK_ROWS,
     return mixture.select(*_READ_COLUMNS, "others.*").select(*map(quoted, docs.columns))
 
 
-def level_weights(docs: DataFrame, budget_share: float, block_rows: int = BLOCK_ROWS) -> dict[str | None, int]:
+def level_weights(docs: DataFrame, budget_share: float, block_rows: int = BLOCK_ROWS) -> dict[Source, int]:
     """Weights that are as equal as they can be if ``budget_share`` of all blocks is used, none twice.
 
     Small sources are used in full and the large ones share the rest of the budget evenly, as in
-    UniMax (Chung et al., 2023). Weights are rounded down to parts of ``MAX_CYCLE``, and more
-    sources than that are refused.
+    UniMax (Chung et al., 2023). Weights are rounded down to parts of ``MAX_CYCLE``, possibly to none.
+
+    There may be any number of sources, such as one per web host. Those with under one in ``MAX_LEVELLED``
+    of the documents get their shares together, as ``OTHERS``, so that rounding does not lose each of them.
     """
     if not 0 < budget_share <= 1:
         raise ValueError(f"The budget must be a share above 0 and up to 1; got {budget_share}")
-    supply = sorted(collect_small(_blocks_per_source(docs, block_rows), MAX_CYCLE), key=lambda row: row.blocks)
-    budget = unspent = budget_share * sum(row.blocks for row in supply)
-    level = 0.0
-    for served, row in enumerate(supply):
-        level = unspent / (len(supply) - served)
-        if row.blocks >= level:
-            break
-        unspent -= row.blocks
-    return {row.source: int(round(MAX_CYCLE * min(row.blocks, level) / budget, 6)) for row in supply}
-
-
-def _reduced(weights: Weights) -> dict[str | None, int]:
-    """The positive weights in lowest terms, by name with the null source last."""
+    sizes = docs.groupBy("source").agg(F.count("*").alias("n_docs"))
+    is_named = F.col("n_docs") * MAX_LEVELLED >= docs.count()
+    pools = sizes.groupBy(is_named.alias("is_named"), F.when(is_named, F.col("source")).alias("source")).agg(
+        _ceil_div(F.sum("n_docs"), block_rows).alias("blocks"), F.count("*").alias("n_sources")
+    )
+    supply = sorted(collect_small(pools, MAX_LEVELLED + 1), key=lambda pool: pool.blocks / pool.n_sources)
+    budget = unspent = budget_share * sum(pool.blocks for pool in supply)
+    waiting, weights = sum(pool.n_sources for pool in supply), {}
+    for pool in supply:
+        granted = min(pool.blocks, unspent * pool.n_sources / waiting)
+        weights[pool.source if pool.is_named else OTHERS] = int(round(MAX_CYCLE * granted / budget, 6))
+        unspent, waiting = unspent - granted, waiting - pool.n_sources
+    return weights
+
+
+def _reduced(weights: Weights) -> dict[Source, int]:
+    """The positive weights in lowest terms: by name, then the null source, then the others."""
     if any(not isinstance(weight, int) or weight < 0 for weight in weights.values()):
         raise ValueError("Weights must be whole numbers from 0, such as percentages")
-    names = sorted((name for name in weights if weights[name]), key=lambda name: (name is None, name))
+    names = [*sorted(weights.keys() - {None, OTHERS}), None, OTHERS]
     divisor = math.gcd(*weights.values())
-    reduced = {name: weights[name] // divisor for name in names}
+    reduced = {name: weights[name] // divisor for name in names if weights.get(name)}
     if sum(reduced.values()) > MAX_CYCLE:
         raise ValueError(f"In lowest terms the weights may add up to {MAX_CYCLE} at most")
     return reduced
 
 
-def _edf_cycle(spark: SparkSession, weights: Weights) -> DataFrame:
-    """Schedule one cycle, earliest deadline first: each ``source`` with the ``slots`` that it gets."""
-    length = sum(weights.values())
-    shares = F.lit(list(weights.values())).cast("array<bigint>")
+def _with_stream(docs: DataFrame, name: str, weights: Weights) -> DataFrame:
+    """Add each document's *stream*: the place of its weight among the ``_reduced`` ones, null if it has none."""
+    numbers = {source: number for number, source in enumerate(_reduced(weights))}
+    named = [(source, numbers.get(source)) for source in weights if source is not OTHERS]
+    table = local_table(docs.sparkSession, named, "source string, stream int").select(F.struct("*").alias(name))
+    entry = F.col(name)
+    stream = F.when(entry.isNotNull(), entry.stream).otherwise(numbers.get(OTHERS))
+    return docs.join(F.broadcast(table), F.col("source").eqNullSafe(entry.source), "left").withColumn(name, stream)
+
+
+def _edf_cycle(spark: SparkSession, weights: list[int]) -> DataFrame:
+    """Schedule one cycle, earliest deadline first: each weight's ``stream`` with the ``slots`` that it gets."""
+    length = sum(weights)
+    shares = F.lit(weights).cast("array<bigint>")
 
     def fill(taken: Column, slot: Column) -> Column:
         def offer(slots: Column, source: Column) -> Column:
@@ -128,22 +152,14 @@ def _edf_cycle(spark: SparkSession, weights: Weights) -> DataFrame:
 
     none_taken = F.array_repeat(F.array(), len(weights)).cast("array<array<int>>")
     all_slots = F.slice(F.sequence(F.lit(0), F.lit(length)), 1, length)
-    schedule = spark.range(1, numPartitions=1).select(
-        F.lit(list(weights)).cast("array<string>").alias("source"),
-        F.aggregate(all_slots, none_taken, fill).alias("slots"),
-    )
-    return schedule.select(F.inline(F.arrays_zip("source", "slots")))
+    schedule = F.posexplode(F.aggregate(all_slots, none_taken, fill)).alias("stream", "slots")
+    return spark.range(1, numPartitions=1).select(schedule)
 
 
-def _first_unfilled_slot(docs: DataFrame, cycle: DataFrame, length: int, block_rows: int) -> int:
-    supply = _blocks_per_source(docs, block_rows)
-    stocked = cycle.join(supply, cycle.source.eqNullSafe(supply.source), "left")
+def _first_unfilled_slot(streams: DataFrame, cycle: DataFrame, length: int, block_rows: int) -> int:
+    supply = streams.groupBy("stream").agg(_ceil_div(F.count("*"), block_rows).alias("blocks"))
     first_missing = _slot(F.coalesce("blocks", F.lit(0)), F.col("slots"), length)
-    return stocked.agg(F.min(first_missing)).first()[0] or 0
-
-
-def _blocks_per_source(docs: DataFrame, block_rows: int) -> DataFrame:
-    return docs.groupBy("source").agg(_floor_div(F.count("*") + block_rows - 1, block_rows).alias("blocks"))
+    return cycle.join(supply, "stream", "left").agg(F.min(first_missing)).first()[0] or 0
 
 
 def _release(block: Column, weight: Column, length: int) -> Column:
@@ -151,7 +167,7 @@ def _release(block: Column, weight: Column, length: int) -> Column:
 
 
 def _deadline(block: Column, weight: Column, length: int) -> Column:
-    return _floor_div((block + 1) * length + weight - 1, weight)
+    return _ceil_div((block + 1) * length, weight)
 
 
 def _slot(block: Column, slots: Column, length: int) -> Column:
@@ -161,3 +177,7 @@ def _slot(block: Column, slots: Column, length: int) -> Column:
 
 def _floor_div(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
+
+
+def _ceil_div(dividend: Column, divisor: Column | int) -> Column:
+    return _floor_div(dividend + divisor - 1, divisor)

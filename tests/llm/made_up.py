@@ -13,7 +13,7 @@ DOCS = "doc_id long, text string"
 CLASHING_NAMES = """
     doc first salt _salt _key __key _KEY_ _rank _draw _cell _before _plan _spans _leaks _lines _chosen count others
     Score predicted shard slot weight block position selected fingerprint contaminated item_id hash words removed
-    kept_bytes start end offset bytes n_words kept content prompt usable payload page copy dotted.name
+    kept_bytes start end offset bytes n_words kept content prompt usable payload page copy _stream dotted.name
 """.split()
 
 _SYLLABLES = "ba de fi go ku la me ni po ru sa te vi wo zu ñe ös".split()

@@ -5,7 +5,7 @@ from fractions import Fraction
 
 import pytest
 
-from propensa.llm.mixing import level_weights, mix_sources, schedule_sources
+from propensa.llm.mixing import OTHERS, level_weights, mix_sources, schedule_sources
 from tests.llm import brute, made_up
 
 DOCS = f"{made_up.DOCS}, source string"
@@ -75,6 +75,22 @@ def test_level_weights_use_small_sources_in_full_and_cut_the_large_ones_evenly(s
     assert (kept["small"], kept[None]) == (96, 4) and 200 <= kept["huge"] <= 208
 
 
+def test_unnamed_sources_are_mixed_as_one_and_a_zero_weight_still_excludes(spark):
+    docs = corpus(spark, {"a": 30, "banned": 5, None: 2, **{f"host {n}": 1 for n in range(8)}})
+    rows = schedule_sources(docs, {"a": 3, "banned": 0, OTHERS: 1}, block_rows=1).where("selected").collect()
+    order = brute.edf_order({"a": 3, "others": 1}, {"a": 30, "others": 10})
+    assert sorted((row.slot, "a" if row.source == "a" else "others") for row in rows) == list(enumerate(order))
+    assert len(rows) == 40 and "banned" not in {row.source for row in rows}
+
+
+def test_more_sources_than_a_cycle_has_slots_are_all_used(spark):
+    docs = corpus(spark, {"hot": 8_000, **{f"host {n}": 1 for n in range(12_000)}})
+    weights = level_weights(docs, budget_share=0.8)
+    assert weights == {OTHERS: 7_500, "hot": 2_500}
+    kept = Counter(row.source for row in mix_sources(docs, weights).select("source").collect())
+    assert kept.pop("hot") == 4_000 and len(kept) == 12_000
+
+
 @pytest.mark.parametrize("weights", [{"a": 0.5}, {"a": -1}, {"a": 10_000, "b": 1}])
 def test_unusable_weights_are_refused(spark, weights):
     with pytest.raises(ValueError, match="eights"):
