@@ -4,6 +4,9 @@ Both sides are reduced to a *template*: their words in lower case, with a typed
 number, unit and name. Windows of the templates are joined by hash. Where windows line a document up
 with an item, the *slots* must be consistent: a value that the item repeats is replaced by the same
 value each time, and different names stay different. If they are not, only verbatim windows count.
+
+A corpus has a window for every word. A filter of fixed size discards nearly all of them as they are
+read, so only likely matches are shuffled, and a passage that many documents quote is salted.
 """
 
 from collections.abc import Sequence
@@ -12,7 +15,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from propensa.llm.frames import broadcast_if_small, checkpointed, document_key, spare_name
+from propensa.llm.frames import (
+    BROADCAST_ROWS,
+    broadcast_if_small,
+    checkpointed,
+    document_key,
+    possibly_among,
+    salted_join,
+    spare_name,
+)
 from propensa.runtime import distinct_values
 
 # A word is a run of letters, a number with its separators, or a sign that stands for a unit.
@@ -35,7 +46,8 @@ UNIT_NAMES = """
 """.split()
 UNITS = [*UNIT_SIGNS, *UNIT_NAMES, *(f"{name}s" for name in UNIT_NAMES), "inch", "inches", "foot", "feet", "percent"]
 
-NUMBER, UNIT, NAME = "<number>", "<unit>", "<name>"
+# The placeholders of a template, in which any other word stands as its hash.
+SLOTS = NUMBER, UNIT, NAME = 1, 2, 3
 
 
 @dataclass(frozen=True)
@@ -45,6 +57,8 @@ class MatchRule:
     Matching windows of ``window`` words must cover ``min_words`` of the item's words, or ``min_share``
     of them. A shorter item is one window, and one below ``min_item_words`` is too plain to look for.
     A window with fewer than ``min_fixed_words`` words outside its slots only matches verbatim.
+
+    ``filter_cells`` changes no result. It should be at least a tenth of the benchmark's words.
     """
 
     window: int = 8
@@ -52,6 +66,7 @@ class MatchRule:
     min_share: float = 0.7
     min_item_words: int = 5
     min_fixed_words: int = 3
+    filter_cells: int = BROADCAST_ROWS
 
 
 DEFAULT_RULE = MatchRule()
@@ -67,14 +82,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: MatchRule = DEFAULT_
     """
     items = checkpointed(_item_windows(benchmark, rule))
     windows = _windows(_templates(docs, document_key().alias("doc")), distinct_values(items, "width"))
-    hashed = windows.select(
-        "doc",
-        "start",
-        _window_hash("template", rule).alias("hash"),
-        _window_of("template").alias("template"),
-        _window_of("words").alias("found"),
+    hashed = windows.withColumn("hash", _window_hash("template", rule))
+    likely = possibly_among(hashed, items, "hash", rule.filter_cells).select(
+        "doc", "start", "hash", _window_of("template").alias("template"), _window_of("words").alias("found")
     )
-    hits = hashed.join(broadcast_if_small(items.select("hash").distinct()), "hash", "left_semi").join(items, "hash")
+    hits = salted_join(checkpointed(likely), items, "hash", ["doc"])
     needed = F.least(F.lit(rule.min_words), rule.min_share * F.col("item_words"))
     return (
         _matched_words(hits)
@@ -119,17 +131,16 @@ def _templates(texts: DataFrame, key: Column) -> DataFrame:
         return F.when(is_number, NUMBER).when(word.isin(UNITS), UNIT)
 
     def named(word: Column, written: Column) -> Column:
-        return typed(word).when((word != written) & written.rlike(CAPITALISED), NAME).otherwise(word)
+        return typed(word).when((word != written) & written.rlike(CAPITALISED), NAME).otherwise(F.xxhash64(word))
 
     templates = {
         "template": F.zip_with("words", "written", named),
-        "caseless": F.transform("words", lambda word: typed(word).otherwise(word)),
+        "caseless": F.transform("words", lambda word: typed(word).otherwise(F.xxhash64(word))),
     }
     return (
         texts.select(key, F.regexp_extract_all("text", F.lit(WORD), 0).alias("written"))
         .withColumn("words", F.transform("written", F.lower))
         .withColumns(templates)
-        .withColumns({f"{name}_fixed": F.zip_with(name, "words", lambda a, b: a == b) for name in templates})
     )
 
 
@@ -145,8 +156,10 @@ def _window_of(name: str) -> Column:
 
 
 def _window_hash(template: str, rule: MatchRule) -> Column:
-    is_telling = F.size(F.array_remove(_window_of(f"{template}_fixed"), False)) >= rule.min_fixed_words
-    return F.when(is_telling, F.xxhash64(_window_of(template))).otherwise(F.xxhash64(_window_of("words")))
+    """The hash of a window's template, or of its words if it is nearly all slots. No window is copied for it."""
+    entries = [F.when(F.col("width") > i, F.get(template, F.col("start") + (i - 1))) for i in range(rule.window)]
+    n_fixed = sum(F.when(~entry.isin(*SLOTS), 1).otherwise(0) for entry in entries)
+    return F.when(n_fixed >= rule.min_fixed_words, F.xxhash64(*entries)).otherwise(F.xxhash64(_window_of("words")))
 
 
 def _item_windows(benchmark: DataFrame, rule: MatchRule) -> DataFrame:
@@ -177,7 +190,7 @@ def _matched_words(hits: DataFrame) -> DataFrame:
         F.posexplode(F.arrays_zip("template", "wanted", "found")).alias("offset", "word"),
     )
     item_word = F.col("item_start") + F.col("offset")
-    is_slot, is_name = F.col("word.template").isin(NUMBER, UNIT, NAME), F.col("word.template") == NAME
+    is_slot, is_name = F.col("word.template").isin(*SLOTS), F.col("word.template") == NAME
 
     def value(side: str) -> Column:
         """A slot's value on one side; a unit is the same in the singular and the plural."""

@@ -1,6 +1,7 @@
 """DataFrame steps that the corpus operators share. None of them lets a hot key fill one task."""
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
@@ -12,6 +13,9 @@ from propensa.runtime import default_settings, materialize
 # The most rows, of a few numbers each, that are broadcast.
 BROADCAST_ROWS = 1_000_000
 
+# How many of its cell's 64 bits a hash sets in a Bloom filter.
+_BLOOM_BITS = 4
+
 # Once a result lies in shared storage, nothing reads the shuffle files that led to it.
 _DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -84,6 +88,31 @@ def with_group_totals(
     return salted.join(partial.withColumns(whole), [key, part]).drop(part)
 
 
+def salted_join(rows: DataFrame, table: DataFrame, key: str, spread_by: Sequence[str]) -> DataFrame:
+    """Inner-join ``table``, whose rows are copied to each salt that asks for them instead of drawing all to one task.
+
+    ``rows`` is read twice, and its ``spread_by`` columns should vary among the rows of a key.
+    """
+    part = spare_name(rows, "salt")
+    salted = rows.withColumn(part, salt(rows, *spread_by))
+    return salted.join(salted.select(key, part).distinct().join(table, key), [key, part]).drop(part)
+
+
+def possibly_among(rows: DataFrame, known: DataFrame, key: str, n_cells: int = BROADCAST_ROWS) -> DataFrame:
+    """Every row whose 64-bit hash ``key`` occurs in ``known``, and a few others. The rows are not shuffled.
+
+    This is a blocked Bloom filter as a table. It has at most ``n_cells`` rows of two numbers, however much
+    is known; with ten hashes to a cell, about one in sixteen other rows passes.
+    """
+    cell, bits = spare_name(rows, "cell"), spare_name(rows, "bits")
+    own_cell = F.shiftrightunsigned(key, 6 * _BLOOM_BITS) % n_cells
+    places = (F.shiftright(key, 6 * i).bitwiseAND(63).cast("int") for i in range(_BLOOM_BITS))
+    own_bits = reduce(lambda a, b: a.bitwiseOR(b), (F.call_function("shiftleft", F.expr("1L"), at) for at in places))
+    cells = known.groupBy(own_cell.alias(cell)).agg(F.bit_or(own_bits).alias(bits))
+    is_set = (own_cell == F.col(cell)) & (own_bits.bitwiseAND(F.bitwise_not(bits)) == 0)
+    return rows.join(F.broadcast(cells), is_set, "left_semi")
+
+
 class RowOrder(NamedTuple):
     """An order of rows in two steps: by ``slice``, each of which is small enough for a task, and ``within`` it."""
 

@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 
 from propensa.llm import frames
-from propensa.llm.decontamination import drop_contaminated, find_leaks, flag_contaminated
+from propensa.llm.decontamination import MatchRule, drop_contaminated, find_leaks, flag_contaminated
 from tests.llm import made_up
 
 ITEMS = "item_id long, text string"
@@ -66,6 +66,12 @@ def test_a_benchmark_too_large_to_broadcast_gives_the_same_verdicts(spark, plant
     assert {row.doc_id for row in kept.collect()} == {row.doc_id for row in verdicts.values() if not row.contaminated}
 
 
+def test_an_overfull_filter_gives_the_same_leaks(spark, planted, verdicts):
+    leaks = find_leaks(planted, made_up.documents(spark, BENCHMARK, ITEMS), MatchRule(filter_cells=1))
+    expected = [(row.doc_id, row.item_id, row.matched_words) for row in verdicts.values() if row.contaminated]
+    assert sorted(leaks.select("doc.doc_id", "item_id", "matched_words").collect()) == expected
+
+
 def test_odd_documents_and_odd_items(spark):
     leaking = [(None, QUESTION), (7, QUESTION), (7, QUESTION), (8, f"{made_up.prose(1, 60_000)} {QUESTION} {SUMS}")]
     docs = made_up.documents(spark, made_up.odd_rows() + leaking)
