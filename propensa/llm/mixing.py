@@ -5,41 +5,55 @@ released at slot ``floor(k / w)`` and due before slot ``ceil((k + 1) / w)``. Eve
 released block with the earliest deadline. After any number ``t`` of slots, each source has then
 supplied ``w * t`` blocks, give or take less than one.
 
-With whole-number weights the schedule repeats after as many slots as their sum. Only that one cycle
-is scheduled in sequence; every block finds its slot from it by arithmetic.
+Sources of equal weight have the same releases and deadlines. They form a *tier* and take its *turns*
+in rotation, so the state of the schedule is one count per tier, however many sources there are.
+The slots are cut into *spans*, which are scheduled side by side, each from its exact starting state.
+After as many slots as the sum of the weights, which may be of any size, the schedule repeats.
 """
 
 import math
-from collections.abc import Mapping
+from bisect import bisect_right
+from collections.abc import Mapping, Sequence
 from types import EllipsisType
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propensa.functions.sql import quoted
-from propensa.llm.frames import checkpointed, shuffled_order, spare_name, with_group_rank
-from propensa.runtime import collect_small, local_table
+from propensa.llm.frames import broadcast_if_small, checkpointed, shuffled_order, spare_name, with_group_rank
+from propensa.operators.ordering import with_position, with_rank
+from propensa.runtime import local_table, lookup
 
 BLOCK_ROWS = 4
 
-# The longest cycle, and so the finest weight and the most sources.
-MAX_CYCLE = 10_000
-
-# The most sources that are levelled one by one. The smallest of them still comes to ten parts of a cycle.
-MAX_LEVELLED = MAX_CYCLE // 10
-
 # As a key of the weights, this stands for all sources that they do not name, which are mixed as one.
 OTHERS = ...
 
 Source = str | None | EllipsisType
-Weights = Mapping[Source, int]
+Weights = Mapping[Source, int] | DataFrame
 
 _READ_COLUMNS = ("doc_id", "text", "source")
 
+# A *stream* is what has one weight. The prefix keeps named sources apart from, and before, the other two.
+_NAMED = "named "
+_UNNAMED = {None: "null", OTHERS: "others"}
+
+# Blocks are joined to their stream in parts of this many, so that a large source is not one join key.
+_PART_BLOCKS = 10_000
+
+
+class _Tier(NamedTuple):
+    weight: int
+    n_streams: int
+
 
 def schedule_sources(docs: DataFrame, weights: Weights, block_rows: int = BLOCK_ROWS, seed: int = 0) -> DataFrame:
     """Give every document its place in the mixture of the ``source`` values that ``weights`` names.
 
+    The weights are whole numbers: a mapping, or a table with one row per ``source`` and its ``weight``.
+    A table may also give a ``quota``, the number of blocks after which the source counts as run out.
+
     Adds the source's ``weight`` as a share; the document's ``block`` in its source, with that block's
     ``release``, ``deadline`` and ``slot``; ``position``, which orders all documents; and ``selected``.
     The mixture ends at the first slot whose source has run out, and later documents are not selected.
@@ -47,34 +61,42 @@ def schedule_sources(docs: DataFrame, weights: Weights, block_rows: int = BLOCK_
 
     ``None`` names the null source, and ``OTHERS`` all unnamed ones together. A source without weight
     has weight 0, no schedule and nothing selected; one with weight but no documents ends the mixture
-    at its first slot. Equal deadlines go to the source whose name sorts first. Repeated rows count
-    separately, texts only enter the shuffle, and no documents give no rows.
+    at its first slot. Equal deadlines go to the tier with the first name, and by name within it. Repeated
+    rows count separately, texts only enter the shuffle, and no documents give no rows.
     """
-    if block_rows < 1:
-        raise ValueError(f"A block must have at least one document; got {block_rows}")
-    reduced = _reduced(weights)
-    length = sum(reduced.values())
-    stream, rank, plan = (spare_name(docs, stem) for stem in ("stream", "rank", "plan"))
-    cycle = checkpointed(_edf_cycle(docs.sparkSession, list(reduced.values())))
-    streams = _with_stream(docs, stream, weights)
-    end = _first_unfilled_slot(streams.select(F.col(stream).alias("stream")), cycle, length, block_rows)
-
-    ranked = with_group_rank(streams, rank, stream, shuffled_order(docs, ["doc_id", "text"], f"mixture {seed}"))
-    planned = ranked.join(F.broadcast(cycle.toDF(stream, plan)), stream, "left")
-
-    slots = F.col(plan)
-    weight, block = F.array_size(slots), F.when(slots.isNotNull(), _floor_div(F.col(rank), block_rows))
-    slot = _slot(block, slots, length)
+    _check_block_rows(block_rows)
+    spark = docs.sparkSession
+    stream, rank, plan, won = (spare_name(docs, stem) for stem in ("stream", "rank", "plan", "won"))
+    rows = _with_stream(docs, stream, weights)
+    supply = rows.groupBy(F.col(stream).alias("stream")).agg(_ceil_div(F.count("*"), block_rows).alias("blocks"))
+    streams, tiers = _in_tiers(_weight_table(spark, weights), supply)
+    length = sum(tier.weight * tier.n_streams for tier in tiers)
+    cycle = broadcast_if_small(_edf_cycle(spark, tiers, length, _slots_needed(streams, length)).toDF(won))
+
+    def with_slot(blocks: DataFrame, block: Column) -> DataFrame:
+        own, winner = F.col(plan), F.col(won)
+        turn = block % own.weight * own.group_size + own.rank - 1
+        found = blocks.join(cycle, (winner.weight == own.weight) & (winner.turn == turn), "left")
+        return found.withColumn(won, _floor_div(block, own.weight) * length + winner.slot)
+
+    own, slot = F.col(plan), F.col(won)
+    end = with_slot(streams.select(F.struct("*").alias(plan)), own.usable).agg(F.min(slot)).first()[0] or 0
+
+    ranked = with_group_rank(rows, rank, stream, shuffled_order(docs, ["doc_id", "text"], f"mixture {seed}"))
+    block = _floor_div(F.col(rank), block_rows)
+    parts = streams.withColumn("part", F.explode(F.sequence(F.lit(0), _floor_div(F.col("blocks"), _PART_BLOCKS))))
+    is_own = (own.stream == F.col(stream)) & (own.part == _floor_div(block, _PART_BLOCKS))
+    planned = ranked.join(lookup(parts.select(F.struct("*").alias(plan))), is_own, "left")
     schedule = {
-        "weight": F.coalesce(weight / max(length, 1), F.lit(0.0)),
-        "block": block,
-        "release": _release(block, weight, length),
-        "deadline": _deadline(block, weight, length),
+        "weight": F.coalesce(own.weight / max(length, 1), F.lit(0.0)),
+        "block": F.when(own.isNotNull(), block),
+        "release": _release(block, own.weight, length),
+        "deadline": _deadline(block, own.weight, length),
         "slot": slot,
         "position": slot * block_rows + F.col(rank) % block_rows,
         "selected": F.coalesce(slot < end, F.lit(False)),
     }
-    return planned.withColumns(schedule).drop(stream, rank, plan)
+    return with_slot(planned, block).withColumns(schedule).drop(stream, rank, plan, won)
 
 
 def mix_sources(docs: DataFrame, weights: Weights, block_rows: int = BLOCK_ROWS, seed: int = 0) -> DataFrame:
@@ -85,81 +107,164 @@ def mix_sources(docs: DataFrame, weights: Weights, block_rows: int = BLOCK_ROWS,
     return mixture.select(*_READ_COLUMNS, "others.*").select(*map(quoted, docs.columns))
 
 
-def level_weights(docs: DataFrame, budget_share: float, block_rows: int = BLOCK_ROWS) -> dict[Source, int]:
-    """Weights that are as equal as they can be if ``budget_share`` of all blocks is used, none twice.
+def level_weights(docs: DataFrame, budget_share: float, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Weights that are as equal as they can be if ``budget_share`` of all documents is used, none twice.
 
     Small sources are used in full and the large ones share the rest of the budget evenly, as in
-    UniMax (Chung et al., 2023). Weights are rounded down to parts of ``MAX_CYCLE``, possibly to none.
+    UniMax (Chung et al., 2023). Each ``source`` gets the number of its blocks that are used, as both
+    ``weight`` and ``quota``. Blocks that cannot be shared evenly go to the largest sources, one each.
 
-    There may be any number of sources, such as one per web host. Those with under one in ``MAX_LEVELLED``
-    of the documents get their shares together, as ``OTHERS``, so that rounding does not lose each of them.
+    There may be any number of sources, such as one per web host. Each gets one block at least, even if
+    that exceeds the budget.
     """
+    _check_block_rows(block_rows)
     if not 0 < budget_share <= 1:
         raise ValueError(f"The budget must be a share above 0 and up to 1; got {budget_share}")
-    sizes = docs.groupBy("source").agg(F.count("*").alias("n_docs"))
-    is_named = F.col("n_docs") * MAX_LEVELLED >= docs.count()
-    pools = sizes.groupBy(is_named.alias("is_named"), F.when(is_named, F.col("source")).alias("source")).agg(
-        _ceil_div(F.sum("n_docs"), block_rows).alias("blocks"), F.count("*").alias("n_sources")
+    sizes = checkpointed(docs.groupBy("source").agg(F.count("*").alias("n_docs")))
+    # Among n documents, sources have fewer than sqrt(2n) different sizes.
+    histogram = sorted(sizes.groupBy("n_docs").count().collect(), reverse=True)
+    total = sum(size * n_sources for size, n_sources in histogram)
+
+    def used(level: int) -> int:
+        return sum(min(size, level * block_rows) * n_sources for size, n_sources in histogram)
+
+    budget = round(budget_share * total)
+    level = max(1, bisect_right(range(total + 1), budget, key=used) - 1)
+    unspent, n_raised = budget - used(level), 0
+    for size, n_sources in histogram:
+        gain = min(size - level * block_rows, block_rows)
+        if gain > 0 and unspent > 0:
+            raised = min(n_sources, -(-unspent // gain))
+            unspent, n_raised = unspent - raised * gain, n_raised + raised
+
+    own_level = (F.col("position") <= n_raised).cast("long") + level
+    granted = F.least(_ceil_div(F.col("n_docs"), block_rows), own_level)
+    by_size = with_position(sizes, [F.desc("n_docs"), "source"])
+    return by_size.select("source", granted.alias("weight"), granted.alias("quota"))
+
+
+def _check_block_rows(block_rows: int) -> None:
+    if block_rows < 1:
+        raise ValueError(f"A block must have at least one document; got {block_rows}")
+
+
+def _own_stream() -> Column:
+    return F.coalesce(F.concat(F.lit(_NAMED), F.col("source")), F.lit(_UNNAMED[None]))
+
+
+def _weight_table(spark: SparkSession, weights: Weights) -> DataFrame:
+    """Each ``stream`` that the weights name, with its ``weight`` and its ``quota``, null if it has none."""
+    refusal = "Weights must be whole numbers from 0, such as percentages, and one for each source"
+    if not isinstance(weights, DataFrame):
+        if any(not isinstance(weight, int) or weight < 0 for weight in weights.values()):
+            raise ValueError(refusal)
+        named = [(_UNNAMED.get(source) or _NAMED + source, weight, None) for source, weight in weights.items()]
+        return local_table(spark, named, "stream string, weight long, quota long")
+    quota = F.col("quota") if "quota" in weights.columns else F.lit(None)
+    table = checkpointed(
+        weights.groupBy(_own_stream().alias("stream")).agg(
+            F.min("weight").cast("long").alias("weight"),
+            F.min(quota.cast("long")).alias("quota"),
+            F.expr("count(*) = 1 AND count_if(weight >= 0 AND weight % 1 = 0) = 1 AS is_sound"),
+        )
     )
-    supply = sorted(collect_small(pools, MAX_LEVELLED + 1), key=lambda pool: pool.blocks / pool.n_sources)
-    budget = unspent = budget_share * sum(pool.blocks for pool in supply)
-    waiting, weights = sum(pool.n_sources for pool in supply), {}
-    for pool in supply:
-        granted = min(pool.blocks, unspent * pool.n_sources / waiting)
-        weights[pool.source if pool.is_named else OTHERS] = int(round(MAX_CYCLE * granted / budget, 6))
-        unspent, waiting = unspent - granted, waiting - pool.n_sources
-    return weights
-
-
-def _reduced(weights: Weights) -> dict[Source, int]:
-    """The positive weights in lowest terms: by name, then the null source, then the others."""
-    if any(not isinstance(weight, int) or weight < 0 for weight in weights.values()):
-        raise ValueError("Weights must be whole numbers from 0, such as percentages")
-    names = [*sorted(weights.keys() - {None, OTHERS}), None, OTHERS]
-    divisor = math.gcd(*weights.values())
-    reduced = {name: weights[name] // divisor for name in names if weights.get(name)}
-    if sum(reduced.values()) > MAX_CYCLE:
-        raise ValueError(f"In lowest terms the weights may add up to {MAX_CYCLE} at most")
-    return reduced
+    if not table.where("NOT is_sound").isEmpty():
+        raise ValueError(refusal)
+    return table.drop("is_sound")
 
 
 def _with_stream(docs: DataFrame, name: str, weights: Weights) -> DataFrame:
-    """Add each document's *stream*: the place of its weight among the ``_reduced`` ones, null if it has none."""
-    numbers = {source: number for number, source in enumerate(_reduced(weights))}
-    named = [(source, numbers.get(source)) for source in weights if source is not OTHERS]
-    table = local_table(docs.sparkSession, named, "source string, stream int").select(F.struct("*").alias(name))
-    entry = F.col(name)
-    stream = F.when(entry.isNotNull(), entry.stream).otherwise(numbers.get(OTHERS))
-    return docs.join(F.broadcast(table), F.col("source").eqNullSafe(entry.source), "left").withColumn(name, stream)
-
-
-def _edf_cycle(spark: SparkSession, weights: list[int]) -> DataFrame:
-    """Schedule one cycle, earliest deadline first: each weight's ``stream`` with the ``slots`` that it gets."""
-    length = sum(weights)
-    shares = F.lit(weights).cast("array<bigint>")
-
-    def fill(taken: Column, slot: Column) -> Column:
-        def offer(slots: Column, source: Column) -> Column:
-            block, weight = F.size(slots), F.get(shares, source)
-            due = F.struct(_deadline(block, weight, length).alias("deadline"), source.alias("source"))
+    """Add each document's stream: its source's own, unless the weights leave that source to ``OTHERS``."""
+    if isinstance(weights, DataFrame) or OTHERS not in weights:
+        return docs.withColumn(name, _own_stream())
+    named = _weight_table(docs.sparkSession, weights).select(F.col("stream").alias(name))
+    found = docs.join(F.broadcast(named), _own_stream() == F.col(name), "left")
+    return found.withColumn(name, F.coalesce(name, F.lit(_UNNAMED[OTHERS])))
+
+
+def _in_tiers(weights: DataFrame, supply: DataFrame) -> tuple[DataFrame, list[_Tier]]:
+    """The streams with a positive weight, in lowest terms, and their tiers in the order that breaks ties.
+
+    A stream has its ``rank`` among the ``group_size`` of its tier, its ``blocks``, and how many are ``usable``.
+    """
+    positive = weights.where("weight > 0")
+    # Whole numbers that add up to n have fewer than sqrt(2n) different values.
+    found = sorted(positive.groupBy("weight").agg(F.min("stream"), F.count("*")).collect(), key=lambda row: row[1])
+    divisor = math.gcd(*(row.weight for row in found)) or 1
+    ranked = with_rank(positive, ["weight"], ["stream"]).join(supply, "stream", "left").fillna({"blocks": 0})
+    streams = ranked.withColumns({"weight": _floor_div(F.col("weight"), divisor), "usable": F.least("blocks", "quota")})
+    return checkpointed(streams.drop("quota")), [_Tier(weight // divisor, n_streams) for weight, _, n_streams in found]
+
+
+def _slots_needed(streams: DataFrame, length: int) -> int:
+    """How much of a cycle it takes to place all blocks and the first one that is missing."""
+    last = F.max(_deadline(F.col("blocks") - 1, F.col("weight"), length))
+    first_missing = F.min(_deadline(F.col("usable"), F.col("weight"), length))
+    return min(length, streams.agg(F.greatest(last, first_missing)).first()[0] or 0)
+
+
+def _edf_cycle(spark: SparkSession, tiers: Sequence[_Tier], length: int, n_slots: int) -> DataFrame:
+    """Schedule ``n_slots``, earliest deadline first: a struct of each ``slot``, its tier's ``weight`` and ``turn``.
+
+    Every span is first scheduled as if no block were waiting at its start, which shows how far each
+    tier can get in it. The true starting states follow from those counts alone, and it is run again from its own.
+    """
+    weights = F.lit([tier.weight for tier in tiers]).cast("array<bigint>")
+    sizes = F.lit([tier.n_streams for tier in tiers]).cast("array<bigint>")
+    # A span is long against its state, so that the states are small against the schedule.
+    span = max(math.isqrt(n_slots), 16 * len(tiers), 1)
+    n_tasks = min(n_slots // span + 1, 2 * spark.sparkContext.defaultParallelism)
+    slots = F.sequence("start", F.least(F.col("start") + span, F.lit(n_slots)) - 1)
+    outcome = _edf_span(slots, F.col("taken"), weights, sizes, length)
+
+    released = F.zip_with(weights, sizes, lambda weight, size: _ceil_div(F.col("start") * weight, length) * size)
+    trials = spark.range(0, n_slots, span, n_tasks).toDF("start").withColumn("taken", released)
+    states = [(0, [0] * len(tiers))] if n_slots else []
+    for start, reachable in sorted(trials.select("start", outcome.taken).collect())[:-1]:
+        states.append((start + span, _taken_before(start + span, states[-1][1], reachable, tiers, length)))
+
+    spans = local_table(spark, states, "start long, taken array<long>").repartition(n_tasks)
+    return spans.select("start", F.posexplode(outcome.winners).alias("offset", "winner")).select(
+        F.struct(
+            F.get(weights, (F.col("winner") % F.size(weights)).cast("int")).alias("weight"),
+            _floor_div(F.col("winner"), F.size(weights)).alias("turn"),
+            (F.col("start") + F.col("offset")).alias("slot"),
+        )
+    )
+
+
+def _edf_span(slots: Column, taken: Column, weights: Column, sizes: Column, length: int) -> Column:
+    """Fill the ``slots``: the turns ``taken`` by each tier after them, and their ``winners`` as turn * tiers + tier."""
+
+    def fill(state: Column, slot: Column) -> Column:
+        def offer(turn: Column, tier: Column) -> Column:
+            block, weight = _floor_div(turn, F.get(sizes, tier)), F.get(weights, tier)
+            due = F.struct(_deadline(block, weight, length).alias("deadline"), tier.alias("tier"))
             return F.when(_release(block, weight, length) <= slot, due)
 
         def award(before: Column, winner: Column) -> Column:
-            return F.transform(before, lambda own, i: F.when(i == winner, F.array_append(own, slot)).otherwise(own))
+            after = F.transform(before.taken, lambda turn, tier: F.when(tier == winner, turn + 1).otherwise(turn))
+            winners = F.array_append(before.winners, F.get(before.taken, winner) * F.size(weights) + winner)
+            return F.struct(after.alias("taken"), winners.alias("winners"))
 
-        # Folding over the one winner evaluates it once instead of once per source.
-        return F.aggregate(F.array(F.array_min(F.transform(taken, offer)).source), taken, award)
+        # Folding over the one winner evaluates it once instead of once per tier.
+        return F.aggregate(F.array(F.array_min(F.transform(state.taken, offer)).tier), state, award)
 
-    none_taken = F.array_repeat(F.array(), len(weights)).cast("array<array<int>>")
-    all_slots = F.slice(F.sequence(F.lit(0), F.lit(length)), 1, length)
-    schedule = F.posexplode(F.aggregate(all_slots, none_taken, fill)).alias("stream", "slots")
-    return spark.range(1, numPartitions=1).select(schedule)
+    return F.aggregate(slots, F.struct(taken.alias("taken"), F.array().cast("array<bigint>").alias("winners")), fill)
 
 
-def _first_unfilled_slot(streams: DataFrame, cycle: DataFrame, length: int, block_rows: int) -> int:
-    supply = streams.groupBy("stream").agg(_ceil_div(F.count("*"), block_rows).alias("blocks"))
-    first_missing = _slot(F.coalesce("blocks", F.lit(0)), F.col("slots"), length)
-    return cycle.join(supply, "stream", "left").agg(F.min(first_missing)).first()[0] or 0
+def _taken_before(
+    end: int, at_start: Sequence[int], reachable: Sequence[int], tiers: Sequence[_Tier], length: int
+) -> list[int]:
+    """Each tier's turns at a span's ``end``: all that are due, then the ``reachable`` ones by deadline."""
+    n_due = [end * tier.weight // length for tier in tiers]
+    taken = [max(turns, blocks * tier.n_streams) for turns, blocks, tier in zip(at_start, n_due, tiers)]
+    deadlines = [-(-(blocks + 1) * length // tier.weight) for blocks, tier in zip(n_due, tiers)]
+    free = end - sum(taken)
+    for number in sorted(range(len(tiers)), key=deadlines.__getitem__):
+        early = min(free, reachable[number] - taken[number])
+        taken[number], free = taken[number] + early, free - early
+    return taken
 
 
 def _release(block: Column, weight: Column, length: int) -> Column:
@@ -170,11 +275,6 @@ def _deadline(block: Column, weight: Column, length: int) -> Column:
     return _ceil_div((block + 1) * length, weight)
 
 
-def _slot(block: Column, slots: Column, length: int) -> Column:
-    per_cycle = F.array_size(slots)
-    return _floor_div(block, per_cycle) * length + F.get(slots, (block % per_cycle).cast("int"))
-
-
 def _floor_div(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 

@@ -6,14 +6,23 @@ from fractions import Fraction
 import pytest
 
 from propensa.llm.mixing import OTHERS, level_weights, mix_sources, schedule_sources
+from propensa.runtime import local_table
 from tests.llm import brute, made_up
 
 DOCS = f"{made_up.DOCS}, source string"
 
 
-def corpus(spark, sizes):
+def corpus(spark, sizes, table=made_up.documents):
     sources = [source for source, size in sizes.items() for _ in range(size)]
-    return made_up.documents(spark, [(doc_id, "text", source) for doc_id, source in enumerate(sources)], DOCS)
+    return table(spark, [(doc_id, "text", source) for doc_id, source in enumerate(sources)], DOCS)
+
+
+def as_mapping(weights):
+    return dict(weights.select("source", "weight").collect())
+
+
+def shares(weights):
+    return {source: Fraction(weight, sum(weights.values())) for source, weight in weights.items()}
 
 
 @pytest.mark.parametrize(
@@ -70,7 +79,7 @@ def test_an_absent_source_ends_the_mixture_and_no_weights_select_nothing(spark):
 def test_level_weights_use_small_sources_in_full_and_cut_the_large_ones_evenly(spark):
     docs = corpus(spark, {"huge": 600, "large": 300, "small": 96, None: 4})
     weights = level_weights(docs, budget_share=0.5)
-    assert weights == {"huge": 4000, "large": 4000, "small": 1920, None: 80}
+    assert shares(as_mapping(weights)) == shares({"huge": 4000, "large": 4000, "small": 1920, None: 80})
     kept = Counter(row.source for row in mix_sources(docs, weights).collect())
     assert (kept["small"], kept[None]) == (96, 4) and 200 <= kept["huge"] <= 208
 
@@ -83,15 +92,52 @@ def test_unnamed_sources_are_mixed_as_one_and_a_zero_weight_still_excludes(spark
     assert len(rows) == 40 and "banned" not in {row.source for row in rows}
 
 
-def test_more_sources_than_a_cycle_has_slots_are_all_used(spark):
+def test_thousands_of_tiny_sources_each_have_a_weight_and_are_all_used(spark):
     docs = corpus(spark, {"hot": 8_000, **{f"host {n}": 1 for n in range(12_000)}})
     weights = level_weights(docs, budget_share=0.8)
-    assert weights == {OTHERS: 7_500, "hot": 2_500}
+    assert as_mapping(weights) == {"hot": 1_000, **{f"host {n}": 1 for n in range(12_000)}}
     kept = Counter(row.source for row in mix_sources(docs, weights).select("source").collect())
     assert kept.pop("hot") == 4_000 and len(kept) == 12_000
 
 
-@pytest.mark.parametrize("weights", [{"a": 0.5}, {"a": -1}, {"a": 10_000, "b": 1}])
+def test_a_very_rare_source_is_used_in_full(spark):
+    docs = corpus(spark, {"web": 12_000, "books": 7_999, "rare": 1}, local_table)
+    mixture = mix_sources(docs, level_weights(docs, 0.8, block_rows=1), block_rows=1)
+    assert dict(mixture.groupBy("source").count().collect()) == {"web": 8_000, "books": 7_999, "rare": 1}
+
+
+def test_small_hosts_are_levelled_and_each_stays_within_one_block(spark):
+    sizes = {f"host {n}": 18 if n % 2 else 2 for n in range(2_000)}
+    docs = corpus(spark, sizes, local_table)
+    rows = schedule_sources(docs, level_weights(docs, 0.8, block_rows=2), block_rows=2).where("selected").collect()
+    kept = Counter(row.source for row in rows)
+    assert kept == {host: min(size, 14) for host, size in sizes.items()}
+    assert sorted(row.position for row in rows) == list(range(16_000))
+    for row in rows:
+        share = Fraction(kept[row.source], 16_000)
+        assert abs(row.block - share * row.slot) < 1 and abs(row.block + 1 - share * (row.slot + 1)) < 1
+
+
+def test_blocks_that_cannot_be_shared_evenly_still_fill_the_budget(spark):
+    docs = corpus(spark, dict.fromkeys("abcde", 8))
+    assert as_mapping(level_weights(docs, 0.8)) == {"a": 2, "b": 2, "c": 2, "d": 1, "e": 1}
+
+
+@pytest.mark.parametrize("parts", [[10_000, 1], [1, 1, 1, 6_007, 2, 13, 13, 2_999, 97, 700, 700, 5, 311]])
+def test_fine_weights_are_scheduled_exactly(spark, parts):
+    weights = {f"source {number:02}": weight for number, weight in enumerate(parts)}
+    sizes = {source: weight + weight // 4 for source, weight in weights.items()}
+    schedule = schedule_sources(corpus(spark, sizes, local_table), weights, block_rows=1).where("selected")
+    assert sorted(schedule.select("slot", "source").collect()) == list(enumerate(brute.edf_order(weights, sizes)))
+
+
+@pytest.mark.parametrize("rows", [[("a", 0.5)], [("a", -1.0)], [("a", None)], [("a", 1.0), ("a", 1.0)]])
+def test_unusable_weight_tables_are_refused(spark, rows):
+    with pytest.raises(ValueError, match="eights"):
+        schedule_sources(corpus(spark, {}), made_up.documents(spark, rows, "source string, weight double"))
+
+
+@pytest.mark.parametrize("weights", [{"a": 0.5}, {"a": -1}])
 def test_unusable_weights_are_refused(spark, weights):
     with pytest.raises(ValueError, match="eights"):
         schedule_sources(corpus(spark, {}), weights)
