@@ -3,7 +3,8 @@
 Both sides are reduced to a *template*: their words in lower case, with a typed placeholder for each
 number, unit and name. Windows of the templates are joined by hash. Where windows line a document up
 with an item, the *slots* must be consistent: a value that the item repeats is replaced by the same
-value each time, and different names stay different. If they are not, only verbatim windows count.
+value each time, and different names stay different. Such an *alignment* must also hold a few *fixed*
+words, those outside the slots, anywhere along it. If it fails either test, only verbatim windows count.
 
 A corpus has a window for every word. A filter of fixed size discards nearly all of them as they are
 read, so only likely matches are shuffled, and a passage that many documents quote is salted.
@@ -56,7 +57,7 @@ class MatchRule:
 
     Matching windows of ``window`` words must cover ``min_words`` of the item's words, or ``min_share``
     of them. A shorter item is one window, and one below ``min_item_words`` is too plain to look for.
-    A window with fewer than ``min_fixed_words`` words outside its slots only matches verbatim.
+    An alignment with fewer than ``min_fixed_words`` fixed words in all its windows only matches verbatim.
 
     ``filter_cells`` changes no result. It should be at least a tenth of the benchmark's words.
     """
@@ -82,14 +83,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: MatchRule = DEFAULT_
     """
     items = checkpointed(_item_windows(benchmark, rule))
     windows = _windows(_templates(docs, document_key().alias("doc")), distinct_values(items, "width"))
-    hashed = windows.withColumn("hash", _window_hash("template", rule))
-    likely = possibly_among(hashed, items, "hash", rule.filter_cells).select(
-        "doc", "start", "hash", _window_of("template").alias("template"), _window_of("words").alias("found")
+    likely = possibly_among(_hashed(windows, rule), items, "hash", rule.filter_cells).select(
+        "doc", "start", "hash", "blank", _window_of("template").alias("template"), _window_of("words").alias("found")
     )
-    hits = salted_join(checkpointed(likely), items, "hash", ["doc"])
+    hits = _hits(checkpointed(likely), items, rule)
     needed = F.least(F.lit(rule.min_words), rule.min_share * F.col("item_words"))
     return (
-        _matched_words(hits)
+        _matched_words(hits, rule)
         .groupBy("doc", "item", "item_words")
         .agg(F.count_distinct("item_word").alias("matched_words"), F.max("changed").alias("reparameterised"))
         .where(F.col("matched_words") >= needed)
@@ -144,6 +144,11 @@ def _templates(texts: DataFrame, key: Column) -> DataFrame:
     )
 
 
+def _in_both_readings(templates: DataFrame) -> DataFrame:
+    """A row for each different ``template`` of a text: with capitalised words as names, and as plain words."""
+    return templates.withColumn("template", F.explode(F.array_distinct(F.array("template", "caseless"))))
+
+
 def _windows(templates: DataFrame, widths: Sequence[int | Column]) -> DataFrame:
     """One row per ``width`` and ``start``, from 1, of a window that fits into the text."""
     last = F.size("words") - F.col("width") + 1
@@ -155,11 +160,18 @@ def _window_of(name: str) -> Column:
     return F.slice(name, F.col("start"), F.col("width"))
 
 
-def _window_hash(template: str, rule: MatchRule) -> Column:
-    """The hash of a window's template, or of its words if it is nearly all slots. No window is copied for it."""
-    entries = [F.when(F.col("width") > i, F.get(template, F.col("start") + (i - 1))) for i in range(rule.window)]
+def _hashed(windows: DataFrame, rule: MatchRule, all_verbatim: bool = False) -> DataFrame:
+    """A row for the ``hash`` of each window's template, and one for that of its words if it is nearly all slots.
+
+    A hash is ``blank`` if it stands for slots alone. No window is copied for the hash of its template.
+    """
+    entries = [F.when(F.col("width") > i, F.get("template", F.col("start") + (i - 1))) for i in range(rule.window)]
     n_fixed = sum(F.when(~entry.isin(*SLOTS), 1).otherwise(0) for entry in entries)
-    return F.when(n_fixed >= rule.min_fixed_words, F.xxhash64(*entries)).otherwise(F.xxhash64(_window_of("words")))
+    counted = windows.withColumns({"shape": F.xxhash64(*entries), "n_fixed": n_fixed})
+    is_sparse = F.col("n_fixed") < rule.min_fixed_words
+    both = F.when(is_sparse | all_verbatim, F.array("shape", F.xxhash64(_window_of("words"))))
+    hashed = counted.withColumn("hash", F.explode(both.otherwise(F.array("shape"))))
+    return hashed.withColumn("blank", is_sparse & (F.col("n_fixed") == 0) & (F.col("hash") == F.col("shape")))
 
 
 def _item_windows(benchmark: DataFrame, rule: MatchRule) -> DataFrame:
@@ -167,18 +179,42 @@ def _item_windows(benchmark: DataFrame, rule: MatchRule) -> DataFrame:
     key = F.struct("item_id", F.xxhash64("text").alias("text_hash")).alias("item")
     n_words = F.size("words")
     width = F.when(n_words >= rule.min_item_words, F.least(n_words, F.lit(rule.window)))
-    hashes = F.array(_window_hash("template", rule), _window_hash("caseless", rule), F.xxhash64(_window_of("words")))
-    return _windows(_templates(benchmark.select("item_id", "text").distinct(), key), [width]).select(
+    templates = _in_both_readings(_templates(benchmark.select("item_id", "text").distinct(), key))
+    hashed = _hashed(_windows(templates, [width]), rule, all_verbatim=True)
+    return hashed.select(
         "item",
         n_words.alias("item_words"),
         "width",
         F.col("start").alias("item_start"),
         _window_of("words").alias("wanted"),
-        F.explode(F.array_distinct(hashes)).alias("hash"),
+        "hash",
+        "blank",
+    ).distinct()
+
+
+def _hits(windows: DataFrame, items: DataFrame, rule: MatchRule) -> DataFrame:
+    """Pair the documents' windows with the items' windows of the same hash.
+
+    Any row of numbers has the template of any other. Blank windows are therefore looked up by their
+    place, and only in alignments with enough fixed words, as they could not count in any other.
+    """
+    anchors = salted_join(windows.where("NOT blank"), items.drop("blank"), "hash", ["doc"])
+    places = F.transform("template", lambda entry, i: F.when(~entry.isin(*SLOTS), F.col("item_start") + i))
+    blanks = items.where("blank").drop("blank")
+    if blanks.isEmpty():
+        return anchors
+    alignments = (
+        anchors.withColumns({"shift": F.col("start") - F.col("item_start"), "fixed_word": F.explode(places)})
+        .groupBy("doc", "item", "shift")
+        .agg(F.size(F.collect_set("fixed_word")).alias("n_fixed"))
+        .where(F.col("n_fixed") >= rule.min_fixed_words)
     )
+    expected = salted_join(checkpointed(alignments), blanks, "item", ["doc"])
+    found = expected.withColumn("start", F.col("item_start") + F.col("shift")).join(windows, ["doc", "start", "hash"])
+    return anchors.unionByName(found.select(anchors.columns))
 
 
-def _matched_words(hits: DataFrame) -> DataFrame:
+def _matched_words(hits: DataFrame, rule: MatchRule) -> DataFrame:
     """Check the slots of each way in which windows line a document up with an item; list the words that count."""
     words = hits.select(
         "doc",
@@ -202,9 +238,10 @@ def _matched_words(hits: DataFrame) -> DataFrame:
 
     one_value_each = n_distinct(is_slot, "wanted", "found") == n_distinct(is_slot, "wanted")
     names_stay_apart = n_distinct(is_name, "wanted", "found") == n_distinct(is_name, "found")
+    enough_fixed = F.size(F.collect_set(F.when(~is_slot, item_word))) >= rule.min_fixed_words
     # An alignment holds no more than the windows of one item, however long or common the document is.
     alignments = words.groupBy("doc", "item", "item_words", "shift").agg(
-        (one_value_each & names_stay_apart).alias("consistent"),
+        (one_value_each & names_stay_apart & enough_fixed).alias("consistent"),
         (~F.min("verbatim")).alias("differs"),
         F.collect_set(item_word).alias("covered"),
         F.collect_set(F.when(F.col("verbatim"), item_word)).alias("copied"),

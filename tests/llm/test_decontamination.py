@@ -83,6 +83,23 @@ def test_odd_documents_and_odd_items(spark):
     assert Counter(row[:2] for row in drop_contaminated(docs, benchmark).collect()) == Counter(made_up.odd_rows())
 
 
+def test_questions_that_are_mostly_slots_match_as_a_whole(spark):
+    wages = "{0} earns ${2} per hour, {1} ${3} per hour. {0} works {4} hours, {1} {5} hours. Who earns more?"
+    median = "find the median of " + ", ".join(["{}"] * 20)
+    items = [(1, wages.format("Tom", "Ana", 12, 15, 8, 6)), (2, median.format(*range(19), 0))]
+    texts = [
+        wages.format("Kim", "Lee", 20, 9, 7, 5),
+        median.format(*range(50, 69), 50),
+        # Two names become one; one number becomes two; and numbers without the question.
+        wages.format("Kim", "Kim", 20, 9, 7, 5),
+        median.format(*range(50, 70)),
+        median.format(*range(50, 69), 50).replace("find the median", "a table"),
+    ]
+    leaks = find_leaks(made_up.documents(spark, list(enumerate(texts))), made_up.documents(spark, items, ITEMS))
+    found = leaks.select("doc.doc_id", "item_id", "matched_words", "reparameterised").collect()
+    assert sorted(found) == [(0, 1, 21, True), (1, 2, 24, True)]
+
+
 def test_empty_tables(spark, planted):
     assert find_leaks(planted, made_up.documents(spark, [], ITEMS)).collect() == []
     assert flag_contaminated(planted.limit(0), made_up.documents(spark, BENCHMARK, ITEMS)).collect() == []
