@@ -82,11 +82,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: MatchRule = DEFAULT_
     documents or items count once.
     """
     items = checkpointed(_item_windows(benchmark, rule))
-    windows = _windows(_templates(docs, document_key().alias("doc")), distinct_values(items, "width"))
+    templates = _in_both_readings(_templates(docs, document_key().alias("doc")))
+    windows = _windows(templates, distinct_values(items, "width"))
     likely = possibly_among(_hashed(windows, rule), items, "hash", rule.filter_cells).select(
         "doc", "start", "hash", "blank", _window_of("template").alias("template"), _window_of("words").alias("found")
     )
-    hits = _hits(checkpointed(likely), items, rule)
+    hits = _hits(checkpointed(likely.distinct()), items, rule)
     needed = F.least(F.lit(rule.min_words), rule.min_share * F.col("item_words"))
     return (
         _matched_words(hits, rule)
@@ -160,7 +161,7 @@ def _window_of(name: str) -> Column:
     return F.slice(name, F.col("start"), F.col("width"))
 
 
-def _hashed(windows: DataFrame, rule: MatchRule, all_verbatim: bool = False) -> DataFrame:
+def _hashed(windows: DataFrame, rule: MatchRule) -> DataFrame:
     """A row for the ``hash`` of each window's template, and one for that of its words if it is nearly all slots.
 
     A hash is ``blank`` if it stands for slots alone. No window is copied for the hash of its template.
@@ -169,18 +170,18 @@ def _hashed(windows: DataFrame, rule: MatchRule, all_verbatim: bool = False) ->
     n_fixed = sum(F.when(~entry.isin(*SLOTS), 1).otherwise(0) for entry in entries)
     counted = windows.withColumns({"shape": F.xxhash64(*entries), "n_fixed": n_fixed})
     is_sparse = F.col("n_fixed") < rule.min_fixed_words
-    both = F.when(is_sparse | all_verbatim, F.array("shape", F.xxhash64(_window_of("words"))))
+    both = F.when(is_sparse, F.array("shape", F.xxhash64(_window_of("words"))))
     hashed = counted.withColumn("hash", F.explode(both.otherwise(F.array("shape"))))
     return hashed.withColumn("blank", is_sparse & (F.col("n_fixed") == 0) & (F.col("hash") == F.col("shape")))
 
 
 def _item_windows(benchmark: DataFrame, rule: MatchRule) -> DataFrame:
-    """The items' windows under every hash that a copy can have: as written, in one case, or in title case."""
+    """The items' windows under every hash that a copy can have: with other names, or in any other case."""
     key = F.struct("item_id", F.xxhash64("text").alias("text_hash")).alias("item")
     n_words = F.size("words")
     width = F.when(n_words >= rule.min_item_words, F.least(n_words, F.lit(rule.window)))
     templates = _in_both_readings(_templates(benchmark.select("item_id", "text").distinct(), key))
-    hashed = _hashed(_windows(templates, [width]), rule, all_verbatim=True)
+    hashed = _hashed(_windows(templates, [width]), rule)
     return hashed.select(
         "item",
         n_words.alias("item_words"),

@@ -100,6 +100,14 @@ def test_questions_that_are_mostly_slots_match_as_a_whole(spark):
     assert sorted(found) == [(0, 1, 21, True), (1, 2, 24, True)]
 
 
+def test_words_that_only_the_document_capitalises_still_match(spark):
+    texts = ["Who was the first president of the United States to visit China?", "Who won the World Cup in 1998?"]
+    items = [(0, texts[0].lower()), (1, "who won the world cup in 2006")]
+    leaks = find_leaks(made_up.documents(spark, list(enumerate(texts))), made_up.documents(spark, items, ITEMS))
+    found = leaks.select("doc.doc_id", "item_id", "matched_words", "reparameterised").collect()
+    assert sorted(found) == [(0, 0, 12, False), (1, 1, 7, True)]
+
+
 def test_empty_tables(spark, planted):
     assert find_leaks(planted, made_up.documents(spark, [], ITEMS)).collect() == []
     assert flag_contaminated(planted.limit(0), made_up.documents(spark, BENCHMARK, ITEMS)).collect() == []
