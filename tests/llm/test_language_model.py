@@ -3,9 +3,11 @@
 import math
 import random
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from propensa.llm.language_model import NgramCounts, count_ngrams, score_against_rest, score_documents
+from propensa.llm.language_model import NgramCounts, _in_key_order, count_ngrams, score_against_rest, score_documents
 from tests.llm import brute, made_up
 from tests.support.compare import assert_same_rows
 
@@ -31,6 +33,23 @@ def test_each_row_is_scored_by_the_counts_of_all_others(spark, order, n_passes):
     assert_same_rows(scores.collect(), list(expected_rows(rows, counts, order, leave_out=True)))
 
 
+def test_texts_are_read_to_be_measured_and_split_but_not_again_for_each_pass(spark):
+    rows, reads = small_vocabulary_rows(1), spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda text: reads.add(1) or text)
+    docs = made_up.documents(spark, rows).withColumn("text", counted("text"))
+    assert score_against_rest(docs, n_passes=3).count() == len(rows)
+    assert reads.value == 2 * len(rows)
+
+
+@pytest.mark.parametrize("dtype", [np.int64, np.uint64])
+def test_hashes_that_differ_only_in_their_last_bits_are_kept_apart(dtype):
+    keys = np.array([3, -1, 2, 3, -2, 1 << 40, 2, -1]).view(dtype)
+    places, distinct, starts = _in_key_order(keys)
+    assert places.tolist() == np.argsort(keys, kind="stable").tolist()
+    assert distinct.tolist() == sorted(set(keys.tolist()))
+    assert starts.tolist() == np.searchsorted(np.sort(keys), distinct).tolist()
+
+
 def test_a_stored_count_table_scores_other_documents(spark, tmp_path):
     reference, rows = small_vocabulary_rows(1), made_up.odd_rows() + small_vocabulary_rows(2)
     counts = count_ngrams(made_up.documents(spark, reference), block_bytes=150)
