@@ -7,6 +7,7 @@ from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from propensa import cli
 from propensa.models.registry import ModelNotFoundError, ModelRegistry
@@ -74,6 +75,19 @@ def test_a_run_from_csv_folders_retrains_only_once_and_delivers_the_final_scores
     assert_same_rows(delivered.collect(), result.replica.select("coddoc", "score").collect() * 3)
 
 
+def test_a_run_that_scores_twice_parses_its_period_once(spark, awkward_dir, workspace):
+    cells_read = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda cell: cells_read.add(1) or cell)
+
+    class CountedTables(LoadedTables):
+        def period_rows(self, *given):
+            return super().period_rows(*given).withColumn("monto", counted("monto"))
+
+    settings = RunSettings("training", 10, n_trials=1, psi_threshold=0, search_space=quick.TINY_SPACE)
+    result = run(CountedTables(awkward_dir), ModelRegistry(spark, workspace.models), workspace, settings)
+    assert result.retrained and cells_read.value == result.final.scores.count()
+
+
 @pytest.mark.parametrize(("mode", "period"), [("serving", 10), ("inference", ""), ("inference", None)])
 def test_bad_settings_are_refused(mode, period):
     with pytest.raises(ValueError):
