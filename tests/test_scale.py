@@ -15,7 +15,7 @@ from propensa.operators.dashboard import top_rows
 from propensa.operators.drift import Baseline
 from propensa.operators.ordering import in_value_ranges
 from propensa.operators.priority import best_per_client
-from propensa.plans import ingest
+from propensa.plans import ingest, preparation
 from propensa.queries import campaign, extracts, inputs, monitoring
 from propensa.runtime import collect_small, default_settings, local_table, lookup, materialize, shared_folder
 from propensa.sources.tables import read_stream
@@ -66,6 +66,18 @@ def test_period_files_are_split_once_and_their_text_is_not_copied(spark, tmp_pat
     assert not any("line_text" in columns for columns in checkpoints)
 
 
+def test_a_period_in_a_few_files_is_parsed_by_all_cores_and_released_afterwards(spark, tmp_path, workspace):
+    # The period's four files are the largest of sixteen, and Spark packs files into splits by size.
+    for period, n_rows in [(10, 4_000), (11, 8), (12, 8), (13, 8)]:
+        rows = spark.range(n_rows, numPartitions=4).selectExpr("id AS row_id", f"{period} AS period_no")
+        rows.write.mode("append").parquet(str(tmp_path / "rows"))
+    with preparation.preprocessed_period(spark.read.parquet(str(tmp_path / "rows")), 10, workspace) as cleaned:
+        tasks = cleaned.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+        assert [row["count"] for row in tasks.collect()] == [1_000] * 4
+        assert cleaned.storageLevel.useDisk
+    assert not cleaned.storageLevel.useDisk
+
+
 def test_auc_shuffles_the_distinct_scores_once_after_counting_them(spark, plan_of):
     labelled = spark.range(100).selectExpr("0 AS period_no", "id / 100 AS score", "int(id % 2) AS label")
     exchanges = re.findall(r"Exchange (\w+)\((.*?), \d+\)", plan_of(exact_auc(labelled, ["period_no"]), "simple"))
